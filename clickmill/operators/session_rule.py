@@ -20,6 +20,9 @@ from clickmill.functions.times import MINUTE
 STATE = "state"
 STATE_TYPE = "struct<last_second:bigint,session_number:bigint,session_time:bigint>"
 
+# Larger than any row number.
+_SET_APART = 1 << 40
+
 
 @dataclass(frozen=True)
 class SessionRule:
@@ -68,82 +71,102 @@ def second_mark(second: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(second, F.lit(MINUTE)))
 
 
+def closing_state(last_second: Column) -> Column:
+    """Aggregate: the ``state`` after the last of some labelled steps."""
+    return F.max(F.struct(last_second.alias("last_second"), "session_number", "session_time"))
+
+
 def apply_rule(
     steps: DataFrame, rule: SessionRule, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add ``session_number``, ``is_session_start``, earned time and ``session_time`` so far.
 
-    Besides ``_first`` and ``_last``, steps need the ``state`` that their key starts from (null for
-    a fresh start), and under a wall-clock rule ``_marks``, the union of their clicks'
+    Besides ``_first`` and ``_last``, steps need the ``state`` that their key starts from (null
+    for a fresh start), and under a wall-clock rule ``_marks``, the union of their clicks'
     :func:`second_mark`. Results describe the session that is open at the end of the step.
-    Input that is partitioned by ``keys`` is not shuffled again.
+    All windows share one partitioning by ``keys``, so the steps are shuffled at most once.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous = F.coalesce(F.lag("_last").over(window), f"{STATE}.last_second")
-    measured = steps.withColumn("_gap", F.floor((F.col("_first") - previous) / rule.unit)).selectExpr(
-        "*",
-        f"_gap IS NULL OR _gap > {rule.idle} AS _idle",
-        f"(_last - _first) DIV {rule.unit} AS _span",
-    )
-    strikes = _cap_strikes(measured, rule, keys, so_far)
-    opened = measured.join(strikes.hint("shuffle_hash"), list(keys), "left").selectExpr(
-        "*",
-        f"IF(_gap > 0, try_element_at(_strikes, floor(_first / {MINUTE})), NULL) AS _strike",
-        "CASE WHEN _idle THEN _first WHEN _strike BETWEEN _first AND _last THEN _strike END AS _opens",
-    )
-    active = rule.active_column
-    earned = F.expr(f"coalesce((_last - _opens) DIV {rule.unit}, _gap + _span)")
-    opened_so_far = F.count("_opens").over(so_far)
-    numbered = opened.select(
-        "*",
-        (F.zeroifnull(f"{STATE}.session_number") + opened_so_far).alias("session_number"),
-        F.expr("_opens IS NOT NULL AS is_session_start"),
-        earned.alias(active),
-        F.sum(earned).over(so_far).alias("_total"),
-    )
-    before_session = _level_at_start(f"IF(is_session_start, _total - {active}, NULL)", so_far)
+    in_order = Window.partitionBy(*keys).orderBy("_place")
+    measured = _with_gaps(steps, rule, Window.partitionBy(*keys).orderBy(*order))
+    opened = _with_openings(_with_overflow(measured, rule, in_order), rule, in_order)
+
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earns = f"coalesce((_last - _opens) DIV {rule.unit}, _gap + _span)"
+    numbered = opened.withColumns(
+        {
+            "_opened": F.count("_opens").over(so_far),
+            "_total": F.expr(f"sum({earns})").over(so_far),
+        }
+    ).withColumn("_before", _latest_level(f"IF(_opens IS NULL, NULL, _total - {earns})", so_far))
     return numbered.select(
         *[column for column in steps.columns if column != STATE],
-        "session_number",
-        "is_session_start",
-        active,
-        (F.col("_total") - before_session).alias("session_time"),
+        F.expr(f"nvl({STATE}.session_number, 0) + _opened AS session_number"),
+        F.expr("_opens IS NOT NULL AS is_session_start"),
+        F.expr(f"{earns} AS {rule.active_column}"),
+        F.expr("_total - _before AS session_time"),
     )
 
 
-def closing_state(last_second: Column) -> Column:
-    """Aggregate: the ``state`` after the last of some labelled steps."""
-    return F.max(F.struct(last_second.alias("last_second"), "session_number", "session_time"))
-
-
-def _level_at_start(level: str, so_far: WindowSpec) -> Column:
-    """The latest non-null ``level`` of a running total, or else minus the time carried in."""
-    return F.coalesce(F.expr(f"max({level})").over(so_far), F.negate(f"{STATE}.session_time"))
+def _with_gaps(steps: DataFrame, rule: SessionRule, history: WindowSpec) -> DataFrame:
+    """Measure each step: the ``_gap`` before it, its own ``_span``, and its ``_place`` in order."""
+    neighbours = {
+        "_previous": F.coalesce(F.lag("_last").over(history), f"{STATE}.last_second"),
+        "_next": F.lead("_first").over(history),
+        "_row": F.row_number().over(history),
+    }
+    return steps.withColumns(neighbours).selectExpr(
+        "*",
+        f"(_first - _previous) DIV {rule.unit} AS _gap",
+        f"(_last - _first) DIV {rule.unit} AS _span",
+        f"nvl(_first - _previous >= {(rule.idle + 1) * rule.unit}, true) AS _idle",
+        f"_row + IF(_next IS NULL, {_SET_APART}, 0) AS _place",
+    )
 
 
-def _cap_strikes(
-    steps: DataFrame, rule: SessionRule, keys: Sequence[str], so_far: WindowSpec
-) -> DataFrame:
-    """For each key that hits the cap, ``_strikes``: a map from minute to the second it strikes."""
-    overflow = (
-        steps.withColumn("_earned", F.expr("sum(IF(_idle, 0, _gap) + _span)").over(so_far))
-        .withColumn("_origin", _level_at_start("IF(_idle, _earned - _span, NULL)", so_far))
-        .where(f"_gap > 0 AND _earned - _origin > {rule.cap}")
-    )
-    fields = "_earned, _origin, _first"
+def _with_overflow(steps: DataFrame, rule: SessionRule, in_order: WindowSpec) -> DataFrame:
+    """Add ``_overflow``: an entry for :func:`fold`, once per minute that a run exceeds the cap."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {"_earned": F.expr("sum(IF(_idle, 0, _gap) + _span)").over(so_far)}
+    levels = {"_origin": _latest_level("IF(_idle, _earned - _span, NULL)", so_far)}
+    stands_for_minute, fields = "_gap > 0", "_first"
     if rule.wall_clock:
-        fields += ", _last, _marks"
-        overflow = overflow.groupBy(*keys, "_origin", F.expr(f"floor(_first / {MINUTE})")).agg(
-            F.max("_earned").alias("_earned"),
-            F.min("_first").alias("_first"),
-            F.max("_last").alias("_last"),
-            F.bit_or("_marks").alias("_marks"),
-        )
-    steps_sql = f"sort_array(collect_list(struct({fields})))"
-    seconds = _wall_clock_fold(steps_sql, rule.cap) if rule.wall_clock else fold(steps_sql, rule.cap)
+        # Each second flips its bit once, so a minute's marks are the flips since it began.
+        flips = "IF(_gap = 0, _marks & (_marks - 1), _marks)"
+        minute = f"(_first - pmod(_first, {MINUTE}))"
+        at_minute_start = f"last(IF(_previous >= {minute}, NULL, _flipped ^ {flips}), true)"
+        totals["_flipped"] = F.expr(f"bit_xor({flips})").over(so_far)
+        levels["_flipped_before"] = F.expr(at_minute_start).over(so_far)
+        stands_for_minute = f"nvl(_next >= {minute} + {MINUTE}, true)"
+        fields = "_last, _flipped ^ nvl(_flipped_before, 0) AS _marks"
+    entry = f"struct(_earned, _origin, {fields})"
+    overflow = f"IF({stands_for_minute} AND _earned - _origin > {rule.cap}, {entry}, NULL)"
+    return steps.withColumns(totals).withColumns(levels).withColumn("_overflow", F.expr(overflow))
+
+
+def _with_openings(steps: DataFrame, rule: SessionRule, in_order: WindowSpec) -> DataFrame:
+    """Add ``_opens``: the second within the step at which a session opens, if one does.
+
+    A key's last step is set far apart in ``_place``, so the frame below is empty for every other
+    step. That one step gathers and folds the overflow, and the others then read its result.
+    """
+    far_behind = in_order.rangeBetween(Window.unboundedPreceding, -_SET_APART)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    walk = _wall_clock_fold if rule.wall_clock else fold
+    seconds = walk("array_append(_gathered, _overflow)", rule.cap)
     by_minute = f"map_from_entries(transform({seconds}, at -> (floor(at / {MINUTE}), at)))"
-    return overflow.groupBy(*keys).agg(F.expr(by_minute).alias("_strikes"))
+    has_overflow = "_next IS NULL AND (size(_gathered) > 0 OR _overflow IS NOT NULL)"
+    strike = f"IF(_gap + _span > 0, try_element_at(_strikes, floor(_first / {MINUTE})), NULL)"
+    opens = "IF(_idle, _first, IF(_strike > _previous AND _strike <= _last, _strike, NULL))"
+    return (
+        steps.withColumn("_gathered", F.collect_list("_overflow").over(far_behind))
+        .withColumn("_strikes", F.expr(f"last(IF({has_overflow}, {by_minute}, NULL))").over(whole_key))
+        .selectExpr("*", f"{strike} AS _strike", f"{opens} AS _opens")
+    )
+
+
+def _latest_level(level: str, so_far: WindowSpec) -> Column:
+    """The latest non-null ``level`` of a running total, or else minus the time carried in."""
+    return F.coalesce(F.expr(f"max({level})").over(so_far), F.negate(f"{STATE}.session_time"))
 
 
 def fold(steps: str, cap: int | str, found: str = "step._first", restart: str = "step._earned") -> str:
@@ -169,7 +192,7 @@ def _excess(cap: int | str) -> str:
 
 def _wall_clock_fold(steps: str, cap: int) -> str:
     """A fold in which the cap strikes inside a minute, at the first marked second beyond it."""
-    beyond = f"greatest(step._first, step._last - {_excess(cap)} + 1)"
+    beyond = f"(step._last - least(pmod(step._last, {MINUTE}), {_excess(cap)} - 1))"
     marks = f"shiftright(step._marks, pmod({beyond}, {MINUTE}))"
     second = f"({beyond} + bit_count(({marks} & -{marks}) - 1))"
     return fold(steps, cap, found=second, restart=f"step._earned - (step._last - {second})")

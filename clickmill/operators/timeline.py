@@ -60,13 +60,11 @@ class Timeline:
             return cls(rows.withColumn(SLICE, F.lit(UNCUT)), key, order)
 
         busy_keys = list(dict.fromkeys(cut[key] for cut in cuts))
-        cuts_type = ArrayType(rows.select(position).schema[0].dataType)
-        cuts_column = F.from_json(F.lit(json.dumps(cuts)), cuts_type, _MICROSECOND_JSON)
-        number = F.when(F.col(key).isin(busy_keys), _cuts_up_to(position, cuts_column, len(cuts)))
-        rows = rows.withColumn(SLICE, F.coalesce(number, F.lit(UNCUT)))
-
+        rows = _with_slice(rows, F.col(key).isin(busy_keys), position, cuts)
         piles = [index + 1 for index in range(1, len(cuts)) if cuts[index] == cuts[index - 1]]
         if piles:
+            # The generator keeps filters on the slice from being expanded into the whole search.
+            rows = rows.withColumn(SLICE, F.explode(F.array(SLICE)))
             piled = F.col(SLICE).isin(piles)
             counted = rows.where(piled).groupBy(*rows.columns).agg(F.count("*").alias(_COPIES))
             rows = rows.where(~piled).withColumn(_COPIES, F.lit(1)).unionByName(counted)
@@ -177,12 +175,17 @@ def _sample_cuts(rows: DataFrame, key: str, position: Column, total: int) -> lis
     return json.loads(sample.select(F.to_json(cuts, _MICROSECOND_JSON)).first()[0])
 
 
-def _cuts_up_to(position: Column, cuts: Column, count: int) -> Column:
-    """How many of the sorted cuts lie at or before the position, by binary search."""
-    strides = [1 << power for power in reversed(range(count.bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(cuts, passed + stride - 1) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _with_slice(rows: DataFrame, is_busy: Column, position: Column, cuts: list[dict]) -> DataFrame:
+    """Give each busy row the number of cuts at or before its position.
+
+    This is a binary search unrolled into one projection per level, so that it compiles. Each
+    level needs only the cuts that a search can probe at that depth.
+    """
+    cuts_type = ArrayType(rows.select(position).schema[0].dataType)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        stride = 1 << power
+        level = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), cuts_type, _MICROSECOND_JSON)
+        passed = F.when(is_busy & (F.get(level, SLICE) <= position), 1).otherwise(0)
+        rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + passed)
+    return rows.withColumn(SLICE, F.when(is_busy, F.col(SLICE)).otherwise(UNCUT))

@@ -11,7 +11,7 @@ from clickmill.functions import payloads
 from clickmill.operators.dedup import dedup_by_key
 from clickmill.reports.messages import CHANGE_ORDER
 from clickmill.reports.restaurants import ID
-from clickmill.sources.catalog import Layout, PartitionedTable
+from clickmill.sources.catalog import DEFAULT_DIVISIONS, Layout, PartitionedTable
 from clickmill.sources.documents import Collection, infer_schema
 from clickmill.sources.journal import Journal
 from clickmill.sources.messages import explode_documents
@@ -24,13 +24,13 @@ DEAD_LETTER_SCHEMA = "topic STRING, partition_id BIGINT, msg_offset BIGINT, msg_
 # The declared schema: fields that must hold text, and the JSON types of the optional ones.
 _REQUIRED_FIELDS = (ID, "name")
 _OPTIONAL_FIELDS = {
-    "borough": payloads.STRING,
-    "cuisine": payloads.STRING,
-    "address": payloads.OBJECT,
-    "address.building": payloads.STRING,
-    "address.coord": payloads.NUMBER_ARRAY,
-    "address.street": payloads.STRING,
-    "address.zipcode": payloads.STRING,
+    "borough": payloads.is_string,
+    "cuisine": payloads.is_string,
+    "address": payloads.is_object,
+    "address.building": payloads.is_string,
+    "address.coord": payloads.is_number_array,
+    "address.street": payloads.is_string,
+    "address.zipcode": payloads.is_string,
 }
 
 _LIVE_SCHEMA = """
@@ -46,7 +46,11 @@ def check_messages(messages: DataFrame) -> DataFrame:
         return reduce(or_, [text == "" for text in texts])
 
     def has_bad_type(document: Column) -> Column:
-        return reduce(or_, [payloads.has_wrong_type(document, *field) for field in _OPTIONAL_FIELDS.items()])
+        mistyped = [
+            ~has_type(document, path) & payloads.has_value(document, path)
+            for path, has_type in _OPTIONAL_FIELDS.items()
+        ]
+        return reduce(or_, mistyped)
 
     status = (
         F.when(payloads.is_blank(F.col("msg_value")), "empty")
@@ -88,7 +92,7 @@ def route_messages(
 
 
 def live_collection(
-    spark: SparkSession, name: str, location: str | None = None, divisions: int = 8
+    spark: SparkSession, name: str, location: str | None = None, divisions: int = DEFAULT_DIVISIONS
 ) -> PartitionedTable:
     """The table that :func:`apply_changes` keeps, created if absent.
 
