@@ -12,7 +12,7 @@ from clickmill.operators.session_rule import DEFAULT_RULE, STATE, SessionRule
 from clickmill.operators.sessions import TIME, USER, sessionize, valid_clicks
 from clickmill.reports.activity import standard_reports
 from clickmill.sources import filesystem
-from clickmill.sources.catalog import Layout, PartitionedTable, quoted
+from clickmill.sources.catalog import DEFAULT_DIVISIONS, Layout, PartitionedTable, quoted
 from clickmill.sources.click_files import register_text_table
 from clickmill.sources.journal import Journal, Rewrite
 from clickmill.sources.scratch import materialize
@@ -21,7 +21,6 @@ SESSION_SCHEMA = """
     user_id STRING, click_timestamp TIMESTAMP_LTZ, session_number BIGINT, session_id STRING,
     is_session_start BOOLEAN, active_minutes BIGINT, session_time BIGINT"""
 
-DEFAULT_DIVISIONS = 16
 DEFAULT_BUCKETS = 4
 
 
@@ -62,6 +61,13 @@ def session_rows(
     return labelled.withColumn("click_date", utc_date(TIME))
 
 
+def store_sessions(
+    clicks: DataFrame, table: PartitionedTable, rule: SessionRule = DEFAULT_RULE
+) -> None:
+    """Replace the table's rows with the sessionized clicks."""
+    table.overwrite(session_rows(clicks, rule))
+
+
 def analyze_click_files(
     source: str, table: PartitionedTable, rule: SessionRule = DEFAULT_RULE
 ) -> DataFrame:
@@ -70,7 +76,7 @@ def analyze_click_files(
     The files are registered as ``<table>_clicks``.
     """
     clicks = register_text_table(table.spark, f"{table.name}_clicks", source)
-    table.overwrite(session_rows(materialize(clicks), rule))
+    store_sessions(materialize(clicks), table, rule)
     return standard_reports(table.read())
 
 

@@ -4,3 +4,28 @@ Where SQL can state a query's result, a ``*_SQL`` constant beside the query does
 dialect, over views named after the tables, and the tests hold the query to it. Queries that run a
 job store its outputs in scratch space; the job itself takes the real destinations.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query in this package, by the name of its function."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def sql_of(query: Query) -> str | None:
+    """The SQL that states a query's result, if there is any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -17,7 +17,7 @@ _SESSION_COLUMNS = [USER, TIME, "session_id", "active_minutes"]
 
 def _stored_sessions(spark: SparkSession, data_dir: str) -> PartitionedTable:
     table = session_tables.table_by_user(spark, scratch_name("sessions"), scratch_folder(spark))
-    table.overwrite(session_tables.session_rows(load(spark, data_dir, "click_log")))
+    session_tables.store_sessions(load(spark, data_dir, "click_log"), table)
     return table
 
 
@@ -39,7 +39,7 @@ SELECT user_id, max(session_number) AS sessions, {TOTAL_MINUTES} FROM {LABELLED_
 def session_table_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every click with its session, partitioned by date and bucketed by user."""
     table = session_tables.table_for_reports(spark, scratch_name("sessions"), scratch_folder(spark))
-    table.overwrite(session_tables.session_rows(load(spark, data_dir, "click_log")))
+    session_tables.store_sessions(load(spark, data_dir, "click_log"), table)
     return table.read().select("click_date", USER, TIME, "session_id", "is_session_start", "active_minutes")
 
 

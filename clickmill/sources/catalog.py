@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickmill.sources import filesystem
 
 PERIODS = ("day", "week", "month")
+DEFAULT_DIVISIONS = 8
 
 _LAYOUT_PROPERTY = "clickmill.layout"
 
@@ -71,7 +72,10 @@ class PartitionedTable:
         """Create the table if absent, and open it. An existing table keeps its own layout.
 
         ``schema`` leaves out the partition column. Without a ``location`` the table is managed.
+        Partitions that already lie at the location, say from a catalog since lost, are taken over.
         """
+        if spark.catalog.tableExists(quoted(name)):
+            return cls.open(spark, name)
         clauses = [f"PARTITIONED BY ({layout.column} {layout.column_type})"]
         arguments = {"layout": json.dumps(asdict(layout))}
         if layout.buckets:
@@ -87,7 +91,10 @@ class PartitionedTable:
             f" {' '.join(clauses)} TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = :layout)",
             args=arguments,
         )
-        return cls.open(spark, name)
+        table = cls.open(spark, name)
+        if filesystem.list_names(spark, table.location):
+            spark.catalog.recoverPartitions(quoted(name))
+        return table
 
     @classmethod
     def open(cls, spark: SparkSession, name: str) -> PartitionedTable:

@@ -30,6 +30,11 @@ SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet data with the declared schema of the named input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one input table from a folder of them."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", name)
