@@ -1,15 +1,16 @@
 """The session rule, and the one place where it is applied.
 
-The rule works on *steps*: consecutive clicks of a user within one clock minute, described by the
-epoch seconds ``_first`` and ``_last``. A step is either a single click or all clicks of a minute.
+The rule works on *steps*: consecutive clicks of a user within one clock minute. A step is either a
+single click or all the clicks of its minute.
 
-Idle breaks need only the previous step. The length cap is sequential, because it restarts where
-it last struck. So the steps are first split into *runs* at the idle breaks; the few runs that
-outlast the cap are then folded, with at most one entry per minute, to find where it strikes.
+Idle breaks need only the previous step. The length cap is sequential, because it restarts where it
+last struck, and no window function computes that. So each key's active minutes are folded once, in
+order, to find the *strikes*. The fold has at most one entry per minute, however many clicks it held.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ STATE_TYPE = "struct<last_second:bigint,session_number:bigint,session_time:bigin
 
 # Larger than any row number.
 _SET_APART = 1 << 40
+_ENTRIES = "array_append(_earlier, _entry)"
+_NO_STRIKES = "CAST(array() AS ARRAY<BIGINT>)"
 
 
 @dataclass(frozen=True)
@@ -66,9 +69,20 @@ class SessionRule:
 DEFAULT_RULE = SessionRule()
 
 
-def second_mark(second: Column) -> Column:
-    """A 60-bit mask with one bit set for the second of the minute."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(second, F.lit(MINUTE)))
+class Step(NamedTuple):
+    """SQL for the epoch seconds of a step's first and last click.
+
+    A wall-clock rule also needs its ``marks``: the union of :func:`mark_sql` over its clicks.
+    """
+
+    first: str
+    last: str
+    marks: str | None = None
+
+
+def mark_sql(second: str) -> str:
+    """SQL for a 60-bit mask with one bit set, for the second of the minute."""
+    return f"shiftleft(1L, pmod({second}, {MINUTE}))"
 
 
 def closing_state(last_second: Column) -> Column:
@@ -77,122 +91,122 @@ def closing_state(last_second: Column) -> Column:
 
 
 def apply_rule(
-    steps: DataFrame, rule: SessionRule, keys: Sequence[str], order: Sequence[str]
+    steps: DataFrame, step: Step, rule: SessionRule, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add ``session_number``, ``is_session_start``, earned time and ``session_time`` so far.
 
-    Besides ``_first`` and ``_last``, steps need the ``state`` that their key starts from (null
-    for a fresh start), and under a wall-clock rule ``_marks``, the union of their clicks'
-    :func:`second_mark`. Results describe the session that is open at the end of the step.
-    All windows share one partitioning by ``keys``, so the steps are shuffled at most once.
+    Steps carry the ``state`` that their key starts from, which is null for a fresh start. Results
+    describe the session that is open at the end of the step. All windows are partitioned by
+    ``keys``, so the steps are shuffled at most once.
     """
+    measured = _with_gaps(steps, step, rule, Window.partitionBy(*keys).orderBy(*order))
     in_order = Window.partitionBy(*keys).orderBy("_place")
-    measured = _with_gaps(steps, rule, Window.partitionBy(*keys).orderBy(*order))
-    opened = _with_openings(_with_overflow(measured, rule, in_order), rule, in_order)
-
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earns = f"coalesce((_last - _opens) DIV {rule.unit}, _gap + _span)"
-    numbered = opened.withColumns(
-        {
-            "_opened": F.count("_opens").over(so_far),
-            "_total": F.expr(f"sum({earns})").over(so_far),
-        }
-    ).withColumn("_before", _latest_level(f"IF(_opens IS NULL, NULL, _total - {earns})", so_far))
-    return numbered.select(
+    with_openings = _wall_clock_openings if rule.wall_clock else _whole_minute_openings
+    opened = with_openings(measured, step, rule.cap, in_order)
+
+    earns = f"""IF(_opens IS NULL, _gap + ({step.last} - {step.first}) DIV {rule.unit},
+        ({step.last} - _opens) DIV {rule.unit})"""
+    totals = {"_opened": _so_far("count(_opens)", in_order), "_total": _so_far(f"sum({earns})", in_order)}
+    before = _so_far(f"max(IF(_opens IS NULL, NULL, _total - {earns}))", in_order)
+    return opened.withColumns(totals).select(
         *[column for column in steps.columns if column != STATE],
         F.expr(f"nvl({STATE}.session_number, 0) + _opened AS session_number"),
         F.expr("_opens IS NOT NULL AS is_session_start"),
         F.expr(f"{earns} AS {rule.active_column}"),
-        F.expr("_total - _before AS session_time"),
+        (F.col("_total") - F.coalesce(before, F.expr(f"-{STATE}.session_time"))).alias("session_time"),
     )
 
 
-def _with_gaps(steps: DataFrame, rule: SessionRule, history: WindowSpec) -> DataFrame:
-    """Measure each step: the ``_gap`` before it, its own ``_span``, and its ``_place`` in order."""
+def cap_strikes_sql(entries: str, cap: int | str, used: str = "0L", listed: str = "second") -> str:
+    """SQL that folds an ordered array and lists a field of each entry at which the cap strikes.
+
+    Entries have a ``gap``, which is null after an idle break. The session starts with ``used``.
+    """
+    return f"""aggregate(
+        {entries},
+        named_struct('used', {used}, 'strikes', {_NO_STRIKES}),
+        (walk, entry) -> IF(
+            walk.used + entry.gap > {cap},
+            named_struct('used', 0L, 'strikes', array_append(walk.strikes, entry.{listed})),
+            named_struct('used', nvl(walk.used + entry.gap, 0L), 'strikes', walk.strikes))
+    ).strikes"""
+
+
+def _with_gaps(steps: DataFrame, step: Step, rule: SessionRule, history: WindowSpec) -> DataFrame:
+    """Add the ``_gap`` before each step, null after an idle break, and its ``_place`` in order."""
     neighbours = {
-        "_previous": F.coalesce(F.lag("_last").over(history), f"{STATE}.last_second"),
-        "_next": F.lead("_first").over(history),
+        "_previous": F.expr(f"lag({step.last})").over(history),
+        "_next": F.expr(f"lead({step.first})").over(history),
         "_row": F.row_number().over(history),
     }
+    gap = f"({step.first} - coalesce(_previous, {STATE}.last_second)) DIV {rule.unit}"
     return steps.withColumns(neighbours).selectExpr(
         "*",
-        f"(_first - _previous) DIV {rule.unit} AS _gap",
-        f"(_last - _first) DIV {rule.unit} AS _span",
-        f"nvl(_first - _previous >= {(rule.idle + 1) * rule.unit}, true) AS _idle",
+        f"IF({gap} <= {rule.idle}, {gap}, NULL) AS _gap",
         f"_row + IF(_next IS NULL, {_SET_APART}, 0) AS _place",
+        f"NOT floor(_next / {MINUTE}) <=> floor({step.first} / {MINUTE}) AS _ends_minute",
     )
 
 
-def _with_overflow(steps: DataFrame, rule: SessionRule, in_order: WindowSpec) -> DataFrame:
-    """Add ``_overflow``: an entry for :func:`fold`, once per minute that a run exceeds the cap."""
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {"_earned": F.expr("sum(IF(_idle, 0, _gap) + _span)").over(so_far)}
-    levels = {"_origin": _latest_level("IF(_idle, _earned - _span, NULL)", so_far)}
-    stands_for_minute, fields = "_gap > 0", "_first"
-    if rule.wall_clock:
-        # Each second flips its bit once, so a minute's marks are the flips since it began.
-        flips = "IF(_gap = 0, _marks & (_marks - 1), _marks)"
-        minute = f"(_first - pmod(_first, {MINUTE}))"
-        at_minute_start = f"last(IF(_previous >= {minute}, NULL, _flipped ^ {flips}), true)"
-        totals["_flipped"] = F.expr(f"bit_xor({flips})").over(so_far)
-        levels["_flipped_before"] = F.expr(at_minute_start).over(so_far)
-        stands_for_minute = f"nvl(_next >= {minute} + {MINUTE}, true)"
-        fields = "_last, _flipped ^ nvl(_flipped_before, 0) AS _marks"
-    entry = f"struct(_earned, _origin, {fields})"
-    overflow = f"IF({stands_for_minute} AND _earned - _origin > {rule.cap}, {entry}, NULL)"
-    return steps.withColumns(totals).withColumns(levels).withColumn("_overflow", F.expr(overflow))
-
-
-def _with_openings(steps: DataFrame, rule: SessionRule, in_order: WindowSpec) -> DataFrame:
-    """Add ``_opens``: the second within the step at which a session opens, if one does.
-
-    A key's last step is set far apart in ``_place``, so the frame below is empty for every other
-    step. That one step gathers and folds the overflow, and the others then read its result.
+def _whole_minute_openings(steps: DataFrame, step: Step, cap: int, in_order: WindowSpec) -> DataFrame:
+    """Add ``_opens``, the step's first second, if it opens a session.
+
+    Only a minute's first step can have a gap above zero, so only that one enters the fold.
     """
-    far_behind = in_order.rangeBetween(Window.unboundedPreceding, -_SET_APART)
-    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    walk = _wall_clock_fold if rule.wall_clock else fold
-    seconds = walk("array_append(_gathered, _overflow)", rule.cap)
-    by_minute = f"map_from_entries(transform({seconds}, at -> (floor(at / {MINUTE}), at)))"
-    has_overflow = "_next IS NULL AND (size(_gathered) > 0 OR _overflow IS NOT NULL)"
-    strike = f"IF(_gap + _span > 0, try_element_at(_strikes, floor(_first / {MINUTE})), NULL)"
-    opens = "IF(_idle, _first, IF(_strike > _previous AND _strike <= _last, _strike, NULL))"
-    return (
-        steps.withColumn("_gathered", F.collect_list("_overflow").over(far_behind))
-        .withColumn("_strikes", F.expr(f"last(IF({has_overflow}, {by_minute}, NULL))").over(whole_key))
-        .selectExpr("*", f"{strike} AS _strike", f"{opens} AS _opens")
-    )
+    entry = f"IF(_gap = 0, NULL, struct({step.first} AS second, _gap AS gap))"
+    strikes = cap_strikes_sql(_ENTRIES, cap, used=f"nvl({STATE}.session_time, 0L)")
+    opens = f"_gap IS NULL OR _gap > 0 AND array_contains(_strikes, {step.first})"
+    folded = _with_strikes(steps, entry, strikes, in_order)
+    return folded.selectExpr("*", f"IF({opens}, {step.first}, NULL) AS _opens")
 
 
-def _latest_level(level: str, so_far: WindowSpec) -> Column:
-    """The latest non-null ``level`` of a running total, or else minus the time carried in."""
-    return F.coalesce(F.expr(f"max({level})").over(so_far), F.negate(f"{STATE}.session_time"))
+def _wall_clock_openings(steps: DataFrame, step: Step, cap: int, in_order: WindowSpec) -> DataFrame:
+    """Add ``_opens``, the second within the step at which a session opens, if one does.
+
+    The cap can strike in mid-minute, at the first marked second beyond it. Each second flips its
+    bit in a running mask, so the marks of a minute are the flips since the end of the one before.
+    """
+    totals = {
+        "_broke": _so_far(f"max(IF(_gap IS NULL, {step.first}, NULL))", in_order),
+        "_flips": _so_far(f"bit_xor({step.marks} ^ IF(_gap = 0, {mark_sql(step.first)}, 0))", in_order),
+    }
+    broke = f"coalesce(_broke, {STATE}.last_second - {STATE}.session_time)"
+    entry = f"IF(_ends_minute, struct({step.last} AS second, {broke} AS broke, _flips AS flips), NULL)"
+
+    deadline = f"greatest(try_element_at(walk.strikes, -1), entry.broke) + {cap}"
+    beyond = f"greatest({deadline} + 1, entry.second - pmod(entry.second, {MINUTE}))"
+    marks = f"shiftright(entry.flips ^ walk.flips, pmod({beyond}, {MINUTE}))"
+    strike = f"{beyond} + bit_count(({marks} & -{marks}) - 1)"
+    strikes_by_minute = f"""aggregate(
+        {_ENTRIES},
+        named_struct('flips', 0L, 'strikes', {_NO_STRIKES}),
+        (walk, entry) -> named_struct('flips', entry.flips, 'strikes',
+            IF(entry.second > {deadline}, array_append(walk.strikes, {strike}), walk.strikes)),
+        walk -> map_from_entries(transform(walk.strikes, at -> (floor(at / {MINUTE}), at))))"""
+
+    this_minute = f"try_element_at(_strikes, floor({step.first} / {MINUTE})) AS _strike"
+    opens = f"""CASE WHEN _gap IS NULL THEN {step.first}
+        WHEN _strike > {step.first} - _gap AND _strike <= {step.last} THEN _strike END AS _opens"""
+    return _with_strikes(steps.withColumns(totals), entry, strikes_by_minute, in_order).selectExpr(
+        "*", this_minute, opens
+    )
 
 
-def fold(steps: str, cap: int | str, found: str = "step._first", restart: str = "step._earned") -> str:
-    """SQL that walks a sorted array of steps and lists ``found`` wherever the cap strikes.
+def _with_strikes(steps: DataFrame, entry: str, fold: str, in_order: WindowSpec) -> DataFrame:
+    """Give every step ``_strikes``: the result of one fold over its key's non-null entries.
 
-    ``_earned`` is a key's running total of time, ignoring the cap, and ``_origin`` its value at
-    the start of the step's run. After a strike the cap counts from ``restart``.
+    A key's last step is set far apart in ``_place``, so the first frame is empty for every other
+    step. That one step gathers and folds the entries, and the others read its result. Unlike
+    grouping and joining back, this needs no second pass over the shuffle.
     """
-    return f"""aggregate(
-        {steps},
-        named_struct('restart', CAST(NULL AS BIGINT), 'found', CAST(array() AS ARRAY<BIGINT>)),
-        (walk, step) -> IF(
-            {_excess(cap)} > 0,
-            named_struct('restart', {restart}, 'found', array_append(walk.found, {found})),
-            walk),
-        walk -> walk.found)"""
-
-
-def _excess(cap: int | str) -> str:
-    """SQL, for use inside a fold, for how far the step's end lies beyond the cap."""
-    return f"(step._earned - greatest(walk.restart, step._origin) - {cap})"
-
-
-def _wall_clock_fold(steps: str, cap: int) -> str:
-    """A fold in which the cap strikes inside a minute, at the first marked second beyond it."""
-    beyond = f"(step._last - least(pmod(step._last, {MINUTE}), {_excess(cap)} - 1))"
-    marks = f"shiftright(step._marks, pmod({beyond}, {MINUTE}))"
-    second = f"({beyond} + bit_count(({marks} & -{marks}) - 1))"
-    return fold(steps, cap, found=second, restart=f"step._earned - (step._last - {second})")
+    far_behind = in_order.rangeBetween(Window.unboundedPreceding, -_SET_APART)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        steps.withColumn("_entry", F.expr(entry))
+        .withColumn("_earlier", F.collect_list("_entry").over(far_behind))
+        .withColumn("_strikes", F.expr(f"last(IF(_place > {_SET_APART}, {fold}, NULL))").over(whole_key))
+    )
+
+
+def _so_far(aggregate: str, in_order: WindowSpec) -> Column:
+    return F.expr(aggregate).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -17,9 +17,10 @@ from clickmill.operators.session_rule import (
     STATE,
     STATE_TYPE,
     SessionRule,
+    Step,
     apply_rule,
     closing_state,
-    second_mark,
+    mark_sql,
 )
 from clickmill.operators.timeline import SLICE, UNCUT, Timeline
 
@@ -27,6 +28,9 @@ USER = "user_id"
 TIME = "click_timestamp"
 HAS_USER_AND_TIME = f"{USER} IS NOT NULL AND {TIME} IS NOT NULL"
 
+_CLICK = Step("_second", "_second", mark_sql("_second"))
+_MINUTE_OF_CLICKS = Step("unix_seconds(first_click)", "unix_seconds(last_click)")
+
 
 def valid_clicks(clicks: DataFrame) -> DataFrame:
     """The clicks that have both a user and a time."""
@@ -55,12 +59,10 @@ def sessionize(
     session or earn time. ``resume`` holds a ``state`` per user whose history these clicks continue.
     """
     timeline = Timeline.of(clicks, user, [time, *tiebreak])
-    second = epoch_seconds(clicks, time)
     keys = [user, SLICE]
-    steps = _with_state(
-        timeline.rows.repartition(*keys), _slice_states(timeline, second, rule, resume), keys
-    ).withColumns({"_first": second, "_last": second, "_marks": second_mark(second)})
-    labelled = timeline.with_rows(apply_rule(steps, rule, keys, timeline.order)).finish(
+    steps = _with_state(timeline.rows.repartition(*keys), _slice_states(timeline, rule, resume), keys)
+    steps = steps.withColumn("_second", epoch_seconds(clicks, time))
+    labelled = timeline.with_rows(apply_rule(steps, _CLICK, rule, keys, timeline.order)).finish(
         repeats={"is_session_start": F.lit(False), rule.active_column: F.lit(0)}
     )
     return labelled.select(
@@ -80,21 +82,23 @@ def _with_state(rows: DataFrame, states: DataFrame | None, keys: list[str]) -> D
 
 
 def _slice_states(
-    timeline: Timeline, second: Column, rule: SessionRule, resume: DataFrame | None
+    timeline: Timeline, rule: SessionRule, resume: DataFrame | None
 ) -> DataFrame | None:
     """The state each slice starts from, found by running the rule over busy users' minutes."""
     user = timeline.key
     uncut = None if resume is None else resume.withColumn(SLICE, F.lit(UNCUT))
     if not timeline.busy_keys:
         return uncut
-    minutes = timeline.busy_rows.groupBy(user, SLICE, F.floor(second / MINUTE).alias("_minute")).agg(
-        F.min(second).alias("_first"),
-        F.max(second).alias("_last"),
-        F.bit_or(second_mark(second)).alias("_marks"),
+    seconds = timeline.busy_rows.withColumn("_second", epoch_seconds(timeline.rows, timeline.order[0]))
+    minutes = seconds.groupBy(user, SLICE, F.expr(f"floor(_second / {MINUTE})")).agg(
+        F.min("_second").alias("_first"),
+        F.max("_second").alias("_last"),
+        F.expr(f"bit_or({_CLICK.marks}) AS _marks"),
     )
     if resume is not None:
         resume = resume.where(F.col(user).isin(list(timeline.busy_keys)))
-    labelled = apply_rule(_with_state(minutes, resume, [user]), rule, [user], [SLICE, "_minute"])
+    steps = _with_state(minutes, resume, [user])
+    labelled = apply_rule(steps, Step("_first", "_last", "_marks"), rule, [user], [SLICE, "_first"])
     closing = labelled.groupBy(user, SLICE).agg(closing_state(F.col("_last")).alias(STATE))
     carried = closing.select(user, SLICE, F.lag(STATE).over(timeline.slices).alias("_carried"))
     states = _with_state(carried, resume, [user]).select(
@@ -134,13 +138,10 @@ def sessionize_minutes(
     """
     if rule.wall_clock:
         raise ValueError("A wall-clock session can end inside a minute; use sessionize()")
-    steps = minutes.repartition(*keys).selectExpr(
-        "*", "unix_seconds(first_click) AS _first", "unix_seconds(last_click) AS _last"
-    )
     if STATE not in minutes.columns:
-        steps = _with_state(steps, None, list(keys))
-    labelled = apply_rule(steps, rule, keys, ["first_click"])
-    return labelled.drop("_first", "_last").withColumn("click_date", utc_date("first_click"))
+        minutes = _with_state(minutes.repartition(*keys), None, list(keys))
+    labelled = apply_rule(minutes, _MINUTE_OF_CLICKS, rule, keys, ["first_click"])
+    return labelled.withColumn("click_date", utc_date("first_click"))
 
 
 def minute_activity(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.jobs.clicks import compact_click_log, load_click_lines
 from clickmill.operators.sessions import TIME, USER, valid_clicks
-from clickmill.plans.shared_sql import CLICK_DATE, PARSED_CLICK_LINES, VALID_CLICKS
+from clickmill.plans.shared_sql import CLICK_DATE, PARSED_CLICK_LINES, VALID_CLICKS, seconds_sql
 from clickmill.reports import click_quality
 from clickmill.sources.click_files import parse_click_lines
 from clickmill.sources.datasets import load
@@ -29,6 +29,37 @@ FROM (
 GROUP BY ALL"""
 
 
+def lateness_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of clicks that a stream would accept under each allowance for lateness."""
+    return click_quality.lateness_coverage(load(spark, data_dir, "click_log"))
+
+
+LATENESS_COVERAGE_SQL = f"""
+SELECT lateness_hours,
+    count(*) FILTER (loaded_at < click_timestamp + to_hours(lateness_hours)) AS accepted,
+    count(*) - accepted AS rejected, accepted / count(*) AS coverage
+FROM (SELECT *, unnest([1, 2, 6, 24, 72, 168]) AS lateness_hours FROM {VALID_CLICKS})
+WHERE click_timestamp <= loaded_at GROUP BY lateness_hours"""
+
+
+def collector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how many clicks the typed log and the text files share, and how many they do not."""
+    files = parse_click_lines(load(spark, data_dir, "click_lines"))
+    return click_quality.collector_overlap(load(spark, data_dir, "click_log"), files)
+
+
+COLLECTOR_OVERLAP_SQL = f"""
+SELECT click_date, count(*) FILTER (NOT in_files) AS only_in_log,
+    count(*) FILTER (NOT in_log) AS only_in_files, count(*) FILTER (in_log AND in_files) AS in_both
+FROM (
+    SELECT {CLICK_DATE} AS click_date,
+        count(loaded_at) > 0 AS in_log, count(line_no) > 0 AS in_files
+    FROM (FROM click_log UNION ALL BY NAME FROM {PARSED_CLICK_LINES})
+    WHERE user_id IS NOT NULL AND click_timestamp IS NOT NULL
+    GROUP BY click_date, user_id, {seconds_sql(TIME)})
+GROUP BY click_date"""
+
+
 def click_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw click lines into ORC, quarantine the bad ones, and count both per file."""
     folder = scratch_folder(spark)

@@ -64,19 +64,6 @@ SELECT user_id, click_timestamp, session_id, active_minutes AS active_seconds
 FROM {labelled_clicks_sql(idle=1800, cap=7200, unit=1)}"""
 
 
-def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions of the event table, ended by 12 idle hours or 24 active ones."""
-    events = load(spark, data_dir, "events").select("event_id", USER, "ts")
-    rule = SessionRule(idle_minutes=720, cap_minutes=1440)
-    labelled = sessions.sessionize(events, rule, time="ts", tiebreak=["event_id"])
-    return labelled.select(*events.columns, "session_id", "active_minutes")
-
-
-SESSIONIZE_EVENTS_SQL = f"""
-SELECT event_id, user_id, ts, session_id, active_minutes
-FROM {labelled_clicks_sql("events", idle=720, cap=1440, time="ts", tiebreak="event_id")}"""
-
-
 def sessions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sessions that open on each date."""
     return activity.sessions_per_day(minute_activity(load(spark, data_dir, "click_log")))

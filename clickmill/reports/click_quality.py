@@ -1,5 +1,8 @@
 """Audits of the click sources, and their reconciliation into one log."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +19,53 @@ def check_click_lines(lines: DataFrame) -> DataFrame:
 
 
 def merge_click_sources(*sources: DataFrame) -> DataFrame:
-    """One click per user and whole second, however many of the sources recorded it."""
+    """One click per user and whole second, however many of the sources recorded it.
+
+    Bit ``n`` of ``sources`` is set if the source with that index has the click.
+    """
     second = F.timestamp_seconds(F.unix_seconds(TIME)).alias(TIME)
-    first, *others = [valid_clicks(source).select(USER, second) for source in sources]
-    for other in others:
-        first = first.union(other)
-    return first.distinct()
+    tagged = [
+        valid_clicks(source).select(USER, second, F.lit(1 << index).alias("source"))
+        for index, source in enumerate(sources)
+    ]
+    combined = reduce(DataFrame.union, tagged)
+    return combined.groupBy(USER, TIME).agg(F.bit_or("source").alias("sources"))
+
+
+def collector_overlap(log: DataFrame, files: DataFrame) -> DataFrame:
+    """Per date, the distinct clicks that only the log has, only the files have, or both have."""
+    return (
+        merge_click_sources(log, files)
+        .groupBy(utc_date(TIME).alias("click_date"))
+        .agg(
+            F.expr("count_if(sources = 1) AS only_in_log"),
+            F.expr("count_if(sources = 2) AS only_in_files"),
+            F.expr("count_if(sources = 3) AS in_both"),
+        )
+    )
+
+
+def lateness_coverage(clicks: DataFrame, hours: Sequence[int] = (1, 2, 6, 24, 72, 168)) -> DataFrame:
+    """For each lateness that a stream might allow, how many clicks it would accept and reject.
+
+    Clicks timed after their load are left out, since no allowance would admit them.
+    """
+    delay = micros_between(TIME, "loaded_at")
+    allowances = [
+        F.struct(F.lit(limit), F.count_if(delay < limit * HOUR * MICROS_PER_SECOND)) for limit in hours
+    ]
+    return (
+        valid_clicks(clicks)
+        .where(delay >= 0)
+        .agg(F.array(allowances).alias("allowances"), F.count("*").alias("clicks"))
+        .selectExpr("inline(allowances) AS (lateness_hours, accepted)", "clicks")
+        .selectExpr(
+            "lateness_hours",
+            "accepted",
+            "clicks - accepted AS rejected",
+            "try_divide(accepted, clicks) AS coverage",
+        )
+    )
 
 
 def click_load_quality(clicks: DataFrame, late_hours: int = 24) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import whole_minutes
-from clickmill.operators.session_rule import fold
+from clickmill.operators.session_rule import cap_strikes_sql
 from clickmill.operators.sessions import USER, click_minutes
 
 
@@ -37,13 +37,13 @@ def session_limit_sweep(
     ]
     totals = gaps.agg(F.array(uncapped).alias("totals")).select(F.inline("totals")).select("*", caps)
 
+    entries = "transform(gaps, gap -> struct(IF(gap > idle_limit, NULL, gap) AS gap))"
+    struck_gaps = cap_strikes_sql(entries, "length_cap", listed="gap")
     forfeits = (
-        _running_totals(gaps, idle_limits)
-        .where(f"_earned - _origin > {min(length_caps)}")
-        .groupBy(USER, "idle_limit")
-        .agg(F.expr("sort_array(collect_list(struct(_earned, _origin, gap))) AS steps"))
-        .select("idle_limit", "steps", caps)
-        .select("*", F.explode(F.expr(fold("steps", "length_cap", found="step.gap"))).alias("gap"))
+        _long_runs(gaps, max(idle_limits), min(length_caps))
+        .select("gaps", F.explode(F.lit(idle_limits)).alias("idle_limit"))
+        .select("*", caps)
+        .selectExpr("idle_limit", "length_cap", f"explode({struck_gaps}) AS gap")
         .selectExpr("idle_limit", "length_cap", "true AS struck", "-gap AS minutes")
     )
     return (
@@ -57,17 +57,15 @@ def session_limit_sweep(
     )
 
 
-def _running_totals(gaps: DataFrame, idle_limits: Sequence[int]) -> DataFrame:
-    """Each gap once per idle limit, with the ``_earned`` and ``_origin`` that the fold expects."""
-    so_far = Window.partitionBy(USER).orderBy("first_click").rowsBetween(Window.unboundedPreceding, 0)
-    earned = {f"earned_{idle}": F.expr(f"sum(IF(gap <= {idle}, gap, 0))").over(so_far) for idle in idle_limits}
-    per_limit = [
-        F.struct(
-            F.lit(idle).alias("idle_limit"),
-            F.col(f"earned_{idle}").alias("_earned"),
-            F.expr(f"max(IF(gap <= {idle}, NULL, earned_{idle}))").over(so_far).alias("_origin"),
-        )
-        for idle in idle_limits
-    ]
-    totals = gaps.withColumns(earned).withColumn("per_limit", F.array(per_limit))
-    return totals.select(USER, "gap", F.inline("per_limit"))
+def _long_runs(gaps: DataFrame, idle: int, cap: int) -> DataFrame:
+    """The ordered ``gaps``, at most one a minute, of each unbroken run that outlasts the cap."""
+    is_break = f"gap IS NULL OR gap > {idle}"
+    run = F.expr(f"count_if({is_break})").over(Window.partitionBy(USER).orderBy("first_click"))
+    return (
+        gaps.withColumn("run", run)
+        .where(f"NOT ({is_break})")
+        .withColumn("minutes", F.sum("gap").over(Window.partitionBy(USER, "run")))
+        .where(f"minutes > {cap}")
+        .groupBy(USER, "run")
+        .agg(F.expr("sort_array(collect_list(struct(first_click, gap))).gap AS gaps"))
+    )

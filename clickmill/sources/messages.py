@@ -1,6 +1,5 @@
 """Subscriptions to message topics, on Kafka or in a folder of its records."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -17,6 +16,8 @@ RECORD_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP_LTZ"
 )
 
+_BACKLOG_ENDS = "ARRAY<STRUCT<topic: STRING, partition: INT, backlog_end: BIGINT>>"
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Broker records as messages, with key and value read as UTF-8 text."""
@@ -81,9 +82,10 @@ class Subscription:
 
         def latest_offsets() -> str:
             backlog = spark.read.load(self.source, "parquet", RECORD_SCHEMA, recursiveFileLookup=True)
-            return json.dumps(backlog.groupBy("topic", "partition").max("offset").collect())
+            ends = backlog.groupBy("topic", "partition").agg(F.max("offset").alias("backlog_end"))
+            return ends.selectExpr("to_json(collect_list(struct(*)))").first()[0]
 
-        saved = json.loads(filesystem.remember(spark, f"{checkpoint}/joined_at", latest_offsets))
-        ends = spark.createDataFrame(saved, "topic STRING, partition INT, backlog_end BIGINT")
+        saved = filesystem.remember(spark, f"{checkpoint}/joined_at", latest_offsets)
+        ends = spark.range(1).select(F.inline(F.from_json(F.lit(saved), _BACKLOG_ENDS)))
         joined = records.join(F.broadcast(ends), ["topic", "partition"], "left")
         return joined.where("backlog_end IS NULL OR offset > backlog_end")
