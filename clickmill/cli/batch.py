@@ -133,7 +133,7 @@ _TABLE_NAME = TABLE[0]
 _LOAD_ID = argument("load_id", "name by which a repeat of this input is recognised")
 _RESULT = argument("--result", "new Parquet folder for the result; otherwise its start is shown")
 _INPUT_TABLE = argument("--input-table", "name to register the input under", default="orc_clicks")
-_BUCKETS = argument("--buckets", "buckets per date", type=int, default=session_tables.DEFAULT_BUCKETS)
+_BUCKETS = argument("--buckets", "buckets of a new table, if not one per two cores", type=int)
 _USER_AND_DATES = [
     argument("user", "exact user id"),
     argument("first_date", "first UTC date, as YYYY-MM-DD", type=date.fromisoformat),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from clickmill.operators.session_rule import DEFAULT_RULE, SessionRule
-from clickmill.sources.catalog import DEFAULT_DIVISIONS, PERIODS
+from clickmill.sources.catalog import PERIODS
 from clickmill.sources.documents import Collection, open_collection
 
 Argument = Callable[[argparse.ArgumentParser], object]
@@ -55,7 +55,7 @@ TABLE = [
     argument("--location", "folder for a new table, if not the warehouse"),
 ]
 PERIOD = argument("--period", "span of a new table's partitions", choices=PERIODS, default="day")
-DIVISIONS = argument("--divisions", "folders of a new table", type=int, default=DEFAULT_DIVISIONS)
+DIVISIONS = argument("--divisions", "folders of a new table, if not one per core", type=int)
 QUARANTINE = argument("quarantine", "folder for rejected rows")
 COLLECTION = [
     argument("collection", "MongoDB URI, or a folder of JSON documents"),

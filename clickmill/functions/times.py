@@ -13,8 +13,9 @@ MICROS_PER_SECOND = 1_000_000
 def epoch_seconds(rows: DataFrame, column: str) -> Column:
     """Seconds since 1970, rounded down. A time without a zone is read as UTC."""
     if isinstance(rows.schema[column].dataType, TimestampNTZType):
-        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-        return F.unix_seconds(F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, column)))
+        # A cast to an instant would pass through the session's zone and its clock changes.
+        days = F.unix_date(F.to_date(column)).cast("long")
+        return days * DAY + F.hour(column) * HOUR + F.minute(column) * MINUTE + F.second(column)
     return F.unix_seconds(column)
 
 

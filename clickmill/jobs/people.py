@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickmill.operators.dedup import dedup_by_key
 from clickmill.reports.people import KEY, header_of, parse_records, with_key
 from clickmill.sources import filesystem
-from clickmill.sources.catalog import DEFAULT_DIVISIONS, Layout, PartitionedTable, quoted
+from clickmill.sources.catalog import Layout, PartitionedTable, default_divisions, quoted
 from clickmill.sources.folders import save_parquet
 from clickmill.sources.journal import Journal
 from clickmill.sources.scratch import materialize
@@ -44,10 +44,11 @@ def load_people_records(lines: DataFrame, table: str, output: str, quarantine: s
 
 
 def people_table(
-    spark: SparkSession, name: str, location: str | None = None, divisions: int = DEFAULT_DIVISIONS
+    spark: SparkSession, name: str, location: str | None = None, divisions: int | None = None
 ) -> PartitionedTable:
     """The table with one row per name and age, created if absent."""
-    return PartitionedTable.create(spark, name, _PEOPLE_SCHEMA, Layout.by_hash(KEY, divisions), location)
+    layout = Layout.by_hash(KEY, divisions or default_divisions(spark))
+    return PartitionedTable.create(spark, name, _PEOPLE_SCHEMA, layout, location)
 
 
 def upsert_people(lines: DataFrame, delivery_id: str, table: PartitionedTable) -> bool:

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.reports.restaurants import ID, compare, nest, with_finite_coordinates, with_problems
-from clickmill.sources.catalog import DEFAULT_DIVISIONS, Layout, PartitionedTable
+from clickmill.sources.catalog import Layout, PartitionedTable, default_divisions
 from clickmill.sources.datasets import RESTAURANT_SCHEMA
 from clickmill.sources.documents import Collection
 from clickmill.sources.folders import save_parquet
@@ -36,10 +36,10 @@ def validate_restaurants(rows: DataFrame, collection: Collection, quarantine: st
 
 
 def restaurant_table(
-    spark: SparkSession, name: str, location: str | None = None, divisions: int = DEFAULT_DIVISIONS
+    spark: SparkSession, name: str, location: str | None = None, divisions: int | None = None
 ) -> PartitionedTable:
     """A stored copy of the collection, with one document per id, created if absent."""
-    layout = Layout.by_hash([ID], divisions)
+    layout = Layout.by_hash([ID], divisions or default_divisions(spark))
     return PartitionedTable.create(spark, name, RESTAURANT_SCHEMA, layout, location)
 
 

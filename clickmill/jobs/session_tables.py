@@ -12,33 +12,32 @@ from clickmill.operators.session_rule import DEFAULT_RULE, STATE, SessionRule
 from clickmill.operators.sessions import TIME, USER, sessionize, valid_clicks
 from clickmill.reports.activity import standard_reports
 from clickmill.sources import filesystem
-from clickmill.sources.catalog import DEFAULT_DIVISIONS, Layout, PartitionedTable, quoted
+from clickmill.sources.catalog import Layout, PartitionedTable, default_divisions, quoted
 from clickmill.sources.click_files import register_text_table
 from clickmill.sources.journal import Journal, Rewrite
 from clickmill.sources.scratch import materialize
 
 SESSION_SCHEMA = """
     user_id STRING, click_timestamp TIMESTAMP_LTZ, session_number BIGINT, session_id STRING,
-    is_session_start BOOLEAN, active_minutes BIGINT, session_time BIGINT"""
-
-DEFAULT_BUCKETS = 4
+    is_session_start BOOLEAN, active_minutes BIGINT, session_time BIGINT, click_date DATE"""
 
 
 def table_by_user(
-    spark: SparkSession, name: str, location: str | None = None, divisions: int = DEFAULT_DIVISIONS
+    spark: SparkSession, name: str, location: str | None = None, divisions: int | None = None
 ) -> PartitionedTable:
     """The session table, created if absent, with users hashed into a fixed number of folders."""
-    layout = Layout.by_hash([USER], divisions, then_by=[TIME])
-    return PartitionedTable.create(spark, name, f"{SESSION_SCHEMA}, click_date DATE", layout, location)
+    layout = Layout.by_hash([USER], divisions or default_divisions(spark), then_by=[TIME])
+    return PartitionedTable.create(spark, name, SESSION_SCHEMA, layout, location)
 
 
 def table_for_reports(
-    spark: SparkSession, name: str, location: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, name: str, location: str | None = None, buckets: int | None = None
 ) -> PartitionedTable:
     """The session table, created if absent, partitioned by date and bucketed by user.
 
     Reports on it read only their dates, and group by user without a shuffle.
     """
+    buckets = buckets or default_divisions(spark) // 2
     layout = Layout("click_date", "DATE", "click_date", [USER, TIME], buckets)
     return PartitionedTable.create(spark, name, SESSION_SCHEMA, layout, location)
 
@@ -48,7 +47,7 @@ def table_for_merges(
 ) -> PartitionedTable:
     """The session table, created if absent, with a folder per period: the unit a merge rewrites."""
     layout = Layout.by_period("click_date", period, [USER, TIME])
-    return PartitionedTable.create(spark, name, f"{SESSION_SCHEMA}, click_date DATE", layout, location)
+    return PartitionedTable.create(spark, name, SESSION_SCHEMA, layout, location)
 
 
 def session_rows(
@@ -92,22 +91,27 @@ def merge_load(
 
     Only the users in the load are labelled again, from their first affected date on, and only
     the periods that hold those dates are rewritten. The index that finds them is kept as
-    ``<table>_days``. Returns False if ``load_id`` had been merged before.
+    ``<table>_days``. The table may start empty or from :func:`store_sessions`, but not from
+    appended deliveries. Returns False if ``load_id`` had been merged before.
     """
     index = _day_index(table)
     journal = _journal(table, index)
-    filesystem.require_same(table.spark, f"{journal.folder}/rule", repr(rule))
+    rule_file = f"{journal.folder}/rule"
+    if not filesystem.exists(table.spark, rule_file):
+        _rebuild_index(table, index)
+    filesystem.require_same(table.spark, rule_file, repr(rule))
 
     def prepare() -> Rewrite:
         new = valid_clicks(load).select(USER, TIME)
         second = F.unix_seconds(TIME)
         bounds = {"click_date": utc_date(TIME), "first_second": second, "last_second": second}
         stale = materialize(stale_days(index.read(), new.withColumns(bounds), rule, renumber=True))
-        stored = table.read(table.partitions_of(stale)).drop(table.layout.column)
+        stored = table.read(table.partitions_of(stale))
         affected = stored.join(stale, USER_DAY, "left_semi").select(USER, TIME).union(new)
         resume = stale.where(f"{STATE} IS NOT NULL").select(USER, STATE).distinct()
         relabelled = session_rows(materialize(affected), rule, resume)
-        return Rewrite(stored.join(stale, USER_DAY, "left_anti").unionByName(relabelled))
+        unaffected = stored.join(stale, USER_DAY, "left_anti").select(*relabelled.columns)
+        return Rewrite(unaffected.union(relabelled))
 
     return journal.apply(load_id, prepare)
 
@@ -149,6 +153,12 @@ def _day_index(table: PartitionedTable) -> PartitionedTable:
     return table.companion("days", USER_DAYS_SCHEMA, USER_DAY)
 
 
+def _rebuild_index(table: PartitionedTable, index: PartitionedTable) -> None:
+    """Index rows that were stored in one go, which also clears the table's journal."""
+    if not (table.read().isEmpty() and index.read().isEmpty()):
+        index.overwrite(user_days(table.read(), TIME, TIME))
+
+
 def _journal(table: PartitionedTable, index: PartitionedTable | None) -> Journal:
     if index is None:
         return Journal(table)

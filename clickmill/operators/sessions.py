@@ -59,7 +59,7 @@ def sessionize(
     session or earn time. ``resume`` holds a ``state`` per user whose history these clicks continue.
     """
     timeline = Timeline.of(clicks, user, [time, *tiebreak])
-    keys = [user, SLICE]
+    keys = timeline.slice_key
     steps = _with_state(timeline.rows.repartition(*keys), _slice_states(timeline, rule, resume), keys)
     steps = steps.withColumn("_second", epoch_seconds(clicks, time))
     labelled = timeline.with_rows(apply_rule(steps, _CLICK, rule, keys, timeline.order)).finish(
@@ -85,37 +85,39 @@ def _slice_states(
     timeline: Timeline, rule: SessionRule, resume: DataFrame | None
 ) -> DataFrame | None:
     """The state each slice starts from, found by running the rule over busy users' minutes."""
-    user = timeline.key
-    uncut = None if resume is None else resume.withColumn(SLICE, F.lit(UNCUT))
     if not timeline.busy_keys:
-        return uncut
-    seconds = timeline.busy_rows.withColumn("_second", epoch_seconds(timeline.rows, timeline.order[0]))
+        return resume
+    user = timeline.key
+    busy = timeline.rows.where(timeline.is_busy)
+    seconds = busy.withColumn("_second", epoch_seconds(busy, timeline.order[0]))
     minutes = seconds.groupBy(user, SLICE, F.expr(f"floor(_second / {MINUTE})")).agg(
         F.min("_second").alias("_first"),
         F.max("_second").alias("_last"),
         F.expr(f"bit_or({_CLICK.marks}) AS _marks"),
     )
-    if resume is not None:
-        resume = resume.where(F.col(user).isin(list(timeline.busy_keys)))
-    steps = _with_state(minutes, resume, [user])
+    starts = None if resume is None else resume.where(timeline.is_busy)
+    steps = _with_state(minutes, starts, [user])
     labelled = apply_rule(steps, Step("_first", "_last", "_marks"), rule, [user], [SLICE, "_first"])
     closing = labelled.groupBy(user, SLICE).agg(closing_state(F.col("_last")).alias(STATE))
     carried = closing.select(user, SLICE, F.lag(STATE).over(timeline.slices).alias("_carried"))
-    states = _with_state(carried, resume, [user]).select(
+    states = _with_state(carried, starts, [user]).select(
         user, SLICE, F.coalesce("_carried", STATE).alias(STATE)
     )
-    return F.broadcast(states) if uncut is None else states.unionByName(uncut)
+    if resume is None:
+        return F.broadcast(states)
+    return states.unionByName(resume.withColumn(SLICE, F.lit(UNCUT)))
 
 
-def click_minutes(clicks: DataFrame, keys: Sequence[str] = (USER,)) -> DataFrame:
-    """One row per key and clock ``minute`` with ``first_click``, ``last_click`` and ``clicks``."""
+def click_minutes(clicks: DataFrame, *more: Column) -> DataFrame:
+    """Per user and clock ``minute``: ``first_click``, ``last_click``, ``clicks`` and ``more``."""
     return (
         valid_clicks(clicks)
-        .groupBy(*keys, period_number(TIME, MINUTE).alias("minute"))
+        .groupBy(USER, period_number(TIME, MINUTE).alias("minute"))
         .agg(
             F.min(TIME).alias("first_click"),
             F.max(TIME).alias("last_click"),
             F.count("*").alias("clicks"),
+            *more,
         )
     )
 
@@ -134,13 +136,15 @@ def sessionize_minutes(
 ) -> DataFrame:
     """Add ``click_date``, ``session_number``, ``is_session_start`` and ``active_minutes``.
 
-    If the minutes have a ``state`` column, each key continues from it.
+    ``keys`` may name further columns that divide a user's minutes into separate histories. If the
+    minutes have a ``state`` column, each history continues from it.
     """
     if rule.wall_clock:
         raise ValueError("A wall-clock session can end inside a minute; use sessionize()")
-    if STATE not in minutes.columns:
-        minutes = _with_state(minutes.repartition(*keys), None, list(keys))
-    labelled = apply_rule(minutes, _MINUTE_OF_CLICKS, rule, keys, ["first_click"])
+    steps = minutes.repartition(USER)
+    if STATE not in steps.columns:
+        steps = _with_state(steps, None, [USER])
+    labelled = apply_rule(steps, _MINUTE_OF_CLICKS, rule, keys, ["first_click"])
     return labelled.withColumn("click_date", utc_date("first_click"))
 
 

@@ -57,7 +57,7 @@ class Timeline:
         position = F.struct(key, *order)
         cuts = _sample_cuts(rows, key, position, total)
         if not cuts:
-            return cls(rows.withColumn(SLICE, F.lit(UNCUT)), key, order)
+            return cls(rows, key, order)
 
         busy_keys = list(dict.fromkeys(cut[key] for cut in cuts))
         rows = _with_slice(rows, F.col(key).isin(busy_keys), position, cuts)
@@ -70,10 +70,15 @@ class Timeline:
             rows = rows.where(~piled).withColumn(_COPIES, F.lit(1)).unionByName(counted)
         return cls(rows, key, order, busy_keys, piles)
 
+    @property
+    def slice_key(self) -> list[str]:
+        """The columns that identify a slice."""
+        return [self.key, SLICE] if self.busy_keys else [self.key]
+
     @property
     def window(self) -> WindowSpec:
         """The rows of one slice, in order."""
-        return Window.partitionBy(self.key, SLICE).orderBy(*self.order)
+        return Window.partitionBy(*self.slice_key).orderBy(*self.order)
 
     @property
     def slices(self) -> WindowSpec:
@@ -81,9 +86,9 @@ class Timeline:
         return Window.partitionBy(self.key).orderBy(SLICE)
 
     @property
-    def busy_rows(self) -> DataFrame:
-        """The rows of the keys that were cut. The filter reaches the scan."""
-        return self.rows.where(F.col(self.key).isin(list(self.busy_keys)))
+    def is_busy(self) -> Column:
+        """Whether a row's key was cut. As a filter, this reaches the scan."""
+        return F.col(self.key).isin(list(self.busy_keys))
 
     def with_rows(self, rows: DataFrame) -> Timeline:
         """The same slices over a filtered or extended form of :attr:`rows`."""
@@ -142,9 +147,9 @@ class Timeline:
         """Summarise each slice of a busy key as ``name``, and pass that on to its neighbours."""
         if not self.busy_keys:
             return self.rows.withColumn(name, F.lit(None))
-        summaries = self.busy_rows.groupBy(self.key, SLICE).agg(summary.alias(name))
+        summaries = self.rows.where(self.is_busy).groupBy(self.slice_key).agg(summary.alias(name))
         carried = summaries.withColumn(name, from_other_slices)
-        joined = self.rows.join(F.broadcast(carried), [self.key, SLICE], "left")
+        joined = self.rows.join(F.broadcast(carried), self.slice_key, "left")
         return joined.select(*self.rows.columns, name)
 
 

@@ -132,10 +132,10 @@ FROM ({USER_TIME_PER_MONTH_SQL}) QUALIFY position <= 10"""
 
 def merged_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions over the typed log and the text files together, counting shared clicks once."""
-    clicks = merge_click_sources(
+    minutes = merge_click_sources(
         load(spark, data_dir, "click_log"), parse_click_lines(load(spark, data_dir, "click_lines"))
     )
-    return sessions.roll_up_sessions(minute_activity(clicks)).drop("session_number")
+    return sessions.roll_up_sessions(sessions.sessionize_minutes(minutes)).drop("session_number")
 
 
 _MERGED_CLICKS = f"""(

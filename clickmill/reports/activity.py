@@ -77,13 +77,22 @@ def top_users_per_month(activity: DataFrame, places: int = 10) -> DataFrame:
 
 
 def late_click_restatement(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """Users' dates whose figures change once clicks loaded after the date's end are counted."""
+    """Users' dates whose figures change once clicks loaded after the date's end are counted.
+
+    Both views of a minute come from one aggregation, and only users who have a late click are
+    sessionized at all.
+    """
     on_time = F.col("loaded_at") <= F.timestamp_seconds((period_number(TIME, DAY) + 1) * DAY)
-    views = F.when(on_time, F.lit(["before", "after"])).otherwise(F.lit(["after"]))
-    keys = [USER, "view"]
-    minutes = click_minutes(clicks.withColumn("view", F.explode(views)), keys)
+    prompt = F.when(on_time, F.col(TIME))
+    minutes = click_minutes(clicks, F.min(prompt).alias("first"), F.max(prompt).alias("last"))
+    late_users = clicks.where(~on_time).select(USER).distinct()
+    views = minutes.join(late_users, USER, "left_semi").selectExpr(
+        USER,
+        """stack(2, 'before', first, last, 'after', first_click, last_click)
+            AS (view, first_click, last_click)""",
+    )
     return (
-        sessionize_minutes(minutes, rule, keys)
+        sessionize_minutes(views.where("first_click IS NOT NULL"), rule, [USER, "view"])
         .groupBy(USER, "click_date")
         .agg(
             F.expr("count_if(view = 'before' AND is_session_start) AS sessions_before"),

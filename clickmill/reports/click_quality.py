@@ -1,13 +1,13 @@
 """Audits of the click sources, and their reconciliation into one log."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import HOUR, MICROS_PER_SECOND, micros_between, utc_date
-from clickmill.operators.sessions import HAS_USER_AND_TIME, TIME, USER, valid_clicks
+from clickmill.operators.session_rule import mark_sql
+from clickmill.operators.sessions import HAS_USER_AND_TIME, TIME, USER, click_minutes, valid_clicks
 from clickmill.sources.click_files import parse_click_lines
 
 
@@ -18,29 +18,34 @@ def check_click_lines(lines: DataFrame) -> DataFrame:
     return parse_click_lines(lines).withColumn("status", F.expr(status))
 
 
-def merge_click_sources(*sources: DataFrame) -> DataFrame:
-    """One click per user and whole second, however many of the sources recorded it.
+def merge_click_sources(log: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``click_minutes`` of two sources, where a user has at most one click per whole second.
 
-    Bit ``n`` of ``sources`` is set if the source with that index has the click.
+    ``in_log`` and ``in_files`` are masks of the seconds that each source has. Counting their bits
+    spares the shuffle that removing duplicates first would take.
     """
     second = F.timestamp_seconds(F.unix_seconds(TIME)).alias(TIME)
-    tagged = [
-        valid_clicks(source).select(USER, second, F.lit(1 << index).alias("source"))
-        for index, source in enumerate(sources)
-    ]
-    combined = reduce(DataFrame.union, tagged)
-    return combined.groupBy(USER, TIME).agg(F.bit_or("source").alias("sources"))
+    both = log.select(USER, second, F.lit(True).alias("logged")).union(
+        files.select(USER, second, F.lit(False))
+    )
+    mark = mark_sql(f"unix_seconds({TIME})")
+    minutes = click_minutes(
+        both,
+        F.expr(f"bit_or(IF(logged, {mark}, 0)) AS in_log"),
+        F.expr(f"bit_or(IF(logged, 0, {mark})) AS in_files"),
+    )
+    return minutes.withColumn("clicks", F.expr("CAST(bit_count(in_log | in_files) AS BIGINT)"))
 
 
 def collector_overlap(log: DataFrame, files: DataFrame) -> DataFrame:
     """Per date, the distinct clicks that only the log has, only the files have, or both have."""
     return (
         merge_click_sources(log, files)
-        .groupBy(utc_date(TIME).alias("click_date"))
+        .groupBy(utc_date("first_click").alias("click_date"))
         .agg(
-            F.expr("count_if(sources = 1) AS only_in_log"),
-            F.expr("count_if(sources = 2) AS only_in_files"),
-            F.expr("count_if(sources = 3) AS in_both"),
+            F.expr("sum(bit_count(in_log & ~in_files)) AS only_in_log"),
+            F.expr("sum(bit_count(in_files & ~in_log)) AS only_in_files"),
+            F.expr("sum(bit_count(in_log & in_files)) AS in_both"),
         )
     )
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickmill.functions.geo import finite_or_null, is_usable_position
 from clickmill.operators.components import with_groups
 from clickmill.operators.dedup import dedup_by_key, with_repeats
 from clickmill.operators.proximity import proximity_links
+from clickmill.sources.datasets import RESTAURANT_SCHEMA
 
 ID = "restaurant_id"
 COMPARED_FIELDS = ("borough", "building", "cuisine", "latitude", "longitude", "name", "street", "zipcode")
@@ -15,7 +17,7 @@ COMPARED_FIELDS = ("borough", "building", "cuisine", "latitude", "longitude", "n
 def nest(rows: DataFrame) -> DataFrame:
     """One document per extract row, with an ``address`` whose ``coord`` is [longitude, latitude]."""
     address = "struct(building, array(longitude, latitude) AS coord, street, zipcode) AS address"
-    return rows.selectExpr(ID, address, "borough", "cuisine", "name")
+    return rows.selectExpr("*", address).to(StructType.fromDDL(RESTAURANT_SCHEMA))
 
 
 def flatten(documents: DataFrame) -> DataFrame:

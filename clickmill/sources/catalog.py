@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from clickmill.sources import filesystem
 
 PERIODS = ("day", "week", "month")
-DEFAULT_DIVISIONS = 8
 
 _LAYOUT_PROPERTY = "clickmill.layout"
+_MAX_DEFAULT_DIVISIONS = 1024
+
+
+def default_divisions(spark: SparkSession) -> int:
+    """Into how many parts to hash a new table: one per core of the cluster, within limits."""
+    return min(max(8, spark.sparkContext.defaultParallelism), _MAX_DEFAULT_DIVISIONS)
 
 
 def quoted(name: str) -> str:
@@ -71,12 +76,14 @@ class PartitionedTable:
     ) -> PartitionedTable:
         """Create the table if absent, and open it. An existing table keeps its own layout.
 
-        ``schema`` leaves out the partition column. Without a ``location`` the table is managed.
-        Partitions that already lie at the location, say from a catalog since lost, are taken over.
+        A computed partition column is added to ``schema``. Without a ``location`` the table is
+        managed. Partitions that already lie there, say from a catalog since lost, are taken over.
         """
         if spark.catalog.tableExists(quoted(name)):
             return cls.open(spark, name)
-        clauses = [f"PARTITIONED BY ({layout.column} {layout.column_type})"]
+        if layout.expression != layout.column:
+            schema = f"{schema}, {layout.column} {layout.column_type}"
+        clauses = [f"PARTITIONED BY ({layout.column})"]
         arguments = {"layout": json.dumps(asdict(layout))}
         if layout.buckets:
             clauses.append(

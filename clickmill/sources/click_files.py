@@ -23,8 +23,13 @@ def read_orc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Read CSV files, taking column names from the header and inferring types from the values."""
-    return spark.read.options(**{**CSV_DIALECT, "inferSchema": "true", **options}).csv(folder)
+    """Read CSV files, taking column names from the header and inferring types from the values.
+
+    A quoted field may hold line breaks, so each file is one task. If none does, pass
+    ``multiLine="false"`` to let Spark split large files.
+    """
+    settings = {**CSV_DIALECT, "inferSchema": "true", "multiLine": "true", **options}
+    return spark.read.options(**settings).csv(folder)
 
 
 def parse_click_lines(lines: DataFrame) -> DataFrame:

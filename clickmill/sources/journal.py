@@ -47,7 +47,11 @@ class Journal:
             return False
         rewrite = prepare()
         aside = filesystem.OwnFolder(self._spark, f"{self.folder}/pending", "change")
-        rewrite.rows.write.parquet(f"{aside.path}/rows")
+        try:
+            rewrite.rows.write.parquet(f"{aside.path}/rows")
+        except Exception:
+            aside.remove()
+            raise
         plan = {"change": change, "may_empty": list(rewrite.may_empty)}
         filesystem.write_text(self._spark, f"{aside.path}/plan", json.dumps(plan))
         self._publish(aside.path, **plan)

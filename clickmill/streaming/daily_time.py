@@ -44,7 +44,7 @@ def track_daily_time(
         minutes = (
             history.read(partitions)
             .join(stale, USER_DAY)
-            .repartition(USER, "stretch")
+            .repartition(USER)
             .groupBy(*stale.columns, "minute")
             .agg(F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click"))
         )

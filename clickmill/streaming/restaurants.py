@@ -11,7 +11,7 @@ from clickmill.functions import payloads
 from clickmill.operators.dedup import dedup_by_key
 from clickmill.reports.messages import CHANGE_ORDER
 from clickmill.reports.restaurants import ID
-from clickmill.sources.catalog import DEFAULT_DIVISIONS, Layout, PartitionedTable
+from clickmill.sources.catalog import Layout, PartitionedTable, default_divisions
 from clickmill.sources.documents import Collection, infer_schema
 from clickmill.sources.journal import Journal
 from clickmill.sources.messages import explode_documents
@@ -33,6 +33,13 @@ _OPTIONAL_FIELDS = {
     "address.zipcode": payloads.is_string,
 }
 
+_LISTING = {
+    "name": "name",
+    "borough": "borough",
+    "cuisine": "cuisine",
+    "zipcode": "address.zipcode",
+}
+
 _LIVE_SCHEMA = """
     restaurant_id STRING, document STRING,
     msg_time TIMESTAMP_LTZ, partition_id BIGINT, msg_offset BIGINT, position INT"""
@@ -92,14 +99,15 @@ def route_messages(
 
 
 def live_collection(
-    spark: SparkSession, name: str, location: str | None = None, divisions: int = DEFAULT_DIVISIONS
+    spark: SparkSession, name: str, location: str | None = None, divisions: int | None = None
 ) -> PartitionedTable:
     """The table that :func:`apply_changes` keeps, created if absent.
 
     Each id has its JSON ``document`` and the place of the message that set it. A deleted id keeps
     its row with a null document, so that a late, older message cannot bring it back.
     """
-    return PartitionedTable.create(spark, name, _LIVE_SCHEMA, Layout.by_hash([ID], divisions), location)
+    layout = Layout.by_hash([ID], divisions or default_divisions(spark))
+    return PartitionedTable.create(spark, name, _LIVE_SCHEMA, layout, location)
 
 
 def seed_collection(documents: DataFrame, table: PartitionedTable) -> None:
@@ -129,14 +137,23 @@ def apply_changes(messages: DataFrame, table: PartitionedTable, run: Run) -> Str
 
 def current_restaurants(table: PartitionedTable) -> DataFrame:
     """The main fields of each restaurant that is not deleted, and when it was ``changed_at``."""
-    live = table.read().where("document IS NOT NULL").withColumn("document", F.parse_json("document"))
-    return live.select(ID, *listing_fields(F.col("document")), F.col("msg_time").alias("changed_at"))
+    live = table.read().where("document IS NOT NULL").withColumn("parsed", F.parse_json("document"))
+    fields = [payloads.text_field(F.col("parsed"), path).alias(name) for name, path in _LISTING.items()]
+    return live.select(ID, *fields, F.col("msg_time").alias("changed_at"))
+
 
+def ingested_restaurants(documents: DataFrame) -> DataFrame:
+    """The main fields of documents that were stored without a schema; null where they lack one."""
 
-def listing_fields(document: Column) -> list[Column]:
-    """A document's ``name``, ``borough``, ``cuisine`` and ``zipcode`` as text."""
-    paths = ("name", "borough", "cuisine", "address.zipcode")
-    return [payloads.text_field(document, path).alias(path.split(".")[-1]) for path in paths]
+    def field(path: str, data_type: str = "string") -> Column:
+        return F.try_variant_get("document", f"$.{path}", data_type)
+
+    return documents.select(
+        field(ID).alias(ID),
+        *[field(path).alias(name) for name, path in _LISTING.items()],
+        field("rating", "double").alias("rating"),
+        field("corrupt_record").alias("corrupt_record"),
+    )
 
 
 def _newest_per_id(changes: DataFrame) -> DataFrame:

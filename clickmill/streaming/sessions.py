@@ -19,7 +19,8 @@ from clickmill.operators.sessions import (
     sessionize_minutes,
 )
 from clickmill.sources import filesystem
-from clickmill.streaming.batches import Batch, Run, cached, for_each_batch
+from clickmill.sources.scratch import materialized
+from clickmill.streaming.batches import Batch, Run, for_each_batch
 from clickmill.streaming.clicks import LATENESS_HOURS, rejection
 
 FINISHED_SCHEMA = """
@@ -48,7 +49,7 @@ def emit_sessions(
         unfinished = _Unfinished(batch.rows.sparkSession, f"{run.checkpoint}/unfinished", batch.number)
         minutes = unfinished.merged_with(click_minutes(batch.rows.where("reason IS NULL")))
         end = F.max(F.unix_micros("last_click")).over(Window.partitionBy(USER, "session_number"))
-        with cached(sessionize_minutes(minutes, rule).withColumn("end", end)) as activity:
+        with materialized(sessionize_minutes(minutes, rule).withColumn("end", end)) as activity:
             latest = activity.agg(F.max("end")).scalar()
             finished = F.col("end") < latest - settling * MICROS_PER_SECOND
             batch.save(roll_up_sessions(activity.where(finished)).drop("session_number"), output)

@@ -94,6 +94,15 @@ def test_a_merge_renumbers_later_dates_and_leaves_other_files_alone(spark, table
     assert bag(table.read().where("user_id = 'v'"), "_metadata.file_path") == files
 
 
+def test_merging_continues_from_rows_stored_in_one_go(spark, table_name):
+    stored, late = [("u", at(0)), ("u", at(3000))], [("u", at(1500))]
+    table = session_tables.table_for_reports(spark, table_name)
+    session_tables.merge_load(click_frame(spark, [("u", at(-DAY))]), "load", table)
+    session_tables.store_sessions(click_frame(spark, stored), table)
+    assert session_tables.merge_load(click_frame(spark, late), "load", table)
+    assert_holds_sessions_of(table, stored + late)
+
+
 @pytest.mark.parametrize("create", [session_tables.table_by_user, session_tables.table_for_reports])
 def test_stored_sessions_can_be_replaced_looked_up_and_purged(spark, tmp_path, table_name, create):
     clicks = [("bot", at(0)), ("bot", at(3 * DAY)), ("u", at(0)), ("u", at(120)), ("u", at(DAY)), ("U", at(0))]

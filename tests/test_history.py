@@ -1,11 +1,12 @@
 import itertools
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from clickmill import nth_clicks, with_gaps, with_rank
 from tests.brute_force import histories, seconds_between
-from tests.samples import at, bag, click_frame, random_clicks
+from tests.samples import at, bag, click_frame, frame, random_clicks
 
 CLICKS = [*random_clicks(seed=4, clicks_each=80), (None, at(0)), ("rapid", None)]
 
@@ -34,3 +35,9 @@ def test_ties_take_one_place_each(spark, small_slices, places):
         (user, n, times[n - 1]) for user, times in histories(CLICKS).items() for n in places if n <= len(times)
     )
     assert bag(nth_clicks(click_frame(spark, CLICKS), places)) == expected
+
+
+def test_times_without_a_zone_ignore_the_sessions_clock_change(spark):
+    rows = [("u", datetime(2024, 3, 10, hour, 30)) for hour in range(5)]
+    events = frame(spark, rows, "user_id STRING, ts TIMESTAMP_NTZ")
+    assert bag(with_gaps(events, time="ts"), "gap_minutes") == {(None,): 1, (60,): 4}
