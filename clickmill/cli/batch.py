@@ -80,7 +80,9 @@ def load_click_lines(spark: SparkSession, args: Namespace) -> None:
 
 def compact_clicks(spark: SparkSession, args: Namespace) -> None:
     """Rewrite click loads as one de-duplicated Parquet folder per click date."""
-    clicks.compact_click_log(read_table(spark, args.input, "click_log"), args.output, args.quarantine)
+    clicks.compact_click_log(
+        read_table(spark, args.input, "click_log"), args.output, args.quarantine
+    )
 
 
 def dedup_people(spark: SparkSession, args: Namespace) -> None:
@@ -102,12 +104,16 @@ def upsert_people(spark: SparkSession, args: Namespace) -> None:
 
 def export_restaurants(spark: SparkSession, args: Namespace) -> None:
     """Replace a collection with the restaurants of an extract, as nested documents."""
-    restaurants.export_restaurants(read_table(spark, args.input, "restaurant_rows"), collection_of(args))
+    restaurants.export_restaurants(
+        read_table(spark, args.input, "restaurant_rows"), collection_of(args)
+    )
 
 
 def append_restaurants(spark: SparkSession, args: Namespace) -> None:
     """Add the restaurants of an extract to a collection."""
-    restaurants.append_restaurants(read_table(spark, args.input, "restaurant_rows"), collection_of(args))
+    restaurants.append_restaurants(
+        read_table(spark, args.input, "restaurant_rows"), collection_of(args)
+    )
 
 
 def validate_restaurants(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +125,9 @@ def validate_restaurants(spark: SparkSession, args: Namespace) -> None:
 def sync_restaurants(spark: SparkSession, args: Namespace) -> None:
     """Bring the table of restaurants in line with an extract and report the changes."""
     table = restaurants.restaurant_table(spark, args.table, args.location, args.divisions)
-    _deliver(restaurants.sync_restaurants(read_table(spark, args.input, "restaurant_rows"), table), args)
+    _deliver(
+        restaurants.sync_restaurants(read_table(spark, args.input, "restaurant_rows"), table), args
+    )
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -139,7 +147,9 @@ _USER_AND_DATES = [
     argument("first_date", "first UTC date, as YYYY-MM-DD", type=date.fromisoformat),
     argument("last_date", "last UTC date, inclusive", type=date.fromisoformat),
 ]
-_QUERY_NAME = argument("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="name")
+_QUERY_NAME = argument(
+    "name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="name"
+)
 
 COMMANDS = [
     Command(enrich_clicks, [_INPUT, _OUTPUT, *LIMITS, _INPUT_TABLE]),

@@ -98,7 +98,9 @@ _STREAM = [
 _MESSAGES = [
     argument("source", "kafka://host:port, or a folder of Kafka records as Parquet"),
     argument("--topics", "topics to read, if not all", nargs="+", default=[]),
-    argument("--start", "where a new stream joins", choices=["earliest", "latest"], default="latest"),
+    argument(
+        "--start", "where a new stream joins", choices=["earliest", "latest"], default="latest"
+    ),
     *_STREAM,
 ]
 _CLICKS = [argument("source", "folder in which Parquet click loads land"), *_STREAM]

@@ -64,4 +64,6 @@ def compact_click_log(clicks: DataFrame, output: str, quarantine: str) -> DataFr
 
 def summarize_active_users(clicks: DataFrame, output: str) -> DataFrame:
     """Store a sketch of each date's users, and estimate users per period from those alone."""
-    return active_users_from_sketches(save_parquet(daily_user_sketches(clicks), output, "overwrite"))
+    return active_users_from_sketches(
+        save_parquet(daily_user_sketches(clicks), output, "overwrite")
+    )

@@ -11,7 +11,9 @@ def by_month(rows: DataFrame, time: str) -> list[DataFrame]:
     micros = F.unix_micros(time)
     months = rows.groupBy(F.trunc(utc_date(time), "month")).agg(F.min(micros), F.max(micros))
     return [
-        rows.where(F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+        rows.where(
+            F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        )
         for _, first, last in sorted(months.collect())
     ]
 

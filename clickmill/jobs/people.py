@@ -68,10 +68,14 @@ def upsert_people(lines: DataFrame, delivery_id: str, table: PartitionedTable) -
 
 def read_people(table: PartitionedTable) -> DataFrame:
     """Each key with its first and last line and its number of lines."""
-    return table.read().selectExpr(*KEY, "first.line AS first_line", "last.line AS last_line", "line_count")
+    return table.read().selectExpr(
+        *KEY, "first.line AS first_line", "last.line AS last_line", "line_count"
+    )
 
 
 def _one_row_per_key(records: DataFrame) -> DataFrame:
     return records.groupBy(*KEY).agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("line_count").alias("line_count")
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("line_count").alias("line_count"),
     )

@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import utc_date
-from clickmill.operators.incremental import USER_DAY, USER_DAYS_SCHEMA, stale_days, user_days
+from clickmill.operators.incremental import (
+    USER_DAY,
+    USER_DAYS_SCHEMA,
+    day_bounds,
+    stale_days,
+    user_days,
+)
 from clickmill.operators.session_rule import DEFAULT_RULE, STATE, SessionRule
-from clickmill.operators.sessions import TIME, USER, sessionize, valid_clicks
+from clickmill.operators.sessions import TIME, USER, sessionize
 from clickmill.reports.activity import standard_reports
 from clickmill.sources import filesystem
 from clickmill.sources.catalog import Layout, PartitionedTable, default_divisions, quoted
 from clickmill.sources.click_files import register_text_table
 from clickmill.sources.journal import Journal, Rewrite
-from clickmill.sources.scratch import materialize
+from clickmill.sources.scratch import materialize, materialized
 
 SESSION_SCHEMA = """
     user_id STRING, click_timestamp TIMESTAMP_LTZ, session_number BIGINT, session_id STRING,
@@ -79,7 +85,9 @@ def analyze_click_files(
     return standard_reports(table.read())
 
 
-def append_delivery(clicks: DataFrame, table: PartitionedTable, rule: SessionRule = DEFAULT_RULE) -> None:
+def append_delivery(
+    clicks: DataFrame, table: PartitionedTable, rule: SessionRule = DEFAULT_RULE
+) -> None:
     """Sessionize one delivery by itself and append it. Its session numbers start again at 1."""
     table.append(session_rows(clicks, rule))
 
@@ -101,19 +109,17 @@ def merge_load(
         _rebuild_index(table, index)
     filesystem.require_same(table.spark, rule_file, repr(rule))
 
-    def prepare() -> Rewrite:
-        new = valid_clicks(load).select(USER, TIME)
-        second = F.unix_seconds(TIME)
-        bounds = {"click_date": utc_date(TIME), "first_second": second, "last_second": second}
-        stale = materialize(stale_days(index.read(), new.withColumns(bounds), rule, renumber=True))
+    journal.recover()
+    if journal.is_applied(load_id):
+        return False
+    with materialized(stale_days(index.read(), day_bounds(load), rule, renumber=True)) as stale:
         stored = table.read(table.partitions_of(stale))
-        affected = stored.join(stale, USER_DAY, "left_semi").select(USER, TIME).union(new)
+        affected = stored.join(stale, USER_DAY, "left_semi").select(USER, TIME)
         resume = stale.where(f"{STATE} IS NOT NULL").select(USER, STATE).distinct()
-        relabelled = session_rows(materialize(affected), rule, resume)
-        unaffected = stored.join(stale, USER_DAY, "left_anti").select(*relabelled.columns)
-        return Rewrite(unaffected.union(relabelled))
-
-    return journal.apply(load_id, prepare)
+        with materialized(affected.union(load.select(USER, TIME))) as clicks:
+            relabelled = session_rows(clicks, rule, resume)
+            unaffected = stored.join(stale, USER_DAY, "left_anti").select(*relabelled.columns)
+            return journal.apply(load_id, lambda: Rewrite(unaffected.union(relabelled)))
 
 
 def purge_users(table: PartitionedTable, users: DataFrame) -> DataFrame:
@@ -139,7 +145,9 @@ def purge_users(table: PartitionedTable, users: DataFrame) -> DataFrame:
     )
 
 
-def look_up_user(table: PartitionedTable, user: str, first_date: date, last_date: date) -> DataFrame:
+def look_up_user(
+    table: PartitionedTable, user: str, first_date: date, last_date: date
+) -> DataFrame:
     """One user's rows between two dates, inclusive, reading only the partitions they can be in."""
     wanted = table.spark.range((last_date - first_date).days + 1).select(
         F.lit(user).cast("string").alias(USER),

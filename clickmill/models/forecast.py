@@ -24,8 +24,11 @@ def forecast_sessions(
     weekday = Window.partitionBy(F.expr("pmod(day, 7)"))
     begun = F.sum("sessions").over(weekday.orderBy("day")) > 0
     recent = F.when(begun & F.col("day").between(-7 * history_weeks, -1), F.col("sessions"))
-    count, total, low, high = (summary("recent").over(weekday) for summary in (F.count, F.sum, F.min, F.max))
-    prediction = F.when(count >= 3, (total - low - high) / (count - 2)).when(count > 0, total / count)
+    count, total, low, high = (
+        summary("recent").over(weekday) for summary in (F.count, F.sum, F.min, F.max)
+    )
+    trimmed_mean = (total - low - high) / (count - 2)
+    prediction = F.when(count >= 3, trimmed_mean).when(count > 0, total / count)
     return (
         days.withColumn("recent", recent)
         .withColumn("predicted_sessions", prediction.otherwise(0.0))

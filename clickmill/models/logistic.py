@@ -21,8 +21,12 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
     training = examples.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col(label).cast("double").alias("label")
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_PASSES, tol=_TOLERANCE).fit(training)
-    terms = [F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist())]
+    terms = [
+        F.col(name) * weight
+        for name, weight in zip(features, model.coefficients.toArray().tolist())
+    ]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

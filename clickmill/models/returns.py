@@ -51,7 +51,10 @@ def _users_at(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         .agg(
             F.expr("max(IF(ahead < 0, last_click, NULL)) AS last_click"),
             F.expr("any(ahead >= 0) AS returned"),
-            *[F.expr(f"CAST({feature} AS DOUBLE) AS {name}") for name, feature in _FEATURES.items()],
+            *[
+                F.expr(f"CAST({feature} AS DOUBLE) AS {name}")
+                for name, feature in _FEATURES.items()
+            ],
         )
         .where("last_click IS NOT NULL")
     )

@@ -41,7 +41,9 @@ def fit_gap_mixture(clicks: DataFrame) -> DataFrame:
     measures the likelihood of the result on the pauses themselves.
     """
     gaps = with_gaps(clicks.select(USER, TIME)).where("gap_seconds > 0")
-    tally = materialize(gaps.groupBy("gap_seconds").count().selectExpr("ln(gap_seconds) AS x", "count"))
+    tally = materialize(
+        gaps.groupBy("gap_seconds").count().selectExpr("ln(gap_seconds) AS x", "count")
+    )
     bins = (
         tally.groupBy(F.floor(F.col("x") / _BIN_WIDTH))
         .agg(F.expr("sum(x * count) / sum(count)"), F.sum("count"))
@@ -75,7 +77,9 @@ def _best_mixture(centres: np.ndarray, shares: np.ndarray) -> _Mixture:
     marks = np.linspace(centres[0], centres[-1], 16)
     starts = [centres <= mark for mark in marks]
     starts += [np.abs(centres - mark) <= _MIN_DEVIATION for mark in marks]
-    return max((_fit(centres, shares, start) for start in starts), key=lambda fit: fit.log_likelihood)
+    return max(
+        (_fit(centres, shares, start) for start in starts), key=lambda fit: fit.log_likelihood
+    )
 
 
 def _fit(centres: np.ndarray, shares: np.ndarray, in_first: np.ndarray) -> _Mixture:

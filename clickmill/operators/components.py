@@ -27,9 +27,9 @@ def with_groups(
     ``node`` is unique in ``rows``; ``links`` has two of its values per row, ``a`` and ``b``.
     The graph is contracted until at most ``one_task_links`` remain, which one task then finishes.
     """
-    members = with_repeats(
-        _components(links, one_task_links), ["component"], "node", [F.min("node").alias("group_id")]
-    ).select(F.col("node").alias(node), "group_id", "key_rows")
+    smallest = F.min("node").alias("group_id")
+    members = with_repeats(_components(links, one_task_links), ["component"], "node", [smallest])
+    members = members.select(F.col("node").alias(node), "group_id", "key_rows")
     return rows.join(members, node, "left").select(
         *rows.columns,
         F.coalesce("group_id", node).alias("group_id"),

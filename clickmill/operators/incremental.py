@@ -8,9 +8,9 @@ of the history need not be read.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import MINUTE
+from clickmill.functions.times import MINUTE, utc_date
 from clickmill.operators.session_rule import STATE, STATE_TYPE, SessionRule, closing_state
-from clickmill.operators.sessions import USER
+from clickmill.operators.sessions import TIME, USER, valid_clicks
 
 USER_DAY = [USER, "click_date"]
 
@@ -29,16 +29,27 @@ def user_days(labelled: DataFrame, first_click: str, last_click: str) -> DataFra
     )
 
 
-def stale_days(index: DataFrame, new: DataFrame, rule: SessionRule, renumber: bool) -> DataFrame:
-    """The users' days that must be labelled again, each with its ``stretch`` and that one's ``state``.
+def day_bounds(clicks: DataFrame) -> DataFrame:
+    """The ``first_second`` and ``last_second`` of each user's clicks on each date."""
+    return (
+        valid_clicks(clicks)
+        .groupBy(USER, utc_date(TIME).alias("click_date"))
+        .agg(
+            F.unix_seconds(F.min(TIME)).alias("first_second"),
+            F.unix_seconds(F.max(TIME)).alias("last_second"),
+        )
+    )
 
-    ``new`` has a user, ``click_date``, ``first_second`` and ``last_second`` per row. A change
-    reaches the next day only if no idle break lies between, and such connected days are a stretch.
-    Session numbers shift across breaks too, so with ``renumber`` all later days are stale.
+
+def stale_days(
+    index: DataFrame, new_days: DataFrame, rule: SessionRule, renumber: bool
+) -> DataFrame:
+    """The users' days to label again, with their ``stretch`` and the ``state`` it starts from.
+
+    ``new_days`` are the :func:`day_bounds` of the new clicks. A change reaches the next day only
+    if no idle break lies between, and such connected days are a stretch. Session numbers shift
+    across breaks too, so with ``renumber`` all later days are stale.
     """
-    new_days = new.groupBy(*USER_DAY).agg(
-        F.min("first_second").alias("first_second"), F.max("last_second").alias("last_second")
-    )
     known_days = index.join(new_days, USER, "left_semi").select(
         *USER_DAY, "first_second", f"{STATE}.last_second", STATE
     )

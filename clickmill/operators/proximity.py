@@ -66,7 +66,9 @@ def _neighbouring_cells(boxes: DataFrame, reach: float) -> DataFrame:
     """Pair each cell, ``one``, with every ``other`` whose tile its surroundings touch."""
     width = _TILE_REACHES * reach
     homes = boxes.selectExpr(
-        "box AS other", "box.cell.block", *[f"floor(box.low.{axis} / {width}D) AS {axis}" for axis in _AXES]
+        "box AS other",
+        "box.cell.block",
+        *[f"floor(box.low.{axis} / {width}D) AS {axis}" for axis in _AXES],
     )
     visitors = boxes.selectExpr("box AS one", "box.cell.block")
     for axis in _AXES:
@@ -107,7 +109,9 @@ def _split_boxes(points: DataFrame, undecided: DataFrame) -> DataFrame:
 
 def _pairs_of_parts(undecided: DataFrame, parts: DataFrame) -> DataFrame:
     """Replace both boxes of each pair by each of their parts."""
-    children = parts.selectExpr("box", "box.cell", "regexp_replace(box.part, '/[^/]*$', '') AS part")
+    children = parts.selectExpr(
+        "box", "box.cell", "regexp_replace(box.part, '/[^/]*$', '') AS part"
+    )
     for side in ("one", "other"):
         parents = undecided.select("*", f"{side}.cell", f"{side}.part").drop(side)
         joined = parents.join(children, ["cell", "part"])

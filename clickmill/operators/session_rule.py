@@ -5,7 +5,7 @@ single click or all the clicks of its minute.
 
 Idle breaks need only the previous step. The length cap is sequential, because it restarts where it
 last struck, and no window function computes that. So each key's active minutes are folded once, in
-order, to find the *strikes*. The fold has at most one entry per minute, however many clicks it held.
+order, to find the *strikes*. The fold has at most one entry per minute, however busy that was.
 """
 
 from collections.abc import Sequence
@@ -106,14 +106,18 @@ def apply_rule(
 
     earns = f"""IF(_opens IS NULL, _gap + ({step.last} - {step.first}) DIV {rule.unit},
         ({step.last} - _opens) DIV {rule.unit})"""
-    totals = {"_opened": _so_far("count(_opens)", in_order), "_total": _so_far(f"sum({earns})", in_order)}
+    totals = {
+        "_opened": _so_far("count(_opens)", in_order),
+        "_total": _so_far(f"sum({earns})", in_order),
+    }
     before = _so_far(f"max(IF(_opens IS NULL, NULL, _total - {earns}))", in_order)
+    session_time = F.col("_total") - F.coalesce(before, F.expr(f"-{STATE}.session_time"))
     return opened.withColumns(totals).select(
         *[column for column in steps.columns if column != STATE],
         F.expr(f"nvl({STATE}.session_number, 0) + _opened AS session_number"),
         F.expr("_opens IS NOT NULL AS is_session_start"),
         F.expr(f"{earns} AS {rule.active_column}"),
-        (F.col("_total") - F.coalesce(before, F.expr(f"-{STATE}.session_time"))).alias("session_time"),
+        session_time.alias("session_time"),
     )
 
 
@@ -148,7 +152,9 @@ def _with_gaps(steps: DataFrame, step: Step, rule: SessionRule, history: WindowS
     )
 
 
-def _whole_minute_openings(steps: DataFrame, step: Step, cap: int, in_order: WindowSpec) -> DataFrame:
+def _whole_minute_openings(
+    steps: DataFrame, step: Step, cap: int, in_order: WindowSpec
+) -> DataFrame:
     """Add ``_opens``, the step's first second, if it opens a session.
 
     Only a minute's first step can have a gap above zero, so only that one enters the fold.
@@ -168,10 +174,13 @@ def _wall_clock_openings(steps: DataFrame, step: Step, cap: int, in_order: Windo
     """
     totals = {
         "_broke": _so_far(f"max(IF(_gap IS NULL, {step.first}, NULL))", in_order),
-        "_flips": _so_far(f"bit_xor({step.marks} ^ IF(_gap = 0, {mark_sql(step.first)}, 0))", in_order),
+        "_flips": _so_far(
+            f"bit_xor({step.marks} ^ IF(_gap = 0, {mark_sql(step.first)}, 0))", in_order
+        ),
     }
     broke = f"coalesce(_broke, {STATE}.last_second - {STATE}.session_time)"
-    entry = f"IF(_ends_minute, struct({step.last} AS second, {broke} AS broke, _flips AS flips), NULL)"
+    fields = f"{step.last} AS second, {broke} AS broke, _flips AS flips"
+    entry = f"IF(_ends_minute, struct({fields}), NULL)"
 
     deadline = f"greatest(try_element_at(walk.strikes, -1), entry.broke) + {cap}"
     beyond = f"greatest({deadline} + 1, entry.second - pmod(entry.second, {MINUTE}))"
@@ -204,9 +213,11 @@ def _with_strikes(steps: DataFrame, entry: str, fold: str, in_order: WindowSpec)
     return (
         steps.withColumn("_entry", F.expr(entry))
         .withColumn("_earlier", F.collect_list("_entry").over(far_behind))
-        .withColumn("_strikes", F.expr(f"last(IF(_place > {_SET_APART}, {fold}, NULL))").over(whole_key))
+        .withColumn("_folded", F.expr(f"IF(_place > {_SET_APART}, {fold}, NULL)"))
+        .withColumn("_strikes", F.last("_folded").over(whole_key))
     )
 
 
 def _so_far(aggregate: str, in_order: WindowSpec) -> Column:
-    return F.expr(aggregate).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.expr(aggregate).over(up_to_here)

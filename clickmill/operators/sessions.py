@@ -8,7 +8,7 @@ the shuffle. However often a user clicks, at most 1,440 rows a day are then orde
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import MINUTE, epoch_seconds, period_number, utc_date
@@ -60,7 +60,8 @@ def sessionize(
     """
     timeline = Timeline.of(clicks, user, [time, *tiebreak])
     keys = timeline.slice_key
-    steps = _with_state(timeline.rows.repartition(*keys), _slice_states(timeline, rule, resume), keys)
+    states = _slice_states(timeline, rule, resume)
+    steps = _with_state(timeline.rows.repartition(*keys), states, keys)
     steps = steps.withColumn("_second", epoch_seconds(clicks, time))
     labelled = timeline.with_rows(apply_rule(steps, _CLICK, rule, keys, timeline.order)).finish(
         repeats={"is_session_start": F.lit(False), rule.active_column: F.lit(0)}

@@ -17,15 +17,16 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     one edit from each other. Linking each to a single hub connects as much as all pairs would.
     The alphabet bounds how many texts share a remainder, however large a block is.
     """
-    remainders = texts.selectExpr("*", f"explode(sequence({_WHOLE}, length(text))) AS dropped").selectExpr(
-        "node",
-        "dropped",
-        "block",
-        "concat(substr(text, 1, dropped - 1), substr(text, dropped + 1)) AS remainder",
+    remainders = texts.selectExpr("*", f"explode(sequence({_WHOLE}, length(text))) AS dropped")
+    remainders = remainders.withColumn(
+        "remainder", F.expr("concat(substr(text, 1, dropped - 1), substr(text, dropped + 1))")
     )
     # A 128-bit digest keeps the shuffle linear in the length of a text.
     digests = remainders.selectExpr(
-        "node", "dropped", "xxhash64(block, remainder) AS high", "xxhash64(1, remainder, block) AS low"
+        "node",
+        "dropped",
+        "xxhash64(block, remainder) AS high",
+        "xxhash64(1, remainder, block) AS low",
     )
     same_remainder = Window.partitionBy("high", "low").orderBy("dropped")
     whole = F.expr(f"min(IF(dropped = {_WHOLE}, node, NULL))").over(same_remainder)

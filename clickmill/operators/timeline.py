@@ -116,7 +116,8 @@ class Timeline:
         if not self.piles:
             return self.with_rows(rows.withColumn(name, offset + F.rank().over(self.window)))
         earlier_rows = self.window.rowsBetween(Window.unboundedPreceding, -1)
-        numbered = rows.withColumn(name, offset + F.zeroifnull(F.sum(weight).over(earlier_rows)) + 1)
+        row_number = offset + F.zeroifnull(F.sum(weight).over(earlier_rows)) + 1
+        numbered = rows.withColumn(name, row_number)
         ties = Window.partitionBy(self.key, SLICE, *self.order)
         return self.with_rows(numbered.withColumn(name, F.min(name).over(ties)))
 
@@ -190,7 +191,8 @@ def _with_slice(rows: DataFrame, is_busy: Column, position: Column, cuts: list[d
     rows = rows.withColumn(SLICE, F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
         stride = 1 << power
-        level = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), cuts_type, _MICROSECOND_JSON)
+        probed = json.dumps(cuts[stride - 1 :: 2 * stride])
+        level = F.from_json(F.lit(probed), cuts_type, _MICROSECOND_JSON)
         passed = F.when(is_busy & (F.get(level, SLICE) <= position), 1).otherwise(0)
         rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + passed)
     return rows.withColumn(SLICE, F.when(is_busy, F.col(SLICE)).otherwise(UNCUT))

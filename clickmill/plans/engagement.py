@@ -67,7 +67,9 @@ _SESSION_BOUNDS = f"""(
 PEAK_CONCURRENT_SESSIONS_SQL = f"""
 SELECT DATE '1970-01-01' + CAST(open_minute // 1440 AS INT) AS peak_date, count(*) AS peak_sessions,
     to_timestamp(open_minute * 60) AS peak_minute
-FROM (SELECT unnest(generate_series(opens // 60, closes // 60)) AS open_minute FROM {_SESSION_BOUNDS})
+FROM (
+    SELECT unnest(generate_series(opens // 60, closes // 60)) AS open_minute
+    FROM {_SESSION_BOUNDS})
 GROUP BY open_minute
 QUALIFY row_number() OVER (PARTITION BY peak_date ORDER BY peak_sessions DESC, open_minute) = 1"""
 
@@ -94,7 +96,8 @@ WITH labelled AS MATERIALIZED {LABELLED_CLICKS},
 streaks AS (
     SELECT user_id, count(*) AS days FROM (
         SELECT user_id,
-            click_date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY click_date) AS INT) AS streak
+            click_date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY click_date) AS INT)
+                AS streak
         FROM (SELECT DISTINCT user_id, click_date FROM labelled))
     GROUP BY user_id, streak
 ), hours AS (
@@ -121,7 +124,7 @@ WITH daily AS MATERIALIZED (
     SELECT click_date AS session_date, count(*) FILTER (is_session_start) AS sessions
     FROM {LABELLED_CLICKS} GROUP BY ALL
 ), calendar AS (
-    SELECT CAST(unnest(generate_series(min(session_date), max(session_date), INTERVAL 1 DAY)) AS DATE)
+    SELECT unnest(generate_series(min(session_date), max(session_date), INTERVAL 1 DAY))::DATE
         AS session_date
     FROM daily
 ), judged AS (
@@ -143,7 +146,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLLING_ACTIVE_USERS_SQL = f"""
 WITH visits AS (SELECT DISTINCT user_id, {CLICK_DATE} AS visit FROM {VALID_CLICKS}),
 calendar AS (
-    SELECT CAST(unnest(generate_series(min(visit), max(visit), INTERVAL 1 DAY)) AS DATE) AS report_date
+    SELECT CAST(unnest(generate_series(min(visit), max(visit), INTERVAL 1 DAY)) AS DATE)
+        AS report_date
     FROM visits
 )
 SELECT report_date, count(DISTINCT user_id) FILTER (visit = report_date) AS users_1d,
@@ -162,7 +166,8 @@ WITH weeks AS (
     SELECT DISTINCT user_id, CAST(date_trunc('week', {CLICK_DATE}) AS DATE) AS monday
     FROM {VALID_CLICKS}
 ), cohorts AS (
-    SELECT user_id, min(monday) AS cohort_week, count(*) OVER (PARTITION BY min(monday)) AS cohort_users
+    SELECT user_id, min(monday) AS cohort_week,
+        count(*) OVER (PARTITION BY min(monday)) AS cohort_users
     FROM weeks GROUP BY user_id
 )
 SELECT cohort_week, CAST((monday - cohort_week) // 7 AS INT) AS weeks_since,

@@ -23,7 +23,9 @@ VERDICTS_HELD_OUT_FROM = date(2024, 4, 17)
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per day, week, month and overall, estimated from stored daily sketches."""
-    return summarize_active_users(load(spark, data_dir, "click_log"), f"{scratch_folder(spark)}/sketches")
+    return summarize_active_users(
+        load(spark, data_dir, "click_log"), f"{scratch_folder(spark)}/sketches"
+    )
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,9 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sample_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact totals for a stable tenth of the users."""
-    return user_totals(minute_activity(estimates.sample_users(load(spark, data_dir, "click_log"), 0.1)))
+    return user_totals(
+        minute_activity(estimates.sample_users(load(spark, data_dir, "click_log"), 0.1))
+    )
 
 
 def learned_session_timeout(spark: SparkSession, data_dir: str) -> DataFrame:

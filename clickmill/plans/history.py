@@ -19,7 +19,9 @@ _EVENT_GAP = f"({seconds_sql('ts')} - {seconds_sql('previous_click')})"
 
 
 def _event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_gaps(load(spark, data_dir, "events").select(*_EVENT), time="ts", tiebreak=["event_id"])
+    return with_gaps(
+        load(spark, data_dir, "events").select(*_EVENT), time="ts", tiebreak=["event_id"]
+    )
 
 
 def previous_click(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,8 @@ def gap_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GAP_MINUTES_SQL = f"""
-SELECT event_id, user_id, ts, CAST({_EVENT_GAP} // 60 AS INT) AS gap_minutes FROM {_ORDERED_EVENTS}"""
+SELECT event_id, user_id, ts, CAST({_EVENT_GAP} // 60 AS INT) AS gap_minutes
+FROM {_ORDERED_EVENTS}"""
 
 
 def gap_minutes_fractional(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,8 @@ CLICK_GAPS_SQL = f"""
 SELECT user_id, click_timestamp, previous_click, CAST(pause // 60 AS INT) AS gap_minutes,
     pause / 60 AS gap_fractional
 FROM (
-    SELECT *, lag(click_timestamp) OVER (PARTITION BY user_id ORDER BY click_timestamp) AS previous_click,
+    SELECT *,
+        lag(click_timestamp) OVER (PARTITION BY user_id ORDER BY click_timestamp) AS previous_click,
         {seconds_sql(TIME)} - {seconds_sql("previous_click")} AS pause
     FROM {VALID_CLICKS})"""
 
@@ -101,4 +105,5 @@ def dedup_events_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEDUP_EVENTS_BY_KEY_SQL = """
 SELECT event_id, ts, user_id, event_type, value, props FROM events
-QUALIFY row_number() OVER (PARTITION BY user_id, event_type ORDER BY event_id, ts, value, props) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, event_type ORDER BY event_id, ts, value, props) = 1"""

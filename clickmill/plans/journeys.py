@@ -55,8 +55,9 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SESSION_FUNNEL_SQL = f"""
 WITH labelled AS MATERIALIZED {_LABELLED_EVENTS},
-viewed AS (SELECT session_id, min(ts) AS since FROM labelled WHERE event_type = 'view' GROUP BY ALL),
-clicked AS (
+viewed AS (
+    SELECT session_id, min(ts) AS since FROM labelled WHERE event_type = 'view' GROUP BY ALL
+), clicked AS (
     SELECT session_id, min(ts) AS since FROM labelled JOIN viewed USING (session_id)
     WHERE event_type = 'click' AND ts > viewed.since GROUP BY ALL
 ), bought AS (

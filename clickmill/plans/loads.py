@@ -22,9 +22,11 @@ SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, count(*) AS row_
     count(*) - count(user_id) AS null_users, count(*) - count(click_timestamp) AS null_times,
     count(*) FILTER (loaded_at > click_timestamp + INTERVAL 24 HOUR) AS late_rows,
     count(*) FILTER (click_timestamp > loaded_at) AS future_rows,
-    count(*) FILTER (arrival > 1 AND user_id IS NOT NULL AND click_timestamp IS NOT NULL) AS repeat_rows
+    count(*) FILTER (arrival > 1 AND user_id IS NOT NULL AND click_timestamp IS NOT NULL)
+        AS repeat_rows
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id, click_timestamp ORDER BY loaded_at) AS arrival
+    SELECT *,
+        row_number() OVER (PARTITION BY user_id, click_timestamp ORDER BY loaded_at) AS arrival
     FROM click_log)
 GROUP BY ALL"""
 
@@ -43,7 +45,7 @@ WHERE click_timestamp <= loaded_at GROUP BY lateness_hours"""
 
 
 def collector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, how many clicks the typed log and the text files share, and how many they do not."""
+    """Per date, how many clicks are in the typed log, in the text files, or in both."""
     files = parse_click_lines(load(spark, data_dir, "click_lines"))
     return click_quality.collector_overlap(load(spark, data_dir, "click_log"), files)
 
@@ -64,7 +66,9 @@ def click_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw click lines into ORC, quarantine the bad ones, and count both per file."""
     folder = scratch_folder(spark)
     lines = load(spark, data_dir, "click_lines")
-    return load_click_lines(lines, scratch_name("clicks"), f"{folder}/clicks", f"{folder}/quarantine")
+    return load_click_lines(
+        lines, scratch_name("clicks"), f"{folder}/clicks", f"{folder}/quarantine"
+    )
 
 
 CLICK_LINES_LOAD_SQL = f"""
@@ -89,7 +93,9 @@ WHERE click_timestamp IS NOT NULL AND user_id IS NOT NULL"""
 def click_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the hourly loads as one de-duplicated folder per click date."""
     folder = scratch_folder(spark)
-    return compact_click_log(load(spark, data_dir, "click_log"), f"{folder}/clicks", f"{folder}/quarantine")
+    return compact_click_log(
+        load(spark, data_dir, "click_log"), f"{folder}/clicks", f"{folder}/quarantine"
+    )
 
 
 CLICK_LOG_COMPACTION_SQL = f"""

@@ -22,7 +22,9 @@ DROP_HEADER_SQL = f"SELECT line_no, file_name, line FROM {PEOPLE_RECORDS}"
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's first three raw fields; null where it has fewer."""
-    fields = [raw_field("line", index).alias(name) for index, name in enumerate([*people.KEY, "location"])]
+    fields = [
+        raw_field("line", index).alias(name) for index, name in enumerate([*people.KEY, "location"])
+    ]
     return load(spark, data_dir, "people_lines").select("line_no", *fields)
 
 
@@ -41,7 +43,9 @@ EXTRACT_KEY_SQL = f"SELECT name, age, line FROM {PEOPLE_RECORDS}"
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each name and age, with where it stands."""
-    return dedup.dedup_by_key(people.with_key(drop_header(spark, data_dir)), people.KEY, ["line_no"])
+    return dedup.dedup_by_key(
+        people.with_key(drop_header(spark, data_dir)), people.KEY, ["line_no"]
+    )
 
 
 DEDUP_BY_KEY_SQL = f"""
@@ -82,7 +86,9 @@ def people_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines as quoted CSV into a typed table, and give every line's status."""
     folder = scratch_folder(spark)
     lines = load(spark, data_dir, "people_lines")
-    return load_people_records(lines, scratch_name("people"), f"{folder}/people", f"{folder}/quarantine")
+    return load_people_records(
+        lines, scratch_name("people"), f"{folder}/people", f"{folder}/quarantine"
+    )
 
 
 _CSV_RECORD = "^" + ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * 3) + "$"
@@ -94,7 +100,8 @@ SELECT * EXCLUDE (well_formed),
         ELSE 'ok' END AS status
 FROM (
     SELECT line_no, fields[1] AS name,
-        CASE WHEN regexp_full_match(fields[2], '[0-9]{{1,3}}') THEN CAST(fields[2] AS INT) END AS age,
+        CASE WHEN regexp_full_match(fields[2], '[0-9]{{1,3}}')
+            THEN CAST(fields[2] AS INT) END AS age,
         fields[3] AS location, regexp_matches(line, '{_CSV_RECORD}') AS well_formed
     FROM (
         SELECT line_no, line,

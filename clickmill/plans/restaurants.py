@@ -75,7 +75,9 @@ def restaurant_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass clean extract rows on as documents, and list the problems of the others."""
     folder = scratch_folder(spark)
     rows = load(spark, data_dir, "restaurant_rows")
-    return jobs.validate_restaurants(rows, JsonFolder(f"{folder}/restaurants"), f"{folder}/quarantine")
+    return jobs.validate_restaurants(
+        rows, JsonFolder(f"{folder}/restaurants"), f"{folder}/quarantine"
+    )
 
 
 RESTAURANT_VALIDATION_SQL = """
@@ -85,8 +87,8 @@ SELECT * FROM (
         CASE WHEN restaurant_id <> '' AND id_rows > 1 THEN 'repeated_id' END,
         CASE WHEN coalesce(trim(name, ' '), '') = '' THEN 'no_name' END,
         CASE WHEN regexp_full_match(zipcode, '[0-9]{5}') IS NOT TRUE THEN 'bad_zipcode' END,
-        CASE WHEN (abs(longitude) <= 180 AND abs(latitude) <= 90 AND (longitude <> 0 OR latitude <> 0))
-            IS NOT TRUE THEN 'bad_coord' END]) AS problem,
+        CASE WHEN (abs(longitude) <= 180 AND abs(latitude) <= 90
+            AND (longitude <> 0 OR latitude <> 0)) IS NOT TRUE THEN 'bad_coord' END]) AS problem,
         restaurant_id
     FROM (SELECT *, count(*) OVER (PARTITION BY restaurant_id) AS id_rows FROM restaurant_rows))
 WHERE problem IS NOT NULL"""
@@ -113,7 +115,8 @@ WITH sent AS (
 SELECT restaurant_id,
     CASE WHEN held.restaurant_id IS NULL THEN 'insert' WHEN sent.restaurant_id IS NULL THEN 'delete'
         WHEN concat_ws(',', {_DIFFERING_FIELDS}) = '' THEN 'keep' ELSE 'update' END AS action,
-    CASE WHEN action = 'update' THEN concat_ws(',', {_DIFFERING_FIELDS}) ELSE '' END AS changed_fields
+    CASE WHEN action = 'update' THEN concat_ws(',', {_DIFFERING_FIELDS}) ELSE '' END
+        AS changed_fields
 FROM {_FLAT_DOCUMENTS} held FULL JOIN sent USING (restaurant_id)"""
 
 

@@ -25,7 +25,8 @@ def stored_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions, then ask the catalog table in SQL for each user's totals."""
     return spark.sql(
         """
-        SELECT user_id, count_if(is_session_start) AS sessions, sum(active_minutes) AS active_minutes
+        SELECT user_id, count_if(is_session_start) AS sessions,
+            sum(active_minutes) AS active_minutes
         FROM IDENTIFIER(:name) GROUP BY user_id
         """,
         args={"name": _stored_sessions(spark, data_dir).name},
@@ -33,14 +34,17 @@ def stored_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STORED_USER_TOTALS_SQL = f"""
-SELECT user_id, max(session_number) AS sessions, {TOTAL_MINUTES} FROM {LABELLED_CLICKS} GROUP BY ALL"""
+SELECT user_id, max(session_number) AS sessions, {TOTAL_MINUTES}
+FROM {LABELLED_CLICKS} GROUP BY ALL"""
 
 
 def session_table_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every click with its session, partitioned by date and bucketed by user."""
     table = session_tables.table_for_reports(spark, scratch_name("sessions"), scratch_folder(spark))
     session_tables.store_sessions(load(spark, data_dir, "click_log"), table)
-    return table.read().select("click_date", USER, TIME, "session_id", "is_session_start", "active_minutes")
+    return table.read().select(
+        "click_date", USER, TIME, "session_id", "is_session_start", "active_minutes"
+    )
 
 
 SESSION_TABLE_BUCKETED_SQL = f"""
@@ -62,7 +66,8 @@ _CLICKS_BY_RUN = """(
     FROM click_log)"""
 
 SESSION_TABLE_APPEND_SQL = f"""
-SELECT substr(user_id, 7) AS user_id, click_timestamp, substr(session_id, 7) AS session_id, active_minutes
+SELECT substr(user_id, 7) AS user_id, click_timestamp,
+    substr(session_id, 7) AS session_id, active_minutes
 FROM {labelled_clicks_sql(_CLICKS_BY_RUN)}"""
 
 

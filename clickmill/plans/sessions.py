@@ -169,8 +169,10 @@ def late_click_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.late_click_restatement(load(spark, data_dir, "click_log"))
 
 
-_ON_TIME_CLICKS = f"(SELECT * FROM click_log WHERE loaded_at AT TIME ZONE 'UTC' <= {CLICK_DATE} + 1)"
-_DAY_FIGURES = f"user_id, click_date, count(*) FILTER (is_session_start) AS sessions, {TOTAL_MINUTES}"
+_ON_TIME_CLICKS = f"""(
+    SELECT * FROM click_log WHERE loaded_at AT TIME ZONE 'UTC' <= {CLICK_DATE} + 1)"""
+_DAY_FIGURES = f"""
+    user_id, click_date, count(*) FILTER (is_session_start) AS sessions, {TOTAL_MINUTES}"""
 
 LATE_CLICK_RESTATEMENT_SQL = f"""
 SELECT user_id, click_date,

@@ -19,7 +19,7 @@ PEOPLE_RECORDS = """(
 
 MESSAGES_WITH_OBJECTS = """(
     SELECT * EXCLUDE (items),
-        CASE WHEN len(list_filter(items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT')) = 0
+        CASE WHEN len(list_filter(items, lambda it: json_type(it) IS DISTINCT FROM 'OBJECT')) = 0
             THEN items END AS objects
     FROM (
         SELECT *, CASE WHEN json_valid(msg_value) THEN

@@ -15,7 +15,9 @@ from clickmill.operators.sessions import TIME, USER, click_minutes, sessionize_m
 def sessions_per_day(activity: DataFrame) -> DataFrame:
     """How many sessions open on each date."""
     opening = activity.where("is_session_start")
-    return opening.groupBy(F.col("click_date").alias("session_date")).agg(F.count("*").alias("sessions"))
+    return opening.groupBy(F.col("click_date").alias("session_date")).agg(
+        F.count("*").alias("sessions")
+    )
 
 
 def clicks_per_session_day(minutes: DataFrame) -> DataFrame:
@@ -34,13 +36,16 @@ def user_time_per_day(activity: DataFrame) -> DataFrame:
 
 def user_time_per_month(activity: DataFrame) -> DataFrame:
     """Each user's active minutes in each calendar month with a click."""
-    return _total_minutes(activity.withColumn("month_start", F.trunc("click_date", "month")), "month_start")
+    return _total_minutes(
+        activity.withColumn("month_start", F.trunc("click_date", "month")), "month_start"
+    )
 
 
 def user_time_by_period_number(activity: DataFrame) -> DataFrame:
     """Each user's active minutes by day of the month and by month of the year, stacked."""
     numbered = user_time_per_day(activity).selectExpr(
-        "*", "stack(2, 'day', day(click_date), 'month', month(click_date)) AS (grain, period_number)"
+        "*",
+        "stack(2, 'day', day(click_date), 'month', month(click_date)) AS (grain, period_number)",
     )
     return _total_minutes(numbered, "grain", "period_number")
 

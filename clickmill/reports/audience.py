@@ -53,10 +53,13 @@ def rolling_active_users(clicks: DataFrame, spans: Sequence[int] = (1, 7, 30)) -
 
 def weekly_cohort_retention(clicks: DataFrame) -> DataFrame:
     """For the users first seen in each week, how many click in each later week."""
-    weeks = valid_clicks(clicks).select(USER, F.trunc(utc_date(TIME), "week").alias("week")).distinct()
+    week = F.trunc(utc_date(TIME), "week").alias("week")
+    weeks = valid_clicks(clicks).select(USER, week).distinct()
     return (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy(USER)))
-        .groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) DIV 7 AS INT) AS weeks_since"))
+        .groupBy(
+            "cohort_week", F.expr("CAST(datediff(week, cohort_week) DIV 7 AS INT) AS weeks_since")
+        )
         .agg(F.count("*").alias("active_users"))
         .withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_week")))
         .selectExpr("*", "active_users / cohort_users AS retention")
@@ -73,7 +76,9 @@ def click_burst_users(clicks: DataFrame, min_clicks: int = 20, seconds: int = 60
     width = _BURSTS_PER_BLOCK * reach
     times = valid_clicks(clicks).select(USER, F.unix_micros(TIME).alias("at")).distinct()
     blocks = times.selectExpr("*", f"at - pmod(at, {width}) AS home").selectExpr(
-        USER, "at", f"explode(IF(at - home < {reach}, array(home, home - {width}), array(home))) AS block"
+        USER,
+        "at",
+        f"explode(IF(at - home < {reach}, array(home, home - {width}), array(home))) AS block",
     )
     # Two growing frames take linear time; one sliding frame would count its rows anew each time.
     block = Window.partitionBy(USER, "block").orderBy("at")

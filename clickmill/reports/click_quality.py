@@ -50,14 +50,17 @@ def collector_overlap(log: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def lateness_coverage(clicks: DataFrame, hours: Sequence[int] = (1, 2, 6, 24, 72, 168)) -> DataFrame:
+def lateness_coverage(
+    clicks: DataFrame, hours: Sequence[int] = (1, 2, 6, 24, 72, 168)
+) -> DataFrame:
     """For each lateness that a stream might allow, how many clicks it would accept and reject.
 
     Clicks timed after their load are left out, since no allowance would admit them.
     """
     delay = micros_between(TIME, "loaded_at")
     allowances = [
-        F.struct(F.lit(limit), F.count_if(delay < limit * HOUR * MICROS_PER_SECOND)) for limit in hours
+        F.struct(F.lit(limit), F.count_if(delay < limit * HOUR * MICROS_PER_SECOND))
+        for limit in hours
     ]
     return (
         valid_clicks(clicks)

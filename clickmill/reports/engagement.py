@@ -12,13 +12,13 @@ def session_summary(activity: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
     """One row per session, with why it ended: ``idle``, ``cap``, or it is the user's ``last``."""
     next_start = F.lead("session_start").over(Window.partitionBy(USER).orderBy("session_number"))
     pause = whole_minutes(F.unix_seconds(next_start) - F.unix_seconds("session_end"))
-    reason = f"CASE WHEN pause IS NULL THEN 'last' WHEN pause > {rule.idle} THEN 'idle' ELSE 'cap' END"
+    reason = f"IF(pause IS NULL, 'last', IF(pause > {rule.idle}, 'idle', 'cap'))"
     sessions = roll_up_sessions(activity).withColumn("pause", pause)
     return sessions.withColumn("end_reason", F.expr(reason)).drop("pause")
 
 
 def daily_session_engagement(activity: DataFrame) -> DataFrame:
-    """Users, bounce rate, clicks per session and median active time, by the sessions' first date."""
+    """Users, bounce rate, clicks per session and median active time, by date of opening."""
     sessions = roll_up_sessions(activity).withColumn("session_date", utc_date("session_start"))
     # Counting each user's first session of a date spares the shuffle of a distinct count.
     # The exact median is cheap too: it tallies values, and the cap bounds how many there are.
@@ -46,7 +46,8 @@ def peak_concurrent_sessions(activity: DataFrame) -> DataFrame:
         "period",
         f"""stack(2,
             floor(greatest(opens, period * {DAY}) / {MINUTE}), 1,
-            floor(least(closes, (period + 1) * {DAY} - 1) / {MINUTE}) + 1, -1) AS (minute, change)""",
+            floor(least(closes, (period + 1) * {DAY} - 1) / {MINUTE}) + 1, -1
+        ) AS (minute, change)""",
     )
     open_sessions = F.sum(F.sum("change")).over(Window.partitionBy("period").orderBy("minute"))
     return (
@@ -94,7 +95,9 @@ def user_engagement_profile(activity: DataFrame) -> DataFrame:
     # Consecutive dates keep the same difference from their rank among the user's dates.
     streak = Window.partitionBy(USER, F.expr("date_sub(click_date, day_number)"))
     return (
-        hours.withColumn("day_number", F.dense_rank().over(Window.partitionBy(USER).orderBy("click_date")))
+        hours.withColumn(
+            "day_number", F.dense_rank().over(Window.partitionBy(USER).orderBy("click_date"))
+        )
         .withColumn("streak_start", F.min("day_number").over(streak))
         .withColumn("hour_sessions", F.sum("sessions").over(Window.partitionBy(USER, "hour")))
         .groupBy(USER)
@@ -110,7 +113,7 @@ def user_engagement_profile(activity: DataFrame) -> DataFrame:
 
 
 def _session_periods(activity: DataFrame, seconds: int) -> DataFrame:
-    """Each session's ``opens`` and ``closes`` seconds, once for every ``period`` that it touches."""
+    """Each session's ``opens`` and ``closes`` seconds, once for each ``period`` it touches."""
     bounds = roll_up_sessions(activity).selectExpr(
         "unix_seconds(session_start) AS opens", "unix_seconds(session_end) AS closes"
     )

@@ -21,8 +21,8 @@ _SAMPLE_LOTS = 1_000_000
 def daily_user_sketches(clicks: DataFrame) -> DataFrame:
     """A mergeable summary of each date's ``users``."""
     # The sketch would ignore the empty string, which is a valid id, so it is given hashes.
-    users = F.hll_sketch_agg(F.xxhash64(USER), _USER_SKETCH_BITS)
-    return valid_clicks(clicks).groupBy(utc_date(TIME).alias("click_date")).agg(users.alias("users"))
+    users = F.hll_sketch_agg(F.xxhash64(USER), _USER_SKETCH_BITS).alias("users")
+    return valid_clicks(clicks).groupBy(utc_date(TIME).alias("click_date")).agg(users)
 
 
 def active_users_from_sketches(sketches: DataFrame) -> DataFrame:
@@ -42,7 +42,9 @@ def active_users_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def gap_quantiles(clicks: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+def gap_quantiles(
+    clicks: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
     """Estimated percentiles of the seconds between a user's clicks, by the later click's month."""
     fractions = [percentile / 100 for percentile in percentiles]
     months = (
@@ -57,7 +59,9 @@ def gap_quantiles(clicks: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 9
             F.count("*").alias("gap_count"),
         )
     )
-    return months.select("month_start", F.inline(F.arrays_zip("percentile", "gap_seconds")), "gap_count")
+    return months.select(
+        "month_start", F.inline(F.arrays_zip("percentile", "gap_seconds")), "gap_count"
+    )
 
 
 def heavy_users(clicks: DataFrame, min_share: float = 0.0015) -> DataFrame:

@@ -35,7 +35,8 @@ def session_limit_sweep(
         )
         for idle in idle_limits
     ]
-    totals = gaps.agg(F.array(uncapped).alias("totals")).select(F.inline("totals")).select("*", caps)
+    per_idle_limit = gaps.agg(F.array(uncapped).alias("totals")).select(F.inline("totals"))
+    totals = per_idle_limit.select("*", caps)
 
     entries = "transform(gaps, gap -> struct(IF(gap > idle_limit, NULL, gap) AS gap))"
     struck_gaps = cap_strikes_sql(entries, "length_cap", listed="gap")

@@ -54,7 +54,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 
 def dedup_normalized(lines: DataFrame) -> DataFrame:
-    """The first line and size of each key, ignoring case, spacing, Unicode form and leading zeros."""
+    """Each key's first line and size, ignoring case, spacing, Unicode form and leading zeros."""
     name = normalized_name(F.col("name"))
     age = normalized_number(F.coalesce("age", F.lit("")))
     return (

@@ -11,11 +11,13 @@ from clickmill.operators.proximity import proximity_links
 from clickmill.sources.datasets import RESTAURANT_SCHEMA
 
 ID = "restaurant_id"
-COMPARED_FIELDS = ("borough", "building", "cuisine", "latitude", "longitude", "name", "street", "zipcode")
+COMPARED_FIELDS = (
+    "borough", "building", "cuisine", "latitude", "longitude", "name", "street", "zipcode"
+)
 
 
 def nest(rows: DataFrame) -> DataFrame:
-    """One document per extract row, with an ``address`` whose ``coord`` is [longitude, latitude]."""
+    """One document per extract row. Its ``address.coord`` is [longitude, latitude]."""
     address = "struct(building, array(longitude, latitude) AS coord, street, zipcode) AS address"
     return rows.selectExpr("*", address).to(StructType.fromDDL(RESTAURANT_SCHEMA))
 
@@ -37,13 +39,17 @@ def flatten(documents: DataFrame) -> DataFrame:
 
 def with_finite_coordinates(rows: DataFrame) -> DataFrame:
     """Flat rows in which coordinates that are NaN or infinite have become null."""
-    return rows.withColumns({name: finite_or_null(F.col(name)) for name in ("longitude", "latitude")})
+    return rows.withColumns(
+        {name: finite_or_null(F.col(name)) for name in ("longitude", "latitude")}
+    )
 
 
 def preview(documents: DataFrame, size: int = 20) -> DataFrame:
     """The documents with the smallest ids, numbered by ``position``. Nothing is fully sorted."""
     leading = documents.orderBy(ID).limit(size)
-    ordered = leading.agg(F.expr(f"sort_array(collect_list(struct({ID}, struct(*) AS row))) AS rows"))
+    ordered = leading.agg(
+        F.expr(f"sort_array(collect_list(struct({ID}, struct(*) AS row))) AS rows")
+    )
     return ordered.select(F.posexplode("rows.row")).selectExpr("pos + 1 AS position", "col.*")
 
 
@@ -76,7 +82,9 @@ def compare(documents: DataFrame, rows: DataFrame) -> DataFrame:
     new = latest_rows(rows).select(ID, fields.alias("new"))
     action = """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
         WHEN old = new THEN 'keep' ELSE 'update' END"""
-    differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in COMPARED_FIELDS)
+    differing = ", ".join(
+        f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in COMPARED_FIELDS
+    )
     return old.join(new, ID, "full").selectExpr(
         ID,
         f"{action} AS action",

@@ -48,7 +48,7 @@ class Layout:
 
     @classmethod
     def by_hash(cls, keys: Sequence[str], divisions: int, then_by: Sequence[str] = ()) -> Layout:
-        """A fixed number of folders, each with all rows of its keys, however many keys there are."""
+        """A fixed number of folders, each with all rows of its keys, however many keys exist."""
         expression = f"CAST(pmod(xxhash64({', '.join(keys)}), {divisions}) AS INT)"
         return cls("division", "INT", expression, [*keys, *then_by])
 
@@ -57,7 +57,8 @@ class Layout:
         """One folder per day, week or month of a date column."""
         if period not in PERIODS:
             raise ValueError(f"The period must be one of {PERIODS}")
-        return cls("period", "DATE", date if period == "day" else f"trunc({date}, '{period}')", sort_by)
+        start = date if period == "day" else f"trunc({date}, '{period}')"
+        return cls("period", "DATE", start, sort_by)
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,12 @@ class PartitionedTable:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, name: str, schema: str, layout: Layout, location: str | None = None
+        cls,
+        spark: SparkSession,
+        name: str,
+        schema: str,
+        layout: Layout,
+        location: str | None = None,
     ) -> PartitionedTable:
         """Create the table if absent, and open it. An existing table keeps its own layout.
 
@@ -114,7 +120,7 @@ class PartitionedTable:
         return cls(spark, name, columns, Layout(**json.loads(saved)), details["location"])
 
     def companion(self, suffix: str, schema: str, sort_by: Sequence[str]) -> PartitionedTable:
-        """The table ``<name>_<suffix>``, created if absent beside this one and partitioned alike."""
+        """The table ``<name>_<suffix>``, created if absent beside this one, partitioned alike."""
         layout = replace(self.layout, sort_by=sort_by, buckets=None)
         location = f"{self.location}_{suffix}"
         return self.create(self.spark, f"{self.name}_{suffix}", schema, layout, location)
@@ -128,6 +134,11 @@ class PartitionedTable:
         values = [F.lit(value).cast(self.layout.column_type) for value in partitions]
         return rows.where(F.col(self.layout.column).isin(values))
 
+    def partitions(self) -> list[str]:
+        """The stored partitions, from the catalog."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {quoted(self.name)}").collect()
+        return sorted(row.partition.split("=", 1)[1] for row in listed)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong in: a list no longer than the table's own."""
         values = rows.selectExpr(f"{self.layout.expression} AS value").distinct()
@@ -158,8 +169,8 @@ class PartitionedTable:
         rows = rows.withColumn(layout.column, F.expr(layout.expression))
         if layout.buckets:
             bucket = F.pmod(F.hash(layout.sort_by[0]), F.lit(layout.buckets))
-            gathered = rows.withColumn("_bucket", bucket).hint("rebalance", layout.column, "_bucket")
-            return gathered.select(*self.columns)
+            rows = rows.withColumn("_bucket", bucket)
+            return rows.hint("rebalance", layout.column, "_bucket").select(*self.columns)
         gathered = rows.select(*self.columns).hint("rebalance", layout.column)
         return gathered.sortWithinPartitions(layout.column, *layout.sort_by)
 

@@ -66,7 +66,8 @@ def _register_external(
     if not filesystem.exists(spark, location):
         raise FileNotFoundError(f"No click files at {location}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns}) USING {file_format} LOCATION :folder",
+        f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns})"
+        f" USING {file_format} LOCATION :folder",
         args={"folder": location},
     )
     registered = describe(spark, name)["location"]

@@ -49,7 +49,7 @@ class JsonFolder:
         rows.write.mode(mode).json(self.path, ignoreNullFields=False)
 
     def append_batch(self, documents: DataFrame, schema: str, batch_name: str) -> None:
-        """Add a stream's batch, with its schema, in a folder of its own, which a replay rewrites."""
+        """Add a stream's batch and its schema in their own folder, which a replay rewrites."""
         folder = f"{self.path}/{batch_name}"
         documents.select(F.to_json("document")).write.mode("overwrite").text(folder)
         filesystem.write_text(documents.sparkSession, f"{folder}/_schema", schema)
@@ -83,7 +83,9 @@ class ConnectorCollection:
         A document without an ``_id`` gets its ``document_id``, so that a store which replaces by
         ``_id`` holds it once after a replay.
         """
-        rows = typed_rows(documents.withColumnRenamed("document_id", batch_name), schema, batch_name)
+        # The id travels under the batch's name, which no field of a document can share.
+        renamed = documents.withColumnRenamed("document_id", batch_name)
+        rows = typed_rows(renamed, schema, batch_name)
         own_id = F.col("_id").cast("string") if "_id" in rows.columns else F.lit(None)
         self.save(rows.withColumn("_id", F.coalesce(own_id, batch_name)).drop(batch_name), "append")
 

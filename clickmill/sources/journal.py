@@ -61,7 +61,7 @@ class Journal:
     def merge(
         self, change: str, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> bool:
-        """Upsert: ``combine`` reduces the updates and the stored rows beside them to one per key."""
+        """Upsert: ``combine`` reduces the updates and their partitions to one row per key."""
 
         def prepare() -> Rewrite:
             stored = self._table.read(self._table.partitions_of(updates))

@@ -77,11 +77,13 @@ class Subscription:
         return decode_records(records)
 
     def _without_backlog(self, records: DataFrame, checkpoint: str) -> DataFrame:
-        """Skip what the folder held on joining. Like Kafka's source, save one offset a partition."""
+        """Skip what the folder held on joining, by one saved offset per topic partition."""
         spark = records.sparkSession
 
         def latest_offsets() -> str:
-            backlog = spark.read.load(self.source, "parquet", RECORD_SCHEMA, recursiveFileLookup=True)
+            backlog = spark.read.load(
+                self.source, "parquet", RECORD_SCHEMA, recursiveFileLookup=True
+            )
             ends = backlog.groupBy("topic", "partition").agg(F.max("offset").alias("backlog_end"))
             return ends.selectExpr("to_json(collect_list(struct(*)))").first()[0]
 

@@ -1,11 +1,19 @@
 """Users' daily sessions and active time, kept exact under clicks that arrive however late."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions.times import utc_date
-from clickmill.operators.incremental import USER_DAY, USER_DAYS_SCHEMA, stale_days, user_days
+from clickmill.functions.times import DAY, MINUTE, utc_date
+from clickmill.operators.incremental import (
+    USER_DAY,
+    USER_DAYS_SCHEMA,
+    day_bounds,
+    stale_days,
+    user_days,
+)
 from clickmill.operators.session_rule import DEFAULT_RULE, SessionRule
 from clickmill.operators.sessions import USER, click_minutes, sessionize_minutes
 from clickmill.sources import filesystem
@@ -14,6 +22,8 @@ from clickmill.sources.journal import Journal, Rewrite
 from clickmill.sources.scratch import materialized
 from clickmill.streaming.batches import Batch, Run, for_each_batch
 
+_LONGEST_PERIOD_DAYS = 31
+
 _MINUTES_SCHEMA = """
     user_id STRING, click_date DATE, minute BIGINT, first_click TIMESTAMP_LTZ,
     last_click TIMESTAMP_LTZ"""
@@ -39,31 +49,48 @@ def track_daily_time(
     journal = Journal(report)
     filesystem.require_same(report.spark, f"{journal.folder}/rule", repr(rule))
 
-    def restate(stale: DataFrame) -> Rewrite:
-        partitions = report.partitions_of(stale)
-        minutes = (
-            history.read(partitions)
-            .join(stale, USER_DAY)
-            .repartition(USER)
-            .groupBy(*stale.columns, "minute")
-            .agg(F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click"))
-        )
-        activity = sessionize_minutes(minutes, rule, [USER, "stretch"])
-        restated = user_days(activity, "first_click", "last_click")
-        unchanged = report.read(partitions).join(stale, USER_DAY, "left_anti")
-        return Rewrite(unchanged.select(*restated.columns).union(restated))
-
     def handle(batch: Batch) -> None:
         journal.recover()
-        new = click_minutes(batch.rows).withColumns(
-            {
-                "click_date": utc_date("first_click"),
-                "first_second": F.unix_seconds("first_click"),
-                "last_second": F.unix_seconds("last_click"),
-            }
-        )
-        history.append(new)
-        with materialized(stale_days(report.read(), new, rule, renumber=False)) as stale:
-            journal.apply(batch.name, lambda: restate(stale))
+        history.append(click_minutes(batch.rows).withColumn("click_date", utc_date("first_click")))
+        new_days = day_bounds(batch.rows)
+        nearby = report.read(_partitions_within_reach(report, new_days, rule))
+        with materialized(stale_days(nearby, new_days, rule, renumber=False)) as stale:
+            journal.apply(batch.name, lambda: _restate(report, history, stale, rule))
 
     return for_each_batch(clicks, handle, run)
+
+
+def _partitions_within_reach(
+    report: PartitionedTable, new_days: DataFrame, rule: SessionRule
+) -> list[str]:
+    """The partitions that new clicks continue from, and those that their effect can run on into.
+
+    The effect ends at the first long hole in the calendar, so that neither prompt clicks nor a
+    clock that was reset by years make a batch read the whole report.
+    """
+    idle_days = rule.idle_minutes * MINUTE // DAY + 1
+    before = F.expr(f"explode(transform(sequence(0, {idle_days}), n -> date_sub(click_date, n)))")
+    touched = set(report.partitions_of(new_days.select(before.alias("click_date"))))
+    reached, reach_ends = [], 0
+    for partition in sorted(touched.union(report.partitions())):
+        start = date.fromisoformat(partition).toordinal()
+        if partition in touched or start <= reach_ends:
+            reached.append(partition)
+            reach_ends = start + _LONGEST_PERIOD_DAYS + idle_days
+    return reached
+
+
+def _restate(
+    report: PartitionedTable, history: PartitionedTable, stale: DataFrame, rule: SessionRule
+) -> Rewrite:
+    partitions = report.partitions_of(stale)
+    minutes = (
+        history.read(partitions)
+        .join(stale, USER_DAY)
+        .groupBy(*stale.columns, "minute")
+        .agg(F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click"))
+    )
+    activity = sessionize_minutes(minutes, rule, [USER, "stretch"])
+    restated = user_days(activity, "first_click", "last_click")
+    unchanged = report.read(partitions).join(stale, USER_DAY, "left_anti")
+    return Rewrite(unchanged.select(*restated.columns).union(restated))

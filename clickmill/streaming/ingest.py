@@ -18,6 +18,10 @@ BATCH_LOG_SCHEMA = """
         topic: STRING, partition_id: BIGINT, first_offset: BIGINT, last_offset: BIGINT>>,
     inferred_schema STRING, newest_message TIMESTAMP_LTZ, lag_seconds DOUBLE"""
 
+_DISTINCT_SCHEMA = """
+    topic STRING, msg_key STRING, msg_time TIMESTAMP_LTZ, msg_value STRING, msg_date DATE,
+    digest BINARY"""
+
 # Messages that agree in all of these are copies of each other.
 MESSAGE_IDENTITY = ["topic", "msg_key", "msg_time", "msg_value"]
 
@@ -62,10 +66,9 @@ def archive_payloads(messages: DataFrame, output: str, run: Run) -> StreamingQue
 def distinct_message_table(
     spark: SparkSession, name: str, location: str | None = None, period: str = "day"
 ) -> PartitionedTable:
-    """The sink of :func:`dedup_messages`, created if absent, with a folder per period of sending."""
-    schema = "topic STRING, msg_key STRING, msg_time TIMESTAMP_LTZ, msg_value STRING, msg_date DATE, digest BINARY"
+    """The sink of :func:`dedup_messages`, created if absent, partitioned by time of sending."""
     layout = Layout.by_period("msg_date", period, ["msg_time"])
-    return PartitionedTable.create(spark, name, schema, layout, location)
+    return PartitionedTable.create(spark, name, _DISTINCT_SCHEMA, layout, location)
 
 
 def dedup_messages(messages: DataFrame, table: PartitionedTable, run: Run) -> StreamingQuery:
@@ -75,7 +78,9 @@ def dedup_messages(messages: DataFrame, table: PartitionedTable, run: Run) -> St
     time of sending, so a batch checks only the digests stored for the periods it has messages in.
     A replay finds its messages already there.
     """
-    identity = F.to_json(F.struct("topic", "msg_key", F.unix_micros("msg_time").alias("at"), "msg_value"))
+    identity = F.to_json(
+        F.struct("topic", "msg_key", F.unix_micros("msg_time").alias("at"), "msg_value")
+    )
     digested = messages.select(
         *MESSAGE_IDENTITY,
         utc_date("msg_time").alias("msg_date"),
@@ -83,7 +88,9 @@ def dedup_messages(messages: DataFrame, table: PartitionedTable, run: Run) -> St
     )
 
     def handle(batch: Batch) -> None:
-        seen = table.read(table.partitions_of(batch.rows)).select("digest")
+        stored = table.read(table.partitions_of(batch.rows))
+        # Narrowing the stored digests first lets Spark broadcast a small batch to them.
+        seen = stored.join(batch.rows.select("digest").distinct(), "digest", "left_semi")
         table.append(batch.rows.dropDuplicates(["digest"]).join(seen, "digest", "left_anti"))
 
     return for_each_batch(digested, handle, run)

@@ -18,8 +18,9 @@ from clickmill.sources.messages import explode_documents
 from clickmill.streaming.batches import Batch, Run, cached, for_each_batch
 from clickmill.streaming.ingest import DOCUMENT_ID
 
-RECEIPT_SCHEMA = "topic STRING, partition_id BIGINT, msg_offset BIGINT, status STRING, documents BIGINT"
-DEAD_LETTER_SCHEMA = "topic STRING, partition_id BIGINT, msg_offset BIGINT, msg_value STRING, status STRING"
+_PLACE_SCHEMA = "topic STRING, partition_id BIGINT, msg_offset BIGINT"
+RECEIPT_SCHEMA = f"{_PLACE_SCHEMA}, status STRING, documents BIGINT"
+DEAD_LETTER_SCHEMA = f"{_PLACE_SCHEMA}, msg_value STRING, status STRING"
 
 # The declared schema: fields that must hold text, and the JSON types of the optional ones.
 _REQUIRED_FIELDS = (ID, "name")
@@ -49,7 +50,9 @@ def check_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``objects`` and its ``status``: the first check it fails, or ``ok``."""
 
     def lacks_field(document: Column) -> Column:
-        texts = [F.nvl(payloads.string_field(document, name), F.lit("")) for name in _REQUIRED_FIELDS]
+        texts = [
+            F.nvl(payloads.string_field(document, name), F.lit("")) for name in _REQUIRED_FIELDS
+        ]
         return reduce(or_, [text == "" for text in texts])
 
     def has_bad_type(document: Column) -> Column:
@@ -91,7 +94,9 @@ def route_messages(
         schema = infer_schema(documents)
         if schema is not None:
             collection.append_batch(documents, schema, batch.name)
-        batch.save(batch.rows.where("status != 'ok'").select(*place, "msg_value", "status"), dead_letters)
+        batch.save(
+            batch.rows.where("status != 'ok'").select(*place, "msg_value", "status"), dead_letters
+        )
         stored = "IF(status = 'ok', size(objects), 0L) AS documents"
         batch.save(batch.rows.selectExpr(*place, "status", stored), receipts)
 
@@ -138,7 +143,9 @@ def apply_changes(messages: DataFrame, table: PartitionedTable, run: Run) -> Str
 def current_restaurants(table: PartitionedTable) -> DataFrame:
     """The main fields of each restaurant that is not deleted, and when it was ``changed_at``."""
     live = table.read().where("document IS NOT NULL").withColumn("parsed", F.parse_json("document"))
-    fields = [payloads.text_field(F.col("parsed"), path).alias(name) for name, path in _LISTING.items()]
+    fields = [
+        payloads.text_field(F.col("parsed"), path).alias(name) for name, path in _LISTING.items()
+    ]
     return live.select(ID, *fields, F.col("msg_time").alias("changed_at"))
 
 

@@ -41,12 +41,16 @@ def emit_sessions(
     A session is finished when the latest accepted click of any user is later than its end by more
     than the lateness plus an hour, or plus the idle limit if that is longer.
     """
-    filesystem.require_same(clicks.sparkSession, f"{run.checkpoint}/rule", repr((rule, lateness_hours)))
+    filesystem.require_same(
+        clicks.sparkSession, f"{run.checkpoint}/rule", repr((rule, lateness_hours))
+    )
     settling = lateness_hours * HOUR + max(HOUR, (rule.idle_minutes + 1) * MINUTE)
 
     def handle(batch: Batch) -> None:
         batch.save(batch.rows.where("reason IS NOT NULL"), quarantine)
-        unfinished = _Unfinished(batch.rows.sparkSession, f"{run.checkpoint}/unfinished", batch.number)
+        unfinished = _Unfinished(
+            batch.rows.sparkSession, f"{run.checkpoint}/unfinished", batch.number
+        )
         minutes = unfinished.merged_with(click_minutes(batch.rows.where("reason IS NULL")))
         end = F.max(F.unix_micros("last_click")).over(Window.partitionBy(USER, "session_number"))
         with materialized(sessionize_minutes(minutes, rule).withColumn("end", end)) as activity:
@@ -66,7 +70,9 @@ class _Unfinished:
         self._batch_number = batch_number
         first, second = f"{folder}/a", f"{folder}/b"
         writers = {path: filesystem.read_text(spark, f"{path}/_batch") for path in (first, second)}
-        earlier = {path: int(text) for path, text in writers.items() if text and int(text) < batch_number}
+        earlier = {
+            path: int(text) for path, text in writers.items() if text and int(text) < batch_number
+        }
         self._previous = max(earlier, key=earlier.get, default=None)
         self._next = second if self._previous == first else first
 
@@ -74,7 +80,9 @@ class _Unfinished:
         """The given minutes together with those that the previous batch left."""
         if self._previous is None:
             return minutes
-        return merge_minutes(minutes.union(self._spark.read.schema(minutes.schema).parquet(self._previous)))
+        return merge_minutes(
+            minutes.union(self._spark.read.schema(minutes.schema).parquet(self._previous))
+        )
 
     def save(self, minutes: DataFrame) -> None:
         """Leave minutes for the next batch."""

@@ -46,10 +46,18 @@ def label(clicks: Iterable[tuple], rule: SessionRule = SessionRule()) -> list[Cl
 
 def sessions(clicks: Iterable[tuple], rule: SessionRule = SessionRule()) -> list[tuple]:
     """(user, start, end, clicks, active time) for each session."""
-    grouped = itertools.groupby(label(clicks, rule), lambda click: (click.user_id, click.session_number))
+    grouped = itertools.groupby(
+        label(clicks, rule), lambda click: (click.user_id, click.session_number)
+    )
     members = [list(group) for _, group in grouped]
     return [
-        (rows[0].user_id, rows[0].click_timestamp, rows[-1].click_timestamp, len(rows), rows[-1].session_time)
+        (
+            rows[0].user_id,
+            rows[0].click_timestamp,
+            rows[-1].click_timestamp,
+            len(rows),
+            rows[-1].session_time,
+        )
         for rows in members
     ]
 
@@ -79,7 +87,9 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, 1):
         above, costs = costs, [row]
         for column, theirs in enumerate(other, 1):
-            costs.append(min(costs[-1] + 1, above[column] + 1, above[column - 1] + (letter != theirs)))
+            costs.append(
+                min(costs[-1] + 1, above[column] + 1, above[column - 1] + (letter != theirs))
+            )
     return costs[-1]
 
 
@@ -87,4 +97,6 @@ def metres_between(one: tuple, other: tuple) -> float:
     """The haversine distance between two (longitude, latitude) pairs."""
     (east, north), (other_east, other_north) = (map(math.radians, point) for point in (one, other))
     across = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
-    return 2 * 6_371_000 * math.asin(min(1, math.sqrt(math.sin((north - other_north) / 2) ** 2 + across)))
+    return 2 * 6_371_000 * math.asin(
+        min(1, math.sqrt(math.sin((north - other_north) / 2) ** 2 + across))
+    )

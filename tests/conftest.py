@@ -10,6 +10,11 @@ from pyspark.sql import SparkSession
 from clickmill.operators.timeline import MIN_SLICE_ROWS_SETTING
 from clickmill.sources.scratch import scratch_name
 
+# Queries on small inputs end before the optimising compiler would pay off.
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Without this rule, rows built in a test run through the same operators as rows from files.
+_LOCAL_SHORTCUT = "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +26,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.optimizer.excludedRules", _LOCAL_SHORTCUT)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

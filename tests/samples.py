@@ -50,7 +50,9 @@ def payload(value) -> str | None:
 
 def message_frame(spark: SparkSession, payloads: Iterable) -> DataFrame:
     """One partition's messages, a second apart."""
-    rows = [("t", 0, offset, at(offset), None, payload(value)) for offset, value in enumerate(payloads)]
+    rows = [
+        ("t", 0, offset, at(offset), None, payload(value)) for offset, value in enumerate(payloads)
+    ]
     return frame(spark, rows, "topic_messages")
 
 
@@ -62,7 +64,10 @@ def random_clicks(seed: int, users: int = 8, clicks_each: int = 40) -> list[tupl
     """
     chance = random.Random(seed)
     short = [0, 0, 0.4, 1, 30, 59, 59.7, 60, 61, 119, 600, 1799, 1800]
-    habits = {f"user{number}": ([*short, 1801, 1859, 1860, 90_000], clicks_each) for number in range(users)}
+    habits = {
+        f"user{number}": ([*short, 1801, 1859, 1860, 90_000], clicks_each)
+        for number in range(users)
+    }
     habits |= {
         "": (short, 4 * clicks_each),
         "rapid": ([0, 0.3, 0.3, 1, 7, 20, 45, 200], 15 * clicks_each),

@@ -29,7 +29,11 @@ def test_enrich_writes_once_and_then_refuses(spark, tmp_path, table_name):
     with pytest.raises(FileExistsError):
         main(command)
     assert sorted(output.iterdir()) == files
-    assert bag(spark.read.parquet(str(output)), "session_id") == {("u-1",): 2, ("u-2",): 1, ("u-3",): 1}
+    assert bag(spark.read.parquet(str(output)), "session_id") == {
+        ("u-1",): 2,
+        ("u-2",): 1,
+        ("u-3",): 1,
+    }
 
 
 def test_analytics_reports_from_a_table_that_a_rerun_replaces(spark, tmp_path, table_name):
@@ -61,7 +65,9 @@ def test_each_appended_delivery_numbers_its_own_sessions(spark, table_name):
 
 def test_merged_loads_equal_one_run_even_after_a_stop(spark, small_slices, table_name, monkeypatch):
     chance = random.Random(8)
-    clicks = sorted(random_clicks(seed=8), key=lambda click: click[1].timestamp() + chance.expovariate(1 / 9000))
+    clicks = sorted(
+        random_clicks(seed=8), key=lambda click: click[1].timestamp() + chance.expovariate(1 / 9000)
+    )
     loads = [clicks[:700], clicks[700:1200], clicks[1200:]]
     table = session_tables.table_for_merges(spark, table_name)
     publish = PartitionedTable.overwrite_partitions
@@ -75,7 +81,10 @@ def test_merged_loads_equal_one_run_even_after_a_stop(spark, small_slices, table
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PartitionedTable, "overwrite_partitions", stop_before_the_index)
         session_tables.merge_load(click_frame(spark, loads[1]), "1", table)
-    merged = [session_tables.merge_load(click_frame(spark, load), str(number), table) for number, load in enumerate(loads)]
+    merged = [
+        session_tables.merge_load(click_frame(spark, load), str(number), table)
+        for number, load in enumerate(loads)
+    ]
     assert merged == [False, False, True]
     assert_holds_sessions_of(table, clicks)
     with pytest.raises(ValueError, match="were made with"):
@@ -83,7 +92,13 @@ def test_merged_loads_equal_one_run_even_after_a_stop(spark, small_slices, table
 
 
 def test_a_merge_renumbers_later_dates_and_leaves_other_files_alone(spark, table_name):
-    first = [("u", at(0)), ("u", at(3000)), ("u", at(5 * DAY)), ("v", at(2 * DAY)), ("gone", at(9 * DAY))]
+    first = [
+        ("u", at(0)),
+        ("u", at(3000)),
+        ("u", at(5 * DAY)),
+        ("v", at(2 * DAY)),
+        ("gone", at(9 * DAY)),
+    ]
     late = [("u", at(1500)), ("gone", at(10 * DAY))]
     table = session_tables.table_for_merges(spark, table_name)
     session_tables.merge_load(click_frame(spark, first), "first", table)
@@ -105,7 +120,14 @@ def test_merging_continues_from_rows_stored_in_one_go(spark, table_name):
 
 @pytest.mark.parametrize("create", [session_tables.table_by_user, session_tables.table_for_reports])
 def test_stored_sessions_can_be_replaced_looked_up_and_purged(spark, tmp_path, table_name, create):
-    clicks = [("bot", at(0)), ("bot", at(3 * DAY)), ("u", at(0)), ("u", at(120)), ("u", at(DAY)), ("U", at(0))]
+    clicks = [
+        ("bot", at(0)),
+        ("bot", at(3 * DAY)),
+        ("u", at(0)),
+        ("u", at(120)),
+        ("u", at(DAY)),
+        ("U", at(0)),
+    ]
     table = create(spark, table_name, str(tmp_path))
     session_tables.store_sessions(click_frame(spark, [("old", at(-9 * DAY))]), table)
     session_tables.store_sessions(click_frame(spark, clicks), table)
@@ -128,20 +150,33 @@ def test_stored_sessions_can_be_replaced_looked_up_and_purged(spark, tmp_path, t
 
 def test_loading_lines_twice_doubles_nothing(spark, tmp_path, table_name):
     # All lines but the first are corrupted on purpose for the test.
-    lines = line_frame(spark, ["2024-01-31T22:00:00Z,u", "  ", "yesterday,u", "2024-01-31T22:00:00Z,\\N"])
+    lines = line_frame(
+        spark, ["2024-01-31T22:00:00Z,u", "  ", "yesterday,u", "2024-01-31T22:00:00Z,\\N"]
+    )
     for _ in range(2):
         counts = load_click_lines(lines, table_name, str(tmp_path / "good"), str(tmp_path / "bad"))
     assert bag(spark.table(table_name)) == {(at(0), "u"): 1}
     assert bag(spark.read.parquet(str(tmp_path / "bad")), "line_no", "line", "status") == Counter(
-        [(2, "  ", "blank"), (3, "yesterday,u", "bad_time"), (4, "2024-01-31T22:00:00Z,\\N", "no_user")]
+        [
+            (2, "  ", "blank"),
+            (3, "yesterday,u", "bad_time"),
+            (4, "2024-01-31T22:00:00Z,\\N", "no_user"),
+        ]
     )
     assert bag(counts, "line_count") == {(1,): 4}
 
 
 def test_compaction_files_late_clicks_under_their_own_date(spark, tmp_path):
     output, quarantine = tmp_path / "clicks", str(tmp_path / "bad")
-    rows = [(at(0), "u", at(5 * DAY)), (at(0), "u", at(DAY)), (at(1e-6), "u", at(DAY)), (None, "u", at(0))]
-    compact_click_log(frame(spark, [(at(-9 * DAY), "old", at(0))], "click_log"), str(output), quarantine)
+    rows = [
+        (at(0), "u", at(5 * DAY)),
+        (at(0), "u", at(DAY)),
+        (at(1e-6), "u", at(DAY)),
+        (None, "u", at(0)),
+    ]
+    compact_click_log(
+        frame(spark, [(at(-9 * DAY), "old", at(0))], "click_log"), str(output), quarantine
+    )
     compacted = compact_click_log(frame(spark, rows, "click_log"), str(output), quarantine)
     assert bag(compacted, "first_loaded_at", "copies").keys() == {(at(DAY), 2), (at(DAY), 1)}
     assert [folder.name for folder in output.glob("click_date=*")] == ["click_date=2024-01-31"]
@@ -152,4 +187,6 @@ def test_compaction_files_late_clicks_under_their_own_date(spark, tmp_path):
 def test_deliveries_hold_every_row_once_and_in_order(spark, seconds):
     rows = frame(spark, [(at(second),) for second in seconds], "time TIMESTAMP")
     for parts in (deliveries.by_month(rows, "time"), deliveries.of_equal_size(rows, "time", 3)):
-        assert [row.time for part in parts for row in sorted(part.collect())] == list(map(at, seconds))
+        assert [
+            row.time for part in parts for row in sorted(part.collect())
+        ] == list(map(at, seconds))

@@ -25,7 +25,10 @@ def loads_so_far(feed, start):
     """Feed a log of prompt, late and early clicks in three loads; yield what has been fed."""
     chance = random.Random(9)
     hours_late = [0, 0.5, 1, 1, 1, 5, 23.9, 24, 70, -3]
-    log = [(time, user, time + chance.choice(hours_late) * HOUR) for user, time in random_clicks(seed=9)]
+    log = [
+        (time, user, time + chance.choice(hours_late) * HOUR)
+        for user, time in random_clicks(seed=9)
+    ]
     log = sorted([*log, (None, "u", at(0)), (at(0), None, at(0))], key=lambda row: row[2])
     for first, last in [(0, 500), (500, 1100), (1100, len(log))]:
         feed.publish(frame(feed.spark, log[first:last], "click_log"))
@@ -58,7 +61,9 @@ def test_each_session_is_emitted_once_when_it_is_final(feed):
 
 
 def test_daily_time_equals_the_batch_result_after_every_load(feed, table_name):
-    clicks, report = read_click_stream(feed.spark, feed.source), daily_time_table(feed.spark, table_name)
+    clicks, report = read_click_stream(feed.spark, feed.source), daily_time_table(
+        feed.spark, table_name
+    )
     for log in loads_so_far(feed, lambda: track_daily_time(clicks, report, feed.run)):
         figures = bag(report.read(), "user_id", "click_date", "sessions", "active_minutes")
         assert figures == brute_force.day_totals((user, time) for time, user, _ in log)
@@ -74,3 +79,20 @@ def test_windows_count_each_user_once_across_batches(feed, table_name):
                 windows[quarter - back * HOUR / 4].append(user)
         expected = Counter((start, len(users), len(set(users))) for start, users in windows.items())
         assert bag(table.read(), "window_start", "clicks", "users") == expected
+
+
+def test_a_late_click_moves_the_cap_on_later_days_and_spares_older_ones(feed, table_name):
+    clicks = read_click_stream(feed.spark, feed.source)
+    report = daily_time_table(feed.spark, table_name, feed.folder("report"))
+    day = 86_400
+    never_idle = [("tab", at(second)) for second in range(0, 4 * day, 1500)]
+    loads = [[*never_idle, ("tab", at(-60 * day))], [("tab", at(-1500)), ("tab", at(-400 * day))]]
+    for load in loads:
+        feed.publish(frame(feed.spark, [(time, user, at(0)) for user, time in load], "click_log"))
+        track_daily_time(clicks, report, feed.run).awaitTermination()
+        # The old day's files are corrupted on purpose, so that reading them would fail the test.
+        for file in (feed.root / "report" / f"period={at(-60 * day).date()}").glob("part-*"):
+            file.write_bytes(b"not parquet")
+    readable = [name for name in report.partitions() if name != str(at(-60 * day).date())]
+    figures = bag(report.read(readable), "user_id", "click_date", "sessions", "active_minutes")
+    assert figures == brute_force.day_totals(never_idle + loads[1])

@@ -17,22 +17,47 @@ HEADER = "Name,Age,Location"
 def test_the_survivor_is_one_whole_row(spark):
     rows = frame(
         spark,
-        [("a", 2, "x"), ("a", 1, "z"), ("a", 1, "z"), ("A", 3, None), (None, 5, "p"), (None, 4, "q")],
+        [
+            ("a", 2, "x"),
+            ("a", 1, "z"),
+            ("a", 1, "z"),
+            ("A", 3, None),
+            (None, 5, "p"),
+            (None, 4, "q"),
+        ],
         "key STRING, place INT, note STRING",
     )
-    assert bag(dedup_by_key(rows, ["key"], ["place"])) == Counter([("a", 1, "z"), ("A", 3, None), (None, 4, "q")])
+    assert bag(dedup_by_key(rows, ["key"], ["place"])) == Counter(
+        [("a", 1, "z"), ("A", 3, None), (None, 4, "q")]
+    )
     assert bag(dedup_by_key(rows, ["key"]), "key") == Counter([("a",), ("A",), (None,)])
 
 
 def test_repeats_reach_every_row_of_a_hot_or_null_key(spark):
-    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    rows = spark.range(9000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key"
+    )
     summarised = with_repeats(rows, ["key"], "id", [F.min("id").alias("least")])
-    assert bag(summarised, "key_rows", "least") == {(3000, 0): 3000, (3000, 2): 3000, (None, None): 3000}
+    assert bag(summarised, "key_rows", "least") == {
+        (3000, 0): 3000,
+        (3000, 2): 3000,
+        (None, None): 3000,
+    }
 
 
 def test_normalised_keys_ignore_case_spacing_form_and_zeros(spark):
     same = ["Zo\u00eb Quill,07,a", " ZOE\u0308   quill , 7 ,b", "zo\u00eb quill,007"]
-    others = ["Zoe Quill,7", "Zo\u00eb\tQuill,7", "Vim,000", "vim,0", "Vim,07x", "Vim,7x", "", " ,", HEADER]
+    others = [
+        "Zoe Quill,7",
+        "Zo\u00eb\tQuill,7",
+        "Vim,000",
+        "vim,0",
+        "Vim,07x",
+        "Vim,7x",
+        "",
+        " ,",
+        HEADER,
+    ]
     result = people.dedup_normalized(line_frame(spark, [HEADER, *same, *others]))
     assert bag(result, "line", "line_count").keys() == {
         (same[0], 3),
@@ -60,16 +85,30 @@ def test_groups_follow_long_chains_and_hubs(spark, one_task_links):
     links = [(node, node + 1) for node in range(120)] + [(node, 260) for node in range(200, 300)]
     links += [(chance.randrange(300, 500), chance.randrange(300, 500)) for _ in range(90)]
     known = set(links)
-    expected = brute_force.groups({node: node for node in range(500)}, lambda a, b: {(a, b), (b, a)} & known)
-    grouped = with_groups(spark.range(500), "id", frame(spark, links, "a BIGINT, b BIGINT"), one_task_links)
+    expected = brute_force.groups(
+        {node: node for node in range(500)}, lambda a, b: {(a, b), (b, a)} & known
+    )
+    grouped = with_groups(
+        spark.range(500), "id", frame(spark, links, "a BIGINT, b BIGINT"), one_task_links
+    )
     assert bag(grouped) == Counter((node, *group) for node, group in expected.items())
 
 
 def test_near_duplicate_people_equal_all_pairs(spark):
     chance = random.Random(6)
-    names = ["".join(chance.choices("abcdB\u00e9\U0001f35c ", k=chance.randint(1, 7))) for _ in range(500)]
+    names = [
+        "".join(chance.choices("abcdB\u00e9\U0001f35c ", k=chance.randint(1, 7)))
+        for _ in range(500)
+    ]
     names += ["x" * 300, "x" * 150 + "y" + "x" * 149]
-    lines = [HEADER, *(f"{name},{chance.choice(['1', '01'])}" for name in names), ",1", "a,", "a", ""]
+    lines = [
+        HEADER,
+        *(f"{name},{chance.choice(['1', '01'])}" for name in names),
+        ",1",
+        "a,",
+        "a",
+        "",
+    ]
     keys = {}
     for number, line in enumerate(lines[1:-4], 2):
         keys.setdefault(tuple(line.split(",")), number)
@@ -92,16 +131,24 @@ def test_nearby_restaurants_equal_all_pairs(spark):
         def offset():
             return chance.uniform(-metres, metres) * metre
 
-        return [(name, ((longitude + offset() + 180) % 360 - 180, latitude + offset())) for _ in range(count)]
+        return [
+            (name, ((longitude + offset() + 180) % 360 - 180, latitude + offset()))
+            for _ in range(count)
+        ]
 
     places = scatter("Sparse", 12, 48, 1200, 250) + scatter(" sparse ", 12, 48, 1200, 50)
     places += scatter("Date line", 180, -3, 400, 60)
-    places += [("Pole", (chance.uniform(-180, 180), 90 - chance.uniform(0, 500) * metre)) for _ in range(60)]
+    places += [
+        ("Pole", (chance.uniform(-180, 180), 90 - chance.uniform(0, 500) * metre))
+        for _ in range(60)
+    ]
     places += scatter("Sparse", 12, 48, 0, 40)
     # Crowds whose nearest members are about a hop apart, so that their boxes must be split.
     for step in range(10):
         name = f"Crowd {step}"
-        places += scatter(name, 30, 0, 10, 60) + scatter(name, 30, (118.5 + step / 5) * metre, 10, 60)
+        places += scatter(name, 30, 0, 10, 60) + scatter(
+            name, 30, (118.5 + step / 5) * metre, 10, 60
+        )
     unusable = [("Nil", (0.0, 0.0)), ("Far", (181.0, 0.0)), ("Half", (None, 1.0)), ("Bare", ())]
     unusable += [("Odd", (float("nan"), 1.0)), (None, (1.0, 1.0)), (" ", (1.0, 1.0))]
 
@@ -113,7 +160,9 @@ def test_nearby_restaurants_equal_all_pairs(spark):
     )
     for number, place in enumerate(unusable * 2):
         listings[f"s{number}"], expected[f"s{number}"] = place, (f"s{number}", 1)
-    documents = [(key, {"coord": coord}, None, None, name) for key, (name, coord) in listings.items()]
+    documents = [
+        (key, {"coord": coord}, None, None, name) for key, (name, coord) in listings.items()
+    ]
     result = restaurants.duplicate_groups(frame(spark, documents, "restaurant_docs"))
     assert bag(result) == Counter((key, *group) for key, group in expected.items())
     assert {60, 120} <= {size for _, size in expected.values()}

@@ -43,7 +43,9 @@ def test_sketched_user_counts_are_close(spark, data_dir, clicks):
     for grain in ("day", "week", "month"):
         users = clicks.groupby(clicks.time.dt.to_period(grain[0].upper())).user_id.nunique()
         exact |= {(grain, period.start_time.date()): count for period, count in users.items()}
-    estimated = {row[:2]: row[2] for row in estimates.approx_active_users(spark, data_dir).collect()}
+    estimated = {
+        row[:2]: row[2] for row in estimates.approx_active_users(spark, data_dir).collect()
+    }
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -83,13 +85,19 @@ def test_a_tenth_of_the_users_is_sampled_whole(spark, data_dir, clicks):
 
 def test_the_mixture_that_made_the_gaps_is_recovered(spark):
     chance = np.random.default_rng(10)
-    gaps = np.ceil(np.exp(np.concatenate([chance.normal(4, 1, 7000), chance.normal(10, 1.5, 3000)])))
-    history = [(str(number), at(second)) for number, gap in enumerate(gaps) for second in (0, 0.5, gap)]
+    gaps = np.ceil(
+        np.exp(np.concatenate([chance.normal(4, 1, 7000), chance.normal(10, 1.5, 3000)]))
+    )
+    history = [
+        (str(number), at(second)) for number, gap in enumerate(gaps) for second in (0, 0.5, gap)
+    ]
     within, between = fit_gap_mixture(click_frame(spark, history)).collect()
     assert within[:5] == pytest.approx(("within", 0.7, 4, 1, 10_000), abs=0.07)
     assert between[:5] == pytest.approx(("between", 0.3, 10, 1.5, 10_000), abs=0.07)
     density = sum(
-        weight / (spread * math.sqrt(math.tau)) * np.exp(-(((np.log(gaps) - mean) / spread) ** 2) / 2)
+        weight / (spread * math.sqrt(math.tau)) * np.exp(
+            -(((np.log(gaps) - mean) / spread) ** 2) / 2
+        )
         for _, weight, mean, spread, *_ in (within, between)
     )
     assert within.log_likelihood == pytest.approx(np.log(density).mean())
@@ -97,7 +105,9 @@ def test_the_mixture_that_made_the_gaps_is_recovered(spark):
 
 @pytest.mark.parametrize(("gaps", "components"), [(99, 0), (100, 2)])
 def test_a_fixed_pause_needs_enough_gaps_and_keeps_its_width(spark, gaps, components):
-    rows = fit_gap_mixture(click_frame(spark, [("u", at(60 * step)) for step in range(gaps + 1)])).collect()
+    rows = fit_gap_mixture(
+        click_frame(spark, [("u", at(60 * step)) for step in range(gaps + 1)])
+    ).collect()
     assert [(row.sd_log, row.weight > 0) for row in rows] == [(0.5, True)] * components
 
 
@@ -126,7 +136,10 @@ def test_return_probabilities_beat_a_constant_and_match_recency(spark, data_dir)
 def test_clicks_after_the_cutoff_do_not_move_the_probabilities(spark, data_root):
     log = load(spark, str(data_root / "sf0.001"), "click_log")
     with_later, without = (
-        {row.user_id: row.return_probability for row in predict_returns(rows, date(2024, 3, 1)).collect()}
+        {
+            row.user_id: row.return_probability
+            for row in predict_returns(rows, date(2024, 3, 1)).collect()
+        }
         for rows in (log, log.where(log.click_timestamp < datetime(2024, 3, 1)))
     )
     assert with_later == pytest.approx(without)
@@ -134,20 +147,39 @@ def test_clicks_after_the_cutoff_do_not_move_the_probabilities(spark, data_root)
 
 def test_robots_are_recognised_among_held_out_verdicts(spark, data_dir):
     scores = estimates.robot_user_scores(spark, data_dir).toPandas()
-    held_out = scores[scores.label_set == "test"].merge(pd.read_parquet(f"{data_dir}/robot_labels.parquet"))
+    held_out = scores[scores.label_set == "test"].merge(
+        pd.read_parquet(f"{data_dir}/robot_labels.parquet")
+    )
     assert scores.robot_score.between(0, 1).all()
     assert area_under_curve(held_out.robot_score, held_out.is_robot.astype(bool)) >= 0.85
 
 
 def test_held_out_verdicts_teach_nothing(spark):
-    log = click_frame(spark, [(user, at(step * pause)) for user, pause in zip("abcd", (1, 70, 5, 9)) for step in range(9)])
+    log = click_frame(
+        spark,
+        [
+            (user, at(step * pause))
+            for user, pause in zip("abcd", (1, 70, 5, 9))
+            for step in range(9)
+        ],
+    )
     day = date(2024, 4, 17)
-    labels = frame(spark, [("a", True, day), ("b", False, day), ("c", None, date(2024, 4, 1))], "robot_labels")
-    assert bag(score_robots(log, labels, day), "label_set", "robot_score") == {("test", 0.5): 2, ("none", 0.5): 2}
+    labels = frame(
+        spark, [("a", True, day), ("b", False, day), ("c", None, date(2024, 4, 1))], "robot_labels"
+    )
+    assert bag(score_robots(log, labels, day), "label_set", "robot_score") == {
+        ("test", 0.5): 2,
+        ("none", 0.5): 2,
+    }
 
 
 def test_the_forecast_follows_the_week_and_ignores_a_spike(spark):
     first = date(2024, 3, 18)
-    days = [(first + timedelta(day), 5000 if day == -9 else 100 + 10 * (day % 7)) for day in range(-60, 13)]
+    days = [
+        (first + timedelta(day), 5000 if day == -9 else 100 + 10 * (day % 7))
+        for day in range(-60, 13)
+    ]
     forecast = forecast_sessions(frame(spark, days, "session_date DATE, sessions BIGINT"), first)
-    assert sorted(forecast.collect()) == [(day, count, count) for day, count in days[60:]] + [(date(2024, 3, 31), 160, 0)]
+    assert sorted(forecast.collect()) == [(day, count, count) for day, count in days[60:]] + [
+        (date(2024, 3, 31), 160, 0),
+    ]

@@ -24,7 +24,9 @@ def test_gaps_run_across_slices_and_copies(spark, small_slices):
 @pytest.mark.parametrize("clicks", [CLICKS, [click for click in CLICKS if click[0] != "copied"]])
 def test_ties_share_a_rank_and_leave_a_hole(spark, small_slices, clicks):
     expected = Counter(
-        (user, time, times.index(time) + 1) for user, times in histories(clicks).items() for time in times
+        (user, time, times.index(time) + 1)
+        for user, times in histories(clicks).items()
+        for time in times
     )
     assert bag(with_rank(click_frame(spark, clicks))) == expected
 
@@ -32,7 +34,10 @@ def test_ties_share_a_rank_and_leave_a_hole(spark, small_slices, clicks):
 @pytest.mark.parametrize("places", [[1, 3, 100], [2, 300, 301, 1100]])
 def test_ties_take_one_place_each(spark, small_slices, places):
     expected = Counter(
-        (user, n, times[n - 1]) for user, times in histories(CLICKS).items() for n in places if n <= len(times)
+        (user, n, times[n - 1])
+        for user, times in histories(CLICKS).items()
+        for n in places
+        if n <= len(times)
     )
     assert bag(nth_clicks(click_frame(spark, CLICKS), places)) == expected
 

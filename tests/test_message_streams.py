@@ -75,7 +75,14 @@ def test_a_running_stream_picks_up_new_messages(feed):
 
 def test_two_streams_can_append_to_one_collection(feed):
     feed.send([{"a": 1}])
-    command = ["stream-documents", feed.source, feed.folder("documents"), "--start", "earliest", "--drain"]
+    command = [
+        "stream-documents",
+        feed.source,
+        feed.folder("documents"),
+        "--start",
+        "earliest",
+        "--drain",
+    ]
     for checkpoint in ("first", "second"):
         main([*command, "--topics", "t", "--checkpoint", feed.folder(checkpoint)])
     assert stored_documents(feed.folder("documents")) == [{"a": 1}] * 2
@@ -109,28 +116,40 @@ def test_good_and_bad_messages_each_arrive_once(feed):
     collection = JsonFolder(feed.folder("documents"))
     dead, receipts = feed.folder("dead"), feed.folder("receipts")
     feed.send([[good, good], [], [good, {}], CUT_JSON])
-    drain_with_replay(lambda: restaurants.route_messages(feed.messages(), collection, dead, receipts, feed.run))
+    drain_with_replay(
+        lambda: restaurants.route_messages(feed.messages(), collection, dead, receipts, feed.run)
+    )
     assert stored_documents(collection.path) == [good, good]
     letters = read_batches(feed.spark, dead, restaurants.DEAD_LETTER_SCHEMA)
-    assert bag(letters, "msg_offset", "msg_value") == Counter([(2, json.dumps([good, {}])), (3, CUT_JSON)])
-    assert bag(read_batches(feed.spark, receipts, restaurants.RECEIPT_SCHEMA), "status", "documents") == Counter(
+    assert bag(letters, "msg_offset", "msg_value") == Counter(
+        [(2, json.dumps([good, {}])), (3, CUT_JSON)]
+    )
+    statuses = read_batches(feed.spark, receipts, restaurants.RECEIPT_SCHEMA)
+    assert bag(statuses, "status", "documents") == Counter(
         [("ok", 2), ("ok", 0), ("missing_field", 0), ("bad_json", 0)]
     )
 
 
 def test_a_late_document_does_not_undo_a_delete(feed, table_name):
     table = restaurants.live_collection(feed.spark, table_name)
-    seed = [(key, {"zipcode": "00501"}, "Orl", None, "Old") for key in ("kept", "deleted", "edited")]
+    seed = [
+        (key, {"zipcode": "00501"}, "Orl", None, "Old") for key in ("kept", "deleted", "edited")
+    ]
 
     def start():
         restaurants.seed_collection(frame(feed.spark, seed, "restaurant_docs"), table)
         return restaurants.apply_changes(feed.messages(), table, feed.run)
 
     feed.send([None], key="deleted", second=10)
-    edits = [{"restaurant_id": "edited", "name": "First"}, {"restaurant_id": "edited", "address": {"zipcode": 501}}]
+    edits = [
+        {"restaurant_id": "edited", "name": "First"},
+        {"restaurant_id": "edited", "address": {"zipcode": 501}},
+    ]
     feed.send([edits, {"restaurant_id": 7}, CUT_JSON], second=10)
     drain_with_replay(start)
-    feed.send([{"restaurant_id": key, "name": "Late"} for key in ("deleted", "edited", "new")], second=5)
+    feed.send(
+        [{"restaurant_id": key, "name": "Late"} for key in ("deleted", "edited", "new")], second=5
+    )
     start().awaitTermination()
     assert bag(restaurants.current_restaurants(table).drop("cuisine")).keys() == {
         ("kept", "Old", "Orl", "00501", None),

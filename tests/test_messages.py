@@ -9,7 +9,16 @@ from clickmill.streaming.restaurants import check_messages
 from tests.samples import at, bag, frame, message_frame, payload
 
 # Payloads corrupted on purpose for these tests.
-NOT_JSON = ['{"a":1', '{"a":1} tail', '{"a":1}{"a":2}', '{"a":1}]', "1,2", "503 Bad", "{'a':1}", '{"a":NaN}']
+NOT_JSON = [
+    '{"a":1',
+    '{"a":1} tail',
+    '{"a":1}{"a":2}',
+    '{"a":1}]',
+    "1,2",
+    "503 Bad",
+    "{'a':1}",
+    '{"a":NaN}',
+]
 
 
 def test_only_whole_json_values_parse(spark):
@@ -22,16 +31,26 @@ def test_only_whole_json_values_parse(spark):
 
 def test_fields_are_read_by_exact_name_and_type(spark):
     values = ["007", "", 7, 10**25, 7.5, True, None, ["x"], {"v": "x"}]
-    log = message_frame(spark, [{"v": value, "V": "other"} for value in values]).orderBy("msg_offset")
+    log = message_frame(
+        spark, [{"v": value, "V": "other"} for value in values]
+    ).orderBy("msg_offset")
     document = F.parse_json("msg_value")
-    rows = log.select(payloads.string_field(document, "v"), payloads.text_field(document, "v")).collect()
+    rows = log.select(
+        payloads.string_field(document, "v"), payloads.text_field(document, "v")
+    ).collect()
     assert rows == [("007", "007"), ("", ""), (None, "7"), (None, str(10**25))] + [(None, None)] * 5
 
 
 def test_json_becomes_rows_of_one_inferred_schema(spark):
     log = message_frame(
         spark,
-        [{"a": 1, "VOID": 7}, {"a": 2.5, "b c": {"d": [1, 2]}, "VOID": "x"}, [{"a": 3}, {"a": 4}], "{oops", ""],
+        [
+            {"a": 1, "VOID": 7},
+            {"a": 2.5, "b c": {"d": [1, 2]}, "VOID": "x"},
+            [{"a": 3}, {"a": 4}],
+            "{oops",
+            "",
+        ],
     )
     rows = parse_json(log, "msg_value")
     assert dict(rows.dtypes) == {
@@ -94,10 +113,17 @@ def test_history_of_a_hot_record_runs_across_slices(spark, small_slices):
         ("t", 0, offset, at(offset // 50), None, payload({"id": "hot", "name": name or 7}))
         for offset, name in enumerate(names)
     ]
-    rows.append(("t", 1, 0, at(0), None, payload([{"id": "c", "name": "x"}, {"id": "c"}, {"id": 1}])))
-    starts = [offset for offset, name in enumerate(names) if offset == 0 or name != names[offset - 1]]
+    rows.append(
+        ("t", 1, 0, at(0), None, payload([{"id": "c", "name": "x"}, {"id": "c"}, {"id": 1}]))
+    )
+    starts = [
+        offset for offset, name in enumerate(names) if offset == 0 or name != names[offset - 1]
+    ]
     times = [at(offset // 50) for offset in starts] + [None]
-    expected = [("hot", place + 1, names[offset], *times[place : place + 2]) for place, offset in enumerate(starts)]
+    expected = [
+        ("hot", place + 1, names[offset], *times[place : place + 2])
+        for place, offset in enumerate(starts)
+    ]
     expected += [("c", 1, "x", at(0), at(0)), ("c", 2, None, at(0), None)]
     history = messages.change_history(frame(spark, rows, "topic_messages"), "id", ["name"])
     assert bag(history) == Counter(expected)
@@ -106,16 +132,30 @@ def test_history_of_a_hot_record_runs_across_slices(spark, small_slices):
 def test_each_message_gets_the_first_status_that_applies(spark):
     good = {"restaurant_id": "r1", "name": "Vim"}
     wrong_types = [{"borough": 1}, {"address": []}, {"address": "x"}, {"address": {"zipcode": 7}}]
-    wrong_types += [{"address": {"coord": coord}} for coord in (["1"], [1, "2"], [True], [[1]], 1, "[1]")]
+    wrong_types += [
+        {"address": {"coord": coord}} for coord in (["1"], [1, "2"], [True], [[1]], 1, "[1]")
+    ]
     cases = {
         "empty": [None, "", " \n\t"],
         "bad_json": NOT_JSON,
         "bad_shape": ["503", "null", '"{}"', [good, None], [[]]],
-        "missing_field": [{}, [good, {"name": "Vim", "borough": 1}], good | {"name": ""}, good | {"name": 1}],
+        "missing_field": [
+            {},
+            [good, {"name": "Vim", "borough": 1}],
+            good | {"name": ""},
+            good | {"name": 1},
+        ],
         "bad_type": [good | wrong for wrong in wrong_types],
-        "ok": [[], [good, good], good | {"Borough": 1, "cuisine": None, "address": {"coord": []}}]
-        + ['{"restaurant_id":"r","name":" ","address":{"coord":[1,2.5,1e3,null,1e-40,0.000000000000000000000001]}}'],
+        "ok": [
+            [],
+            [good, good],
+            good | {"Borough": 1, "cuisine": None, "address": {"coord": []}},
+            '{"restaurant_id":"r","name":" ",'
+            '"address":{"coord":[1,2.5,1e3,null,1e-40,0.000000000000000000000001]}}',
+        ],
     }
-    expected = Counter((payload(value), status) for status, values in cases.items() for value in values)
+    expected = Counter(
+        (payload(value), status) for status, values in cases.items() for value in values
+    )
     checked = check_messages(message_frame(spark, [text for text, _ in expected]))
     assert bag(checked, "msg_value", "status") == expected

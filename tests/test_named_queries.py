@@ -8,7 +8,14 @@ from tests.comparison import assert_matches_sql
 from tests.samples import frame
 
 QUERIES = named_queries()
-ROWS_WITHOUT_INPUT = {"session_limit_sweep": 9, "daily_sessions_forecast": 14}
+
+# These give a row of zeros for each of their parameter values or dates.
+ROWS_WITHOUT_INPUT = {
+    "session_limit_sweep": 9,
+    "daily_sessions_forecast": 14,
+    "session_funnel": 3,
+    "lateness_coverage": 6,
+}
 
 
 @pytest.fixture(scope="module")

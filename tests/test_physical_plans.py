@@ -47,7 +47,9 @@ def test_one_scan_per_table_few_shuffles_and_no_python(query_plan, name, shuffle
     plan = query_plan(name)
     assert plan.count("FileScan") == TABLES_READ.get(name, 1)
     assert plan.count("Exchange") <= shuffles
-    assert not any(node in plan for node in ("SinglePartition", "Join", "Python", "InPandas", "InArrow"))
+    assert not any(
+        node in plan for node in ("SinglePartition", "Join", "Python", "InPandas", "InArrow")
+    )
 
 
 @pytest.mark.parametrize("name", ["nth_click", "dedup_events_by_key", "top_users_per_month"])
@@ -59,7 +61,9 @@ def test_surplus_rows_are_dropped_before_the_shuffle(query_plan, name):
 def test_busy_users_cost_one_more_scan_of_their_own_rows(query_plan, small_slices):
     scans = [line for line in query_plan("sessionize").splitlines() if "FileScan" in line]
     assert len(scans) == 2
-    assert all("ReadSchema: struct<click_timestamp:timestamp,user_id:string>" in scan for scan in scans)
+    assert all(
+        "ReadSchema: struct<click_timestamp:timestamp,user_id:string>" in scan for scan in scans
+    )
     assert " IN" in scans[1]
 
 

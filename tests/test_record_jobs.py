@@ -32,7 +32,9 @@ def test_the_first_line_of_each_raw_key_is_saved(spark, tmp_path):
     source, output = tmp_path / "people", str(tmp_path / "kept")
     source.mkdir()
     (source / "1.csv").write_text(f"{HEADER}\nVim,21,Orl\nVim\n\nvim,21,Orl\nVim,21,Ask\n")
-    (source / "2.csv").write_text(f"{HEADER}\nVim,21,Aal\nVim,021,Aal\nVim,\nVim\n\n{HEADER.lower()}\n")
+    (source / "2.csv").write_text(
+        f"{HEADER}\nVim,21,Aal\nVim,021,Aal\nVim,\nVim\n\n{HEADER.lower()}\n"
+    )
     main(["dedup-people", str(source), output])
     kept = ["Vim,21,Orl", "Vim", "", "vim,21,Orl", "Vim,021,Aal", "Vim,", HEADER.lower()]
     assert bag(spark.read.text(output)) == Counter((line,) for line in kept)
@@ -48,29 +50,47 @@ def test_quoted_records_are_typed_and_bad_lines_set_aside(spark, tmp_path, table
         "Vim,\u0663,Orl": ("Vim", None, "Orl", "incomplete"),
         '"",3,': (None, 3, None, "incomplete"),
     }
-    lines |= dict.fromkeys(["", "Vim,3", "Vim,3,Orl,", 'V"im,3,Orl', '"Vim" ,3,Orl'], (None, None, None, "malformed"))
+    lines |= dict.fromkeys(
+        ["", "Vim,3", "Vim,3,Orl,", 'V"im,3,Orl', '"Vim" ,3,Orl'], (None, None, None, "malformed")
+    )
     for _ in range(2):
         records = people.load_people_records(
-            line_frame(spark, [HEADER, *lines]), table_name, str(tmp_path / "good"), str(tmp_path / "bad")
+            line_frame(spark, [HEADER, *lines]),
+            table_name,
+            str(tmp_path / "good"),
+            str(tmp_path / "bad"),
         )
     assert bag(records.drop("line_no")) == Counter(lines.values())
     assert bag(spark.table(table_name), "age") == Counter([(7,), (1,)])
-    assert bag(spark.read.parquet(str(tmp_path / "bad")), "line") == Counter((line,) for line in list(lines)[2:])
+    assert bag(spark.read.parquet(str(tmp_path / "bad")), "line") == Counter(
+        (line,) for line in list(lines)[2:]
+    )
 
 
 def test_deliveries_share_the_first_header_and_count_once(spark, table_name):
     table = people.people_table(spark, table_name)
     parts = [[], [HEADER, "Vim,21,Orl", "Vim"], ["Vim,21,Ask", HEADER, "Vim", "Vim,"]]
     for number in (0, 1, 2, 1):
-        people.upsert_people(line_frame(spark, parts[number], first=10 * number), str(number), table)
+        people.upsert_people(
+            line_frame(spark, parts[number], first=10 * number), str(number), table
+        )
     assert bag(people.read_people(table)) == Counter(
-        [("Vim", "21", "Vim,21,Orl", "Vim,21,Ask", 2), ("Vim", None, "Vim", "Vim", 2), ("Vim", "", "Vim,", "Vim,", 1)]
+        [
+            ("Vim", "21", "Vim,21,Orl", "Vim,21,Ask", 2),
+            ("Vim", None, "Vim", "Vim", 2),
+            ("Vim", "", "Vim,", "Vim,", 1),
+        ]
     )
 
 
 def test_export_replaces_and_append_adds(spark, tmp_path, capsys):
     source, collection = str(tmp_path / "extract"), JsonFolder(str(tmp_path / "collection"))
-    odd = {"restaurant_id": None, "name": 'Caf\u00e9\n"\U0001f35c"', "longitude": float("inf"), "latitude": None}
+    odd = {
+        "restaurant_id": None,
+        "name": 'Caf\u00e9\n"\U0001f35c"',
+        "longitude": float("inf"),
+        "latitude": None,
+    }
     extract(spark, {}, {}, odd).write.parquet(source)
     for command, documents in [("export", 3), ("append", 6), ("export", 3)]:
         main([f"{command}-restaurants", source, collection.path])
@@ -126,5 +146,11 @@ def test_a_second_sync_finds_nothing_to_change(spark, table_name):
 
 
 def test_preview_orders_ids_by_code_point(spark):
-    documents = nest(extract(spark, *({"restaurant_id": key} for key in ["\U0001f35c", "b", "\uff21", "B"])))
-    assert bag(preview(documents, 3), "position", "restaurant_id").keys() == {(1, "B"), (2, "b"), (3, "\uff21")}
+    documents = nest(
+        extract(spark, *({"restaurant_id": key} for key in ["\U0001f35c", "b", "\uff21", "B"]))
+    )
+    assert bag(preview(documents, 3), "position", "restaurant_id").keys() == {
+        (1, "B"),
+        (2, "b"),
+        (3, "\uff21"),
+    }

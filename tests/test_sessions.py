@@ -61,7 +61,13 @@ def test_busy_users_and_piles_of_copies_get_the_same_labels(spark, small_slices,
     assert_labels_match_brute_force(spark, random_clicks(seed=rule.cap), rule)
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=HealthCheck)
+@settings(
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=HealthCheck,
+)
 @given(
     gaps=st.lists(st.lists(st.integers(0, 400), min_size=20, max_size=60), min_size=3, max_size=6),
     rule=st.builds(SessionRule, st.integers(1, 6), st.integers(1, 12), st.booleans()),
@@ -116,7 +122,10 @@ def test_a_gap_across_midnight_counts_toward_the_later_date(spark):
     minutes = minute_activity(click_frame(spark, [("u", time) for time in times]))
     first, last, next_first = date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 1)
     assert bag(activity.sessions_per_day(minutes)).keys() == {(first, 1), (last, 1)}
-    assert bag(activity.user_time_per_month(minutes)).keys() == {("u", first, 10), ("u", next_first, 20)}
+    assert bag(activity.user_time_per_month(minutes)).keys() == {
+        ("u", first, 10),
+        ("u", next_first, 20),
+    }
     assert bag(activity.user_time_by_period_number(minutes).drop("user_id")).keys() == {
         ("day", 1, 30),
         ("day", 31, 0),

@@ -77,7 +77,9 @@ def test_scratch_lies_in_the_shared_folder_and_is_cleared(spark):
 
 
 def test_addresses_choose_the_connector():
-    subscription = Subscription("kafka://a:9092,b:9092", ["x", "y"], options={"kafka.group.id": "g"})
+    subscription = Subscription(
+        "kafka://a:9092,b:9092", ["x", "y"], options={"kafka.group.id": "g"}
+    )
     assert subscription.kafka_options() == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "x,y",
@@ -93,7 +95,9 @@ def test_addresses_choose_the_connector():
 @pytest.fixture
 def counters(spark, tmp_path, table_name):
     layout = Layout("division", "INT", "key % 3", ["key"])
-    table = PartitionedTable.create(spark, table_name, "key INT, total BIGINT", layout, str(tmp_path))
+    table = PartitionedTable.create(
+        spark, table_name, "key INT, total BIGINT", layout, str(tmp_path)
+    )
     table.append(counts(spark, 0, 1, 2))
     return table
 
@@ -129,5 +133,7 @@ def test_a_half_published_change_is_finished_by_the_next(spark, counters, monkey
 
 def test_a_new_catalog_entry_takes_over_the_stored_partitions(spark, counters):
     spark.sql(f"DROP TABLE {counters.name}")
-    again = PartitionedTable.create(spark, counters.name, "key INT, total BIGINT", counters.layout, counters.location)
+    again = PartitionedTable.create(
+        spark, counters.name, "key INT, total BIGINT", counters.layout, counters.location
+    )
     assert again.read().count() == 3
