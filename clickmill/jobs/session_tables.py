@@ -1,6 +1,7 @@
 """The session table: one row per click, with its session and the time it earned."""
 
 import uuid
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,8 @@ def table_by_user(
     spark: SparkSession, name: str, location: str | None = None, divisions: int | None = None
 ) -> PartitionedTable:
     """The session table, created if absent, with users hashed into a fixed number of folders."""
-    layout = Layout.by_hash([USER], divisions or default_divisions(spark), then_by=[TIME])
+    layout = Layout.by_hash([USER], divisions or default_divisions(spark))
+    layout = replace(layout, sort_by=[USER, TIME], spread="trunc(click_date, 'month')")
     return PartitionedTable.create(spark, name, SESSION_SCHEMA, layout, location)
 
 

@@ -107,19 +107,21 @@ class Timeline:
         following = F.coalesce(F.lead(self.order[0]).over(self.window), name)
         return self.with_rows(rows.withColumn(name, following))
 
+    def with_sum_before(self, name: str, value: Column) -> Timeline:
+        """Add the sum of ``value`` over the key's earlier rows. A pile gets its first copy's."""
+        value = value * F.col(_COPIES) if self.piles else value
+        in_slice = F.zeroifnull(F.sum(value).over(_before(self.window)))
+        rows = self._carry_sum(name, value)
+        return self.with_rows(rows.withColumn(name, F.col(name) + in_slice))
+
     def with_rank(self, name: str) -> Timeline:
         """Add one plus the number of the key's rows that come strictly earlier."""
-        weight = F.col(_COPIES) if self.piles else F.lit(1)
-        earlier_slices = self.slices.rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._carry(name, F.sum(weight), F.sum(name).over(earlier_slices))
-        offset = F.zeroifnull(name).cast("long")
-        if not self.piles:
-            return self.with_rows(rows.withColumn(name, offset + F.rank().over(self.window)))
-        earlier_rows = self.window.rowsBetween(Window.unboundedPreceding, -1)
-        row_number = offset + F.zeroifnull(F.sum(weight).over(earlier_rows)) + 1
-        numbered = rows.withColumn(name, row_number)
-        ties = Window.partitionBy(self.key, SLICE, *self.order)
-        return self.with_rows(numbered.withColumn(name, F.min(name).over(ties)))
+        if self.piles:
+            counted = self.with_sum_before(name, F.lit(1)).rows
+            ties = Window.partitionBy(*self.slice_key, *self.order)
+            return self.with_rows(counted.withColumn(name, F.min(name).over(ties) + 1))
+        rows = self._carry_sum(name, F.lit(1))
+        return self.with_rows(rows.withColumn(name, F.col(name) + F.rank().over(self.window)))
 
     def finish(self, repeats: Mapping[str, Column] | None = None) -> DataFrame:
         """Return plain rows. ``repeats`` gives the values of a row that follows its own copy."""
@@ -153,6 +155,14 @@ class Timeline:
         joined = self.rows.join(F.broadcast(carried), self.slice_key, "left")
         return joined.select(*self.rows.columns, name)
 
+    def _carry_sum(self, name: str, value: Column) -> DataFrame:
+        rows = self._carry(name, F.sum(value), F.sum(name).over(_before(self.slices)))
+        return rows.withColumn(name, F.zeroifnull(name).cast("long"))
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
 
 def _min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))

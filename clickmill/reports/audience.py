@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import MICROS_PER_SECOND, utc_date
+from clickmill.functions.times import MICROS_PER_SECOND, period_number, utc_date
 from clickmill.operators.session_rule import DEFAULT_RULE, SessionRule
 from clickmill.operators.sessions import TIME, USER, minute_activity, valid_clicks
+from clickmill.operators.timeline import Timeline
 from clickmill.reports.activity import sessions_per_day
-
-# Bursts are sought per user in blocks of time this many times as long as a burst.
-_BURSTS_PER_BLOCK = 10
+from clickmill.sources.scratch import materialize
 
 
 def clicks_per_user(clicks: DataFrame) -> DataFrame:
@@ -69,23 +68,24 @@ def weekly_cohort_retention(clicks: DataFrame) -> DataFrame:
 def click_burst_users(clicks: DataFrame, min_clicks: int = 20, seconds: int = 60) -> DataFrame:
     """Users with at least ``min_clicks`` distinct click times within ``seconds``, and their peak.
 
-    A user's clicks are counted in short blocks of time. Those just after a block's end are lent
-    to it, so that each click's whole look-ahead lies in its own block.
+    Clicks are first narrowed to those that could be in any burst, and then to those that could
+    match their user's fullest period. As a window slides over what is left, each click enters it
+    and later leaves, and a running sum tells how many are inside.
     """
-    reach = seconds * MICROS_PER_SECOND
-    width = _BURSTS_PER_BLOCK * reach
-    times = valid_clicks(clicks).select(USER, F.unix_micros(TIME).alias("at")).distinct()
-    blocks = times.selectExpr("*", f"at - pmod(at, {width}) AS home").selectExpr(
-        USER,
-        "at",
-        f"explode(IF(at - home < {reach}, array(home, home - {width}), array(home))) AS block",
+    times = valid_clicks(clicks).select(
+        USER, period_number(TIME, seconds).alias("period"), F.unix_micros(TIME).alias("at")
     )
-    # Two growing frames take linear time; one sliding frame would count its rows anew each time.
-    block = Window.partitionBy(USER, "block").orderBy("at")
-    ahead = F.count("*").over(block.rangeBetween(Window.unboundedPreceding, reach - 1))
+    suspects = materialize(_maybe_in_burst(times, F.lit(min_clicks)).distinct())
+    fullest = F.max("count").over(Window.partitionBy(USER))
+    suspects = materialize(_maybe_in_burst(suspects, fullest))
+
+    enters = f"at - {seconds * MICROS_PER_SECOND} + 1"
+    changes = suspects.selectExpr(USER, f"stack(2, {enters}, false, at, true) AS (at, leaves)")
     return (
-        blocks.withColumn("clicks", ahead - F.row_number().over(block) + 1)
-        .where(f"clicks >= {min_clicks} AND at < block + {width}")
+        Timeline.of(changes, USER, ["at", "leaves"])
+        .with_sum_before("clicks", F.expr("IF(leaves, -1, 1)"))
+        .finish()
+        .where(f"leaves AND clicks >= {min_clicks}")
         .groupBy(USER)
         .agg(
             F.max("clicks").alias("peak_clicks"),
@@ -94,6 +94,16 @@ def click_burst_users(clicks: DataFrame, min_clicks: int = 20, seconds: int = 60
     )
 
 
+def _maybe_in_burst(times: DataFrame, size: Column) -> DataFrame:
+    """A burst lies within two consecutive periods, so one of them holds at least half its size."""
+    counts = times.groupBy(USER, "period").count().withColumn("size", size)
+    nearby = counts.where("2 * count >= size").selectExpr(
+        USER, "explode(sequence(period - 1, period + 1)) AS period"
+    )
+    # Stored, the periods have a known size, and Spark broadcasts them if that is small.
+    return times.join(materialize(nearby), [USER, "period"], "left_semi")
+
+
 def traffic_anomalies(
     clicks: DataFrame, tolerance: float = 0.25, rule: SessionRule = DEFAULT_RULE
 ) -> DataFrame:

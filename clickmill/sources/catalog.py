@@ -38,6 +38,7 @@ class Layout:
 
     The partition ``column`` is computed from each row by the SQL ``expression``. Files are sorted
     by ``sort_by``, and if ``buckets`` is set they are bucketed by the first of those columns.
+    Rows that differ in the SQL expression ``spread`` may be written by different tasks.
     """
 
     column: str
@@ -45,12 +46,13 @@ class Layout:
     expression: str
     sort_by: Sequence[str] = ()
     buckets: int | None = None
+    spread: str | None = None
 
     @classmethod
-    def by_hash(cls, keys: Sequence[str], divisions: int, then_by: Sequence[str] = ()) -> Layout:
+    def by_hash(cls, keys: Sequence[str], divisions: int) -> Layout:
         """A fixed number of folders, each with all rows of its keys, however many keys exist."""
         expression = f"CAST(pmod(xxhash64({', '.join(keys)}), {divisions}) AS INT)"
-        return cls("division", "INT", expression, [*keys, *then_by])
+        return cls("division", "INT", expression, keys)
 
     @classmethod
     def by_period(cls, date: str, period: str, sort_by: Sequence[str] = ()) -> Layout:
@@ -167,12 +169,17 @@ class PartitionedTable:
         """Gather each folder's rows into few, sorted files; rebalancing splits the large ones."""
         layout = self.layout
         rows = rows.withColumn(layout.column, F.expr(layout.expression))
+        spread = layout.spread
         if layout.buckets:
-            bucket = F.pmod(F.hash(layout.sort_by[0]), F.lit(layout.buckets))
-            rows = rows.withColumn("_bucket", bucket)
-            return rows.hint("rebalance", layout.column, "_bucket").select(*self.columns)
-        gathered = rows.select(*self.columns).hint("rebalance", layout.column)
-        return gathered.sortWithinPartitions(layout.column, *layout.sort_by)
+            spread = f"pmod(hash({layout.sort_by[0]}), {layout.buckets})"
+        if spread:
+            rows = rows.withColumn("_spread", F.expr(spread))
+            rows = rows.hint("rebalance", layout.column, "_spread")
+        else:
+            rows = rows.hint("rebalance", layout.column)
+        rows = rows.select(*self.columns)
+        # Spark sorts the files of a bucketed table by itself.
+        return rows if layout.buckets else rows.sortWithinPartitions(layout.column, *layout.sort_by)
 
     def _insert(self, mode: str, clause: str, rows: DataFrame, **arguments: str) -> None:
         statement = f"INSERT {mode} {quoted(self.name)} {clause} SELECT * FROM {{rows}}"
