@@ -44,7 +44,7 @@ def day_bounds(clicks: DataFrame) -> DataFrame:
 def stale_days(
     index: DataFrame, new_days: DataFrame, rule: SessionRule, renumber: bool
 ) -> DataFrame:
-    """The users' days to label again, with their ``stretch`` and the ``state`` it starts from.
+    """The users' days to label again, with their ``stretch`` and the state it starts from.
 
     ``new_days`` are the :func:`day_bounds` of the new clicks. A change reaches the next day only
     if no idle break lies between, and such connected days are a stretch. Session numbers shift

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.times import MINUTE
 
 # Where a user stands after a click: enough to label the following clicks without the earlier ones.
-STATE = "state"
+STATE = "session_state"
 STATE_TYPE = "struct<last_second:bigint,session_number:bigint,session_time:bigint>"
 
 # Larger than any row number.
@@ -86,7 +86,7 @@ def mark_sql(second: str) -> str:
 
 
 def closing_state(last_second: Column) -> Column:
-    """Aggregate: the ``state`` after the last of some labelled steps."""
+    """Aggregate: the state after the last of some labelled steps."""
     return F.max(F.struct(last_second.alias("last_second"), "session_number", "session_time"))
 
 
@@ -95,7 +95,7 @@ def apply_rule(
 ) -> DataFrame:
     """Add ``session_number``, ``is_session_start``, earned time and ``session_time`` so far.
 
-    Steps carry the ``state`` that their key starts from, which is null for a fresh start. Results
+    Steps carry the ``session_state`` that their key starts from; null is a fresh start. Results
     describe the session that is open at the end of the step. All windows are partitioned by
     ``keys``, so the steps are shuffled at most once.
     """

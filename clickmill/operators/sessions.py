@@ -56,8 +56,17 @@ def sessionize(
     Adds ``session_number``, ``session_id``, ``is_session_start``, the time the click earns
     (``active_minutes``, or ``active_seconds`` by the wall clock) and ``session_time``, what its
     session has earned so far. Of tied clicks only the first in ``tiebreak`` order can open a
-    session or earn time. ``resume`` holds a ``state`` per user whose history these clicks continue.
+    session or earn time. Input columns with those names are replaced. ``resume`` holds a
+    ``session_state`` for each user whose history these clicks continue.
     """
+    labels = [
+        "session_number",
+        "session_id",
+        "is_session_start",
+        rule.active_column,
+        "session_time",
+    ]
+    clicks = clicks.drop(*labels)
     timeline = Timeline.of(clicks, user, [time, *tiebreak])
     keys = timeline.slice_key
     states = _slice_states(timeline, rule, resume)
@@ -66,14 +75,8 @@ def sessionize(
     labelled = timeline.with_rows(apply_rule(steps, _CLICK, rule, keys, timeline.order)).finish(
         repeats={"is_session_start": F.lit(False), rule.active_column: F.lit(0)}
     )
-    return labelled.select(
-        *clicks.columns,
-        "session_number",
-        session_label(user, "session_number").alias("session_id"),
-        "is_session_start",
-        rule.active_column,
-        "session_time",
-    )
+    labelled = labelled.withColumn("session_id", session_label(user, "session_number"))
+    return labelled.select(*clicks.columns, *labels)
 
 
 def _with_state(rows: DataFrame, states: DataFrame | None, keys: list[str]) -> DataFrame:
@@ -138,7 +141,7 @@ def sessionize_minutes(
     """Add ``click_date``, ``session_number``, ``is_session_start`` and ``active_minutes``.
 
     ``keys`` may name further columns that divide a user's minutes into separate histories. If the
-    minutes have a ``state`` column, each history continues from it.
+    minutes have a ``session_state`` column, each history continues from it.
     """
     if rule.wall_clock:
         raise ValueError("A wall-clock session can end inside a minute; use sessionize()")

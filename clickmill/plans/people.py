@@ -6,7 +6,7 @@ from clickmill.functions.fields import raw_field
 from clickmill.jobs import deliveries
 from clickmill.jobs.people import load_people_records, people_table, read_people, upsert_people
 from clickmill.operators import dedup
-from clickmill.plans.shared_sql import PEOPLE_RECORDS
+from clickmill.plans.shared_sql import PEOPLE_RECORDS, groups_sql
 from clickmill.reports import people
 from clickmill.sources.datasets import load
 from clickmill.sources.scratch import scratch_folder, scratch_name
@@ -82,6 +82,22 @@ def people_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFram
     return people.near_duplicate_groups(load(spark, data_dir, "people_lines"))
 
 
+_KEYS = f"""(
+    SELECT name, age, lower(name) AS text, min(line_no) AS node
+    FROM {PEOPLE_RECORDS} WHERE name <> '' AND age <> '' GROUP BY ALL)"""
+
+# DuckDB's edit distance counts bytes, so it only narrows the pairs down.
+_ONE_EDIT_APART = """
+    one.age = other.age AND CASE WHEN levenshtein(one.text, other.text) <= 4 THEN list_bool_or([
+        left(one.text, n) = left(other.text, n) AND list_has_any(
+            [substr(one.text, n + 1), substr(one.text, n + 2)],
+            [substr(other.text, n + 1), substr(other.text, n + 2)])
+        FOR n IN range(length(one.text) + 1)]) END"""
+
+PEOPLE_NEAR_DUPLICATE_GROUPS_SQL = f"""
+SELECT name, age, group_id, group_size FROM {groups_sql(_KEYS, _ONE_EDIT_APART)}"""
+
+
 def people_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines as quoted CSV into a typed table, and give every line's status."""
     folder = scratch_folder(spark)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.jobs import restaurants as jobs
+from clickmill.plans.shared_sql import groups_sql
 from clickmill.reports import restaurants
 from clickmill.sources.datasets import RESTAURANT_SCHEMA, load
 from clickmill.sources.documents import JsonFolder
@@ -123,3 +124,18 @@ FROM {_FLAT_DOCUMENTS} held FULL JOIN sent USING (restaurant_id)"""
 def restaurant_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that list one place under different ids."""
     return restaurants.duplicate_groups(load(spark, data_dir, "restaurant_docs"))
+
+
+_PLACES = f"""(
+    SELECT restaurant_id AS node, radians(longitude) AS east, radians(latitude) AS north,
+        CASE WHEN abs(longitude) <= 180 AND abs(latitude) <= 90 AND (east <> 0 OR north <> 0)
+            THEN nullif(lower(trim(name, ' ')), '') END AS name
+    FROM {_FLAT_DOCUMENTS})"""
+
+_WITHIN_A_HOP = """
+    one.name = other.name AND pow(sin((one.north - other.north) / 2), 2)
+        + cos(one.north) * cos(other.north) * pow(sin((one.east - other.east) / 2), 2)
+        <= pow(sin(100 / 6371000 / 2), 2)"""
+
+RESTAURANT_DUPLICATE_GROUPS_SQL = f"""
+SELECT node AS restaurant_id, group_id, group_size FROM {groups_sql(_PLACES, _WITHIN_A_HOP)}"""

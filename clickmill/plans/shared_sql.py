@@ -94,6 +94,22 @@ def sessions_sql(labelled_clicks: str) -> str:
     FROM {labelled_clicks} GROUP BY user_id, session_number)"""
 
 
+def groups_sql(nodes: str, linked: str) -> str:
+    """The ``nodes`` with their groups, where ``linked`` is a condition on ``one`` and ``other``."""
+    return f"""(
+    WITH RECURSIVE nodes AS MATERIALIZED {nodes},
+    links AS MATERIALIZED (
+        SELECT one.node AS member, other.node AS neighbour
+        FROM nodes one JOIN nodes other ON {linked}
+    ), members AS (
+        SELECT node, node AS member FROM nodes
+        UNION SELECT node, neighbour FROM members JOIN links USING (member)
+    )
+    SELECT * FROM nodes JOIN (
+        SELECT node, min(member) AS group_id, count(*) AS group_size FROM members GROUP BY node
+    ) USING (node))"""
+
+
 LABELLED_CLICKS = labelled_clicks_sql()
 SESSIONS = sessions_sql(LABELLED_CLICKS)
 TOTAL_MINUTES = "CAST(sum(active_minutes) AS BIGINT) AS active_minutes"

@@ -62,6 +62,27 @@ class Layout:
         start = date if period == "day" else f"trunc({date}, '{period}')"
         return cls("period", "DATE", start, sort_by)
 
+    @classmethod
+    def from_json(cls, text: str) -> Layout:
+        """The reverse of :meth:`to_json`."""
+        return cls(**json.loads(text))
+
+    def to_json(self) -> str:
+        """The form in which a layout is kept with its table."""
+        return json.dumps(asdict(self))
+
+    def table_definition(self, schema: str) -> str:
+        """The columns, format, partitioning and bucketing of a ``CREATE TABLE`` statement."""
+        if self.expression != self.column:
+            schema = f"{schema}, {self.column} {self.column_type}"
+        definition = f"({schema}) USING parquet PARTITIONED BY ({self.column})"
+        if self.buckets:
+            definition += (
+                f" CLUSTERED BY ({self.sort_by[0]}) SORTED BY ({', '.join(self.sort_by)})"
+                f" INTO {self.buckets} BUCKETS"
+            )
+        return definition
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -82,32 +103,26 @@ class PartitionedTable:
         layout: Layout,
         location: str | None = None,
     ) -> PartitionedTable:
-        """Create the table if absent, and open it. An existing table keeps its own layout.
+        """Create the table if absent, and open it. Stored data keeps the layout it has.
 
         A computed partition column is added to ``schema``. Without a ``location`` the table is
         managed. Partitions that already lie there, say from a catalog since lost, are taken over.
         """
         if spark.catalog.tableExists(quoted(name)):
             return cls.open(spark, name)
-        if layout.expression != layout.column:
-            schema = f"{schema}, {layout.column} {layout.column_type}"
-        clauses = [f"PARTITIONED BY ({layout.column})"]
-        arguments = {"layout": json.dumps(asdict(layout))}
-        if layout.buckets:
-            clauses.append(
-                f"CLUSTERED BY ({layout.sort_by[0]}) SORTED BY ({', '.join(layout.sort_by)})"
-                f" INTO {layout.buckets} BUCKETS"
-            )
+        arguments = {"layout": layout.to_json()}
         if location:
-            clauses.append("LOCATION :location")
             arguments["location"] = filesystem.qualified(spark, location)
+            arguments["layout"] = _remember_layout(spark, location, layout)
+        definition = Layout.from_json(arguments["layout"]).table_definition(schema)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({schema}) USING parquet"
-            f" {' '.join(clauses)} TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = :layout)",
+            f"CREATE TABLE IF NOT EXISTS {quoted(name)} {definition}"
+            f" {'LOCATION :location' if location else ''}"
+            f" TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = :layout)",
             args=arguments,
         )
         table = cls.open(spark, name)
-        if filesystem.list_names(spark, table.location):
+        if any("=" in entry for entry in filesystem.list_names(spark, table.location)):
             spark.catalog.recoverPartitions(quoted(name))
         return table
 
@@ -119,7 +134,7 @@ class PartitionedTable:
         if saved is None:
             raise ValueError(f"Table {name} has no property {_LAYOUT_PROPERTY}")
         columns = [column["name"] for column in details["columns"]]
-        return cls(spark, name, columns, Layout(**json.loads(saved)), details["location"])
+        return cls(spark, name, columns, Layout.from_json(saved), details["location"])
 
     def companion(self, suffix: str, schema: str, sort_by: Sequence[str]) -> PartitionedTable:
         """The table ``<name>_<suffix>``, created if absent beside this one, partitioned alike."""
@@ -153,6 +168,7 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
         self._insert("OVERWRITE", "WITH (partitionOverwriteMode = 'static')", self._arranged(rows))
+        _remember_layout(self.spark, self.location, self.layout)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows belong in, and no others."""
@@ -184,3 +200,8 @@ class PartitionedTable:
     def _insert(self, mode: str, clause: str, rows: DataFrame, **arguments: str) -> None:
         statement = f"INSERT {mode} {quoted(self.name)} {clause} SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, args=arguments, rows=rows)
+
+
+def _remember_layout(spark: SparkSession, location: str, layout: Layout) -> str:
+    """The layout is also kept beside the data, where a new catalog entry can find it."""
+    return filesystem.remember(spark, f"{location}/_layout", layout.to_json)

@@ -67,7 +67,9 @@ class Subscription:
     def read(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The stream of messages, for a query that uses the given checkpoint folder."""
         if self.source.startswith(KAFKA_SCHEME):
-            return decode_records(spark.readStream.load(format="kafka", **self.kafka_options()))
+            # Without this, a busy topic partition would be read by a single task.
+            reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+            return decode_records(reader.load(format="kafka", **self.kafka_options()))
         options = {"recursiveFileLookup": "true", **self.options}
         records = spark.readStream.load(self.source, "parquet", RECORD_SCHEMA, **options)
         if self.topics:

@@ -21,12 +21,12 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of the first file that has one, reading no other file."""
     text = spark.read.text(path)
     for file in sorted(text.inputFiles()):
-        start = (F.col("_metadata.file_path") == _short_uri(file)) & F.expr(
-            "_metadata.file_block_start = 0"
-        )
-        row = text.where(start).first()
+        in_file = text.where(F.col("_metadata.file_path") == _short_uri(file))
+        row = in_file.where("_metadata.file_block_start = 0").first()
         if row is not None:
             return row.value
+    if not text.isEmpty():
+        raise RuntimeError(f"Could not tell which file in {path} comes first")
     return None
 
 

@@ -1,5 +1,6 @@
 """Running a stream batch by batch."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.sources import filesystem
 
-# Spark sets this, for the thread that runs a batch, to the id saved in the query's checkpoint.
-_QUERY_ID_PROPERTY = "sql.streaming.queryId"
-
 
 @dataclass(frozen=True)
 class Run:
@@ -39,13 +37,14 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[Batch], None], run: Run, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start a query that passes every batch with rows to ``handle``, reading its source once."""
+    id_file = f"{run.checkpoint}/stream_id"
+    stream_id = filesystem.remember(stream.sparkSession, id_file, lambda: uuid.uuid4().hex)
 
     def process(rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         with cached(rows):
             # Counting, unlike peeking, runs every partition, as stateful operators require.
             if rows.count():
-                handle(Batch(rows, number, f"batch-{number:010d}-{query_id}"))
+                handle(Batch(rows, number, f"batch-{number:010d}-{stream_id}"))
 
     trigger = {"availableNow": True} if run.drain else {"processingTime": run.interval}
     writer = stream.writeStream.foreachBatch(process).outputMode(output_mode).trigger(**trigger)

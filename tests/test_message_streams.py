@@ -50,6 +50,17 @@ def test_documents_keep_drifting_fields_across_restarts(feed):
     assert entries[2].lag_seconds > 0
 
 
+def test_ingested_fields_read_alike_whatever_their_batch_held(feed):
+    collection = JsonFolder(feed.folder("documents"))
+    assert collection.read_untyped(feed.spark).isEmpty()
+    for zipcode, rating in [(501, 4), ("00501", 4.5)]:
+        feed.send([{"Name": "Other", "address": {"zipcode": zipcode}, "rating": rating}])
+        ingest.ingest_documents(feed.messages(), collection, feed.run).awaitTermination()
+    listed = restaurants.ingested_restaurants(collection.read_untyped(feed.spark))
+    expected = [(None, "501", 4.0), (None, "00501", 4.5)]
+    assert bag(listed, "name", "zipcode", "rating") == Counter(expected)
+
+
 def test_a_connector_gets_typed_rows_with_stable_ids(feed):
     output = feed.folder("documents")
     collection = ConnectorCollection("parquet", {"path": output})

@@ -45,6 +45,29 @@ def assert_labels_match_brute_force(spark, clicks, rule):
     assert bag(labelled) == Counter(brute_force.label(clicks, rule))
 
 
+def test_a_day_worked_out_by_hand(spark):
+    times = ["11:00", "12:10", "13:00", "13:50", "14:40", "15:30", "16:20", "16:50"]
+    clicks = [("u1", datetime.fromisoformat(f"2018-01-01 {time}")) for time in times]
+    clicks += [("u2", datetime(2018, 1, number, 11)) for number in (1, 2)]
+    log = click_frame(spark, clicks)
+    ids = [f"u1-{number}" for number in (1, 2, 3, 4, 5, 6, 7, 7)] + ["u2-1", "u2-2"]
+    assert [row.session_id for row in sorted(sessionize(log).collect())] == ids
+
+    minutes, first, second = minute_activity(log), date(2018, 1, 1), date(2018, 1, 2)
+    assert bag(activity.sessions_per_day(minutes)) == Counter([(first, 8), (second, 1)])
+    assert bag(activity.clicks_per_session_day(minutes)) == {(1, 1): 7, (1, 2): 1, (2, 1): 1}
+    assert bag(activity.user_time_per_day(minutes)) == Counter(
+        [("u1", first, 30), ("u2", first, 0), ("u2", second, 0)]
+    )
+
+
+def test_labelled_clicks_can_be_labelled_again(spark):
+    labelled = sessionize(click_frame(spark, [("u", at(0)), ("u", at(600))]))
+    again = sessionize(labelled, SessionRule(idle_minutes=5))
+    assert again.columns == labelled.columns
+    assert bag(again, "session_id") == {("u-1",): 1, ("u-2",): 1}
+
+
 def test_edge_cases_of_the_rule(spark):
     expected = Counter(
         (case, at(second), f"{case}-{number}", minutes)
@@ -99,10 +122,10 @@ def test_minutes_give_the_same_sessions_as_clicks(spark, rule):
 
 def test_tiebreak_decides_which_tied_event_earns(spark, small_slices):
     rows = [(0, 7, at(0), "kept")] + [(number, 7, at(600), "kept") for number in range(99, 0, -1)]
-    events = frame(spark, rows, "event_id BIGINT, account BIGINT, ts TIMESTAMP_NTZ, note STRING")
+    events = frame(spark, rows, "event_id BIGINT, account BIGINT, ts TIMESTAMP_NTZ, state STRING")
     labelled = sessionize(events, user="account", time="ts", tiebreak=["event_id"])
     expected = Counter((row[0], "kept", "7-1", 10 * (row[0] == 1)) for row in rows)
-    assert bag(labelled, "event_id", "note", "session_id", "active_minutes") == expected
+    assert bag(labelled, "event_id", "state", "session_id", "active_minutes") == expected
 
 
 def test_sweep_equals_one_run_per_pair_of_limits(spark):

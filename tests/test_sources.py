@@ -10,7 +10,7 @@ from clickmill.sources.documents import ConnectorCollection, JsonFolder, open_co
 from clickmill.sources.journal import Journal, Rewrite
 from clickmill.sources.messages import Subscription
 from clickmill.sources.scratch import materialized, scratch_folder
-from tests.samples import bag, frame
+from tests.samples import bag, click_frame, frame
 
 NOON = datetime(2024, 2, 29, 12)
 
@@ -38,6 +38,15 @@ def test_text_table_types_what_it_can_and_nulls_the_rest(spark, tmp_path, table_
         assert bag(spark.sql(f"SELECT * FROM {table_name}")) == Counter(lines.values())
 
 
+def test_an_orc_table_sees_files_added_since_it_was_registered(spark, tmp_path, table_name):
+    clicks = click_frame(spark, [("u", NOON), (None, None)])
+    for copies in (1, 2):
+        clicks.write.mode("append").orc(str(tmp_path))
+        expected = {(NOON, "u"): copies, (None, None): copies}
+        assert bag(click_files.read_orc(spark, str(tmp_path))) == expected
+        assert bag(click_files.register_orc_table(spark, table_name, str(tmp_path))) == expected
+
+
 def test_a_name_cannot_be_registered_for_a_second_folder(spark, tmp_path, table_name):
     (tmp_path / "other").mkdir()
     click_files.register_orc_table(spark, table_name, str(tmp_path / "other"))
@@ -131,9 +140,10 @@ def test_a_half_published_change_is_finished_by_the_next(spark, counters, monkey
     assert bag(counters.read(), "key", "total") == Counter([(0, 2), (2, 1), (3, 1)])
 
 
-def test_a_new_catalog_entry_takes_over_the_stored_partitions(spark, counters):
+def test_a_new_catalog_entry_takes_over_the_stored_rows_and_layout(spark, counters):
+    counters.overwrite(counts(spark, 4, 5))
     spark.sql(f"DROP TABLE {counters.name}")
-    again = PartitionedTable.create(
-        spark, counters.name, "key INT, total BIGINT", counters.layout, counters.location
-    )
-    assert again.read().count() == 3
+    schema, other_layout = "key INT, total BIGINT", Layout("division", "INT", "key % 2")
+    again = PartitionedTable.create(spark, counters.name, schema, other_layout, counters.location)
+    Journal(again).merge("change", counts(spark, 4), add_up)
+    assert bag(again.read(), "key", "total") == Counter([(4, 2), (5, 1)])
