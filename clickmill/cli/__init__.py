@@ -1,11 +1,15 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from clickmill.cli import batch, streams
+from clickmill.sources import filesystem
+
+_FOLDER_ARGUMENTS = ("input", "output", "quarantine", "location", "checkpoint")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -20,4 +24,17 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. Cluster settings come from ``spark-submit``."""
     args = build_parser().parse_args(argv)
-    args.job(SparkSession.builder.appName("clickmill").getOrCreate(), args)
+    spark = SparkSession.builder.appName("clickmill").getOrCreate()
+    _require_separate_folders(spark, args)
+    args.job(spark, args)
+
+
+def _require_separate_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """A job that replaces one of its folders must not take another of them with it."""
+    paths = {name: getattr(args, name, None) for name in _FOLDER_ARGUMENTS}
+    folders = {
+        name: filesystem.qualified(spark, path) + "/" for name, path in paths.items() if path
+    }
+    for inner, outer in itertools.permutations(folders, 2):
+        if folders[inner].startswith(folders[outer]):
+            raise SystemExit(f"The {inner} may not lie in the {outer}")

@@ -83,7 +83,8 @@ def analyze_click_files(
     The files are registered as ``<table>_clicks``.
     """
     clicks = register_text_table(table.spark, f"{table.name}_clicks", source)
-    store_sessions(materialize(clicks), table, rule)
+    with materialized(clicks) as parsed:
+        store_sessions(parsed, table, rule)
     return standard_reports(table.read())
 
 
@@ -164,7 +165,7 @@ def _day_index(table: PartitionedTable) -> PartitionedTable:
 
 
 def _rebuild_index(table: PartitionedTable, index: PartitionedTable) -> None:
-    """Index rows that were stored in one go, which also clears the table's journal."""
+    """Index the table afresh. Storing it in one go clears its journal, but not its old index."""
     if not (table.read().isEmpty() and index.read().isEmpty()):
         index.overwrite(user_days(table.read(), TIME, TIME))
 

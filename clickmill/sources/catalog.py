@@ -112,6 +112,7 @@ class PartitionedTable:
             return cls.open(spark, name)
         arguments = {"layout": layout.to_json()}
         if location:
+            _require_only_partitions(spark, location, layout.column)
             arguments["location"] = filesystem.qualified(spark, location)
             arguments["layout"] = _remember_layout(spark, location, layout)
         definition = Layout.from_json(arguments["layout"]).table_definition(schema)
@@ -202,6 +203,13 @@ class PartitionedTable:
         rows.sparkSession.sql(statement, args=arguments, rows=rows)
 
 
+def _require_only_partitions(spark: SparkSession, location: str, column: str) -> None:
+    """Overwriting a table clears its folder, so a table may not move in with other files."""
+    for entry in filesystem.list_names(spark, location):
+        if not entry.startswith(("_", ".", f"{column}=")):
+            raise FileExistsError(f"{location} holds {entry}, which is no part of such a table")
+
+
 def _remember_layout(spark: SparkSession, location: str, layout: Layout) -> str:
     """The layout is also kept beside the data, where a new catalog entry can find it."""
     return filesystem.remember(spark, f"{location}/_layout", layout.to_json)

@@ -108,3 +108,12 @@ def test_click_streams(spark, run, rows_in, tmp_path, table_name):
     assert [rows_in("sessions"), rows_in("rejected")] == [1, 1]
     assert spark.table(table_name).count() == 2
     assert spark.table(f"{table_name}_windows").count() == 8
+
+
+def test_jobs_refuse_to_write_over_other_data(run, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(SystemExit, match="input may not lie in the output"):
+        run("compact-clicks {out}/loads {out} {out}-rejected")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        run("store-sessions {data}/click_log.parquet {table} --location {out}")
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
