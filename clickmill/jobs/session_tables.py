@@ -166,7 +166,7 @@ def _day_index(table: PartitionedTable) -> PartitionedTable:
 
 def _rebuild_index(table: PartitionedTable, index: PartitionedTable) -> None:
     """Index the table afresh. Storing it in one go clears its journal, but not its old index."""
-    if not (table.read().isEmpty() and index.read().isEmpty()):
+    if table.partitions() or index.partitions():
         index.overwrite(user_days(table.read(), TIME, TIME))
 
 

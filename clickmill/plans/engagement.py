@@ -175,6 +175,25 @@ SELECT cohort_week, CAST((monday - cohort_week) // 7 AS INT) AS weeks_since,
 FROM weeks JOIN cohorts USING (user_id) GROUP BY cohort_week, monday, cohort_users"""
 
 
+def weekly_user_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each week's growth or loss of users comes from."""
+    return audience.weekly_user_lifecycle(load(spark, data_dir, "click_log"))
+
+
+WEEKLY_USER_LIFECYCLE_SQL = f"""
+WITH weeks AS (
+    SELECT user_id, CAST(date_trunc('week', {CLICK_DATE}) AS DATE) AS monday,
+        min(monday) OVER (PARTITION BY user_id) AS joined
+    FROM {VALID_CLICKS} GROUP BY user_id, monday
+), expected AS (SELECT user_id, monday + 7 AS monday, true AS was_active FROM weeks)
+SELECT monday AS week, count(*) FILTER (monday = joined) AS new_users,
+    count(joined) FILTER (was_active) AS retained_users,
+    count(*) FILTER (monday > joined AND was_active IS NULL) AS returned_users,
+    count(*) FILTER (joined IS NULL) AS lapsed_users
+FROM weeks FULL JOIN expected USING (user_id, monday)
+WHERE monday <= (SELECT max(monday) FROM weeks) GROUP BY monday"""
+
+
 def click_burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who click at least 20 times within a minute."""
     return audience.click_burst_users(load(spark, data_dir, "click_log"))

@@ -98,6 +98,22 @@ PEOPLE_NEAR_DUPLICATE_GROUPS_SQL = f"""
 SELECT name, age, group_id, group_size FROM {groups_sql(_KEYS, _ONE_EDIT_APART)}"""
 
 
+def people_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person, merged from all their misspelt duplicates."""
+    return people.golden_records(load(spark, data_dir, "people_lines"))
+
+
+PEOPLE_GOLDEN_RECORDS_SQL = f"""
+SELECT group_id, first(name ORDER BY uses DESC, line_no) AS name, age,
+    max_by(location, line_no) FILTER (location <> '') AS location,
+    group_size AS spellings, count(*) AS line_count
+FROM (
+    SELECT *, split_part(line, ',', 3) AS location, count(*) OVER (PARTITION BY name, age) AS uses
+    FROM {PEOPLE_RECORDS})
+JOIN ({PEOPLE_NEAR_DUPLICATE_GROUPS_SQL}) USING (name, age)
+GROUP BY group_id, age, group_size"""
+
+
 def people_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines as quoted CSV into a typed table, and give every line's status."""
     folder = scratch_folder(spark)

@@ -52,10 +52,9 @@ def rolling_active_users(clicks: DataFrame, spans: Sequence[int] = (1, 7, 30)) -
 
 def weekly_cohort_retention(clicks: DataFrame) -> DataFrame:
     """For the users first seen in each week, how many click in each later week."""
-    week = F.trunc(utc_date(TIME), "week").alias("week")
-    weeks = valid_clicks(clicks).select(USER, week).distinct()
     return (
-        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy(USER)))
+        _active_weeks(clicks)
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy(USER)))
         .groupBy(
             "cohort_week", F.expr("CAST(datediff(week, cohort_week) DIV 7 AS INT) AS weeks_since")
         )
@@ -65,6 +64,29 @@ def weekly_cohort_retention(clicks: DataFrame) -> DataFrame:
     )
 
 
+def weekly_user_lifecycle(clicks: DataFrame) -> DataFrame:
+    """Each week's users as new, retained from the week before, or returned after a break.
+
+    Lapsed users are those of the week before who stayed away. Weeks after the last click,
+    and weeks in which all four are zero, have no row.
+    """
+    history = Window.partitionBy(USER).orderBy("week")
+    neighbours = {"before": F.lag("week").over(history), "after": F.lead("week").over(history)}
+    changes = """stack(2,
+        week, CASE WHEN before IS NULL THEN 'new' WHEN before = week - 7 THEN 'retained'
+            ELSE 'returned' END,
+        week + 7, IF(after <=> week + 7, NULL, 'lapsed')) AS (week, change)"""
+    kinds = ("new", "retained", "returned", "lapsed")
+    return (
+        _active_weeks(clicks)
+        .withColumns(neighbours)
+        .selectExpr(changes)
+        .groupBy("week")
+        .agg(*[F.count_if(F.col("change") == kind).alias(f"{kind}_users") for kind in kinds])
+        .where(F.col("week") <= _last_date(clicks))
+    )
+
+
 def click_burst_users(clicks: DataFrame, min_clicks: int = 20, seconds: int = 60) -> DataFrame:
     """Users with at least ``min_clicks`` distinct click times within ``seconds``, and their peak.
 
@@ -94,16 +116,6 @@ def click_burst_users(clicks: DataFrame, min_clicks: int = 20, seconds: int = 60
     )
 
 
-def _maybe_in_burst(times: DataFrame, size: Column) -> DataFrame:
-    """A burst lies within two consecutive periods, so one of them holds at least half its size."""
-    counts = times.groupBy(USER, "period").count().withColumn("size", size)
-    nearby = counts.where("2 * count >= size").selectExpr(
-        USER, "explode(sequence(period - 1, period + 1)) AS period"
-    )
-    # Stored, the periods have a known size, and Spark broadcasts them if that is small.
-    return times.join(materialize(nearby), [USER, "period"], "left_semi")
-
-
 def traffic_anomalies(
     clicks: DataFrame, tolerance: float = 0.25, rule: SessionRule = DEFAULT_RULE
 ) -> DataFrame:
@@ -111,7 +123,6 @@ def traffic_anomalies(
 
     A date is judged only if all four of those days had sessions.
     """
-    last_date = valid_clicks(clicks).agg(utc_date(F.max(TIME))).scalar()
     history = sessions_per_day(minute_activity(clicks, rule)).selectExpr(
         "*", "explode(sequence(0, 4)) AS weeks_ago"
     )
@@ -122,7 +133,26 @@ def traffic_anomalies(
             F.expr("sum(IF(weeks_ago = 0, sessions, 0)) AS sessions"),
             F.expr("IF(count(earlier) = 4, median(earlier), NULL) AS baseline"),
         )
-        .where(F.col("session_date") <= last_date)
+        .where(F.col("session_date") <= _last_date(clicks))
         .where(F.expr("abs(sessions - baseline)") > F.col("baseline") * tolerance)
         .selectExpr("*", "IF(sessions > baseline, 'high', 'low') AS direction")
     )
+
+
+def _active_weeks(clicks: DataFrame) -> DataFrame:
+    week = F.trunc(utc_date(TIME), "week").alias("week")
+    return valid_clicks(clicks).select(USER, week).distinct()
+
+
+def _last_date(clicks: DataFrame) -> Column:
+    return valid_clicks(clicks).agg(utc_date(F.max(TIME))).scalar()
+
+
+def _maybe_in_burst(times: DataFrame, size: Column) -> DataFrame:
+    """A burst lies within two consecutive periods, so one of them holds at least half its size."""
+    counts = times.groupBy(USER, "period").count().withColumn("size", size)
+    nearby = counts.where("2 * count >= size").selectExpr(
+        USER, "explode(sequence(period - 1, period + 1)) AS period"
+    )
+    # Stored, the periods have a known size, and Spark broadcasts them if that is small.
+    return times.join(materialize(nearby), [USER, "period"], "left_semi")

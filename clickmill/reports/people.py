@@ -3,7 +3,7 @@
 ``lines`` has a unique ``line_no``, a ``file_name`` and the raw ``line``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.fields import (
@@ -86,11 +86,33 @@ def duplicate_report(lines: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(lines: DataFrame) -> DataFrame:
     """Group keys of the same age whose lower-cased names are joined by chains of single typos."""
+    return _grouped_keys(lines).drop("node")
+
+
+def golden_records(lines: DataFrame) -> DataFrame:
+    """One record per near-duplicate group: its commonest spelling and last known location.
+
+    Of equally common spellings the one seen first wins.
+    """
+    location = raw_field("line", 2)
+    located = F.when(location != "", F.struct("line_no", location.alias("location")))
+    keys = _grouped_keys(lines, F.count("*").alias("lines"), F.max(located).alias("last_known"))
+    return keys.groupBy("group_id").agg(
+        F.expr("max_by(name, (lines, -node)) AS name"),
+        F.min("age").alias("age"),
+        F.expr("max(last_known).location AS location"),
+        F.count("*").alias("spellings"),
+        F.sum("lines").alias("line_count"),
+    )
+
+
+def _grouped_keys(lines: DataFrame, *summaries: Column) -> DataFrame:
+    """Each complete key with its first line as ``node``, the summaries, and its group."""
     keys = materialize(
         with_key(drop_header(lines))
         .where("name != '' AND age != ''")
         .groupBy(*KEY)
-        .agg(F.min("line_no").alias("node"))
+        .agg(F.min("line_no").alias("node"), *summaries)
     )
     links = one_edit_links(keys.selectExpr("node", "age AS block", "lower(name) AS text"))
-    return with_groups(keys, "node", links).drop("node")
+    return with_groups(keys, "node", links)

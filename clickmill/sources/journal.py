@@ -13,6 +13,7 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from clickmill.sources import filesystem
 from clickmill.sources.catalog import PartitionedTable
@@ -52,7 +53,11 @@ class Journal:
         except Exception:
             aside.remove()
             raise
-        plan = {"change": change, "may_empty": list(rewrite.may_empty)}
+        plan = {
+            "change": change,
+            "schema": rewrite.rows.schema.jsonValue(),
+            "may_empty": list(rewrite.may_empty),
+        }
         filesystem.write_text(self._spark, f"{aside.path}/plan", json.dumps(plan))
         self._publish(aside.path, **plan)
         aside.remove()
@@ -77,8 +82,8 @@ class Journal:
             if plan and not self.is_applied(plan["change"]):
                 self._publish(aside, **plan)
 
-    def _publish(self, aside: str, change: str, may_empty: list[str]) -> None:
-        rows = self._spark.read.parquet(f"{aside}/rows")
+    def _publish(self, aside: str, change: str, schema: dict, may_empty: list[str]) -> None:
+        rows = self._spark.read.schema(StructType.fromJson(schema)).parquet(f"{aside}/rows")
         self._table.overwrite_partitions(rows)
         if may_empty:
             for partition in set(may_empty) - set(self._table.partitions_of(rows)):

@@ -1,5 +1,6 @@
 """Subscriptions to message topics, on Kafka or in a folder of its records."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -16,8 +17,6 @@ RECORD_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP_LTZ"
 )
 
-_BACKLOG_ENDS = "ARRAY<STRUCT<topic: STRING, partition: INT, backlog_end: BIGINT>>"
-
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Broker records as messages, with key and value read as UTF-8 text."""
@@ -82,14 +81,14 @@ class Subscription:
         """Skip what the folder held on joining, by one saved offset per topic partition."""
         spark = records.sparkSession
 
-        def latest_offsets() -> str:
-            backlog = spark.read.load(
-                self.source, "parquet", RECORD_SCHEMA, recursiveFileLookup=True
-            )
-            ends = backlog.groupBy("topic", "partition").agg(F.max("offset").alias("backlog_end"))
-            return ends.selectExpr("to_json(collect_list(struct(*)))").first()[0]
+        def save_latest_offsets() -> str:
+            reader = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
+            backlog = reader.parquet(self.source).groupBy("topic", "partition")
+            name = f"backlog-{uuid.uuid4().hex}"
+            backlog.agg(F.max("offset").alias("backlog_end")).write.parquet(f"{checkpoint}/{name}")
+            return name
 
-        saved = filesystem.remember(spark, f"{checkpoint}/joined_at", latest_offsets)
-        ends = spark.range(1).select(F.inline(F.from_json(F.lit(saved), _BACKLOG_ENDS)))
-        joined = records.join(F.broadcast(ends), ["topic", "partition"], "left")
+        saved = filesystem.remember(spark, f"{checkpoint}/joined_at", save_latest_offsets)
+        ends = spark.read.parquet(f"{checkpoint}/{saved}")
+        joined = records.join(ends, ["topic", "partition"], "left")
         return joined.where("backlog_end IS NULL OR offset > backlog_end")

@@ -1,3 +1,5 @@
+"""Batch jobs on clicks, including reruns and stops halfway."""
+
 import random
 from collections import Counter
 from datetime import date
@@ -149,7 +151,7 @@ def test_stored_sessions_can_be_replaced_looked_up_and_purged(spark, tmp_path, t
 
 
 def test_loading_lines_twice_doubles_nothing(spark, tmp_path, table_name):
-    # All lines but the first are corrupted on purpose for the test.
+    # One good line and three corrupt ones, made up for the test.
     lines = line_frame(
         spark, ["2024-01-31T22:00:00Z,u", "  ", "yesterday,u", "2024-01-31T22:00:00Z,\\N"]
     )

@@ -1,3 +1,5 @@
+"""Click streams across restarts and replayed batches, against the batch result."""
+
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -90,7 +92,7 @@ def test_a_late_click_moves_the_cap_on_later_days_and_spares_older_ones(feed, ta
     for load in loads:
         feed.publish(frame(feed.spark, [(time, user, at(0)) for user, time in load], "click_log"))
         track_daily_time(clicks, report, feed.run).awaitTermination()
-        # The old day's files are corrupted on purpose, so that reading them would fail the test.
+        # The old day's files get made-up, corrupt content, so reading them would fail the test.
         for file in (feed.root / "report" / f"period={at(-60 * day).date()}").glob("part-*"):
             file.write_bytes(b"not parquet")
     readable = [name for name in report.partitions() if name != str(at(-60 * day).date())]

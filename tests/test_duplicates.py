@@ -1,3 +1,5 @@
+"""Exact and near duplicates among people and restaurants that are made up for the tests."""
+
 import random
 from collections import Counter
 

@@ -1,3 +1,5 @@
+"""Gaps, ranks and n-th clicks, with busy users cut into slices."""
+
 import itertools
 from collections import Counter
 from datetime import datetime

@@ -1,3 +1,5 @@
+"""Message streams across restarts and replayed batches."""
+
 import json
 from collections import Counter
 from pathlib import Path
@@ -11,7 +13,7 @@ from clickmill.streaming.batches import Run, read_batches
 from tests.samples import at, bag, frame
 from tests.streams import Feed, drain_with_replay
 
-# A payload cut short on purpose for these tests.
+# A payload that is cut short, made up for these tests.
 CUT_JSON = '{"name": "Vi'
 
 

@@ -1,3 +1,5 @@
+"""Parsing, checking and profiling JSON messages."""
+
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from clickmill.sources.documents import parse_json
 from clickmill.streaming.restaurants import check_messages
 from tests.samples import at, bag, frame, message_frame, payload
 
-# Payloads corrupted on purpose for these tests.
+# Corrupt payloads, made up for these tests.
 NOT_JSON = [
     '{"a":1',
     '{"a":1} tail',

@@ -1,3 +1,5 @@
+"""Batch jobs on people and restaurants that are made up for the tests."""
+
 from collections import Counter
 
 from clickmill.cli import main
@@ -42,7 +44,7 @@ def test_the_first_line_of_each_raw_key_is_saved(spark, tmp_path):
 
 def test_quoted_records_are_typed_and_bad_lines_set_aside(spark, tmp_path, table_name):
     long_name = 'a""' * 20_000
-    # The incomplete and malformed lines are corrupted on purpose for the test.
+    # These people, and the corruption of their lines, are made up for the test.
     lines = {
         '"Quill, ""Vim""","007", Orl': ('Quill, "Vim"', 7, " Orl", "ok"),
         f'"{long_name}",1,""': ('a"' * 20_000, 1, None, "ok"),

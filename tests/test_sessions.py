@@ -1,3 +1,5 @@
+"""The session rule, by hand and against a plain loop."""
+
 from collections import Counter
 from datetime import date, datetime
 

@@ -1,3 +1,5 @@
+"""File readers, catalog tables and the journal."""
+
 from collections import Counter
 from datetime import datetime
 
@@ -16,7 +18,7 @@ NOON = datetime(2024, 2, 29, 12)
 
 
 def test_text_table_types_what_it_can_and_nulls_the_rest(spark, tmp_path, table_name):
-    # Most of these lines are corrupted on purpose for the test.
+    # These lines, most of them corrupt, are made up for the test.
     lines = {
         "2024-02-29T12:00:00Z, u1 ,extra": (NOON, " u1 "),
         '2024-02-29T12:00:00Z,"a,b"': (NOON, '"a'),
@@ -86,6 +88,7 @@ def test_scratch_lies_in_the_shared_folder_and_is_cleared(spark):
 
 
 def test_addresses_choose_the_connector():
+    # The hosts and the bucket are made up for the test.
     subscription = Subscription(
         "kafka://a:9092,b:9092", ["x", "y"], options={"kafka.group.id": "g"}
     )
