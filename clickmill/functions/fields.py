@@ -22,11 +22,12 @@ def click_columns_sql(line: str) -> list[str]:
     It is SQL text so that catalog views and DataFrames share one definition. Spark's own
     parsers forgive lower-case letters, fractions and offsets, hence the explicit shape check.
     """
-    user = f"split_part({line}, ',', 2)"
+    user = f"substring_index(substring_index({line}, ',', 2), ',', -1)"
     return [
         f"CASE WHEN {line} RLIKE r'{_CLICK_TIME_FIELD}'"
         f" THEN try_cast(substring_index({line}, ',', 1) AS TIMESTAMP_LTZ) END AS click_timestamp",
-        rf"CASE WHEN {user} NOT IN ('', r'\N') THEN {user} END AS user_id",
+        rf"CASE WHEN contains({line}, ',') AND {user} NOT IN ('', r'\N')"
+        f" THEN {user} END AS user_id",
     ]
 
 

@@ -51,7 +51,7 @@ class JsonFolder:
     def append_batch(self, documents: DataFrame, schema: str, batch_name: str) -> None:
         """Add a stream's batch and its schema in their own folder, which a replay rewrites."""
         folder = f"{self.path}/{batch_name}"
-        documents.select(F.to_json("document")).write.mode("overwrite").text(folder)
+        documents.select("line").write.mode("overwrite").text(folder)
         filesystem.write_text(documents.sparkSession, f"{folder}/_schema", schema)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:

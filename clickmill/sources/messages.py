@@ -4,10 +4,10 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.payloads import documents_in, parse_payload
+from clickmill.functions.payloads import document_line, documents_in, parse_payload
 from clickmill.sources import filesystem
 
 KAFKA_SCHEME = "kafka://"
@@ -30,10 +30,20 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def explode_documents(messages: DataFrame) -> DataFrame:
-    """One row per JSON object sent, as ``document`` with its ``position`` in the message."""
-    documents = documents_in(parse_payload(F.col("msg_value")))
-    return messages.select("*", F.posexplode(documents).alias("position", "document"))
+def explode_documents(messages: DataFrame, documents: Column | None = None) -> DataFrame:
+    """One row per JSON object sent, or per element of the given array of ``documents``.
+
+    Adds the ``document``, its ``position`` in the message, its JSON ``line``, and a
+    ``document_id`` that is the same whenever the message is read.
+    """
+    payload = F.col("msg_value")
+    if documents is None:
+        documents = documents_in(parse_payload(payload))
+    return messages.select("*", F.posexplode(documents).alias("position", "document")).select(
+        "*",
+        document_line(payload, F.col("document")).alias("line"),
+        F.concat_ws(":", "topic", "partition_id", "msg_offset", "position").alias("document_id"),
+    )
 
 
 @dataclass(frozen=True)

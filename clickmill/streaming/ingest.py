@@ -8,6 +8,7 @@ from clickmill.functions.payloads import documents_or_raw
 from clickmill.functions.times import MICROS_PER_SECOND, micros_between, utc_date
 from clickmill.sources.catalog import Layout, PartitionedTable
 from clickmill.sources.documents import Collection, infer_schema
+from clickmill.sources.messages import explode_documents
 from clickmill.streaming.batches import Batch, Run, cached, for_each_batch
 
 PAYLOAD_SCHEMA = "payload STRING"
@@ -25,17 +26,15 @@ _DISTINCT_SCHEMA = """
 # Messages that agree in all of these are copies of each other.
 MESSAGE_IDENTITY = ["topic", "msg_key", "msg_time", "msg_value"]
 
-DOCUMENT_ID = "concat_ws(':', topic, partition_id, msg_offset, position) AS document_id"
-
 
 def message_documents(messages: DataFrame) -> DataFrame:
-    """The JSON objects in the messages, each as a ``document`` with a stable ``document_id``.
+    """The JSON objects in the messages, in the form that a collection appends.
 
     A blank payload gives none. Any other that is not an object or an array of objects gives one
     document with the raw text as its ``corrupt_record``.
     """
-    documents = F.posexplode(documents_or_raw(F.col("msg_value"))).alias("position", "document")
-    return messages.select("*", documents).selectExpr(DOCUMENT_ID, "document")
+    documents = explode_documents(messages, documents_or_raw(F.col("msg_value")))
+    return documents.select("document_id", "document", "line")
 
 
 def ingest_documents(

@@ -16,7 +16,6 @@ from clickmill.sources.documents import Collection, infer_schema
 from clickmill.sources.journal import Journal
 from clickmill.sources.messages import explode_documents
 from clickmill.streaming.batches import Batch, Run, cached, for_each_batch
-from clickmill.streaming.ingest import DOCUMENT_ID
 
 _PLACE_SCHEMA = "topic STRING, partition_id BIGINT, msg_offset BIGINT"
 RECEIPT_SCHEMA = f"{_PLACE_SCHEMA}, status STRING, documents BIGINT"
@@ -88,9 +87,7 @@ def route_messages(
     place = ["topic", "partition_id", "msg_offset"]
 
     def handle(batch: Batch) -> None:
-        good = batch.rows.where("status = 'ok'")
-        exploded = good.select(*place, F.posexplode("objects").alias("position", "document"))
-        documents = exploded.selectExpr(DOCUMENT_ID, "document")
+        documents = explode_documents(batch.rows.where("status = 'ok'"), F.col("objects"))
         schema = infer_schema(documents)
         if schema is not None:
             collection.append_batch(documents, schema, batch.name)
@@ -128,7 +125,7 @@ def apply_changes(messages: DataFrame, table: PartitionedTable, run: Run) -> Str
     def handle(batch: Batch) -> None:
         upserts = explode_documents(batch.rows).select(
             payloads.string_field(F.col("document"), ID).alias(ID),
-            F.to_json("document").alias("document"),
+            F.col("line").alias("document"),
             *CHANGE_ORDER,
         )
         deletes = batch.rows.where("msg_value IS NULL").selectExpr(
@@ -159,7 +156,7 @@ def ingested_restaurants(documents: DataFrame) -> DataFrame:
         field(ID).alias(ID),
         *[field(path).alias(name) for name, path in _LISTING.items()],
         field("rating", "double").alias("rating"),
-        field("corrupt_record").alias("corrupt_record"),
+        field(payloads.CORRUPT_RECORD).alias(payloads.CORRUPT_RECORD),
     )
 
 

@@ -34,7 +34,7 @@ def test_documents_keep_drifting_fields_across_restarts(feed):
         return ingest.ingest_documents(feed.messages(), collection, feed.run, log)
 
     drifted = {"a": "one", "A": None, "b": {"c": [1, 2.5]}}
-    feed.send([{"a": 1}, {"a": 1}])
+    feed.send([{"a": 1}, '\n{\r\n  "a": 1\n}\n'])
     feed.send([{"other": "topic"}], topic="u")
     drain_with_replay(start)
     feed.send([None, "", " \n", []])
