@@ -45,15 +45,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file by renaming a finished draft, so that nobody reads half of it."""
-    system, location = _resolve(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"Could not create {path}")
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must still be free."""
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(f"Could not create {path}")
 
 
 def remember(spark: SparkSession, path: str, compute: Callable[[], str | None]) -> str | None:
