@@ -2,34 +2,30 @@
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020). In each pass every node merges into whichever of itself and its neighbours has
-the smallest hash. A constant share of the nodes vanishes on average, so even a long chain takes a
-logarithmic number of passes. Nothing gathers a node's neighbours, so hubs do no harm.
+the smallest hash, until no link is left. A constant share of the nodes vanishes on average, so
+even a long chain takes a logarithmic number of passes. Nothing gathers a node's neighbours, so
+hubs do no harm.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.dedup import with_repeats
-from clickmill.sources.scratch import materialize
+from clickmill.sources.scratch import Scratch, materialize
 
-ONE_TASK_LINKS = 250_000
+# One pass makes a star's smallest node its hub, so a second in the same order finishes the star.
+_PASSES_PER_ORDER = 2
 
 
-def with_groups(
-    rows: DataFrame, node: str, links: DataFrame, one_task_links: int = ONE_TASK_LINKS
-) -> DataFrame:
+def with_groups(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``group_id``, the smallest node of the row's group, and the ``group_size``.
 
     ``node`` is unique in ``rows``; ``links`` has two of its values per row, ``a`` and ``b``.
-    The graph is contracted until at most ``one_task_links`` remain, which one task then finishes.
     """
-    smallest = F.min("node").alias("group_id")
-    members = with_repeats(_components(links, one_task_links), ["component"], "node", [smallest])
-    members = members.select(F.col("node").alias(node), "group_id", "key_rows")
+    with Scratch() as scratch:
+        smallest = F.min("node").alias("group_id")
+        members = with_repeats(components(links, scratch), ["component"], "node", [smallest])
+        members = materialize(members.select(F.col("node").alias(node), "group_id", "key_rows"))
     return rows.join(members, node, "left").select(
         *rows.columns,
         F.coalesce("group_id", node).alias("group_id"),
@@ -37,29 +33,27 @@ def with_groups(
     )
 
 
-def _components(links: DataFrame, one_task_links: int) -> DataFrame:
-    """Each linked ``node`` with its ``component``, named after an arbitrary member."""
-    merges = []
-    links = _simplify(links)
-    while links.count() > one_task_links:
-        merge = materialize(_choose_neighbours(links, seed=len(merges)))
-        for end in ("a", "b"):
-            moved = links.join(merge.withColumnRenamed("node", end), end)
-            links = moved.drop(end).withColumnRenamed("component", end)
-        links = _simplify(links)
-        merges.append(merge)
+def components(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each linked ``node`` with its ``component``, named after some member, kept in ``scratch``."""
+    with Scratch() as passes:
+        merges = []
+        links = passes.store(_simplify(links))
+        while not links.isEmpty():
+            merge = passes.store(_choose_neighbours(links, len(merges) // _PASSES_PER_ORDER))
+            contracted = passes.store(_simplify(_move_ends(links, merge)))
+            passes.free(links)
+            links = contracted
+            merges.append(merge)
 
-    labels = materialize(_label_in_one_task(links))
-    for merge in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS final")
-        followed = merge.join(later, "component", "left")
-        labels = materialize(followed.selectExpr("node", "coalesce(final, component) AS component"))
-    return labels
+        labels = merges.pop() if merges else links.toDF("node", "component")
+        for merge in reversed(merges):
+            followed = merge.join(labels.toDF("component", "final"), "component", "left")
+            labels = followed.selectExpr("node", "coalesce(final, component) AS component")
+        return scratch.store(labels)
 
 
 def _simplify(links: DataFrame) -> DataFrame:
-    ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_neighbours(links: DataFrame, seed: int) -> DataFrame:
@@ -71,21 +65,8 @@ def _choose_neighbours(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _label_in_one_task(links: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        ends, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel())
-        roots = np.arange(len(nodes))
-        pairs = ends.reshape(-1, 2)
-        while len(pairs):
-            np.minimum.at(roots, pairs.max(axis=1), pairs.min(axis=1))
-            while not np.array_equal(roots, roots[roots]):
-                roots = roots[roots]
-            pairs = roots[pairs]
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        yield pd.DataFrame({"node": nodes, "component": nodes[roots]})
-
-    node_type = links.schema["a"].dataType.simpleString()
-    return links.coalesce(1).mapInPandas(label, f"node {node_type}, component {node_type}")
+def _move_ends(links: DataFrame, merge: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        moved = links.join(merge.withColumnRenamed("node", end), end)
+        links = moved.drop(end).withColumnRenamed("component", end)
+    return links

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.geo import cartesian, chord_length
 from clickmill.operators.dedup import with_repeats
-from clickmill.sources.scratch import materialize
+from clickmill.sources.scratch import Scratch, materialize
 
 _AXES = ("x", "y", "z")
 # Neighbours are sought within tiles this many reaches wide, which hold a few hundred cells at most.
@@ -37,15 +37,19 @@ def proximity_links(points: DataFrame, metres: float) -> DataFrame:
     hubs = with_repeats(points, ["cell"], "node", [F.min("node").alias("b")])
     links = hubs.where("b IS NOT NULL").selectExpr("node AS a", "b")
     pairs = _neighbouring_cells(_boxes(points), reach)
-    while True:
-        pairs = materialize(pairs.where(_boxes_within(reach)))
-        proven = pairs.where(_samples_within(reach)).select("a", "b")
-        links = links.unionByName(proven)
-        undecided = pairs.join(proven, ["a", "b"], "left_anti")
-        if undecided.isEmpty():
-            return links
-        points = materialize(_split_boxes(points, undecided))
-        pairs = _pairs_of_parts(undecided, _boxes(points))
+    with Scratch() as scratch:
+        in_use = []
+        while True:
+            pairs = scratch.store(pairs.where(_boxes_within(reach)))
+            proven = scratch.store(pairs.where(_samples_within(reach)).select("a", "b"))
+            links = links.unionByName(proven)
+            undecided = pairs.join(proven, ["a", "b"], "left_anti")
+            if undecided.isEmpty():
+                return materialize(links)
+            points = scratch.store(_split_boxes(points, undecided))
+            scratch.free(*in_use)
+            in_use = [pairs, points]
+            pairs = _pairs_of_parts(undecided, _boxes(points))
 
 
 def _boxes(points: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from clickmill.sources.filesystem import OwnFolder
 from clickmill.sources.folders import save_parquet
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
@@ -27,17 +29,55 @@ def scratch_name(label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage by writing them to a scratch table."""
-    return save_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+class Scratch:
+    """The intermediate tables of one computation, all gone once its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.free(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and return them as a table without lineage."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, _shared_folder(spark), "clickmill-scratch")
+        try:
+            table = _write(rows, folder.path)
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[table] = folder
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables early, when no later step reads them."""
+        for table in tables:
+            self._folders.pop(table).remove()
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but gone after the ``with`` block: for jobs that never end."""
-    folder = OwnFolder(rows.sparkSession, _shared_folder(rows.sparkSession), "clickmill-scratch")
+    with Scratch() as scratch:
+        yield scratch.store(rows)
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    """Save rows, and have Spark release their shuffle files, which nothing can need again."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
-        yield save_parquet(rows, f"{folder.path}/rows")
+        return save_parquet(rows, f"{folder}/rows")
     finally:
-        folder.remove()
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def _shared_folder(spark: SparkSession) -> str:

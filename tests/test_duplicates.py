@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from clickmill import dedup_by_key
@@ -81,8 +80,7 @@ def test_report_compares_each_discarded_line_with_the_kept_one(spark):
     }
 
 
-@pytest.mark.parametrize("one_task_links", [0, 100, 10_000])
-def test_groups_follow_long_chains_and_hubs(spark, one_task_links):
+def test_groups_follow_long_chains_and_hubs(spark):
     chance = random.Random(5)
     links = [(node, node + 1) for node in range(120)] + [(node, 260) for node in range(200, 300)]
     links += [(chance.randrange(300, 500), chance.randrange(300, 500)) for _ in range(90)]
@@ -90,9 +88,7 @@ def test_groups_follow_long_chains_and_hubs(spark, one_task_links):
     expected = brute_force.groups(
         {node: node for node in range(500)}, lambda a, b: {(a, b), (b, a)} & known
     )
-    grouped = with_groups(
-        spark.range(500), "id", frame(spark, links, "a BIGINT, b BIGINT"), one_task_links
-    )
+    grouped = with_groups(spark.range(500), "id", frame(spark, links, "a BIGINT, b BIGINT"))
     assert bag(grouped) == Counter((node, *group) for node, group in expected.items())
 
 
