@@ -1,9 +1,9 @@
 """Links between texts that are one typing error apart, found without comparing pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_WHOLE = 0
+_WHOLE = -1
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -17,19 +17,30 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     one edit from each other. Linking each to a single hub connects as much as all pairs would.
     The alphabet bounds how many texts share a remainder, however large a block is.
     """
-    remainders = texts.selectExpr("*", f"explode(sequence({_WHOLE}, length(text))) AS dropped")
-    remainders = remainders.withColumn(
-        "remainder", F.expr("concat(substr(text, 1, dropped - 1), substr(text, dropped + 1))")
-    )
-    # A 128-bit digest keeps the shuffle linear in the length of a text.
-    digests = remainders.selectExpr(
+    # An empty letter ends each text. Dropping that one leaves the text whole.
+    letters = "posexplode(array_append(regexp_extract_all(text, '(?s).', 0), ''))"
+    spelled = texts.repartition("node").selectExpr("node", "block", f"{letters} AS (place, letter)")
+    digests = spelled.select(
         "node",
-        "dropped",
-        "xxhash64(block, remainder) AS high",
-        "xxhash64(1, remainder, block) AS low",
+        F.expr(f"IF(letter = '', {_WHOLE}, place) AS dropped"),
+        _remainder_digest(seed=0).alias("high"),
+        _remainder_digest(seed=1).alias("low"),
     )
     same_remainder = Window.partitionBy("high", "low").orderBy("dropped")
     whole = F.expr(f"min(IF(dropped = {_WHOLE}, node, NULL))").over(same_remainder)
     same_position = F.min("node").over(same_remainder.rangeBetween(0, 0))
     links = digests.select(F.col("node").alias("a"), F.coalesce(whole, same_position).alias("b"))
     return links.where("a != b")
+
+
+def _remainder_digest(seed: int) -> Column:
+    """64 bits for the block and the text without this row's letter, in constant time per letter.
+
+    A text's digest is the exclusive or of one hash per letter and place. Letters before the
+    dropped one keep their places, and those after it move up by one.
+    """
+    before = Window.partitionBy("node").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = F.expr(f"bit_xor(xxhash64({seed}, place, letter))").over(before.orderBy("place"))
+    moved_up = F.expr(f"IF(letter = '', 0, xxhash64({seed}, place - 1, letter))")
+    suffix = F.bit_xor(moved_up).over(before.orderBy(F.desc("place")))
+    return F.xxhash64(F.zeroifnull(prefix).bitwiseXOR(F.zeroifnull(suffix)), "block")
