@@ -16,7 +16,7 @@ from tests.llm.samples import collect_checked, documents
 
 def texts() -> list:
     chance = random.Random(10)
-    parts = [" ", " ", " ", "  ", "\n", "\t", "▁", "\0", "\ufeff", "\u200b", "\u3000", "<s>", "</s>"]
+    parts = [" ", " ", "  ", "\n", "\t", "▁", "\0", "\ufeff", "\u200b", "\u3000", "<s>", "</s>"]
     parts += ["the", "Über", "12", "ﬁ", "㍿", "e\u0301", "\u0301", "ｶﾞ", "각", "¨", "🦩", "\ufffd"]
     mixed = ["".join(chance.choices(parts, k=chance.randint(1, 12))) for _ in range(1500)]
     return [None, "", " ", "\u200b", *mixed, mixed[0], "ab" * 30_000, "a longer  text\n" * 20_000]
