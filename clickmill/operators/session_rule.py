@@ -1,11 +1,12 @@
-"""The session rule, and the one place where it is applied.
+"""The session rule, and how it labels one day of a user's clicks.
 
 The rule works on *steps*: consecutive clicks of a user within one clock minute. A step is either a
 single click or all the clicks of its minute.
 
 Idle breaks need only the previous step. The length cap is sequential, because it restarts where it
-last struck, and no window function computes that. So each key's active minutes are folded once, in
-order, to find the *strikes*. The fold has at most one entry per minute, however busy that was.
+last struck, and no window function computes that. So each day's gaps are folded once, in order, to
+find the *strikes*. However busy the day was, the fold has at most one entry per minute, or per
+second by the wall clock. ``session_days`` finds the state that each day starts from.
 """
 
 from collections.abc import Sequence
@@ -23,8 +24,6 @@ STATE_TYPE = "struct<last_second:bigint,session_number:bigint,session_time:bigin
 
 # Larger than any row number.
 _SET_APART = 1 << 40
-_ENTRIES = "array_append(_earlier, _entry)"
-_NO_STRIKES = "CAST(array() AS ARRAY<BIGINT>)"
 
 
 @dataclass(frozen=True)
@@ -70,19 +69,10 @@ DEFAULT_RULE = SessionRule()
 
 
 class Step(NamedTuple):
-    """SQL for the epoch seconds of a step's first and last click.
-
-    A wall-clock rule also needs its ``marks``: the union of :func:`mark_sql` over its clicks.
-    """
+    """SQL for the epoch seconds of a step's first and last click."""
 
     first: str
     last: str
-    marks: str | None = None
-
-
-def mark_sql(second: str) -> str:
-    """SQL for a 60-bit mask with one bit set, for the second of the minute."""
-    return f"shiftleft(1L, pmod({second}, {MINUTE}))"
 
 
 def closing_state(last_second: Column) -> Column:
@@ -95,14 +85,13 @@ def apply_rule(
 ) -> DataFrame:
     """Add ``session_number``, ``is_session_start``, earned time and ``session_time`` so far.
 
-    Steps carry the ``session_state`` that their key starts from; null is a fresh start. Results
-    describe the session that is open at the end of the step. All windows are partitioned by
-    ``keys``, so the steps are shuffled at most once.
+    ``keys`` name a day, or part of one, and its steps carry the ``session_state`` that it starts
+    from. Results describe the session that is open at the end of the step. All windows are
+    partitioned by ``keys``, so the steps are shuffled at most once.
     """
     measured = _with_gaps(steps, step, rule, Window.partitionBy(*keys).orderBy(*order))
     in_order = Window.partitionBy(*keys).orderBy("_place")
-    with_openings = _wall_clock_openings if rule.wall_clock else _whole_minute_openings
-    opened = with_openings(measured, step, rule.cap, in_order)
+    opened = _with_openings(measured, step, rule.cap, in_order)
 
     earns = f"""IF(_opens IS NULL, _gap + ({step.last} - {step.first}) DIV {rule.unit},
         ({step.last} - _opens) DIV {rule.unit})"""
@@ -114,28 +103,13 @@ def apply_rule(
     session_time = F.col("_total") - F.coalesce(before, F.expr(f"-{STATE}.session_time"))
     return opened.withColumns(totals).select(
         *[column for column in steps.columns if column != STATE],
-        F.expr(f"nvl({STATE}.session_number, 0) + _opened AS session_number"),
+        F.expr(f"{STATE}.session_number + _opened AS session_number"),
         F.expr("_opens IS NOT NULL AS is_session_start"),
         F.expr(f"{earns} AS {rule.active_column}"),
         session_time.alias("session_time"),
     )
 
 
-def cap_strikes_sql(entries: str, cap: int | str, used: str = "0L", listed: str = "second") -> str:
-    """SQL that folds an ordered array and lists a field of each entry at which the cap strikes.
-
-    Entries have a ``gap``, which is null after an idle break. The session starts with ``used``.
-    """
-    return f"""aggregate(
-        {entries},
-        named_struct('used', {used}, 'strikes', {_NO_STRIKES}),
-        (walk, entry) -> IF(
-            walk.used + entry.gap > {cap},
-            named_struct('used', 0L, 'strikes', array_append(walk.strikes, entry.{listed})),
-            named_struct('used', nvl(walk.used + entry.gap, 0L), 'strikes', walk.strikes))
-    ).strikes"""
-
-
 def _with_gaps(steps: DataFrame, step: Step, rule: SessionRule, history: WindowSpec) -> DataFrame:
     """Add the ``_gap`` before each step, null after an idle break, and its ``_place`` in order."""
     neighbours = {
@@ -148,59 +122,28 @@ def _with_gaps(steps: DataFrame, step: Step, rule: SessionRule, history: WindowS
         "*",
         f"IF({gap} <= {rule.idle}, {gap}, NULL) AS _gap",
         f"_row + IF(_next IS NULL, {_SET_APART}, 0) AS _place",
-        f"NOT floor(_next / {MINUTE}) <=> floor({step.first} / {MINUTE}) AS _ends_minute",
     )
 
 
-def _whole_minute_openings(
-    steps: DataFrame, step: Step, cap: int, in_order: WindowSpec
-) -> DataFrame:
+def _with_openings(steps: DataFrame, step: Step, cap: int, in_order: WindowSpec) -> DataFrame:
     """Add ``_opens``, the step's first second, if it opens a session.
 
-    Only a minute's first step can have a gap above zero, so only that one enters the fold.
+    A gap of zero changes nothing, so only idle breaks and longer gaps enter the fold.
     """
     entry = f"IF(_gap = 0, NULL, struct({step.first} AS second, _gap AS gap))"
-    strikes = cap_strikes_sql(_ENTRIES, cap, used=f"nvl({STATE}.session_time, 0L)")
+    strikes = f"""aggregate(
+        array_append(_earlier, _entry),
+        named_struct('used', {STATE}.session_time, 'strikes', CAST(array() AS ARRAY<BIGINT>)),
+        (walk, entry) -> IF(
+            walk.used + entry.gap > {cap},
+            named_struct('used', 0L, 'strikes', array_append(walk.strikes, entry.second)),
+            named_struct('used', nvl(walk.used + entry.gap, 0L), 'strikes', walk.strikes))
+    ).strikes"""
     opens = f"_gap IS NULL OR _gap > 0 AND array_contains(_strikes, {step.first})"
     folded = _with_strikes(steps, entry, strikes, in_order)
     return folded.selectExpr("*", f"IF({opens}, {step.first}, NULL) AS _opens")
 
 
-def _wall_clock_openings(steps: DataFrame, step: Step, cap: int, in_order: WindowSpec) -> DataFrame:
-    """Add ``_opens``, the second within the step at which a session opens, if one does.
-
-    The cap can strike in mid-minute, at the first marked second beyond it. Each second flips its
-    bit in a running mask, so the marks of a minute are the flips since the end of the one before.
-    """
-    totals = {
-        "_broke": _so_far(f"max(IF(_gap IS NULL, {step.first}, NULL))", in_order),
-        "_flips": _so_far(
-            f"bit_xor({step.marks} ^ IF(_gap = 0, {mark_sql(step.first)}, 0))", in_order
-        ),
-    }
-    broke = f"coalesce(_broke, {STATE}.last_second - {STATE}.session_time)"
-    fields = f"{step.last} AS second, {broke} AS broke, _flips AS flips"
-    entry = f"IF(_ends_minute, struct({fields}), NULL)"
-
-    deadline = f"greatest(try_element_at(walk.strikes, -1), entry.broke) + {cap}"
-    beyond = f"greatest({deadline} + 1, entry.second - pmod(entry.second, {MINUTE}))"
-    marks = f"shiftright(entry.flips ^ walk.flips, pmod({beyond}, {MINUTE}))"
-    strike = f"{beyond} + bit_count(({marks} & -{marks}) - 1)"
-    strikes_by_minute = f"""aggregate(
-        {_ENTRIES},
-        named_struct('flips', 0L, 'strikes', {_NO_STRIKES}),
-        (walk, entry) -> named_struct('flips', entry.flips, 'strikes',
-            IF(entry.second > {deadline}, array_append(walk.strikes, {strike}), walk.strikes)),
-        walk -> map_from_entries(transform(walk.strikes, at -> (floor(at / {MINUTE}), at))))"""
-
-    this_minute = f"try_element_at(_strikes, floor({step.first} / {MINUTE})) AS _strike"
-    opens = f"""CASE WHEN _gap IS NULL THEN {step.first}
-        WHEN _strike > {step.first} - _gap AND _strike <= {step.last} THEN _strike END AS _opens"""
-    return _with_strikes(steps.withColumns(totals), entry, strikes_by_minute, in_order).selectExpr(
-        "*", this_minute, opens
-    )
-
-
 def _with_strikes(steps: DataFrame, entry: str, fold: str, in_order: WindowSpec) -> DataFrame:
     """Give every step ``_strikes``: the result of one fold over its key's non-null entries.
 

@@ -1,9 +1,11 @@
 """Sessionization, per click and per active minute.
 
-:func:`sessionize` labels every click and spreads a busy user over many tasks.
-:func:`minute_activity` serves reports that need no row per click: only the first click of a
-minute can open a session or earn a whole minute, so clicks are combined per user and minute before
-the shuffle. However often a user clicks, at most 1,440 rows a day are then ordered for them.
+:func:`sessionize` labels every click. :func:`minute_activity` serves reports that need no row per
+click: only the first click of a minute can open a session or earn a whole minute, so clicks are
+combined per user and minute before the shuffle.
+
+Both label each user's days in parallel, from states that ``session_days`` chains together, so a
+long history is spread like many short ones. :func:`sessionize` also cuts a busy day into slices.
 """
 
 from collections.abc import Sequence
@@ -11,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import MINUTE, epoch_seconds, period_number, utc_date
+from clickmill.functions.times import DAY, MINUTE, epoch_seconds, period_number, utc_date
+from clickmill.operators.session_days import chain_days
 from clickmill.operators.session_rule import (
     DEFAULT_RULE,
     STATE,
@@ -19,16 +22,14 @@ from clickmill.operators.session_rule import (
     SessionRule,
     Step,
     apply_rule,
-    closing_state,
-    mark_sql,
 )
-from clickmill.operators.timeline import SLICE, UNCUT, Timeline
+from clickmill.operators.timeline import Timeline
 
 USER = "user_id"
 TIME = "click_timestamp"
 HAS_USER_AND_TIME = f"{USER} IS NOT NULL AND {TIME} IS NOT NULL"
 
-_CLICK = Step("_second", "_second", mark_sql("_second"))
+_CLICK = Step("_second", "_second")
 _MINUTE_OF_CLICKS = Step("unix_seconds(first_click)", "unix_seconds(last_click)")
 
 
@@ -68,10 +69,12 @@ def sessionize(
     ]
     clicks = clicks.drop(*labels)
     timeline = Timeline.of(clicks, user, [time, *tiebreak])
-    keys = timeline.slice_key
-    states = _slice_states(timeline, rule, resume)
-    steps = _with_state(timeline.rows.repartition(*keys), states, keys)
-    steps = steps.withColumn("_second", epoch_seconds(clicks, time))
+    parts = ["_day", *timeline.slice_key[1:]]
+    keys, second = [user, *parts], epoch_seconds(clicks, time)
+    steps = timeline.rows.withColumn("_day", F.floor(second / DAY)).repartition(*keys)
+    steps = steps.withColumn("_second", second)
+    days = steps.groupBy(*keys).agg(F.sort_array(F.collect_set("_second")).alias("_seconds"))
+    steps = steps.join(_starting_states(days, rule, [user], parts, resume), keys, "left")
     labelled = timeline.with_rows(apply_rule(steps, _CLICK, rule, keys, timeline.order)).finish(
         repeats={"is_session_start": F.lit(False), rule.active_column: F.lit(0)}
     )
@@ -79,37 +82,19 @@ def sessionize(
     return labelled.select(*clicks.columns, *labels)
 
 
-def _with_state(rows: DataFrame, states: DataFrame | None, keys: list[str]) -> DataFrame:
-    if states is None:
-        return rows.withColumn(STATE, F.lit(None).cast(STATE_TYPE))
-    return rows.join(states, keys, "left")
-
-
-def _slice_states(
-    timeline: Timeline, rule: SessionRule, resume: DataFrame | None
-) -> DataFrame | None:
-    """The state each slice starts from, found by running the rule over busy users' minutes."""
-    if not timeline.busy_keys:
-        return resume
-    user = timeline.key
-    busy = timeline.rows.where(timeline.is_busy)
-    seconds = busy.withColumn("_second", epoch_seconds(busy, timeline.order[0]))
-    minutes = seconds.groupBy(user, SLICE, F.expr(f"floor(_second / {MINUTE})")).agg(
-        F.min("_second").alias("_first"),
-        F.max("_second").alias("_last"),
-        F.expr(f"bit_or({_CLICK.marks}) AS _marks"),
-    )
-    starts = None if resume is None else resume.where(timeline.is_busy)
-    steps = _with_state(minutes, starts, [user])
-    labelled = apply_rule(steps, Step("_first", "_last", "_marks"), rule, [user], [SLICE, "_first"])
-    closing = labelled.groupBy(user, SLICE).agg(closing_state(F.col("_last")).alias(STATE))
-    carried = closing.select(user, SLICE, F.lag(STATE).over(timeline.slices).alias("_carried"))
-    states = _with_state(carried, starts, [user]).select(
-        user, SLICE, F.coalesce("_carried", STATE).alias(STATE)
-    )
+def _starting_states(
+    days: DataFrame,
+    rule: SessionRule,
+    keys: Sequence[str],
+    order: Sequence[str],
+    resume: DataFrame | None,
+) -> DataFrame:
     if resume is None:
-        return F.broadcast(states)
-    return states.unionByName(resume.withColumn(SLICE, F.lit(UNCUT)))
+        days = days.withColumn(STATE, F.lit(None).cast(STATE_TYPE))
+    else:
+        days = days.join(resume, list(keys), "left")
+    days = days.withColumns({"_idle": F.lit(rule.idle), "_cap": F.lit(rule.cap)})
+    return chain_days(days, keys, order, rule.unit).select(*keys, *order, STATE)
 
 
 def click_minutes(clicks: DataFrame, *more: Column) -> DataFrame:
@@ -135,21 +120,34 @@ def merge_minutes(minutes: DataFrame) -> DataFrame:
     )
 
 
+def minutes_by_date(minutes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per history and ``click_date``, at most 1,440 ``_minutes`` and their outer ``_seconds``."""
+    both_ends = "concat(_minutes.first_click, _minutes.last_click)"
+    return (
+        minutes.withColumn("click_date", utc_date("first_click"))
+        .groupBy(*keys, "click_date")
+        .agg(F.collect_list(F.struct(*minutes.drop(*keys).columns)).alias("_minutes"))
+        .selectExpr("*", f"sort_array(transform({both_ends}, at -> unix_seconds(at))) AS _seconds")
+    )
+
+
 def sessionize_minutes(
-    minutes: DataFrame, rule: SessionRule = DEFAULT_RULE, keys: Sequence[str] = (USER,)
+    minutes: DataFrame,
+    rule: SessionRule = DEFAULT_RULE,
+    keys: Sequence[str] = (USER,),
+    resume: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``click_date``, ``session_number``, ``is_session_start`` and ``active_minutes``.
 
-    ``keys`` may name further columns that divide a user's minutes into separate histories. If the
-    minutes have a ``session_state`` column, each history continues from it.
+    ``keys`` may name further columns, never null, that divide a user's minutes into separate
+    histories. ``resume`` holds a ``session_state`` for each history that these minutes continue.
     """
     if rule.wall_clock:
         raise ValueError("A wall-clock session can end inside a minute; use sessionize()")
-    steps = minutes.repartition(USER)
-    if STATE not in steps.columns:
-        steps = _with_state(steps, None, [USER])
-    labelled = apply_rule(steps, _MINUTE_OF_CLICKS, rule, keys, ["first_click"])
-    return labelled.withColumn("click_date", utc_date("first_click"))
+    day, days = [*keys, "click_date"], minutes_by_date(minutes, keys)
+    states = _starting_states(days, rule, keys, ["click_date"], resume)
+    steps = days.join(states, day, "left").select(*day, STATE, F.inline("_minutes"))
+    return apply_rule(steps, _MINUTE_OF_CLICKS, rule, day, ["first_click"])
 
 
 def minute_activity(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
@@ -158,7 +156,7 @@ def minute_activity(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Data
 
 
 def roll_up_sessions(activity: DataFrame) -> DataFrame:
-    """One row per session of :func:`minute_activity`, without a further shuffle."""
+    """One row per session of :func:`minute_activity`."""
     return activity.groupBy(USER, "session_number").agg(
         F.min("first_click").alias("session_start"),
         F.max("last_click").alias("session_end"),

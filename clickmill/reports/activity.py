@@ -52,16 +52,16 @@ def user_time_by_period_number(activity: DataFrame) -> DataFrame:
 
 def standard_reports(activity: DataFrame) -> DataFrame:
     """Sessions per day and users' time per day and month, stacked under the reports' names."""
-    daily = user_time_per_day(activity)
-    sessions = sessions_per_day(activity).selectExpr(
-        "'sessions_per_day' AS report",
-        f"CAST(NULL AS STRING) AS {USER}",
-        "session_date AS period",
-        "sessions AS total",
-    )
-    return sessions.union(daily.select(F.lit("user_time_per_day"), "*")).union(
-        user_time_per_month(daily).select(F.lit("user_time_per_month"), "*")
+    daily = activity.groupBy(USER, "click_date").agg(
+        F.count_if("is_session_start").alias("sessions"), F.sum("active_minutes").alias("minutes")
     )
+    stacked = f"""stack(3,
+        'sessions_per_day', NULL, click_date, nullif(sessions, 0),
+        'user_time_per_day', {USER}, click_date, minutes,
+        'user_time_per_month', {USER}, trunc(click_date, 'month'), minutes
+    ) AS (report, {USER}, period, total)"""
+    shares = daily.selectExpr(stacked).where("total IS NOT NULL")
+    return shares.groupBy("report", USER, "period").agg(F.sum("total").alias("total"))
 
 
 def top_users_per_month(activity: DataFrame, places: int = 10) -> DataFrame:

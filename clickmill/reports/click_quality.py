@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import HOUR, MICROS_PER_SECOND, micros_between, utc_date
-from clickmill.operators.session_rule import mark_sql
 from clickmill.operators.sessions import HAS_USER_AND_TIME, TIME, USER, click_minutes, valid_clicks
 from clickmill.sources.click_files import parse_click_lines
 
@@ -28,7 +27,7 @@ def merge_click_sources(log: DataFrame, files: DataFrame) -> DataFrame:
     both = log.select(USER, second, F.lit(True).alias("logged")).union(
         files.select(USER, second, F.lit(False))
     )
-    mark = mark_sql(f"unix_seconds({TIME})")
+    mark = f"shiftleft(1L, pmod(unix_seconds({TIME}), 60))"
     minutes = click_minutes(
         both,
         F.expr(f"bit_or(IF(logged, {mark}, 0)) AS in_log"),

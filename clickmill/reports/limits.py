@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import whole_minutes
-from clickmill.operators.session_rule import cap_strikes_sql
-from clickmill.operators.sessions import USER, click_minutes
+from clickmill.functions.times import MINUTE
+from clickmill.operators.session_days import chain_days
+from clickmill.operators.session_rule import STATE, STATE_TYPE
+from clickmill.operators.sessions import USER, click_minutes, minutes_by_date
 
 
 def session_limit_sweep(
@@ -15,58 +16,27 @@ def session_limit_sweep(
     idle_limits: Sequence[int] = (15, 30, 60),
     length_caps: Sequence[int] = (60, 120, 240),
 ) -> DataFrame:
-    """Total sessions, cap splits and active minutes for every pair of limits, from one shuffle.
+    """Total sessions, cap splits and active minutes for every pair of limits, from one scan.
 
-    Without a cap the totals are plain sums over gaps. Each time a cap strikes it adds a session
-    and forfeits one gap, so only the runs that outlast a cap are walked once per pair.
+    No click needs a label, so only one summary per user, date and pair is made.
     """
-    history = Window.partitionBy(USER).orderBy("first_click")
-    pause = F.unix_seconds("first_click") - F.unix_seconds(F.lag("last_click").over(history))
-    gaps = click_minutes(clicks).select(USER, "first_click", whole_minutes(pause).alias("gap"))
-    gaps = gaps.where("gap IS NULL OR gap > 0")
-    caps = F.explode(F.lit(sorted(set(length_caps)))).alias("length_cap")
-    idle_limits = sorted(set(idle_limits))
-
-    uncapped = [
-        F.struct(
-            F.lit(idle).alias("idle_limit"),
-            F.expr(f"count_if(gap IS NULL OR gap > {idle}) AS runs"),
-            F.expr(f"nvl(sum(IF(gap <= {idle}, gap, 0)), 0) AS minutes"),
-        )
-        for idle in idle_limits
-    ]
-    per_idle_limit = gaps.agg(F.array(uncapped).alias("totals")).select(F.inline("totals"))
-    totals = per_idle_limit.select("*", caps)
-
-    entries = "transform(gaps, gap -> struct(IF(gap > idle_limit, NULL, gap) AS gap))"
-    struck_gaps = cap_strikes_sql(entries, "length_cap", listed="gap")
-    forfeits = (
-        _long_runs(gaps, max(idle_limits), min(length_caps))
-        .select("gaps", F.explode(F.lit(idle_limits)).alias("idle_limit"))
-        .select("*", caps)
-        .selectExpr("idle_limit", "length_cap", f"explode({struck_gaps}) AS gap")
-        .selectExpr("idle_limit", "length_cap", "true AS struck", "-gap AS minutes")
+    idles, caps = (F.explode(F.lit(sorted(set(given)))) for given in (idle_limits, length_caps))
+    days = (
+        minutes_by_date(click_minutes(clicks).select(USER, "first_click", "last_click"), [USER])
+        .withColumn("_idle", idles)
+        .withColumn("_cap", caps)
+        .withColumns({"idle_limit": F.col("_idle"), "length_cap": F.col("_cap")})
+        .withColumn(STATE, F.lit(None).cast(STATE_TYPE))
     )
+    limits = ["idle_limit", "length_cap"]
+    pairs = clicks.sparkSession.range(1).select(idles.alias("idle_limit"), caps.alias("length_cap"))
     return (
-        totals.unionByName(forfeits, allowMissingColumns=True)
-        .groupBy("idle_limit", "length_cap")
+        chain_days(days, [USER, *limits], ["click_date"], MINUTE)
+        .unionByName(pairs, allowMissingColumns=True)
+        .groupBy(*limits)
         .agg(
-            F.expr("sum(runs) + count(struck) AS sessions"),
-            F.count("struck").alias("cap_splits"),
-            F.sum("minutes").alias("active_minutes"),
+            F.expr("nvl(sum(sessions), 0) AS sessions"),
+            F.expr("nvl(sum(cap_splits), 0) AS cap_splits"),
+            F.expr("nvl(sum(earned), 0) AS active_minutes"),
         )
     )
-
-
-def _long_runs(gaps: DataFrame, idle: int, cap: int) -> DataFrame:
-    """The ordered ``gaps``, at most one a minute, of each unbroken run that outlasts the cap."""
-    is_break = f"gap IS NULL OR gap > {idle}"
-    run = F.expr(f"count_if({is_break})").over(Window.partitionBy(USER).orderBy("first_click"))
-    return (
-        gaps.withColumn("run", run)
-        .where(f"NOT ({is_break})")
-        .withColumn("minutes", F.sum("gap").over(Window.partitionBy(USER, "run")))
-        .where(f"minutes > {cap}")
-        .groupBy(USER, "run")
-        .agg(F.expr("sort_array(collect_list(struct(first_click, gap))).gap AS gaps"))
-    )

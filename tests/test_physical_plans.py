@@ -13,22 +13,26 @@ from tests.samples import at, click_frame
 
 # The most shuffles that each query may take when no key is busy.
 SHUFFLES = {
-    "sessionize": 1,
-    "sessionize_wall_clock": 1,
     "click_gaps": 1,
     "click_rank_epoch": 1,
     "nth_click": 1,
     "dedup_events_by_key": 1,
-    "user_time_per_day": 2,
-    "user_time_by_day_and_month_number": 2,
-    "session_summary": 2,
-    "merged_click_sessions": 2,
-    "user_engagement_profile": 2,
-    "daily_session_engagement": 3,
     "approx_heavy_users": 1,
+    "message_schema_drift": 2,
     "restaurants_preview": 0,
 }
-TABLES_READ = {"merged_click_sessions": 2}
+# For the queries that sessionize: the tables they read, and the most shuffles they may run.
+SESSION_COSTS = {
+    "sessionize": (1, 2),
+    "sessionize_wall_clock": (1, 2),
+    "user_time_per_day": (1, 3),
+    "user_time_by_day_and_month_number": (1, 4),
+    "session_summary": (1, 5),
+    "merged_click_sessions": (2, 4),
+    "user_engagement_profile": (1, 4),
+    "daily_session_engagement": (1, 6),
+    "session_limit_sweep": (1, 4),
+}
 
 
 def plan_of(rows) -> str:
@@ -45,26 +49,44 @@ def query_plan(spark, data_root):
 @pytest.mark.parametrize(("name", "shuffles"), SHUFFLES.items())
 def test_one_scan_per_table_few_shuffles_and_no_python(query_plan, name, shuffles):
     plan = query_plan(name)
-    assert plan.count("FileScan") == TABLES_READ.get(name, 1)
+    assert plan.count("FileScan") == 1
     assert plan.count("Exchange") <= shuffles
     assert not any(
         node in plan for node in ("SinglePartition", "Join", "Python", "InPandas", "InArrow")
     )
 
 
+@pytest.fixture
+def final_plan(spark, data_root):
+    """The plan that a query really ran, in which a shuffle that is read twice shows once."""
+
+    def run(name: str) -> str:
+        result = named_queries()[name](spark, str(data_root / "sf0.001"))
+        result.collect()
+        return plan_of(result).split("== Initial Plan ==")[0]
+
+    return run
+
+
+@pytest.mark.parametrize("name", SESSION_COSTS)
+def test_sessions_take_one_scan_and_gather_no_more_than_a_day(final_plan, name):
+    plan, (tables, shuffles) = final_plan(name), SESSION_COSTS[name]
+    assert plan.count("FileScan") == tables
+    assert plan.count("- Exchange") <= shuffles
+    assert "SinglePartition" not in plan and plan.count("MapInArrow") == 1
+    gathering = [line for line in plan.splitlines() if "collect_" in line]
+    assert gathering and all("_day#" in line or "click_date#" in line for line in gathering)
+
+
 @pytest.mark.parametrize("name", ["nth_click", "dedup_events_by_key", "top_users_per_month"])
 def test_surplus_rows_are_dropped_before_the_shuffle(query_plan, name):
     limits = [line for line in query_plan(name).splitlines() if "WindowGroupLimit" in line]
     assert any(line.endswith("Partial") for line in limits)
 
 
-def test_busy_users_cost_one_more_scan_of_their_own_rows(query_plan, small_slices):
-    scans = [line for line in query_plan("sessionize").splitlines() if "FileScan" in line]
-    assert len(scans) == 2
-    assert all(
-        "ReadSchema: struct<click_timestamp:timestamp,user_id:string>" in scan for scan in scans
-    )
-    assert " IN" in scans[1]
+def test_busy_users_cost_no_further_scan(final_plan, small_slices):
+    [scan] = [line for line in final_plan("sessionize").splitlines() if "FileScan" in line]
+    assert "ReadSchema: struct<click_timestamp:timestamp,user_id:string>" in scan
 
 
 def test_the_bucketed_table_needs_no_shuffle_and_prunes_lookups(spark, table_name):

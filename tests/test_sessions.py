@@ -1,7 +1,9 @@
 """The session rule, by hand and against a plain loop."""
 
+import random
 from collections import Counter
 from datetime import date, datetime
+from itertools import accumulate
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -122,6 +124,33 @@ def test_minutes_give_the_same_sessions_as_clicks(spark, rule):
     assert bag(sessions.drop("session_number")) == Counter(brute_force.sessions(clicks, rule))
 
 
+@pytest.fixture
+def never_idle(spark):
+    """Weeks without a pause, whose days reach the chain in several small batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    chance = random.Random(4)
+    pauses = {"tab": [0, 7, 59, 60, 61, 179], "poll": [60, 1800], "rests": [900] * 200 + [4000]}
+    spark.conf.set(setting, 7)
+    yield [
+        (user, at(second))
+        for user, choices in pauses.items()
+        for second in accumulate(chance.choices(choices, k=4000))
+    ]
+    spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize("rule", [*RULES[:2], SessionRule(1500, 4000)], ids=repr)
+def test_a_history_without_pauses_is_carried_from_day_to_day(spark, never_idle, rule):
+    assert_labels_match_brute_force(spark, never_idle, rule)
+    if not rule.wall_clock:
+        log, expected = click_frame(spark, never_idle), brute_force.sessions(never_idle, rule)
+        sessions = roll_up_sessions(minute_activity(log, rule))
+        assert bag(sessions.drop("session_number")) == Counter(expected)
+        [swept] = session_limit_sweep(log, [rule.idle], [rule.cap]).collect()
+        assert swept.sessions == len(expected)
+        assert swept.active_minutes == sum(session[-1] for session in expected)
+
+
 def test_tiebreak_decides_which_tied_event_earns(spark, small_slices):
     rows = [(0, 7, at(0), "kept")] + [(number, 7, at(600), "kept") for number in range(99, 0, -1)]
     events = frame(spark, rows, "event_id BIGINT, account BIGINT, ts TIMESTAMP_NTZ, state STRING")
