@@ -1,11 +1,12 @@
 """Click files read where they lie: ORC, headerless text and CSV with a header."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickmill.functions.fields import CLICK_TIME_PATTERN, click_columns_sql
 from clickmill.sources import filesystem
 from clickmill.sources.catalog import describe, quoted
-from clickmill.sources.datasets import CLICK_SCHEMA
+from clickmill.sources.datasets import CLICK_SCHEMA, SCHEMAS
 
 CSV_DIALECT = {
     "header": "true",
@@ -25,11 +26,20 @@ def read_orc(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Read CSV files, taking column names from the header and inferring types from the values.
 
-    A quoted field may hold line breaks, so each file is one task. If none does, pass
-    ``multiLine="false"`` to let Spark split large files.
+    ``user_id`` stays text even if all ids are digits, and the log's time columns are timestamps
+    even if they hold no value. A quoted field may hold line breaks, so each file is one task. If
+    none does, pass ``multiLine="false"`` to let Spark split large files.
     """
-    settings = {**CSV_DIALECT, "inferSchema": "true", "multiLine": "true", **options}
-    return spark.read.options(**settings).csv(folder)
+    settings = {**CSV_DIALECT, "multiLine": "true", **options}
+    inferred = spark.read.options(**settings).csv(folder, inferSchema=True)
+    types = {column.name: column.dataType for column in inferred.schema}
+    for known in StructType.fromDDL(SCHEMAS["click_log"]):
+        if known.name not in types or types[known.name] == known.dataType:
+            continue
+        if known.dataType == StringType() or inferred.dropna(subset=known.name).isEmpty():
+            types[known.name] = known.dataType
+    schema = StructType([StructField(name, data_type) for name, data_type in types.items()])
+    return spark.read.options(**settings).csv(folder, schema)
 
 
 def parse_click_lines(lines: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.payloads import documents_or_raw
+from clickmill.functions.payloads import accept_repeated_keys, documents_or_raw
 from clickmill.sources import filesystem
 
 _CONNECTOR_SCHEMES = ("mongodb://", "mongodb+srv://")
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # A quoted field name, a plain field name or a type name, in the text form of a variant schema.
 _SCHEMA_TOKEN = re.compile(r"`[^`]*`|\w+:|(?P<type>[A-Z]+)(\(\d+,\d+\))?")
@@ -34,6 +35,7 @@ def typed_rows(documents: DataFrame, schema: str, *keep: str) -> DataFrame:
 
 def parse_json(rows: DataFrame, column: str, *keep: str) -> DataFrame:
     """One typed row per JSON object in a text column, with the schema inferred from all of them."""
+    accept_repeated_keys(rows.sparkSession)
     documents = rows.select(*keep, F.explode(documents_or_raw(F.col(column))).alias("document"))
     return typed_rows(documents, infer_schema(documents) or "STRUCT<>", *keep)
 
@@ -46,7 +48,7 @@ class JsonFolder:
 
     def save(self, rows: DataFrame, mode: str) -> None:
         """Store one document per row; ``mode`` is ``overwrite`` or ``append``."""
-        rows.write.mode(mode).json(self.path, ignoreNullFields=False)
+        rows.write.mode(mode).json(self.path, ignoreNullFields=False, timestampFormat=_EXACT_TIME)
 
     def append_batch(self, documents: DataFrame, schema: str, batch_name: str) -> None:
         """Add a stream's batch and its schema in their own folder, which a replay rewrites."""
@@ -59,11 +61,12 @@ class JsonFolder:
         return spark.read.json(self.path, schema, recursiveFileLookup=True)
 
     def read_untyped(self, spark: SparkSession) -> DataFrame:
-        """All documents in a variant column ``document``, whatever their fields."""
+        """All documents, whatever their fields, as a variant ``document`` and a JSON ``line``."""
         if not filesystem.exists(spark, self.path):
-            return spark.createDataFrame([], "document VARIANT")
+            return spark.createDataFrame([], "document VARIANT, line STRING")
+        accept_repeated_keys(spark)
         lines = spark.read.text(self.path, recursiveFileLookup=True)
-        return lines.select(F.try_parse_json("value").alias("document"))
+        return lines.selectExpr("try_parse_json(value) AS document", "value AS line")
 
 
 @dataclass(frozen=True)

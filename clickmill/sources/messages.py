@@ -7,7 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.payloads import document_line, documents_in, parse_payload
+from clickmill.functions.payloads import (
+    accept_repeated_keys,
+    document_line,
+    documents_in,
+    parse_payload,
+)
 from clickmill.sources import filesystem
 
 KAFKA_SCHEME = "kafka://"
@@ -36,6 +41,7 @@ def explode_documents(messages: DataFrame, documents: Column | None = None) -> D
     Adds the ``document``, its ``position`` in the message, its JSON ``line``, and a
     ``document_id`` that is the same whenever the message is read.
     """
+    accept_repeated_keys(messages.sparkSession)
     payload = F.col("msg_value")
     if documents is None:
         documents = documents_in(parse_payload(payload))
