@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from clickmill.sources import filesystem
 
 PERIODS = ("day", "week", "month")
+DIVISIONS_SETTING = "spark.clickmill.divisions"
 
 _LAYOUT_PROPERTY = "clickmill.layout"
-_MAX_DEFAULT_DIVISIONS = 1024
+_TIER = "tier"
+# So many appends to a tier become one append to the next.
+_TIER_APPENDS = 8
 
 
 def default_divisions(spark: SparkSession) -> int:
-    """Into how many parts to hash a new table: one per core of the cluster, within limits."""
-    return min(max(8, spark.sparkContext.defaultParallelism), _MAX_DEFAULT_DIVISIONS)
+    """Into how many parts to hash a new table if the caller does not say: a setting, or else 8."""
+    return int(spark.conf.get(DIVISIONS_SETTING, "8"))
 
 
 def quoted(name: str) -> str:
@@ -39,6 +42,7 @@ class Layout:
     The partition ``column`` is computed from each row by the SQL ``expression``. Files are sorted
     by ``sort_by``, and if ``buckets`` is set they are bucketed by the first of those columns.
     Rows that differ in the SQL expression ``spread`` may be written by different tasks.
+    A ``tiered`` table takes many small appends, and keeps them apart by age to compact them.
     """
 
     column: str
@@ -47,6 +51,7 @@ class Layout:
     sort_by: Sequence[str] = ()
     buckets: int | None = None
     spread: str | None = None
+    tiered: bool = False
 
     @classmethod
     def by_hash(cls, keys: Sequence[str], divisions: int) -> Layout:
@@ -55,12 +60,26 @@ class Layout:
         return cls("division", "INT", expression, keys)
 
     @classmethod
-    def by_period(cls, date: str, period: str, sort_by: Sequence[str] = ()) -> Layout:
-        """One folder per day, week or month of a date column."""
+    def by_period(
+        cls, date: str, period: str, sort_by: Sequence[str] = (), divisions: int = 1
+    ) -> Layout:
+        """One folder per day, week or month of a date column, or several by the first sort key."""
         if period not in PERIODS:
             raise ValueError(f"The period must be one of {PERIODS}")
         start = date if period == "day" else f"trunc({date}, '{period}')"
-        return cls("period", "DATE", start, sort_by)
+        if divisions == 1:
+            return cls("period", "DATE", start, sort_by)
+        division = cls.by_hash(sort_by[:1], divisions).expression
+        return cls("period_division", "STRING", f"concat_ws('_', {start}, {division})", sort_by)
+
+    def with_tiers(self) -> Layout:
+        """The same layout for a table that a stream appends to."""
+        return replace(self, tiered=True)
+
+    @property
+    def partition_columns(self) -> list[str]:
+        """The columns that name the table's folders, outermost first."""
+        return [_TIER, self.column] if self.tiered else [self.column]
 
     @classmethod
     def from_json(cls, text: str) -> Layout:
@@ -75,7 +94,10 @@ class Layout:
         """The columns, format, partitioning and bucketing of a ``CREATE TABLE`` statement."""
         if self.expression != self.column:
             schema = f"{schema}, {self.column} {self.column_type}"
-        definition = f"({schema}) USING parquet PARTITIONED BY ({self.column})"
+        if self.tiered:
+            schema = f"{schema}, {_TIER} INT"
+        partitioning = ", ".join(self.partition_columns)
+        definition = f"({schema}) USING parquet PARTITIONED BY ({partitioning})"
         if self.buckets:
             definition += (
                 f" CLUSTERED BY ({self.sort_by[0]}) SORTED BY ({', '.join(self.sort_by)})"
@@ -105,28 +127,44 @@ class PartitionedTable:
     ) -> PartitionedTable:
         """Create the table if absent, and open it. Stored data keeps the layout it has.
 
-        A computed partition column is added to ``schema``. Without a ``location`` the table is
-        managed. Partitions that already lie there, say from a catalog since lost, are taken over.
+        A computed partition column is added to ``schema``. Without a ``location`` the table lies in
+        the warehouse. A table that an earlier run left there, with another catalog, is taken over.
         """
         if spark.catalog.tableExists(quoted(name)):
             return cls.open(spark, name)
         arguments = {"layout": layout.to_json()}
-        if location:
-            _require_only_partitions(spark, location, layout.column)
-            arguments["location"] = filesystem.qualified(spark, location)
-            arguments["layout"] = _remember_layout(spark, location, layout)
+        folder = location or _warehouse_folder(spark, name)
+        stored = _stored_layout(spark, folder)
+        if location or stored:
+            _require_only_partitions(spark, folder, (stored or layout).partition_columns[0])
+            arguments["location"] = filesystem.qualified(spark, folder)
+            arguments["layout"] = _remember_layout(spark, folder, layout)
         definition = Layout.from_json(arguments["layout"]).table_definition(schema)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {quoted(name)} {definition}"
-            f" {'LOCATION :location' if location else ''}"
+            f" {'LOCATION :location' if 'location' in arguments else ''}"
             f" TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = :layout)",
             args=arguments,
         )
         table = cls.open(spark, name)
         if any("=" in entry for entry in filesystem.list_names(spark, table.location)):
             spark.catalog.recoverPartitions(quoted(name))
+        _remember_layout(spark, table.location, table.layout)
         return table
 
+    @classmethod
+    def reopen(
+        cls, spark: SparkSession, name: str, schema: str, location: str | None = None
+    ) -> PartitionedTable:
+        """Open a table that must exist, from its folder alone if the catalog does not know it."""
+        if spark.catalog.tableExists(quoted(name)):
+            return cls.open(spark, name)
+        folder = location or _warehouse_folder(spark, name)
+        layout = _stored_layout(spark, folder)
+        if layout is None:
+            raise FileNotFoundError(f"There is no table {name}, in the catalog or at {folder}")
+        return cls.create(spark, name, schema, layout, folder)
+
     @classmethod
     def open(cls, spark: SparkSession, name: str) -> PartitionedTable:
         """Open a table made by :meth:`create`."""
@@ -143,6 +181,10 @@ class PartitionedTable:
         location = f"{self.location}_{suffix}"
         return self.create(self.spark, f"{self.name}_{suffix}", schema, layout, location)
 
+    def has_companion(self, suffix: str) -> bool:
+        """Whether :meth:`companion` has made that table, in this run or an earlier one."""
+        return filesystem.exists(self.spark, f"{self.location}_{suffix}")
+
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only the given ones."""
         self.spark.catalog.refreshTable(quoted(self.name))
@@ -155,16 +197,33 @@ class PartitionedTable:
     def partitions(self) -> list[str]:
         """The stored partitions, from the catalog."""
         listed = self.spark.sql(f"SHOW PARTITIONS {quoted(self.name)}").collect()
-        return sorted(row.partition.split("=", 1)[1] for row in listed)
+        return sorted({row.partition.rsplit("=", 1)[1] for row in listed})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows belong in: a list no longer than the table's own."""
         values = rows.selectExpr(f"{self.layout.expression} AS value").distinct()
         return sorted(str(row.value) for row in values.collect())
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, tier: int = 0) -> None:
         """Add rows, leaving the stored files as they are."""
-        self._insert("INTO", "", self._arranged(rows))
+        clause = f"PARTITION ({_TIER} = {tier}, {self.layout.column})" if self.layout.tiered else ""
+        self._insert("INTO", clause, self._arranged(rows))
+
+    def compact(
+        self, appends: int, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Merge the tiers that are full after so many appends, keeping what ``reduce`` returns.
+
+        Tiers carry over like the digits of a counter, so a row is rewritten, and the files grow,
+        only logarithmically with the table. After a stop, the same call finishes the work.
+        """
+        tier = 0
+        while appends and appends % _TIER_APPENDS == 0:
+            rows = self.read()
+            lower, upper = (rows.where(F.col(_TIER) == n).drop(_TIER) for n in (tier, tier + 1))
+            self.append(reduce(lower).select(*upper.columns).subtract(upper), tier + 1)
+            self._empty(_TIER, tier)
+            appends, tier = appends // _TIER_APPENDS, tier + 1
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
@@ -177,10 +236,14 @@ class PartitionedTable:
 
     def empty_partition(self, partition: str) -> None:
         """Replace one partition with no rows."""
-        column = self.layout.column
-        clause = f"WITH (partitionOverwriteMode = 'static') PARTITION ({column} = :value)"
-        nothing = self.spark.createDataFrame([], self.read().drop(column).schema)
-        self._insert("OVERWRITE", clause, nothing, value=partition)
+        self._empty(self.layout.column, partition)
+
+    def _empty(self, column: str, value: str | int) -> None:
+        names = self.layout.partition_columns
+        chosen = ", ".join(f"{name} = :value" if name == column else name for name in names)
+        clause = f"WITH (partitionOverwriteMode = 'static') PARTITION ({chosen})"
+        nothing = self.spark.createDataFrame([], self.read().drop(column).schema).limit(0)
+        self._insert("OVERWRITE", clause, nothing, value=str(value))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each folder's rows into few, sorted files; rebalancing splits the large ones."""
@@ -194,7 +257,7 @@ class PartitionedTable:
             rows = rows.hint("rebalance", layout.column, "_spread")
         else:
             rows = rows.hint("rebalance", layout.column)
-        rows = rows.select(*self.columns)
+        rows = rows.select(*[name for name in self.columns if name != _TIER])
         # Spark sorts the files of a bucketed table by itself.
         return rows if layout.buckets else rows.sortWithinPartitions(layout.column, *layout.sort_by)
 
@@ -210,6 +273,17 @@ def _require_only_partitions(spark: SparkSession, location: str, column: str) ->
             raise FileExistsError(f"{location} holds {entry}, which is no part of such a table")
 
 
+def _warehouse_folder(spark: SparkSession, name: str) -> str:
+    database, _, table = name.rpartition(".")
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{folder}/{table.lower()}"
+
+
+def _stored_layout(spark: SparkSession, location: str) -> Layout | None:
+    text = filesystem.read_text(spark, f"{location}/_layout")
+    return None if text is None else Layout.from_json(text)
+
+
 def _remember_layout(spark: SparkSession, location: str, layout: Layout) -> str:
     """The layout is also kept beside the data, where a new catalog entry can find it."""
     return filesystem.remember(spark, f"{location}/_layout", layout.to_json)

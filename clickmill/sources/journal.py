@@ -4,7 +4,8 @@ Overwriting several partitions is not atomic, and a change computed from a half-
 would lose or double rows. So the new content of the partitions is first written aside, under
 ``_journal`` in the table's folder. Copying it into place can be repeated without harm, and the
 next run does so if it finds a change that was written aside but never recorded as applied.
-A table must have one writer at a time.
+Every change uses the same place aside, and leaves it empty, so no stale copy of a row outlives the
+next change. A table must have one writer at a time.
 """
 
 import json
@@ -33,6 +34,7 @@ class Journal:
         self, table: PartitionedTable, on_publish: Callable[[DataFrame], None] | None = None
     ) -> None:
         self.folder = f"{table.location}/_journal"
+        self._aside = f"{self.folder}/pending"
         self._table = table
         self._spark = table.spark
         self._on_publish = on_publish
@@ -47,20 +49,14 @@ class Journal:
         if self.is_applied(change):
             return False
         rewrite = prepare()
-        aside = filesystem.OwnFolder(self._spark, f"{self.folder}/pending", "change")
-        try:
-            rewrite.rows.write.parquet(f"{aside.path}/rows")
-        except Exception:
-            aside.remove()
-            raise
+        rewrite.rows.write.mode("overwrite").parquet(self._aside)
         plan = {
             "change": change,
             "schema": rewrite.rows.schema.jsonValue(),
             "may_empty": list(rewrite.may_empty),
         }
-        filesystem.write_text(self._spark, f"{aside.path}/plan", json.dumps(plan))
-        self._publish(aside.path, **plan)
-        aside.remove()
+        filesystem.write_text(self._spark, f"{self._aside}/_plan", json.dumps(plan))
+        self.recover()
         return True
 
     def merge(
@@ -75,15 +71,18 @@ class Journal:
         return self.apply(change, prepare)
 
     def recover(self) -> None:
-        """Finish a change that an earlier run wrote aside but did not record."""
-        for name in filesystem.list_names(self._spark, f"{self.folder}/pending"):
-            aside = f"{self.folder}/pending/{name}"
-            plan = json.loads(filesystem.read_text(self._spark, f"{aside}/plan") or "null")
-            if plan and not self.is_applied(plan["change"]):
-                self._publish(aside, **plan)
-
-    def _publish(self, aside: str, change: str, schema: dict, may_empty: list[str]) -> None:
-        rows = self._spark.read.schema(StructType.fromJson(schema)).parquet(f"{aside}/rows")
+        """Finish a change that was written aside, if it is whole, and leave that place empty."""
+        names = filesystem.list_names(self._spark, self._aside)
+        if not names or "_empty" in names:
+            return
+        plan = json.loads(filesystem.read_text(self._spark, f"{self._aside}/_plan") or "null")
+        if plan and not self.is_applied(plan["change"]):
+            self._publish(**plan)
+        self._spark.sql("SELECT '' LIMIT 0").write.mode("overwrite").text(self._aside)
+        filesystem.write_text(self._spark, f"{self._aside}/_empty")
+
+    def _publish(self, change: str, schema: dict, may_empty: list[str]) -> None:
+        rows = self._spark.read.schema(StructType.fromJson(schema)).parquet(self._aside)
         self._table.overwrite_partitions(rows)
         if may_empty:
             for partition in set(may_empty) - set(self._table.partitions_of(rows)):
