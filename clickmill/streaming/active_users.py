@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions.times import utc_date
+from clickmill.functions.times import HOUR, utc_date
 from clickmill.operators.sessions import TIME, USER
 from clickmill.sources.catalog import Layout, PartitionedTable
 from clickmill.sources.journal import Journal
@@ -34,10 +34,13 @@ def track_active_users(
     Spark's state has a row per window and user, and one per window without a user for its total,
     all combined before the shuffle and dropped behind the watermark. A user's row counts once: in
     the batch that creates it, when the first and the latest batch to touch it are the same.
+
+    A load so far out of order that its windows are already closed stops the stream with an error,
+    where the watermark would silently drop it.
     """
+    accepted = clicks.where(rejection(lateness_hours).isNull())
     updates = (
-        clicks.where(rejection(lateness_hours).isNull())
-        .select(
+        accepted.select(
             TIME,
             F.explode(F.array(USER, F.lit(None))).alias(USER),
             F.current_timestamp().alias("batch_time"),
@@ -55,9 +58,23 @@ def track_active_users(
     )
 
     def handle(batch: Batch) -> None:
-        Journal(table).merge(batch.name, batch.rows, _one_row_per_window)
+        journal = Journal(table)
+        journal.recover()
+        if not journal.is_applied(batch.name):
+            _require_open_windows(batch.rows, table, lateness_hours)
+            figures = batch.rows.where(F.isnull(TIME)).drop(TIME)
+            journal.merge(batch.name, figures, _one_row_per_window)
+
+    with_arrivals = updates.unionByName(accepted.select(TIME), allowMissingColumns=True)
+    return for_each_batch(with_arrivals, handle, run, output_mode="update")
+
 
-    return for_each_batch(updates, handle, run, output_mode="update")
+def _require_open_windows(clicks: DataFrame, table: PartitionedTable, lateness_hours: int) -> None:
+    newest = table.read(table.partitions()[-1:]).agg(F.max(F.unix_seconds("window_start")))
+    oldest = clicks.agg(F.min(F.unix_seconds(TIME)))
+    newest, oldest = newest.first()[0], oldest.first()[0]
+    if None not in (newest, oldest) and oldest < newest - lateness_hours * HOUR:
+        raise ValueError("A load arrived out of order, after its windows were closed")
 
 
 def _one_row_per_window(figures: DataFrame) -> DataFrame:

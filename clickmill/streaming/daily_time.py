@@ -1,12 +1,11 @@
 """Users' daily sessions and active time, kept exact under clicks that arrive however late."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.times import DAY, MINUTE, utc_date
+from clickmill.operators.dedup import dedup_by_key
 from clickmill.operators.incremental import (
     USER_DAY,
     USER_DAYS_SCHEMA,
@@ -14,16 +13,13 @@ from clickmill.operators.incremental import (
     stale_days,
     user_days,
 )
-from clickmill.operators.session_rule import DEFAULT_RULE, SessionRule
+from clickmill.operators.session_rule import DEFAULT_RULE, STATE, SessionRule
 from clickmill.operators.sessions import USER, click_minutes, sessionize_minutes
 from clickmill.sources import filesystem
 from clickmill.sources.catalog import Layout, PartitionedTable
-from clickmill.sources.journal import Journal, Rewrite
-from clickmill.sources.scratch import materialized
+from clickmill.sources.scratch import Scratch
 from clickmill.streaming.batches import Batch, Run, for_each_batch
 
-_LONGEST_PERIOD_DAYS = 31
-
 _MINUTES_SCHEMA = """
     user_id STRING, click_date DATE, minute BIGINT, first_click TIMESTAMP_LTZ,
     last_click TIMESTAMP_LTZ"""
@@ -32,65 +28,75 @@ _MINUTES_SCHEMA = """
 def daily_time_table(
     spark: SparkSession, name: str, location: str | None = None, period: str = "day"
 ) -> PartitionedTable:
-    """The report that :func:`track_daily_time` keeps, created if absent."""
-    layout = Layout.by_period("click_date", period, USER_DAY)
-    return PartitionedTable.create(spark, name, USER_DAYS_SCHEMA, layout, location)
+    """The report that :func:`track_daily_time` keeps, created if absent.
+
+    It holds every ``version`` of a user's day until it is compacted; see :func:`current_days`.
+    """
+    layout = Layout.by_period("click_date", period, USER_DAY).with_tiers()
+    schema = f"{USER_DAYS_SCHEMA}, version BIGINT"
+    return PartitionedTable.create(spark, name, schema, layout, location)
+
+
+def current_days(rows: DataFrame) -> DataFrame:
+    """The latest version of each user's day among rows of the report."""
+    return dedup_by_key(rows, USER_DAY, [F.desc("version")])
 
 
 def track_daily_time(
     clicks: DataFrame, report: PartitionedTable, run: Run, rule: SessionRule = DEFAULT_RULE
 ) -> StreamingQuery:
-    """After each batch, upsert the ``sessions`` and ``active_minutes`` of the days it can change.
+    """After each batch, append new ``sessions`` and ``active_minutes`` for the days it can change.
 
-    Each minute's first and last click are kept in ``<report>_minutes``. Appending them again in a
-    replay is harmless, since only their minimum and maximum are ever used.
+    Each minute's first and last click are kept in ``<report>_minutes``. A replay is harmless: only
+    the minimum and maximum of those are ever used, and it restates the same days alike.
     """
     history = report.companion("minutes", _MINUTES_SCHEMA, [USER, "minute"])
-    journal = Journal(report)
-    filesystem.require_same(report.spark, f"{journal.folder}/rule", repr(rule))
+    filesystem.require_same(report.spark, f"{report.location}/_rule", repr(rule))
 
     def handle(batch: Batch) -> None:
-        journal.recover()
         history.append(click_minutes(batch.rows).withColumn("click_date", utc_date("first_click")))
-        new_days = day_bounds(batch.rows)
-        nearby = report.read(_partitions_within_reach(report, new_days, rule))
-        with materialized(stale_days(nearby, new_days, rule, renumber=False)) as stale:
-            journal.apply(batch.name, lambda: _restate(report, history, stale, rule))
+        with Scratch() as scratch:
+            stale = _days_within_reach(report, day_bounds(batch.rows), rule, scratch)
+            report.append(_restate(report, history, stale, rule))
+        history.compact(batch.number + 1)
+        report.compact(batch.number + 1, current_days)
 
     return for_each_batch(clicks, handle, run)
 
 
-def _partitions_within_reach(
-    report: PartitionedTable, new_days: DataFrame, rule: SessionRule
-) -> list[str]:
-    """The partitions that new clicks continue from, and those that their effect can run on into.
+def _days_within_reach(
+    report: PartitionedTable, new_days: DataFrame, rule: SessionRule, scratch: Scratch
+) -> DataFrame:
+    """The stale days. Later partitions are read only as far as unbroken days lead into them."""
+    stored = set(report.partitions())
 
-    The effect ends at the first long hole in the calendar, so that neither prompt clicks nor a
-    clock that was reset by years make a batch read the whole report.
-    """
-    idle_days = rule.idle_minutes * MINUTE // DAY + 1
-    before = F.expr(f"explode(transform(sequence(0, {idle_days}), n -> date_sub(click_date, n)))")
-    touched = set(report.partitions_of(new_days.select(before.alias("click_date"))))
-    reached, reach_ends = [], 0
-    for partition in sorted(touched.union(report.partitions())):
-        start = date.fromisoformat(partition).toordinal()
-        if partition in touched or start <= reach_ends:
-            reached.append(partition)
-            reach_ends = start + _LONGEST_PERIOD_DAYS + idle_days
-    return reached
+    def partitions_near(days: DataFrame, before: int, after: int) -> set[str]:
+        dates = f"explode(transform(sequence(-{before}, {after}), n -> date_add(click_date, n)))"
+        return stored.intersection(report.partitions_of(days.selectExpr(f"{dates} AS click_date")))
+
+    idle_days = ahead = rule.idle_minutes * MINUTE // DAY + 1
+    partitions = partitions_near(new_days, idle_days, idle_days)
+    while True:
+        nearby = current_days(report.read(sorted(partitions)).join(new_days, USER, "left_semi"))
+        stale = scratch.store(stale_days(nearby, new_days, rule, renumber=False))
+        if partitions == stored or partitions_near(stale, 0, idle_days) <= partitions:
+            return stale
+        ahead *= 4
+        partitions |= partitions_near(stale.select("click_date").distinct(), 0, ahead)
+        scratch.free(stale)
 
 
 def _restate(
     report: PartitionedTable, history: PartitionedTable, stale: DataFrame, rule: SessionRule
-) -> Rewrite:
-    partitions = report.partitions_of(stale)
+) -> DataFrame:
+    partitions, keys = report.partitions_of(stale), [USER, "stretch"]
     minutes = (
         history.read(partitions)
         .join(stale, USER_DAY)
-        .groupBy(*stale.columns, "minute")
+        .groupBy(*keys, "minute")
         .agg(F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click"))
     )
-    activity = sessionize_minutes(minutes, rule, [USER, "stretch"])
+    activity = sessionize_minutes(minutes, rule, keys, stale.select(*keys, STATE).distinct())
+    version = report.read(partitions).agg(F.max("version")).first()[0] or 0
     restated = user_days(activity, "first_click", "last_click")
-    unchanged = report.read(partitions).join(stale, USER_DAY, "left_anti")
-    return Rewrite(unchanged.select(*restated.columns).union(restated))
+    return restated.withColumn("version", F.lit(version + 1))

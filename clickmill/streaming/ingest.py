@@ -1,6 +1,9 @@
 """From message topics to storage: JSON documents, raw payloads and distinct messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +28,8 @@ _DISTINCT_SCHEMA = """
 
 # Messages that agree in all of these are copies of each other.
 MESSAGE_IDENTITY = ["topic", "msg_key", "msg_time", "msg_value"]
+# A scan is given at most this many ranges of time; the first also covers all earlier periods.
+_TIME_RANGES = 16
 
 
 def message_documents(messages: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def distinct_message_table(
     spark: SparkSession, name: str, location: str | None = None, period: str = "day"
 ) -> PartitionedTable:
     """The sink of :func:`dedup_messages`, created if absent, partitioned by time of sending."""
-    layout = Layout.by_period("msg_date", period, ["msg_time"])
+    layout = Layout.by_period("msg_date", period, ["msg_time"]).with_tiers()
     return PartitionedTable.create(spark, name, _DISTINCT_SCHEMA, layout, location)
 
 
@@ -74,7 +79,8 @@ def dedup_messages(messages: DataFrame, table: PartitionedTable, run: Run) -> St
     """Append each message once, however long after the first a copy arrives.
 
     No watermark could bound the state for that, so the sink is its own memory. Copies share their
-    time of sending, so a batch checks only the digests stored for the periods it has messages in.
+    time of sending, so a batch checks only the digests stored for the times that it spans in
+    each period; files are sorted by time, so the others are skipped.
     A replay finds its messages already there.
     """
     identity = F.to_json(
@@ -87,14 +93,26 @@ def dedup_messages(messages: DataFrame, table: PartitionedTable, run: Run) -> St
     )
 
     def handle(batch: Batch) -> None:
-        stored = table.read(table.partitions_of(batch.rows))
+        stored = table.read(table.partitions_of(batch.rows)).where(_sent_during(batch.rows, table))
         # Narrowing the stored digests first lets Spark broadcast a small batch to them.
         seen = stored.join(batch.rows.select("digest").distinct(), "digest", "left_semi")
         table.append(batch.rows.dropDuplicates(["digest"]).join(seen, "digest", "left_anti"))
+        table.compact(batch.number + 1)
 
     return for_each_batch(digested, handle, run)
 
 
+def _sent_during(messages: DataFrame, table: PartitionedTable) -> Column:
+    """A filter for the times that the messages span: a range for each of their latest periods."""
+    micros = F.unix_micros("msg_time")
+    spans = messages.groupBy(F.expr(table.layout.expression)).agg(F.min(micros), F.max(micros))
+    spans = sorted([first, last] for _, first, last in spans.collect())
+    latest = spans[-_TIME_RANGES:]
+    latest[0][0] = spans[0][0]
+    bounds = [[F.timestamp_micros(F.lit(end)) for end in span] for span in latest]
+    return reduce(or_, [F.col("msg_time").between(*span) for span in bounds])
+
+
 def _log_entry(batch: Batch, schema: str | None) -> DataFrame:
     partitions = batch.rows.groupBy("topic", "partition_id").agg(
         F.min("msg_offset").alias("first_offset"),

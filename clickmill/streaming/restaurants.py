@@ -11,11 +11,11 @@ from clickmill.functions import payloads
 from clickmill.operators.dedup import dedup_by_key
 from clickmill.reports.messages import CHANGE_ORDER
 from clickmill.reports.restaurants import ID
+from clickmill.sources import filesystem
 from clickmill.sources.catalog import Layout, PartitionedTable, default_divisions
 from clickmill.sources.documents import Collection, infer_schema
-from clickmill.sources.journal import Journal
 from clickmill.sources.messages import explode_documents
-from clickmill.streaming.batches import Batch, Run, cached, for_each_batch
+from clickmill.streaming.batches import Batch, Run, for_each_batch
 
 _PLACE_SCHEMA = "topic STRING, partition_id BIGINT, msg_offset BIGINT"
 RECEIPT_SCHEMA = f"{_PLACE_SCHEMA}, status STRING, documents BIGINT"
@@ -61,6 +61,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
         ]
         return reduce(or_, mistyped)
 
+    payloads.accept_repeated_keys(messages.sparkSession)
     status = (
         F.when(payloads.is_blank(F.col("msg_value")), "empty")
         .when(F.isnull("payload"), "bad_json")
@@ -105,10 +106,11 @@ def live_collection(
 ) -> PartitionedTable:
     """The table that :func:`apply_changes` keeps, created if absent.
 
-    Each id has its JSON ``document`` and the place of the message that set it. A deleted id keeps
-    its row with a null document, so that a late, older message cannot bring it back.
+    It holds changes: an id, its JSON ``document`` and the place of the message that set it. The
+    newest of an id counts. A deletion has a null document and is kept for good, so that a late,
+    older message cannot bring the id back.
     """
-    layout = Layout.by_hash([ID], divisions or default_divisions(spark))
+    layout = Layout.by_hash([ID], divisions or default_divisions(spark)).with_tiers()
     return PartitionedTable.create(spark, name, _LIVE_SCHEMA, layout, location)
 
 
@@ -116,11 +118,18 @@ def seed_collection(documents: DataFrame, table: PartitionedTable) -> None:
     """Load the starting documents, once. Any message, earlier or later, overrides them."""
     rows = documents.select(ID, F.to_json(F.struct("*")).alias("document"))
     unplaced = rows.withColumns({column: F.lit(None) for column in CHANGE_ORDER})
-    Journal(table).merge("seed", unplaced, _newest_per_id)
+    marker = f"{table.location}/_seeded"
+    if not filesystem.exists(table.spark, marker):
+        table.append(unplaced)
+        filesystem.write_text(table.spark, marker)
 
 
 def apply_changes(messages: DataFrame, table: PartitionedTable, run: Run) -> StreamingQuery:
-    """Upsert each document by its id, and delete the key of each message without a payload."""
+    """Upsert each document by its id, and delete the key of each message without a payload.
+
+    A batch appends only its own newest changes, so appending them again in a replay is harmless.
+    Compaction drops superseded changes as the table's tiers merge.
+    """
 
     def handle(batch: Batch) -> None:
         upserts = explode_documents(batch.rows).select(
@@ -131,17 +140,21 @@ def apply_changes(messages: DataFrame, table: PartitionedTable, run: Run) -> Str
         deletes = batch.rows.where("msg_value IS NULL").selectExpr(
             "*", f"msg_key AS {ID}", "NULL AS document", "0 AS position"
         )
-        with cached(upserts.union(deletes.select(*upserts.columns)).dropna(subset=ID)) as changes:
-            Journal(table).merge(batch.name, changes, _newest_per_id)
+        changes = upserts.union(deletes.select(*upserts.columns)).dropna(subset=ID)
+        table.append(_newest_per_id(changes))
+        table.compact(batch.number + 1, _newest_per_id)
 
     return for_each_batch(messages, handle, run)
 
 
 def current_restaurants(table: PartitionedTable) -> DataFrame:
     """The main fields of each restaurant that is not deleted, and when it was ``changed_at``."""
-    live = table.read().where("document IS NOT NULL").withColumn("parsed", F.parse_json("document"))
+    payloads.accept_repeated_keys(table.spark)
+    live = _newest_per_id(table.read()).where("document IS NOT NULL")
+    live = live.withColumn("parsed", F.parse_json("document"))
     fields = [
-        payloads.text_field(F.col("parsed"), path).alias(name) for name, path in _LISTING.items()
+        payloads.text_field(F.col("parsed"), path, F.col("document")).alias(name)
+        for name, path in _LISTING.items()
     ]
     return live.select(ID, *fields, F.col("msg_time").alias("changed_at"))
 
@@ -149,13 +162,14 @@ def current_restaurants(table: PartitionedTable) -> DataFrame:
 def ingested_restaurants(documents: DataFrame) -> DataFrame:
     """The main fields of documents that were stored without a schema; null where they lack one."""
 
-    def field(path: str, data_type: str = "string") -> Column:
-        return F.try_variant_get("document", f"$.{path}", data_type)
+    def field(path: str) -> Column:
+        exact = payloads.text_field(F.col("document"), path, F.col("line"))
+        return F.coalesce(exact, F.try_variant_get("document", f"$.{path}", "string"))
 
     return documents.select(
         field(ID).alias(ID),
         *[field(path).alias(name) for name, path in _LISTING.items()],
-        field("rating", "double").alias("rating"),
+        payloads.number_field(F.col("document"), "rating").alias("rating"),
         field(payloads.CORRUPT_RECORD).alias(payloads.CORRUPT_RECORD),
     )
 

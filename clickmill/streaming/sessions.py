@@ -1,17 +1,22 @@
 """Sessions emitted from a click stream as soon as no accepted click can change them.
 
 Spark's session windows have no length cap, and a stateful function would receive all of a busy
-user's clicks in one task. So the unfinished sessions are kept as a table of their minutes, beside
-the checkpoint, and each batch runs the batch sessionizer over those and the new minutes.
+user's clicks in one task. So the state is kept in tables beside the checkpoint. Each batch appends
+its minutes to those that are *waiting*. A minute *settles* once the lateness has passed, and is
+then sessionized, once, continuing the one row that is carried for each unfinished session.
 """
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions.times import HOUR, MICROS_PER_SECOND, MINUTE
-from clickmill.operators.session_rule import DEFAULT_RULE, SessionRule
+from clickmill.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, period_number
+from clickmill.operators.session_rule import DEFAULT_RULE, STATE, SessionRule, closing_state
 from clickmill.operators.sessions import (
+    TIME,
     USER,
     click_minutes,
     merge_minutes,
@@ -19,6 +24,7 @@ from clickmill.operators.sessions import (
     sessionize_minutes,
 )
 from clickmill.sources import filesystem
+from clickmill.sources.catalog import Layout, PartitionedTable
 from clickmill.sources.scratch import materialized
 from clickmill.streaming.batches import Batch, Run, for_each_batch
 from clickmill.streaming.clicks import LATENESS_HOURS, rejection
@@ -27,6 +33,11 @@ FINISHED_SCHEMA = """
     user_id STRING, session_start TIMESTAMP_LTZ, session_end TIMESTAMP_LTZ, clicks BIGINT,
     active_minutes BIGINT"""
 
+_WAITING_SCHEMA = """
+    user_id STRING, minute BIGINT, first_click TIMESTAMP_LTZ, last_click TIMESTAMP_LTZ,
+    clicks BIGINT, batch BIGINT"""
+_BEFORE_ALL_CLICKS = -(1 << 62)
+
 
 def emit_sessions(
     clicks: DataFrame,
@@ -39,52 +50,82 @@ def emit_sessions(
     """Append each finished session to ``output`` once, and rejected clicks to ``quarantine``.
 
     A session is finished when the latest accepted click of any user is later than its end by more
-    than the lateness plus an hour, or plus the idle limit if that is longer.
+    than the lateness plus an hour, or plus the idle limit if that is longer. A click whose load
+    comes after its minute has settled is quarantined as ``out_of_order``.
     """
-    filesystem.require_same(
-        clicks.sparkSession, f"{run.checkpoint}/rule", repr((rule, lateness_hours))
-    )
-    settling = lateness_hours * HOUR + max(HOUR, (rule.idle_minutes + 1) * MINUTE)
+    spark = clicks.sparkSession
+    filesystem.require_same(spark, f"{run.checkpoint}/rule", repr((rule, lateness_hours)))
+    waiting = _waiting_minutes(spark, run.checkpoint)
+    finishing = lateness_hours * HOUR + max(HOUR, (rule.idle_minutes + 2) * MINUTE)
+
+    def first_unsettled(latest: int) -> int:
+        return (latest // MICROS_PER_SECOND - lateness_hours * HOUR) // MINUTE
 
     def handle(batch: Batch) -> None:
-        batch.save(batch.rows.where("reason IS NOT NULL"), quarantine)
-        unfinished = _Unfinished(
-            batch.rows.sparkSession, f"{run.checkpoint}/unfinished", batch.number
-        )
-        minutes = unfinished.merged_with(click_minutes(batch.rows.where("reason IS NULL")))
-        end = F.max(F.unix_micros("last_click")).over(Window.partitionBy(USER, "session_number"))
-        with materialized(sessionize_minutes(minutes, rule).withColumn("end", end)) as activity:
-            latest = activity.agg(F.max("end")).scalar()
-            finished = F.col("end") < latest - settling * MICROS_PER_SECOND
-            batch.save(roll_up_sessions(activity.where(finished)).drop("session_number"), output)
-            unfinished.save(activity.where(~finished).select(*minutes.columns))
+        unfinished = _Unfinished(spark, f"{run.checkpoint}/unfinished", batch.number)
+        start = first_unsettled(unfinished.latest)
+        too_late = F.when(period_number(TIME, MINUTE) < start, "out_of_order")
+        rows = batch.rows.withColumn("reason", F.coalesce("reason", too_late))
+        batch.save(rows.where("reason IS NOT NULL"), quarantine)
+        accepted = rows.where("reason IS NULL")
+        waiting.append(click_minutes(accepted).withColumn("batch", F.lit(batch.number)))
+
+        newest = F.greatest(F.max(F.unix_micros(TIME)), F.lit(unfinished.latest))
+        latest = accepted.agg(newest).first()[0]
+        # A replayed batch has appended its minutes twice.
+        settled = waiting.read().where(F.col("minute").between(start, first_unsettled(latest) - 1))
+        minutes = merge_minutes(settled.dropDuplicates([USER, "minute", "batch"]))
+        with materialized(_continue_sessions(unfinished.read(), minutes, rule)) as sessions:
+            finished = F.unix_micros("session_end") < latest - finishing * MICROS_PER_SECOND
+            batch.save(sessions.where(finished), output)
+            unfinished.save(sessions.where(~finished), latest)
+        waiting.compact(batch.number + 1, lambda rows: rows.where(F.col("minute") >= start))
 
     return for_each_batch(clicks.withColumn("reason", rejection(lateness_hours)), handle, run)
 
 
+def _waiting_minutes(spark: SparkSession, checkpoint: str) -> PartitionedTable:
+    """One folder per tier, whose files are sorted by minute so that a batch reads few of them."""
+    name = f"waiting_minutes_{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}"
+    layout = Layout("division", "INT", "0", ["minute"], spread="minute DIV 60").with_tiers()
+    return PartitionedTable.create(spark, name, _WAITING_SCHEMA, layout, f"{checkpoint}/waiting")
+
+
+def _continue_sessions(sessions: DataFrame, minutes: DataFrame, rule: SessionRule) -> DataFrame:
+    """The sessions after later minutes have extended each user's last one, or opened others."""
+    newest_first = Window.partitionBy(USER).orderBy(F.desc("first_click"))
+    earlier = sessions.toDF(USER, "first_click", "last_click", "clicks", "active_minutes")
+    earlier = earlier.withColumn("session_number", 1 - F.row_number().over(newest_first))
+    resume = earlier.withColumn("session_time", F.col("active_minutes")).groupBy(USER)
+    resume = resume.agg(closing_state(F.unix_seconds("last_click")).alias(STATE))
+    later = sessionize_minutes(minutes, rule, resume=resume).select(*earlier.columns)
+    return roll_up_sessions(earlier.union(later)).drop("session_number")
+
+
 class _Unfinished:
-    """Two folders used in turn: a batch reads one and writes the other, so it can be replayed."""
+    """Two folders used in turn: a batch reads one and writes the other, so it can be replayed.
+
+    ``latest`` is the time, in microseconds, of the latest click that earlier batches accepted.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, batch_number: int) -> None:
         self._spark = spark
         self._batch_number = batch_number
         first, second = f"{folder}/a", f"{folder}/b"
-        writers = {path: filesystem.read_text(spark, f"{path}/_batch") for path in (first, second)}
-        earlier = {
-            path: int(text) for path, text in writers.items() if text and int(text) < batch_number
-        }
-        self._previous = max(earlier, key=earlier.get, default=None)
+        notes = {path: filesystem.read_text(spark, f"{path}/_batch") for path in (first, second)}
+        written = [(*json.loads(note), path) for path, note in notes.items() if note]
+        earlier = [entry for entry in written if entry[0] < batch_number]
+        _, self.latest, self._previous = max(earlier, default=(None, _BEFORE_ALL_CLICKS, None))
         self._next = second if self._previous == first else first
 
-    def merged_with(self, minutes: DataFrame) -> DataFrame:
-        """The given minutes together with those that the previous batch left."""
+    def read(self) -> DataFrame:
+        """The sessions that the previous batch left."""
         if self._previous is None:
-            return minutes
-        return merge_minutes(
-            minutes.union(self._spark.read.schema(minutes.schema).parquet(self._previous))
-        )
-
-    def save(self, minutes: DataFrame) -> None:
-        """Leave minutes for the next batch."""
-        minutes.write.mode("overwrite").parquet(self._next)
-        filesystem.write_text(self._spark, f"{self._next}/_batch", str(self._batch_number))
+            return self._spark.createDataFrame([], FINISHED_SCHEMA).limit(0)
+        return self._spark.read.schema(FINISHED_SCHEMA).parquet(self._previous)
+
+    def save(self, sessions: DataFrame, latest: int) -> None:
+        """Leave sessions for the next batch."""
+        sessions.write.mode("overwrite").parquet(self._next)
+        note = json.dumps([self._batch_number, latest])
+        filesystem.write_text(self._spark, f"{self._next}/_batch", note)

@@ -5,17 +5,19 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clickmill.streaming.active_users import track_active_users, window_table
 from clickmill.streaming.batches import read_batches
 from clickmill.streaming.clicks import read_click_stream
-from clickmill.streaming.daily_time import daily_time_table, track_daily_time
+from clickmill.streaming.daily_time import current_days, daily_time_table, track_daily_time
 from clickmill.streaming.sessions import FINISHED_SCHEMA, emit_sessions
 from tests import brute_force
 from tests.samples import at, bag, frame, random_clicks
 from tests.streams import Feed, drain_with_replay
 
 HOUR = timedelta(hours=1)
+DAY_FIGURES = ["user_id", "click_date", "sessions", "active_minutes"]
 
 
 @pytest.fixture
@@ -67,7 +69,7 @@ def test_daily_time_equals_the_batch_result_after_every_load(feed, table_name):
         feed.spark, table_name
     )
     for log in loads_so_far(feed, lambda: track_daily_time(clicks, report, feed.run)):
-        figures = bag(report.read(), "user_id", "click_date", "sessions", "active_minutes")
+        figures = bag(current_days(report.read()), *DAY_FIGURES)
         assert figures == brute_force.day_totals((user, time) for time, user, _ in log)
 
 
@@ -93,8 +95,26 @@ def test_a_late_click_moves_the_cap_on_later_days_and_spares_older_ones(feed, ta
         feed.publish(frame(feed.spark, [(time, user, at(0)) for user, time in load], "click_log"))
         track_daily_time(clicks, report, feed.run).awaitTermination()
         # The old day's files get made-up, corrupt content, so reading them would fail the test.
-        for file in (feed.root / "report" / f"period={at(-60 * day).date()}").glob("part-*"):
-            file.write_bytes(b"not parquet")
+        [file] = (feed.root / "report").glob(f"*/period={at(-60 * day).date()}/part-*")
+        file.write_bytes(b"not parquet")
     readable = [name for name in report.partitions() if name != str(at(-60 * day).date())]
-    figures = bag(report.read(readable), "user_id", "click_date", "sessions", "active_minutes")
+    figures = bag(current_days(report.read(readable)), *DAY_FIGURES)
     assert figures == brute_force.day_totals(never_idle + loads[1])
+
+
+def feed_out_of_order(feed, start):
+    for time in (at(5 * 86_400), at(0)):
+        feed.publish(frame(feed.spark, [(time, "u", time)], "click_log"))
+        start().awaitTermination()
+
+
+def test_a_load_out_of_order_is_quarantined_by_the_session_stream(feed):
+    clicks, quarantine = read_click_stream(feed.spark, feed.source), feed.folder("rejected")
+    feed_out_of_order(feed, lambda: emit_sessions(clicks, feed.folder("out"), quarantine, feed.run))
+    assert bag(read_batches(feed.spark, quarantine, "reason STRING")) == {("out_of_order",): 1}
+
+
+def test_a_load_out_of_order_stops_the_window_stream(feed, table_name):
+    clicks, table = read_click_stream(feed.spark, feed.source), window_table(feed.spark, table_name)
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        feed_out_of_order(feed, lambda: track_active_users(clicks, table, feed.run))
