@@ -19,8 +19,8 @@ from clickmill.cli.commands import (
 )
 from clickmill.jobs import clicks, people, restaurants, session_tables
 from clickmill.plans import named_queries
-from clickmill.sources.catalog import PartitionedTable
 from clickmill.sources.datasets import read_table
+from clickmill.sources.text_files import read_numbered_lines
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -30,6 +30,12 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _lines(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    if args.format == "parquet":
+        return read_table(spark, args.input, table)
+    return read_numbered_lines(spark, args.input)
+
+
 def enrich_clicks(spark: SparkSession, args: Namespace) -> None:
     """Give every click in an ORC folder its session id and save the result as Parquet."""
     clicks.enrich_clicks(spark, args.input, args.output, rule_of(args), args.input_table)
@@ -55,7 +61,9 @@ def append_sessions(spark: SparkSession, args: Namespace) -> None:
 
 def merge_sessions(spark: SparkSession, args: Namespace) -> None:
     """Merge one load of new and late clicks into a session table, unless it already was."""
-    table = session_tables.table_for_merges(spark, args.table, args.location, args.period)
+    table = session_tables.table_for_merges(
+        spark, args.table, args.location, args.period, args.divisions
+    )
     load = read_table(spark, args.input, "click_log")
     session_tables.merge_load(load, args.load_id, table, rule_of(args))
 
@@ -63,18 +71,32 @@ def merge_sessions(spark: SparkSession, args: Namespace) -> None:
 def purge_robots(spark: SparkSession, args: Namespace) -> None:
     """Delete the users labelled as robots from a session table and restate its daily totals."""
     robots = read_table(spark, args.input, "robot_labels").where("is_robot")
-    _deliver(session_tables.purge_users(PartitionedTable.open(spark, args.table), robots), args)
+    table = session_tables.reopen_table(spark, args.table, args.location)
+    _deliver(session_tables.purge_users(table, robots), args)
+
+
+def expire_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Reduce a session table's clicks before a date to daily totals, and report on all months."""
+    table = session_tables.reopen_table(spark, args.table, args.location)
+    session_tables.expire_clicks(table, args.cutoff)
+    _deliver(session_tables.monthly_totals(table), args)
+
+
+def export_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Replace a collection with one document of sessions per user and month."""
+    log = read_table(spark, args.input, "click_log")
+    clicks.export_sessions(log, collection_of(args), rule_of(args))
 
 
 def look_up_user(spark: SparkSession, args: Namespace) -> None:
     """Fetch one user's clicks and sessions between two dates from a session table."""
-    table = PartitionedTable.open(spark, args.table)
+    table = session_tables.reopen_table(spark, args.table, args.location)
     _deliver(session_tables.look_up_user(table, args.user, args.first_date, args.last_date), args)
 
 
 def load_click_lines(spark: SparkSession, args: Namespace) -> None:
-    """Load the good ones of numbered click lines into an ORC table and quarantine the rest."""
-    lines = read_table(spark, args.input, "click_lines")
+    """Load the good lines of click files into an ORC table and quarantine the rest."""
+    lines = _lines(spark, args, "click_lines")
     _deliver(clicks.load_click_lines(lines, args.table, args.output, args.quarantine), args)
 
 
@@ -91,15 +113,18 @@ def dedup_people(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_people(spark: SparkSession, args: Namespace) -> None:
-    """Load numbered lines of quoted CSV into a typed table and quarantine the bad ones."""
-    lines = read_table(spark, args.input, "people_lines")
+    """Load lines of quoted CSV into a typed table and quarantine the bad ones."""
+    lines = _lines(spark, args, "people_lines")
     people.load_people_records(lines, args.table, args.output, args.quarantine)
 
 
 def upsert_people(spark: SparkSession, args: Namespace) -> None:
-    """Upsert one delivery of numbered lines into the table of people, unless it already was."""
+    """Upsert one delivery of lines into the table of people, unless it already was."""
     table = people.people_table(spark, args.table, args.location, args.divisions)
-    people.upsert_people(read_table(spark, args.input, "people_lines"), args.load_id, table)
+    lines = _lines(spark, args, "people_lines")
+    if args.format == "text":
+        lines = people.after_stored_lines(lines, table)
+    people.upsert_people(lines, args.load_id, table)
 
 
 def export_restaurants(spark: SparkSession, args: Namespace) -> None:
@@ -141,7 +166,11 @@ _TABLE_NAME = TABLE[0]
 _LOAD_ID = argument("load_id", "name by which a repeat of this input is recognised")
 _RESULT = argument("--result", "new Parquet folder for the result; otherwise its start is shown")
 _INPUT_TABLE = argument("--input-table", "name to register the input under", default="orc_clicks")
-_BUCKETS = argument("--buckets", "buckets of a new table, if not one per two cores", type=int)
+_BUCKETS = argument("--buckets", "buckets of a new table, if not half the divisions", type=int)
+_CUTOFF = argument("cutoff", "first UTC date to keep, as YYYY-MM-DD", type=date.fromisoformat)
+_FORMAT = argument(
+    "--format", "plain or numbered lines", choices=["text", "parquet"], default="text"
+)
 _USER_AND_DATES = [
     argument("user", "exact user id"),
     argument("first_date", "first UTC date, as YYYY-MM-DD", type=date.fromisoformat),
@@ -156,14 +185,16 @@ COMMANDS = [
     Command(session_analytics, [_INPUT, *TABLE, *LIMITS, DIVISIONS, _RESULT]),
     Command(store_sessions, [_INPUT, *TABLE, *LIMITS, _BUCKETS]),
     Command(append_sessions, [_INPUT, *TABLE, *LIMITS, DIVISIONS]),
-    Command(merge_sessions, [_INPUT, _LOAD_ID, *TABLE, *LIMITS, PERIOD]),
-    Command(purge_robots, [_INPUT, _TABLE_NAME, _RESULT]),
-    Command(look_up_user, [_TABLE_NAME, *_USER_AND_DATES, _RESULT]),
-    Command(load_click_lines, [_INPUT, _TABLE_NAME, _OUTPUT, QUARANTINE, _RESULT]),
+    Command(merge_sessions, [_INPUT, _LOAD_ID, *TABLE, *LIMITS, PERIOD, DIVISIONS]),
+    Command(purge_robots, [_INPUT, *TABLE, _RESULT]),
+    Command(expire_sessions, [*TABLE, _CUTOFF, _RESULT]),
+    Command(export_sessions, [_INPUT, *COLLECTION, *LIMITS]),
+    Command(look_up_user, [*TABLE, *_USER_AND_DATES, _RESULT]),
+    Command(load_click_lines, [_INPUT, _TABLE_NAME, _OUTPUT, QUARANTINE, _FORMAT, _RESULT]),
     Command(compact_clicks, [_INPUT, _OUTPUT, QUARANTINE]),
     Command(dedup_people, [_INPUT, _OUTPUT]),
-    Command(load_people, [_INPUT, _TABLE_NAME, _OUTPUT, QUARANTINE]),
-    Command(upsert_people, [_INPUT, _LOAD_ID, *TABLE, DIVISIONS]),
+    Command(load_people, [_INPUT, _TABLE_NAME, _OUTPUT, QUARANTINE, _FORMAT]),
+    Command(upsert_people, [_INPUT, _LOAD_ID, *TABLE, DIVISIONS, _FORMAT]),
     Command(export_restaurants, [_INPUT, *COLLECTION]),
     Command(append_restaurants, [_INPUT, *COLLECTION]),
     Command(validate_restaurants, [_INPUT, *COLLECTION, QUARANTINE, _RESULT]),

@@ -52,10 +52,10 @@ LIMITS = [
 ]
 TABLE = [
     argument("table", "name of the catalog table"),
-    argument("--location", "folder for a new table, if not the warehouse"),
+    argument("--location", "the table's folder, if it is not in the warehouse"),
 ]
 PERIOD = argument("--period", "span of a new table's partitions", choices=PERIODS, default="day")
-DIVISIONS = argument("--divisions", "folders of a new table, if not one per core", type=int)
+DIVISIONS = argument("--divisions", "hash folders of a new table, if not the setting", type=int)
 QUARANTINE = argument("quarantine", "folder for rejected rows")
 COLLECTION = [
     argument("collection", "MongoDB URI, or a folder of JSON documents"),

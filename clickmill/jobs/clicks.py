@@ -1,15 +1,24 @@
-"""Jobs from click files to click files: loading, compaction and enrichment."""
+"""Jobs on click files: loading, compaction, enrichment and export."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import utc_date
 from clickmill.operators.session_rule import DEFAULT_RULE, SessionRule
-from clickmill.operators.sessions import HAS_USER_AND_TIME, TIME, USER, sessionize, valid_clicks
+from clickmill.operators.sessions import (
+    HAS_USER_AND_TIME,
+    TIME,
+    USER,
+    minute_activity,
+    sessionize,
+    valid_clicks,
+)
 from clickmill.reports.click_quality import check_click_lines
+from clickmill.reports.engagement import monthly_session_documents
 from clickmill.reports.estimates import active_users_from_sketches, daily_user_sketches
 from clickmill.sources import filesystem
 from clickmill.sources.click_files import register_orc_table
+from clickmill.sources.documents import Collection
 from clickmill.sources.folders import save_parquet
 from clickmill.sources.scratch import materialize
 
@@ -32,6 +41,13 @@ def enrich_clicks(
     return save_parquet(sessionize(clicks, rule).select(USER, TIME, "session_id"), output)
 
 
+def export_sessions(
+    clicks: DataFrame, collection: Collection, rule: SessionRule = DEFAULT_RULE
+) -> None:
+    """Replace a collection with one document of sessions per user and month."""
+    collection.save(monthly_session_documents(minute_activity(clicks, rule)), "overwrite")
+
+
 def load_click_lines(lines: DataFrame, table: str, output: str, quarantine: str) -> DataFrame:
     """Load good lines into an ORC table and set the others aside; a rerun replaces both.
 
@@ -41,7 +57,7 @@ def load_click_lines(lines: DataFrame, table: str, output: str, quarantine: str)
     checked = materialize(check_click_lines(lines).withColumn("line", raw_if_bad))
     checked.where("status = 'ok'").select(TIME, USER).write.mode("overwrite").orc(output)
     register_orc_table(lines.sparkSession, table, output)
-    rejected = checked.where("status != 'ok'").select("file_name", "line_no", "line", "status")
+    rejected = checked.where("status != 'ok'").select(*lines.columns, "status")
     save_parquet(rejected, quarantine, "overwrite")
     return checked.groupBy("file_name", "status").agg(
         F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")

@@ -38,7 +38,7 @@ def load_people_records(lines: DataFrame, table: str, output: str, quarantine: s
     location = filesystem.qualified(lines.sparkSession, output)
     good = records.where("status = 'ok'").select(*fields)
     good.write.saveAsTable(quoted(table), "parquet", "overwrite", path=location)
-    rejected = records.where("status != 'ok'").select("file_name", "line_no", "line", "status")
+    rejected = records.where("status != 'ok'").select(*lines.columns, "status")
     save_parquet(rejected, quarantine, "overwrite")
     return records.select(*fields, "status")
 
@@ -66,6 +66,13 @@ def upsert_people(lines: DataFrame, delivery_id: str, table: PartitionedTable) -
     return journal.merge(delivery_id, records, _one_row_per_key)
 
 
+def after_stored_lines(lines: DataFrame, table: PartitionedTable) -> DataFrame:
+    """Renumber a delivery whose lines count from 1, so that they follow all stored ones."""
+    Journal(table).recover()
+    stored = table.read().agg(F.max("last.line_no")).first()[0] or 0
+    return lines.withColumn("line_no", F.col("line_no") + stored)
+
+
 def read_people(table: PartitionedTable) -> DataFrame:
     """Each key with its first and last line and its number of lines."""
     return table.read().selectExpr(

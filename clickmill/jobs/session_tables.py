@@ -19,7 +19,7 @@ from clickmill.operators.session_rule import DEFAULT_RULE, STATE, SessionRule
 from clickmill.operators.sessions import TIME, USER, sessionize
 from clickmill.reports.activity import standard_reports
 from clickmill.sources import filesystem
-from clickmill.sources.catalog import Layout, PartitionedTable, default_divisions, quoted
+from clickmill.sources.catalog import Layout, PartitionedTable, default_divisions
 from clickmill.sources.click_files import register_text_table
 from clickmill.sources.journal import Journal, Rewrite
 from clickmill.sources.scratch import materialize, materialized
@@ -45,19 +45,32 @@ def table_for_reports(
 
     Reports on it read only their dates, and group by user without a shuffle.
     """
-    buckets = buckets or default_divisions(spark) // 2
+    buckets = buckets or max(1, default_divisions(spark) // 2)
     layout = Layout("click_date", "DATE", "click_date", [USER, TIME], buckets)
     return PartitionedTable.create(spark, name, SESSION_SCHEMA, layout, location)
 
 
 def table_for_merges(
-    spark: SparkSession, name: str, location: str | None = None, period: str = "day"
+    spark: SparkSession,
+    name: str,
+    location: str | None = None,
+    period: str = "day",
+    divisions: int | None = None,
 ) -> PartitionedTable:
-    """The session table, created if absent, with a folder per period: the unit a merge rewrites."""
-    layout = Layout.by_period("click_date", period, [USER, TIME])
+    """The session table, created if absent, with a folder per period and hash of the user.
+
+    Such a folder is the unit that a merge rewrites.
+    """
+    divisions = divisions or default_divisions(spark)
+    layout = Layout.by_period("click_date", period, [USER, TIME], divisions)
     return PartitionedTable.create(spark, name, SESSION_SCHEMA, layout, location)
 
 
+def reopen_table(spark: SparkSession, name: str, location: str | None = None) -> PartitionedTable:
+    """A session table of any layout that an earlier run stored, whatever became of its catalog."""
+    return PartitionedTable.reopen(spark, name, SESSION_SCHEMA, location)
+
+
 def session_rows(
     clicks: DataFrame, rule: SessionRule = DEFAULT_RULE, resume: DataFrame | None = None
 ) -> DataFrame:
@@ -101,9 +114,10 @@ def merge_load(
     """Merge new and late clicks, so that the table equals one run over all loads so far.
 
     Only the users in the load are labelled again, from their first affected date on, and only
-    the periods that hold those dates are rewritten. The index that finds them is kept as
+    the folders that hold those dates are rewritten. The index that finds them is kept as
     ``<table>_days``. The table may start empty or from :func:`store_sessions`, but not from
-    appended deliveries. Returns False if ``load_id`` had been merged before.
+    appended deliveries, and a click on a date that has expired is an error.
+    Returns False if ``load_id`` had been merged before.
     """
     index = _day_index(table)
     journal = _journal(table, index)
@@ -115,7 +129,14 @@ def merge_load(
     journal.recover()
     if journal.is_applied(load_id):
         return False
-    with materialized(stale_days(index.read(), day_bounds(load), rule, renumber=True)) as stale:
+    known_days, new_days = index.read(), day_bounds(load)
+    if table.has_companion("expired"):
+        expired = expired_totals(table).read()
+        last_expired = expired.agg(F.max("click_date")).scalar()
+        if not new_days.where(F.col("click_date") <= last_expired).isEmpty():
+            raise ValueError(f"Load {load_id} has clicks on dates that have expired")
+        known_days = known_days.unionByName(expired.drop("clicks"))
+    with materialized(stale_days(known_days, new_days, rule, renumber=True)) as stale:
         stored = table.read(table.partitions_of(stale))
         affected = stored.join(stale, USER_DAY, "left_semi").select(USER, TIME)
         resume = stale.where(f"{STATE} IS NOT NULL").select(USER, STATE).distinct()
@@ -128,13 +149,16 @@ def merge_load(
 def purge_users(table: PartitionedTable, users: DataFrame) -> DataFrame:
     """Delete the rows of the given users, and return each date's totals after the deletion.
 
-    Only partitions that hold such a row are rewritten.
+    Only partitions that hold such a row are rewritten, in the table, its index and its expired
+    totals. Changes that a stop left halfway are finished first.
     """
-    has_index = table.spark.catalog.tableExists(quoted(f"{table.name}_days"))
-    index = _day_index(table) if has_index else None
+    index = _day_index(table) if table.has_companion("days") else None
     removed = _delete_users(table, _journal(table, index), users)
     if index:
         _delete_users(index, Journal(index), users)
+    if table.has_companion("expired"):
+        totals = expired_totals(table)
+        _delete_users(totals, Journal(totals), users)
     kept = table.read().selectExpr("click_date", "is_session_start", "active_minutes")
     return (
         kept.unionByName(removed.select("click_date", "count"), allowMissingColumns=True)
@@ -148,6 +172,48 @@ def purge_users(table: PartitionedTable, users: DataFrame) -> DataFrame:
     )
 
 
+def expired_totals(table: PartitionedTable) -> PartitionedTable:
+    """``<table>_expired``, created if absent: what remains of each expired date of each user."""
+    return table.companion("expired", f"{USER_DAYS_SCHEMA}, clicks BIGINT", USER_DAY)
+
+
+def expire_clicks(table: PartitionedTable, cutoff: date) -> None:
+    """Replace the clicks before a date by their totals per user and date.
+
+    The totals include how each day ends, so later merges continue every user's sessions. They are
+    stored before the clicks go, and storing them again changes nothing, so a stopped expiry can
+    simply be run again.
+    """
+    journal = _journal(table, _day_index(table) if table.has_companion("days") else None)
+    journal.recover()
+    is_old = F.col("click_date") < cutoff
+    old_days = user_days(table.read().where(is_old), TIME, TIME, F.count("*").alias("clicks"))
+    with materialized(old_days) as days:
+        partitions, change = table.partitions_of(days), f"expiry-{uuid.uuid4().hex}"
+        if partitions:
+            Journal(expired_totals(table)).merge(change, days, lambda rows: rows.distinct())
+            remaining = table.read(partitions).where(~is_old)
+            journal.apply(change, lambda: Rewrite(remaining, partitions))
+
+
+def monthly_totals(table: PartitionedTable) -> DataFrame:
+    """Each user's clicks, sessions and time per month, from expired totals and stored clicks."""
+    expired = expired_totals(table).read().withColumnRenamed("clicks", "expired")
+    stored = user_days(table.read(), TIME, TIME, F.count("*").alias("stored"))
+    return (
+        stored.join(expired, USER_DAY, "left_anti")
+        .unionByName(expired, allowMissingColumns=True)
+        .groupBy(USER, F.trunc("click_date", "month").alias("month_start"))
+        .agg(
+            F.expr("nvl(sum(expired), 0) AS clicks_expired"),
+            F.expr("nvl(sum(stored), 0) AS clicks_stored"),
+            F.sum("sessions").alias("sessions"),
+            F.sum("active_minutes").alias("active_minutes"),
+            F.max(f"{STATE}.session_number").alias("last_session"),
+        )
+    )
+
+
 def look_up_user(
     table: PartitionedTable, user: str, first_date: date, last_date: date
 ) -> DataFrame:
@@ -184,4 +250,7 @@ def _delete_users(table: PartitionedTable, journal: Journal, users: DataFrame) -
     if partitions:
         remaining = table.read(partitions).join(removed, USER_DAY, "left_anti")
         journal.apply(f"purge-{uuid.uuid4().hex}", lambda: Rewrite(remaining, partitions))
+    for name in filesystem.list_names(table.spark, table.location):
+        if name.startswith((".spark-staging", "_temporary")):
+            raise FileExistsError(f"A killed write left rows in {table.location}/{name}; remove it")
     return removed

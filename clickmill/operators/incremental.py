@@ -5,7 +5,7 @@ days a new or late click can reach, and the state from which to label them again
 of the history need not be read.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import MINUTE, utc_date
@@ -19,13 +19,14 @@ USER_DAYS_SCHEMA = f"""
     first_second BIGINT, {STATE} {STATE_TYPE}"""
 
 
-def user_days(labelled: DataFrame, first_click: str, last_click: str) -> DataFrame:
+def user_days(labelled: DataFrame, first_click: str, last_click: str, *more: Column) -> DataFrame:
     """The index rows for labelled clicks or minutes, whose time bounds are the named columns."""
     return labelled.groupBy(*USER_DAY).agg(
         F.count_if("is_session_start").alias("sessions"),
         F.sum("active_minutes").alias("active_minutes"),
         F.unix_seconds(F.min(first_click)).alias("first_second"),
         closing_state(F.unix_seconds(last_click)).alias(STATE),
+        *more,
     )
 
 

@@ -5,11 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.jobs import deliveries, session_tables
+from clickmill.jobs.clicks import export_sessions
 from clickmill.operators.sessions import TIME, USER
 from clickmill.plans.columns import SHARED_ACCOUNT
-from clickmill.plans.shared_sql import LABELLED_CLICKS, TOTAL_MINUTES, labelled_clicks_sql
+from clickmill.plans.shared_sql import (
+    LABELLED_CLICKS,
+    TOTAL_MINUTES,
+    labelled_clicks_sql,
+    sessions_sql,
+)
+from clickmill.reports.engagement import SESSION_DOCUMENT_SCHEMA
 from clickmill.sources.catalog import PartitionedTable
 from clickmill.sources.datasets import load
+from clickmill.sources.documents import JsonFolder
 from clickmill.sources.scratch import scratch_folder, scratch_name
 
 _SESSION_COLUMNS = [USER, TIME, "session_id", "active_minutes"]
@@ -74,7 +82,7 @@ FROM {labelled_clicks_sql(_CLICKS_BY_RUN)}"""
 def session_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the session table in three loads, merging late clicks into stored sessions."""
     name, folder = scratch_name("sessions"), f"{scratch_folder(spark)}/sessions"
-    table = session_tables.table_for_merges(spark, name, folder, period="month")
+    table = session_tables.table_for_merges(spark, name, folder, "month", divisions=2)
     loads = deliveries.of_equal_size(load(spark, data_dir, "click_log"), "loaded_at", 3)
     for number, clicks in enumerate(loads):
         session_tables.merge_load(clicks, f"backfill-{number}", table)
@@ -108,3 +116,63 @@ def user_session_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_SESSION_LOOKUP_SQL = f"""
 {SESSION_TABLE_MERGE_SQL}
 WHERE user_id = '{SHARED_ACCOUNT}' AND click_date BETWEEN '2024-02-01' AND '2024-02-29'"""
+
+
+def session_table_reopen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append twice, purge robots and read, each step knowing nothing but the table's folder."""
+    folder, log = f"{scratch_folder(spark)}/sessions", load(spark, data_dir, "click_log")
+    early = "loaded_at < TIMESTAMP '2024-02-01T00:00:00Z'"
+    for delivery in (log.where(early), log.where(f"NOT {early}")):
+        table = session_tables.table_by_user(spark, scratch_name("sessions"), folder)
+        session_tables.append_delivery(delivery, table)
+
+    def reopened() -> PartitionedTable:
+        return session_tables.reopen_table(spark, scratch_name("sessions"), folder)
+
+    session_tables.purge_users(reopened(), load(spark, data_dir, "robot_labels").where("is_robot"))
+    return reopened().read().select(*_SESSION_COLUMNS)
+
+
+_CLICKS_BY_HALF = """(
+    SELECT IF(loaded_at < TIMESTAMPTZ '2024-02-01 00:00:00Z', 'a', 'b') || user_id AS user_id,
+        click_timestamp
+    FROM click_log WHERE user_id NOT IN (SELECT user_id FROM robot_labels WHERE is_robot))"""
+
+SESSION_TABLE_REOPEN_JOB_SQL = f"""
+SELECT substr(user_id, 2) AS user_id, click_timestamp,
+    substr(session_id, 2) AS session_id, active_minutes
+FROM {labelled_clicks_sql(_CLICKS_BY_HALF)}"""
+
+
+def session_table_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clicks up to February, expire the oldest, add March, and report on all months."""
+    name, folder = scratch_name("sessions"), f"{scratch_folder(spark)}/sessions"
+    table = session_tables.table_for_merges(spark, name, folder, "month", divisions=2)
+    log, early = load(spark, data_dir, "click_log"), f"{TIME} < TIMESTAMP '2024-03-01T00:00:00Z'"
+    session_tables.store_sessions(log.where(early), table)
+    session_tables.expire_clicks(table, date(2024, 1, 15))
+    session_tables.merge_load(log.where(f"NOT {early}"), "march", table)
+    return session_tables.monthly_totals(table)
+
+
+SESSION_TABLE_RETENTION_JOB_SQL = f"""
+SELECT user_id, CAST(date_trunc('month', click_date) AS DATE) AS month_start,
+    count(*) FILTER (click_date < '2024-01-15') AS clicks_expired,
+    count(*) FILTER (click_date >= '2024-01-15') AS clicks_stored,
+    count(*) FILTER (is_session_start) AS sessions, {TOTAL_MINUTES},
+    max(session_number) AS last_session
+FROM {LABELLED_CLICKS} GROUP BY ALL"""
+
+
+def export_session_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each user's sessions of each month as a document, and read the collection back."""
+    collection = JsonFolder(f"{scratch_folder(spark)}/sessions")
+    export_sessions(load(spark, data_dir, "click_log"), collection)
+    return collection.read(spark, SESSION_DOCUMENT_SCHEMA)
+
+
+EXPORT_SESSION_DOCUMENTS_JOB_SQL = f"""
+SELECT user_id, CAST(date_trunc('month', session_start) AS DATE) AS month_start,
+    list(struct_pack(session_id := user_id || '-' || session_number,
+        session_start, session_end, clicks, active_minutes) ORDER BY session_number) AS sessions
+FROM {sessions_sql(LABELLED_CLICKS)} GROUP BY ALL"""

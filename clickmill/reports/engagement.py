@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.times import DAY, HOUR, MINUTE, utc_date, utc_hour, whole_minutes
 from clickmill.operators.session_rule import DEFAULT_RULE, SessionRule
-from clickmill.operators.sessions import USER, roll_up_sessions
+from clickmill.operators.sessions import USER, roll_up_sessions, session_label
+
+SESSION_DOCUMENT_SCHEMA = """
+    user_id STRING, month_start DATE,
+    sessions ARRAY<STRUCT<
+        session_id: STRING, session_start: TIMESTAMP_LTZ, session_end: TIMESTAMP_LTZ,
+        clicks: BIGINT, active_minutes: BIGINT>>"""
 
 
 def session_summary(activity: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
@@ -17,6 +23,19 @@ def session_summary(activity: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
     return sessions.withColumn("end_reason", F.expr(reason)).drop("pause")
 
 
+def monthly_session_documents(activity: DataFrame) -> DataFrame:
+    """Per user and month, the ``sessions`` that open in it, earliest first.
+
+    Sessions open at least a limit apart, so even the busiest user's list is short.
+    """
+    fields = ["session_start", "session_end", "clicks", "active_minutes"]
+    session = F.struct(session_label(USER, "session_number").alias("session_id"), *fields)
+    in_order = F.sort_array(F.collect_list(F.struct("session_number", session.alias("session"))))
+    month = F.trunc(utc_date("session_start"), "month").alias("month_start")
+    sessions = roll_up_sessions(activity)
+    return sessions.groupBy(USER, month).agg(in_order["session"].alias("sessions"))
+
+
 def daily_session_engagement(activity: DataFrame) -> DataFrame:
     """Users, bounce rate, clicks per session and median active time, by date of opening."""
     sessions = roll_up_sessions(activity).withColumn("session_date", utc_date("session_start"))

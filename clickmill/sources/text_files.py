@@ -1,8 +1,10 @@
 """Text files read line by line, keeping their reading order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickmill.sources.scratch import materialize
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line``, with a ``place`` that sorts by file path and then by position in the file.
@@ -17,6 +19,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"), place.alias("place"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` with its ``file_name``, ``line_in_file`` and ``line_no`` over all files.
+
+    Both numbers start at 1, and files follow the code points of their names. Only one count per
+    split is put in order, so a huge file is numbered by as many tasks as read it.
+    """
+    lines = materialize(read_lines(spark, path).select("place.*", "line"))
+    name = "url_decode(replace(substring_index(file, '/', -1), '+', '%2B')) AS file_name"
+    splits = lines.groupBy("file", "split").agg(
+        F.min("row").alias("first"), F.count("*").alias("lines"), F.expr(name)
+    )
+    overall = Window.orderBy("file_name", "file", "split")
+    shifts = {
+        shift: F.sum("lines").over(window) - F.expr("lines + first - 1")
+        for shift, window in {"overall": overall, "in_file": overall.partitionBy("file")}.items()
+    }
+    return lines.join(materialize(splits.withColumns(shifts)), ["file", "split"]).selectExpr(
+        "row + overall AS line_no", "file_name", "row + in_file AS line_in_file", "line"
+    )
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of the first file that has one, reading no other file."""
     text = spark.read.text(path)

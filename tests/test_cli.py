@@ -8,6 +8,8 @@ from clickmill.sources.datasets import load
 from tests.samples import at, bag, frame
 from tests.streams import Feed
 
+NUMBERED = " --format parquet"
+
 
 @pytest.fixture
 def data_dir(data_root):
@@ -53,8 +55,56 @@ def test_store_purge_and_look_up_sessions(spark, run, tmp_path, table_name, stor
     assert bag(spark.read.parquet(f"{tmp_path}/found"), "session_id") == {("u-1",): 1, ("u-2",): 1}
 
 
+@pytest.mark.parametrize("location", ["", " --location {out}/table"])
+def test_each_run_reopens_the_table_from_its_folder(spark, run, tmp_path, table_name, location):
+    clicks = [(at(0), user, at(999)) for user in ("u", "bot")]
+    frame(spark, clicks, "click_log").write.parquet(f"{tmp_path}/clicks")
+    frame(spark, [("bot", True, at(0).date())], "robot_labels").write.parquet(f"{tmp_path}/labels")
+    for line in (
+        "append-sessions {out}/clicks {table} --divisions 3",
+        "append-sessions {out}/clicks {table}",
+        "purge-robots {out}/labels {table}",
+        "look-up-user {table} u 2024-01-01 2024-01-31 --result {out}/found",
+        "expire-sessions {table} 2024-02-01 --result {out}/months",
+    ):
+        run(line + location)
+        # Forget the table but not its files, as a new process without a metastore would.
+        spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{tmp_path}/nowhere'")
+        for row in spark.sql(f"SHOW PARTITIONS {table_name}").collect():
+            spark.sql(
+                f"ALTER TABLE {table_name} PARTITION ({row.partition})"
+                f" SET LOCATION '{tmp_path}/nowhere'"
+            )
+        spark.sql(f"DROP TABLE {table_name}")
+    assert bag(spark.read.parquet(f"{tmp_path}/found"), "session_id") == {("u-1",): 2}
+    months = spark.read.parquet(f"{tmp_path}/months")
+    assert bag(months, "user_id", "clicks_expired", "clicks_stored") == {("u", 2, 0): 1}
+
+
+def test_the_loaders_take_folders_of_text_files(spark, run, tmp_path, table_name):
+    # Made-up clicks and people, with corrupt lines among them.
+    files = {
+        "clicks/a b+c.txt": "2024-01-31T22:00:00Z,u\n\nyesterday,u\n",
+        "people/b.csv": "Name,Age,Location\nVim,7,Tal\nVim,old,Tal\n",
+        "people/a.csv": "Name,Age,Location\nVim,7,Orl\n",
+        "later/a.csv": "Vim,7,Zed\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    run("load-click-lines {out}/clicks {table}_clicks {out}/good {out}/bad")
+    run("load-people {out}/people {table}_typed {out}/typed {out}/untyped")
+    run("upsert-people {out}/people first {table}")
+    run("upsert-people {out}/later second {table}")
+    rejected = spark.read.parquet(f"{tmp_path}/bad", f"{tmp_path}/untyped")
+    places = {("a b+c.txt", 2), ("a b+c.txt", 3), ("b.csv", 3)}
+    assert bag(rejected, "file_name", "line_in_file").keys() == places
+    known = spark.table(table_name).where("age = '7'")
+    assert bag(known, "first.line", "last.line", "line_count") == {("Vim,7,Orl", "Vim,7,Zed", 3): 1}
+
+
 def test_click_loads_account_for_every_row(spark, run, rows_in, data_dir):
-    run("load-click-lines {data}/click_lines.parquet {table} {out}/good {out}/bad")
+    run("load-click-lines {data}/click_lines.parquet {table} {out}/good {out}/bad" + NUMBERED)
     assert rows_in("good", "orc") + rows_in("bad") == load(spark, data_dir, "click_lines").count()
     run("compact-clicks {data}/click_log.parquet {out}/compact {out}/aside")
     log = load(spark, data_dir, "click_log")
@@ -64,8 +114,8 @@ def test_click_loads_account_for_every_row(spark, run, rows_in, data_dir):
 def test_people_jobs_agree_with_the_named_queries(spark, run, rows_in, table_name):
     run("query drop_header {data} --result {out}/records")
     run("query dedup_by_key {data} --result {out}/keys")
-    run("load-people {data}/people_lines.parquet {table}_typed {out}/good {out}/bad")
-    run("upsert-people {data}/people_lines.parquet first {table}")
+    run("load-people {data}/people_lines.parquet {table}_typed {out}/good {out}/bad" + NUMBERED)
+    run("upsert-people {data}/people_lines.parquet first {table}" + NUMBERED)
     assert rows_in("good") + rows_in("bad") == rows_in("records")
     assert spark.table(table_name).count() == rows_in("keys")
 
