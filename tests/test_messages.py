@@ -38,7 +38,7 @@ def test_fields_are_read_by_exact_name_and_type(spark):
     ).orderBy("msg_offset")
     document = F.parse_json("msg_value")
     rows = log.select(
-        payloads.string_field(document, "v"), payloads.text_field(document, "v", F.to_json(document))
+        payloads.string_field(document, "v"), payloads.text_field(document, "v", F.col("msg_value"))
     ).collect()
     assert rows == [("007", "007"), ("", ""), (None, "7"), (None, str(10**25))] + [(None, None)] * 5
 
