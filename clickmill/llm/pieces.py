@@ -28,7 +28,7 @@ _SLICE_BYTES = 1 << 21
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str | None = None, add_end: bool = True
+    docs: DataFrame, model_file: str | None = None, add_end: bool = True, decode: bool = False
 ) -> DataFrame:
     """Add each text's piece ``ids``, and their ``starts`` and ``ends`` in its UTF-8 bytes.
 
@@ -36,32 +36,46 @@ def encode_pieces(
     in the folder ``$TOKENIZER_DIR``. Spans follow each other without gaps or overlaps. When one
     character becomes several pieces, the last has its span and the others are empty. The end id
     has an empty span, and is all that a null or empty text gets. Rows do not affect each other.
+
+    ``decode`` also adds what :func:`decode_pieces` would, without a second Python process per task.
     """
     carrier = Carrier(docs, "text")
-    encoder = _take_apart(_read_model(model_file))
+    model = _read_model(model_file)
+    encoder = _take_apart(model)
     if add_end and encoder.segmenter.eos_id() < 0:
         raise ValueError("The model has no end id")
-    encoded = map_slices(
-        carrier.rows.withColumn("whole", whole_text()),
-        lambda batch: encoder.encode(batch["whole"], add_end),
-        "ids ARRAY<INT>, starts ARRAY<INT>, ends ARRAY<INT>",
-        keep=carrier.rows.columns,
-        size=_SLICE_BYTES,
-    )
-    return carrier.restore(encoded, "ids", "starts", "ends")
+    types = dict.fromkeys(["ids", "starts", "ends"], "ARRAY<INT>")
+    decoder = None
+    if decode:
+        types["decoded"], decoder = "STRING", SentencePieceProcessor(model_proto=model)
+
+    def encode(batch: pa.RecordBatch) -> list:
+        columns = encoder.encode(batch["whole"], add_end)
+        return [*columns, _decode(decoder, columns[0])] if decode else columns
+
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+    texts = carrier.rows.withColumn("whole", whole_text())
+    encoded = map_slices(texts, encode, schema, keep=carrier.rows.columns, size=_SLICE_BYTES)
+    return carrier.restore(encoded, *types)
 
 
 def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add the text ``decoded`` from ``ids``. Null ids are skipped, and a null list is empty."""
     carrier = Carrier(rows, "ids")
-    processor = SentencePieceProcessor(model_proto=_read_model(model_file))
+    decoder = SentencePieceProcessor(model_proto=_read_model(model_file))
+    decoded = map_slices(
+        carrier.rows,
+        lambda batch: [_decode(decoder, batch["ids"])],
+        "decoded STRING",
+        by="ids",
+        keep=carrier.rows.columns,
+    )
+    return carrier.restore(decoded, "decoded")
 
-    def decode(batch: pa.RecordBatch) -> list:
-        lists = (ids.values.drop_null().to_numpy() if ids.is_valid else [] for ids in batch["ids"])
-        return [[processor.decode(ids) if len(ids) else "" for ids in lists]]
 
-    decoded = map_slices(carrier.rows, decode, "decoded STRING", "ids", carrier.rows.columns)
-    return carrier.restore(decoded, "decoded")
+def _decode(decoder: SentencePieceProcessor, lists: pa.Array) -> list[str]:
+    known = (ids.values.drop_null().to_numpy() if ids.is_valid else [] for ids in lists)
+    return [decoder.decode(ids) if len(ids) else "" for ids in known]
 
 
 def _read_model(model_file: str | None) -> bytes:
