@@ -96,13 +96,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     carrier = Carrier(docs, "doc_id", "text")
     with Scratch() as scratch:
         groups = _Join(carrier.rows, similarity, scratch).groups()
-        followers = materialize(groups.where("NOT leads_group").select("text_key"))
+        followers = materialize(groups.where("NOT leads_group").select("text_key", "leads_group"))
     by_id = F.expr("struct(xxhash64(doc_id) AS hash, -1L AS crc)")
     key = F.when(F.col("text").rlike(WORD), text_key()).otherwise(by_id)
     tiebreak = F.to_json(F.struct(*carrier.rows.drop("text").columns))
     keyed = carrier.rows.withColumn("text_key", key)
     firsts = dedup_by_key(keyed, ["text_key"], [F.asc_nulls_last("doc_id"), tiebreak])
-    return carrier.restore(firsts.join(followers, "text_key", "left_anti"))
+    # Spark would move an anti join ahead of the de-duplication, and so gather a text's copies.
+    return carrier.restore(firsts.join(followers, "text_key", "left").where("leads_group IS NULL"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
