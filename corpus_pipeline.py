@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.jaccard import drop_near_duplicates
 from clickmill.llm.mixing import mix_sources
-from clickmill.llm.pieces import decode_pieces, encode_pieces
+from clickmill.llm.pieces import encode_pieces
 from clickmill.llm.pii import with_personal_data
 from clickmill.llm.quality import with_quality_verdict
 from clickmill.llm.queries import load
@@ -46,8 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its piece ids, and say whether they decode to its text. Null is empty."""
-    encoded = encode_pieces(docs.select(COLUMNS)).drop("starts", "ends")
-    return decode_pieces(encoded).selectExpr(
+    return encode_pieces(docs.select(COLUMNS), decode=True).selectExpr(
         "doc_id",
         "lang",
         "source",
