@@ -31,6 +31,7 @@ from clickmill.llm.batches import (
     merge_spans,
     outside,
     ranges,
+    rows_of,
     to_lists,
 )
 from clickmill.llm.fingerprints import PhraseHashes, Words, mix
@@ -63,8 +64,8 @@ def remove_repeated_passages(
     A null text has no words. Rows that share an id remove nothing from each other, and a row with
     a null id neither loses words nor makes others lose any.
     """
-    if window < 5:
-        raise ValueError("The window must be at least five words long")
+    if window < 6:
+        raise ValueError("The window must be at least six words long")
     carrier = Carrier(docs, "doc_id", "text")
     phrases = _Phrases(window)
     with Scratch() as scratch:
@@ -83,7 +84,7 @@ def remove_repeated_passages(
 
 
 class _Windows:
-    """Every window of some texts, with its fingerprint and that of its first anchor."""
+    """All anchors and windows of some texts. ``anchors`` has the first anchor of each window."""
 
     def __init__(self, texts: pa.Array, size: int, anchor_size: int) -> None:
         self.words = Words(texts)
@@ -92,10 +93,12 @@ class _Windows:
         fingerprint = PhraseHashes(self.word_hashes)
         self.hashes = fingerprint(self.starts, self.starts + size)
         word_pairs = mix(self.word_hashes[:-1]) ^ self.word_hashes[1:]
-        sampled = sampled_places(word_pairs, size - anchor_size)
-        self.anchor_starts = sampled[np.searchsorted(sampled, self.starts)]
-        self.anchors = fingerprint(self.anchor_starts, self.anchor_starts + anchor_size)
-        self.opens_anchor = np.diff(self.anchor_starts, prepend=-1) > 0
+        sampled, bounds = sampled_places(word_pairs, size - anchor_size), self.words.bounds
+        self.anchor_starts = sampled[sampled + anchor_size <= bounds[rows_of(bounds, sampled) + 1]]
+        self.anchor_hashes = fingerprint(self.anchor_starts, self.anchor_starts + anchor_size)
+        firsts = np.searchsorted(self.anchor_starts, self.starts)
+        self.anchors = self.anchor_hashes[firsts]
+        self.opens_anchor = np.diff(firsts, prepend=-1) > 0
 
 
 @dataclass(frozen=True)
@@ -117,9 +120,8 @@ def _stretches(docs: DataFrame, phrases: _Phrases) -> DataFrame:
 
     def find_anchors(texts: pa.Array) -> tuple:
         windows = phrases.windows_of(texts)
-        rows = windows.rows[windows.opens_anchor]
-        places = windows.anchor_starts[windows.opens_anchor] - windows.words.bounds[rows]
-        return rows, places, windows.anchors[windows.opens_anchor]
+        rows = rows_of(windows.words.bounds, windows.anchor_starts)
+        return rows, windows.anchor_starts - windows.words.bounds[rows], windows.anchor_hashes
 
     def cut_stretches(batch: pa.RecordBatch) -> list:
         words = Words(batch["text"])

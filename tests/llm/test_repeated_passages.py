@@ -28,5 +28,15 @@ def test_locates_a_passage_that_most_documents_have(spark):
     }
 
 
+def test_a_passage_that_ends_one_document_is_found_inside_another(spark):
+    chance, rows = random.Random(2), []
+    for number in range(0, 60, 2):
+        passage = words(chance, 50)
+        rows.append((number, " ".join(["one", *passage])))
+        rows.append((number + 1, " ".join(["other", *passage, *words(chance, 40)])))
+    result = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: row.n_removed for row in result} == {n: 50 * (n % 2) for n in range(60)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
