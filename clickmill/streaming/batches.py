@@ -22,7 +22,7 @@ class Run:
 
 @dataclass(frozen=True)
 class Batch:
-    """A non-empty micro-batch. Its ``name`` is the same in a replay, and unique across streams."""
+    """A micro-batch. Its ``name`` is the same in a replay, and unique across streams."""
 
     rows: DataFrame
     number: int
@@ -37,14 +37,25 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[Batch], None], run: Run, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start a query that passes every batch with rows to ``handle``, reading its source once."""
+
+    def handle_if_any(batch: Batch) -> None:
+        with cached(batch.rows):
+            # Counting, unlike peeking, runs every partition, as stateful operators require.
+            if batch.rows.count():
+                handle(batch)
+
+    return for_each_unread_batch(stream, handle_if_any, run, output_mode)
+
+
+def for_each_unread_batch(
+    stream: DataFrame, handle: Callable[[Batch], None], run: Run, output_mode: str = "append"
+) -> StreamingQuery:
+    """Start a query that passes on every batch, empty or not, for ``handle`` to read just once."""
     id_file = f"{run.checkpoint}/stream_id"
     stream_id = filesystem.remember(stream.sparkSession, id_file, lambda: uuid.uuid4().hex)
 
     def process(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            # Counting, unlike peeking, runs every partition, as stateful operators require.
-            if rows.count():
-                handle(Batch(rows, number, f"batch-{number:010d}-{stream_id}"))
+        handle(Batch(rows, number, f"batch-{number:010d}-{stream_id}"))
 
     trigger = {"availableNow": True} if run.drain else {"processingTime": run.interval}
     writer = stream.writeStream.foreachBatch(process).outputMode(output_mode).trigger(**trigger)

@@ -12,7 +12,7 @@ from clickmill.functions.times import MICROS_PER_SECOND, micros_between, utc_dat
 from clickmill.sources.catalog import Layout, PartitionedTable
 from clickmill.sources.documents import Collection, infer_schema
 from clickmill.sources.messages import explode_documents
-from clickmill.streaming.batches import Batch, Run, cached, for_each_batch
+from clickmill.streaming.batches import Batch, Run, cached, for_each_batch, for_each_unread_batch
 
 PAYLOAD_SCHEMA = "payload STRING"
 
@@ -58,7 +58,9 @@ def ingest_documents(
         if batch_log:
             batch.save(_log_entry(batch, schema), batch_log)
 
-    return for_each_batch(messages, handle, run)
+    # Only the log reads the messages a second time; without it they need no count and no cache.
+    start = for_each_batch if batch_log else for_each_unread_batch
+    return start(messages, handle, run)
 
 
 def archive_payloads(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
