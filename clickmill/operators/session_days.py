@@ -15,25 +15,27 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from clickmill.operators.session_rule import STATE
+from clickmill.operators.session_rule import STATE, STRIKES
 
 # Tasks get these few functions with the plan, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The state before a first click: idle for longer than any limit.
 _FRESH = {"last_second": -(1 << 62), "session_number": 0, "session_time": 0}
-_TOTALS = ("sessions", "cap_splits", "earned")
+_TOTALS = ("sessions", "earned")
 _MEASURES = ("idle", "cap", "first", "last", "used", *_TOTALS)
 
 _FOLD_TAIL = """aggregate(
     slice(_gaps, _heads + 1, size(_gaps)),
-    named_struct('_used', 0L, '_sessions', 0L, '_cap_splits', 0L, '_earned', 0L),
+    named_struct('_used', 0L, '_sessions', 0L, '_earned', 0L,
+        '_tail_strikes', CAST(array() AS ARRAY<BIGINT>)),
     (walk, gap) -> IF(
-        gap > _idle OR walk._used + gap > _cap,
-        named_struct('_used', 0L, '_sessions', walk._sessions + 1,
-            '_cap_splits', walk._cap_splits + int(gap <= _idle), '_earned', walk._earned),
-        named_struct('_used', walk._used + gap, '_sessions', walk._sessions,
-            '_cap_splits', walk._cap_splits, '_earned', walk._earned + gap)))"""
+        gap.length > _idle OR walk._used + gap.length > _cap,
+        named_struct('_used', 0L, '_sessions', walk._sessions + 1, '_earned', walk._earned,
+            '_tail_strikes', IF(
+                gap.length > _idle, walk._tail_strikes, array_append(walk._tail_strikes, gap.end))),
+        named_struct('_used', walk._used + gap.length, '_sessions', walk._sessions,
+            '_earned', walk._earned + gap.length, '_tail_strikes', walk._tail_strikes)))"""
 
 
 def chain_days(days: DataFrame, keys: Sequence[str], order: Sequence[str], unit: int) -> DataFrame:
@@ -41,15 +43,15 @@ def chain_days(days: DataFrame, keys: Sequence[str], order: Sequence[str], unit:
 
     A row of ``days`` is a day, or part of one, in the history that ``keys`` name. It has the sorted
     ``_seconds`` of its clicks, the ``_idle`` limit and ``_cap`` in multiples of ``unit`` seconds,
-    and the state that its history starts from, or null. The totals are ``sessions`` opened,
-    ``cap_splits`` among them, and time ``earned``.
+    and the state that its history starts from, or null. The totals are ``sessions`` opened and time
+    ``earned``; ``_strikes`` are the seconds at which the cap opened one.
     """
     names = [*keys, *order]
-    pauses = "transform(_seconds, (second, place) -> second - get(_seconds, place - 1))"
-    first_break = "array_position(transform(_gaps, gap -> gap > _idle), true)"
-    gaps = f"filter(transform({pauses}, pause -> pause DIV {unit}), gap -> gap > 0)"
+    gaps = f"""transform(_seconds, (second, place) -> named_struct(
+        'end', second, 'length', (second - get(_seconds, place - 1)) DIV {unit}))"""
+    first_break = "array_position(transform(_gaps, gap -> gap.length > _idle), true)"
     summaries = (
-        days.selectExpr("*", f"{gaps} AS _gaps")
+        days.selectExpr("*", f"filter({gaps}, gap -> gap.length > 0) AS _gaps")
         .selectExpr("*", f"int(pmod({first_break} - 1, size(_gaps) + 1)) AS _heads")
         .selectExpr(
             *[f"`{name}`" for name in names],
@@ -72,20 +74,22 @@ def chain_days(days: DataFrame, keys: Sequence[str], order: Sequence[str], unit:
             yield pa.record_batch([*batch.select(names).columns, *results], schema.names)
 
     results = [f"_first AS _{name}" for name in (*_FRESH, *_TOTALS)]
+    results += ["_tail_strikes AS _head_strikes", "_tail_strikes"]
     schema = summaries.selectExpr(*[f"`{name}`" for name in names], *results).schema
     chained = summaries.repartition(*keys).sortWithinPartitions(*names).mapInArrow(chain, schema)
     return chained.selectExpr(
         *[f"`{name}`" for name in names],
         f"struct({', '.join(f'_{field} AS {field}' for field in _FRESH)}) AS {STATE}",
         *[f"_{total} AS {total}" for total in _TOTALS],
+        f"concat(_head_strikes, _tail_strikes) AS {STRIKES}",
     )
 
 
 def _chain(
     batch: pa.RecordBatch, keys: Sequence[str], unit: int, inherited: np.ndarray | None
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """The starting states and totals of some ordered summaries, and the state after the last."""
-    idle, cap, first, last, used, sessions, splits, earned = (
+) -> tuple[list, np.ndarray]:
+    """The starting states, totals and strikes of ordered summaries, and the state after them."""
+    idle, cap, first, last, used, sessions, earned = (
         batch[f"_{name}"].to_numpy().copy() for name in _MEASURES
     )
     starts = np.stack([batch[f"_{field}"].to_numpy() for field in _FRESH])
@@ -95,22 +99,25 @@ def _chain(
     begins = np.append(True, np.logical_or.reduce(changes))
     pauses = (first - np.where(begins, starts[0], np.roll(last, 1))) // unit
 
-    gaps = batch["_head"].flatten().to_numpy()
+    ends, gaps = (batch["_head"].flatten().field(name).to_numpy() for name in ("end", "length"))
     bounds = np.append(0, np.cumsum(pc.list_value_length(batch["_head"]).to_numpy()))
     head_time = np.diff(np.append(0, np.cumsum(gaps))[bounds])
     continues, unbroken = pauses <= idle, sessions == 0
     used[unbroken] = head_time[unbroken]
     sessions += ~continues
     earned += head_time + pauses * continues
+    strikes, splits = [], np.zeros(len(batch) + 1, np.int32)
     for row in np.flatnonzero(continues | (head_time > cap)):
-        head, before = gaps[bounds[row] : bounds[row + 1]], 0
+        own = slice(bounds[row], bounds[row + 1])
+        head, seconds, before = gaps[own], ends[own], 0
         if continues[row]:
-            head = np.append(pauses[row], head)
+            head, seconds = np.append(pauses[row], head), np.append(first[row], seconds)
             before = starts[2, row] if begins[row] else used[row - 1]
         struck, left = _strikes(head, before, cap[row])
+        strikes.extend(seconds[struck])
+        splits[row + 1] = len(struck)
         sessions[row] += len(struck)
-        splits[row] += len(struck)
-        earned[row] -= sum(struck)
+        earned[row] -= head[struck].sum()
         if unbroken[row]:
             used[row] = left
 
@@ -118,14 +125,15 @@ def _chain(
     numbers = opened + (starts[1] - opened + sessions)[begins][np.cumsum(begins) - 1]
     closing = np.stack([last, numbers, used])
     states = np.where(begins, starts, np.roll(closing, 1, axis=1))
-    return [*states, sessions, splits, earned], closing[:, -1]
+    head_strikes = pa.ListArray.from_arrays(np.cumsum(splits), pa.array(strikes, pa.int64()))
+    return [*states, sessions, earned, head_strikes, batch["_tail_strikes"]], closing[:, -1]
 
 
 def _strikes(gaps: np.ndarray, used: int, cap: int) -> tuple[list[int], int]:
-    """The gaps of an unbroken run at which the cap strikes, and the time used at its end."""
+    """The places in an unbroken run at which the cap strikes, and the time used at its end."""
     elapsed, opened, struck = used + np.cumsum(gaps), 0, []
     while elapsed[-1] > opened + cap:
         strike = np.searchsorted(elapsed, opened + cap, side="right")
         opened = elapsed[strike]
-        struck.append(gaps[strike])
+        struck.append(strike)
     return struck, elapsed[-1] - opened

@@ -4,9 +4,9 @@ The rule works on *steps*: consecutive clicks of a user within one clock minute.
 single click or all the clicks of its minute.
 
 Idle breaks need only the previous step. The length cap is sequential, because it restarts where it
-last struck, and no window function computes that. So each day's gaps are folded once, in order, to
-find the *strikes*. However busy the day was, the fold has at most one entry per minute, or per
-second by the wall clock. ``session_days`` finds the state that each day starts from.
+last struck, and no window function computes that. So ``session_days`` folds each day's gaps once,
+in order, to find the *strikes* and the state that the day starts from. Given those, the labels are
+running sums.
 """
 
 from collections.abc import Sequence
@@ -21,9 +21,8 @@ from clickmill.functions.times import MINUTE
 # Where a user stands after a click: enough to label the following clicks without the earlier ones.
 STATE = "session_state"
 STATE_TYPE = "struct<last_second:bigint,session_number:bigint,session_time:bigint>"
-
-# Larger than any row number.
-_SET_APART = 1 << 40
+# The seconds of a day at which the length cap opens a session.
+STRIKES = "_strikes"
 
 
 @dataclass(frozen=True)
@@ -85,13 +84,18 @@ def apply_rule(
 ) -> DataFrame:
     """Add ``session_number``, ``is_session_start``, earned time and ``session_time`` so far.
 
-    ``keys`` name a day, or part of one, and its steps carry the ``session_state`` that it starts
-    from. Results describe the session that is open at the end of the step. All windows are
-    partitioned by ``keys``, so the steps are shuffled at most once.
+    ``keys`` name a day, or part of one, and its steps carry its ``_strikes`` and the
+    ``session_state`` that it starts from. Results describe the session that is open at the end of
+    the step. All windows share one order within ``keys``, so the steps are sorted only once.
     """
-    measured = _with_gaps(steps, step, rule, Window.partitionBy(*keys).orderBy(*order))
-    in_order = Window.partitionBy(*keys).orderBy("_place")
-    opened = _with_openings(measured, step, rule.cap, in_order)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    gap = f"({step.first} - coalesce(_previous, {STATE}.last_second)) DIV {rule.unit}"
+    opens = f"_gap > {rule.idle} OR _gap > 0 AND array_contains({STRIKES}, {step.first})"
+    opened = (
+        steps.withColumn("_previous", F.expr(f"lag({step.last})").over(in_order))
+        .selectExpr("*", f"{gap} AS _gap")
+        .selectExpr("*", f"IF({opens}, {step.first}, NULL) AS _opens")
+    )
 
     earns = f"""IF(_opens IS NULL, _gap + ({step.last} - {step.first}) DIV {rule.unit},
         ({step.last} - _opens) DIV {rule.unit})"""
@@ -102,7 +106,7 @@ def apply_rule(
     before = _so_far(f"max(IF(_opens IS NULL, NULL, _total - {earns}))", in_order)
     session_time = F.col("_total") - F.coalesce(before, F.expr(f"-{STATE}.session_time"))
     return opened.withColumns(totals).select(
-        *[column for column in steps.columns if column != STATE],
+        *[column for column in steps.columns if column not in (STATE, STRIKES)],
         F.expr(f"{STATE}.session_number + _opened AS session_number"),
         F.expr("_opens IS NOT NULL AS is_session_start"),
         F.expr(f"{earns} AS {rule.active_column}"),
@@ -110,57 +114,6 @@ def apply_rule(
     )
 
 
-def _with_gaps(steps: DataFrame, step: Step, rule: SessionRule, history: WindowSpec) -> DataFrame:
-    """Add the ``_gap`` before each step, null after an idle break, and its ``_place`` in order."""
-    neighbours = {
-        "_previous": F.expr(f"lag({step.last})").over(history),
-        "_next": F.expr(f"lead({step.first})").over(history),
-        "_row": F.row_number().over(history),
-    }
-    gap = f"({step.first} - coalesce(_previous, {STATE}.last_second)) DIV {rule.unit}"
-    return steps.withColumns(neighbours).selectExpr(
-        "*",
-        f"IF({gap} <= {rule.idle}, {gap}, NULL) AS _gap",
-        f"_row + IF(_next IS NULL, {_SET_APART}, 0) AS _place",
-    )
-
-
-def _with_openings(steps: DataFrame, step: Step, cap: int, in_order: WindowSpec) -> DataFrame:
-    """Add ``_opens``, the step's first second, if it opens a session.
-
-    A gap of zero changes nothing, so only idle breaks and longer gaps enter the fold.
-    """
-    entry = f"IF(_gap = 0, NULL, struct({step.first} AS second, _gap AS gap))"
-    strikes = f"""aggregate(
-        array_append(_earlier, _entry),
-        named_struct('used', {STATE}.session_time, 'strikes', CAST(array() AS ARRAY<BIGINT>)),
-        (walk, entry) -> IF(
-            walk.used + entry.gap > {cap},
-            named_struct('used', 0L, 'strikes', array_append(walk.strikes, entry.second)),
-            named_struct('used', nvl(walk.used + entry.gap, 0L), 'strikes', walk.strikes))
-    ).strikes"""
-    opens = f"_gap IS NULL OR _gap > 0 AND array_contains(_strikes, {step.first})"
-    folded = _with_strikes(steps, entry, strikes, in_order)
-    return folded.selectExpr("*", f"IF({opens}, {step.first}, NULL) AS _opens")
-
-
-def _with_strikes(steps: DataFrame, entry: str, fold: str, in_order: WindowSpec) -> DataFrame:
-    """Give every step ``_strikes``: the result of one fold over its key's non-null entries.
-
-    A key's last step is set far apart in ``_place``, so the first frame is empty for every other
-    step. That one step gathers and folds the entries, and the others read its result. Unlike
-    grouping and joining back, this needs no second pass over the shuffle.
-    """
-    far_behind = in_order.rangeBetween(Window.unboundedPreceding, -_SET_APART)
-    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        steps.withColumn("_entry", F.expr(entry))
-        .withColumn("_earlier", F.collect_list("_entry").over(far_behind))
-        .withColumn("_folded", F.expr(f"IF(_place > {_SET_APART}, {fold}, NULL)"))
-        .withColumn("_strikes", F.last("_folded").over(whole_key))
-    )
-
-
 def _so_far(aggregate: str, in_order: WindowSpec) -> Column:
     up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.expr(aggregate).over(up_to_here)

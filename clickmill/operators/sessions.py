@@ -1,10 +1,11 @@
-"""Sessionization, per click and per active minute.
+"""Sessionization, per click, per active minute and per day.
 
 :func:`sessionize` labels every click. :func:`minute_activity` serves reports that need no row per
 click: only the first click of a minute can open a session or earn a whole minute, so clicks are
-combined per user and minute before the shuffle.
+combined per user and minute before the shuffle. :func:`daily_activity` serves those that need only
+each day's totals, and labels nothing.
 
-Both label each user's days in parallel, from states that ``session_days`` chains together, so a
+All work on each user's days in parallel, from states that ``session_days`` chains together, so a
 long history is spread like many short ones. :func:`sessionize` also cuts a busy day into slices.
 """
 
@@ -19,6 +20,7 @@ from clickmill.operators.session_rule import (
     DEFAULT_RULE,
     STATE,
     STATE_TYPE,
+    STRIKES,
     SessionRule,
     Step,
     apply_rule,
@@ -28,6 +30,7 @@ from clickmill.operators.timeline import Timeline
 USER = "user_id"
 TIME = "click_timestamp"
 HAS_USER_AND_TIME = f"{USER} IS NOT NULL AND {TIME} IS NOT NULL"
+DAILY_COLUMNS = [USER, "click_date", "sessions", "active_minutes"]
 
 _CLICK = Step("_second", "_second")
 _MINUTE_OF_CLICKS = Step("unix_seconds(first_click)", "unix_seconds(last_click)")
@@ -74,7 +77,7 @@ def sessionize(
     steps = timeline.rows.withColumn("_day", F.floor(second / DAY)).repartition(*keys)
     steps = steps.withColumn("_second", second)
     days = steps.groupBy(*keys).agg(F.sort_array(F.collect_set("_second")).alias("_seconds"))
-    steps = steps.join(_starting_states(days, rule, [user], parts, resume), keys, "left")
+    steps = steps.join(_chained(days, rule, [user], parts, resume), keys, "left")
     labelled = timeline.with_rows(apply_rule(steps, _CLICK, rule, keys, timeline.order)).finish(
         repeats={"is_session_start": F.lit(False), rule.active_column: F.lit(0)}
     )
@@ -82,19 +85,20 @@ def sessionize(
     return labelled.select(*clicks.columns, *labels)
 
 
-def _starting_states(
+def _chained(
     days: DataFrame,
     rule: SessionRule,
     keys: Sequence[str],
     order: Sequence[str],
     resume: DataFrame | None,
+    results: Sequence[str] = (STATE, STRIKES),
 ) -> DataFrame:
     if resume is None:
         days = days.withColumn(STATE, F.lit(None).cast(STATE_TYPE))
     else:
         days = days.join(resume, list(keys), "left")
     days = days.withColumns({"_idle": F.lit(rule.idle), "_cap": F.lit(rule.cap)})
-    return chain_days(days, keys, order, rule.unit).select(*keys, *order, STATE)
+    return chain_days(days, keys, order, rule.unit).select(*keys, *order, *results)
 
 
 def click_minutes(clicks: DataFrame, *more: Column) -> DataFrame:
@@ -142,19 +146,38 @@ def sessionize_minutes(
     ``keys`` may name further columns, never null, that divide a user's minutes into separate
     histories. ``resume`` holds a ``session_state`` for each history that these minutes continue.
     """
-    if rule.wall_clock:
-        raise ValueError("A wall-clock session can end inside a minute; use sessionize()")
+    _require_whole_minutes(rule)
     day, days = [*keys, "click_date"], minutes_by_date(minutes, keys)
-    states = _starting_states(days, rule, keys, ["click_date"], resume)
-    steps = days.join(states, day, "left").select(*day, STATE, F.inline("_minutes"))
+    states = _chained(days, rule, keys, ["click_date"], resume)
+    steps = days.join(states, day, "left").select(*day, STATE, STRIKES, F.inline("_minutes"))
     return apply_rule(steps, _MINUTE_OF_CLICKS, rule, day, ["first_click"])
 
 
 def minute_activity(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """The sessionized minutes of a click log: the input of most reports."""
+    """The sessionized minutes of a click log: the input of reports on whole sessions."""
     return sessionize_minutes(click_minutes(clicks), rule)
 
 
+def total_minutes_by_date(
+    minutes: DataFrame, rule: SessionRule = DEFAULT_RULE, keys: Sequence[str] = (USER,)
+) -> DataFrame:
+    """The ``sessions`` opened and ``active_minutes`` earned per history and ``click_date``."""
+    _require_whole_minutes(rule)
+    days = minutes_by_date(minutes.select(*keys, "first_click", "last_click"), keys)
+    totals = _chained(days, rule, keys, ["click_date"], None, ["sessions", "earned"])
+    return totals.withColumnRenamed("earned", "active_minutes")
+
+
+def daily_activity(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
+    """Each user's ``sessions`` and ``active_minutes`` on each ``click_date`` with a click."""
+    return total_minutes_by_date(click_minutes(clicks), rule)
+
+
+def _require_whole_minutes(rule: SessionRule) -> None:
+    if rule.wall_clock:
+        raise ValueError("A wall-clock session can end inside a minute; use sessionize()")
+
+
 def roll_up_sessions(activity: DataFrame) -> DataFrame:
     """One row per session of :func:`minute_activity`."""
     return activity.groupBy(USER, "session_number").agg(

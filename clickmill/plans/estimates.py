@@ -10,7 +10,7 @@ from clickmill.models.returns import predict_returns
 from clickmill.models.robots import score_robots
 from clickmill.models.segments import segment_users
 from clickmill.models.timeout import fit_gap_mixture
-from clickmill.operators.sessions import minute_activity
+from clickmill.operators.sessions import daily_activity, minute_activity
 from clickmill.reports import estimates
 from clickmill.reports.activity import sessions_per_day
 from clickmill.reports.engagement import user_totals
@@ -68,5 +68,5 @@ def robot_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sessions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per day predicted two weeks past the cutoff, beside what happened."""
-    daily = sessions_per_day(minute_activity(load(spark, data_dir, "click_log")))
+    daily = sessions_per_day(daily_activity(load(spark, data_dir, "click_log")))
     return forecast_sessions(daily, PREDICTION_CUTOFF)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators import sessions
 from clickmill.operators.session_rule import SessionRule
-from clickmill.operators.sessions import TIME, USER, minute_activity
+from clickmill.operators.sessions import TIME, USER, daily_activity, minute_activity
 from clickmill.plans.shared_sql import (
     CLICK_DATE,
     LABELLED_CLICKS,
@@ -66,7 +66,7 @@ FROM {labelled_clicks_sql(idle=1800, cap=7200, unit=1)}"""
 
 def sessions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sessions that open on each date."""
-    return activity.sessions_per_day(minute_activity(load(spark, data_dir, "click_log")))
+    return activity.sessions_per_day(daily_activity(load(spark, data_dir, "click_log")))
 
 
 SESSIONS_PER_DAY_SQL = f"""
@@ -86,7 +86,7 @@ FROM {LABELLED_CLICKS} GROUP BY user_id, session_number, day_of_month"""
 
 def user_time_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's active minutes per calendar date."""
-    return activity.user_time_per_day(minute_activity(load(spark, data_dir, "click_log")))
+    return activity.user_time_per_day(daily_activity(load(spark, data_dir, "click_log")))
 
 
 USER_TIME_PER_DAY_SQL = f"""
@@ -95,7 +95,7 @@ SELECT user_id, click_date, {TOTAL_MINUTES} FROM {LABELLED_CLICKS} GROUP BY ALL"
 
 def user_time_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's active minutes per calendar month."""
-    return activity.user_time_per_month(minute_activity(load(spark, data_dir, "click_log")))
+    return activity.user_time_per_month(daily_activity(load(spark, data_dir, "click_log")))
 
 
 USER_TIME_PER_MONTH_SQL = f"""
@@ -105,7 +105,7 @@ FROM {LABELLED_CLICKS} GROUP BY ALL"""
 
 def user_time_by_day_and_month_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's active minutes by day of the month and by month of the year."""
-    return activity.user_time_by_period_number(minute_activity(load(spark, data_dir, "click_log")))
+    return activity.user_time_by_period_number(daily_activity(load(spark, data_dir, "click_log")))
 
 
 USER_TIME_BY_DAY_AND_MONTH_NUMBER_SQL = f"""
@@ -118,7 +118,7 @@ SELECT user_id, 'month', CAST(month(click_date) AS INT), {TOTAL_MINUTES} FROM cl
 
 def top_users_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users with the most active minutes in each month."""
-    return activity.top_users_per_month(minute_activity(load(spark, data_dir, "click_log")))
+    return activity.top_users_per_month(daily_activity(load(spark, data_dir, "click_log")))
 
 
 TOP_USERS_PER_MONTH_SQL = f"""

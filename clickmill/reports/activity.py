@@ -1,7 +1,8 @@
 """Sessions and active time by calendar period.
 
-Unless noted, ``activity`` may be either ``minute_activity`` or the rows of a session table. A gap
-is credited to the click that ends it, so one that spans midnight counts toward the later date.
+Unless noted, ``activity`` may be ``daily_activity``, which is the cheapest, ``minute_activity`` or
+the rows of a session table. A gap is credited to the click that ends it, so one that spans midnight
+counts toward the later date.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,14 +10,22 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.times import DAY, period_number
 from clickmill.operators.session_rule import DEFAULT_RULE, SessionRule
-from clickmill.operators.sessions import TIME, USER, click_minutes, sessionize_minutes
+from clickmill.operators.sessions import (
+    DAILY_COLUMNS,
+    TIME,
+    USER,
+    click_minutes,
+    total_minutes_by_date,
+)
 
 
 def sessions_per_day(activity: DataFrame) -> DataFrame:
     """How many sessions open on each date."""
-    opening = activity.where("is_session_start")
-    return opening.groupBy(F.col("click_date").alias("session_date")).agg(
-        F.count("*").alias("sessions")
+    opened = "sessions" if _is_daily(activity) else "int(is_session_start)"
+    return (
+        activity.where(f"{opened} > 0")
+        .groupBy(F.col("click_date").alias("session_date"))
+        .agg(F.expr(f"sum({opened}) AS sessions"))
     )
 
 
@@ -31,6 +40,8 @@ def clicks_per_session_day(minutes: DataFrame) -> DataFrame:
 
 def user_time_per_day(activity: DataFrame) -> DataFrame:
     """Each user's active minutes on each date with a click."""
+    if _is_daily(activity):
+        return activity.select(USER, "click_date", "active_minutes")
     return _total_minutes(activity, "click_date")
 
 
@@ -51,7 +62,7 @@ def user_time_by_period_number(activity: DataFrame) -> DataFrame:
 
 
 def standard_reports(activity: DataFrame) -> DataFrame:
-    """Sessions per day and users' time per day and month, stacked under the reports' names."""
+    """Sessions per day and users' time per day and month, stacked, from labelled rows."""
     daily = activity.groupBy(USER, "click_date").agg(
         F.count_if("is_session_start").alias("sessions"), F.sum("active_minutes").alias("minutes")
     )
@@ -97,11 +108,11 @@ def late_click_restatement(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE)
             AS (view, first_click, last_click)""",
     )
     return (
-        sessionize_minutes(views.where("first_click IS NOT NULL"), rule, [USER, "view"])
+        total_minutes_by_date(views.where("first_click IS NOT NULL"), rule, [USER, "view"])
         .groupBy(USER, "click_date")
         .agg(
-            F.expr("count_if(view = 'before' AND is_session_start) AS sessions_before"),
-            F.expr("count_if(view = 'after' AND is_session_start) AS sessions_after"),
+            F.expr("sum(IF(view = 'before', sessions, 0)) AS sessions_before"),
+            F.expr("sum(IF(view = 'after', sessions, 0)) AS sessions_after"),
             F.expr("sum(IF(view = 'before', active_minutes, 0)) AS minutes_before"),
             F.expr("sum(IF(view = 'after', active_minutes, 0)) AS minutes_after"),
         )
@@ -109,5 +120,9 @@ def late_click_restatement(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE)
     )
 
 
+def _is_daily(activity: DataFrame) -> bool:
+    return activity.columns == DAILY_COLUMNS
+
+
 def _total_minutes(activity: DataFrame, *periods: str) -> DataFrame:
     return activity.groupBy(USER, *periods).agg(F.sum("active_minutes").alias("active_minutes"))

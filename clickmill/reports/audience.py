@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.times import MICROS_PER_SECOND, period_number, utc_date
 from clickmill.operators.session_rule import DEFAULT_RULE, SessionRule
-from clickmill.operators.sessions import TIME, USER, minute_activity, valid_clicks
+from clickmill.operators.sessions import TIME, USER, daily_activity, valid_clicks
 from clickmill.operators.timeline import Timeline
 from clickmill.reports.activity import sessions_per_day
 from clickmill.sources.scratch import materialize
@@ -123,7 +123,7 @@ def traffic_anomalies(
 
     A date is judged only if all four of those days had sessions.
     """
-    history = sessions_per_day(minute_activity(clicks, rule)).selectExpr(
+    history = sessions_per_day(daily_activity(clicks, rule)).selectExpr(
         "*", "explode(sequence(0, 4)) AS weeks_ago"
     )
     return (

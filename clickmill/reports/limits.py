@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.times import MINUTE
 from clickmill.operators.session_days import chain_days
-from clickmill.operators.session_rule import STATE, STATE_TYPE
+from clickmill.operators.session_rule import STATE, STATE_TYPE, STRIKES
 from clickmill.operators.sessions import USER, click_minutes, minutes_by_date
 
 
@@ -36,7 +36,7 @@ def session_limit_sweep(
         .groupBy(*limits)
         .agg(
             F.expr("nvl(sum(sessions), 0) AS sessions"),
-            F.expr("nvl(sum(cap_splits), 0) AS cap_splits"),
+            F.expr(f"nvl(sum(array_size({STRIKES})), 0) AS cap_splits"),
             F.expr("nvl(sum(earned), 0) AS active_minutes"),
         )
     )

@@ -62,10 +62,10 @@ def sessions(clicks: Iterable[tuple], rule: SessionRule = SessionRule()) -> list
     ]
 
 
-def day_totals(clicks: Iterable[tuple]) -> Counter:
+def day_totals(clicks: Iterable[tuple], rule: SessionRule = SessionRule()) -> Counter:
     """(user, date, sessions, active minutes) for each user's dates."""
     totals = defaultdict(lambda: [0, 0])
-    for click in label(clicks):
+    for click in label(clicks, rule):
         day = totals[click.user_id, click.click_timestamp.date()]
         day[0] += click.is_session_start
         day[1] += click.earned

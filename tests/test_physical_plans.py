@@ -78,6 +78,12 @@ def test_sessions_take_one_scan_and_gather_no_more_than_a_day(final_plan, name):
     assert gathering and all("_day#" in line or "click_date#" in line for line in gathering)
 
 
+@pytest.mark.parametrize("name", ["sessions_per_day", "user_time_per_day", "user_time_per_month"])
+def test_daily_totals_label_nothing(query_plan, name):
+    plan = query_plan(name)
+    assert "Join" not in plan and "Window" not in plan
+
+
 @pytest.mark.parametrize("name", ["nth_click", "dedup_events_by_key", "top_users_per_month"])
 def test_surplus_rows_are_dropped_before_the_shuffle(query_plan, name):
     limits = [line for line in query_plan(name).splitlines() if "WindowGroupLimit" in line]

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from clickmill import SessionRule, minute_activity, roll_up_sessions, sessionize
+from clickmill import SessionRule, daily_activity, minute_activity, roll_up_sessions, sessionize
 from clickmill.operators.timeline import SLICE, Timeline
 from clickmill.reports import activity
 from clickmill.reports.limits import session_limit_sweep
@@ -124,6 +124,13 @@ def test_minutes_give_the_same_sessions_as_clicks(spark, rule):
     assert bag(sessions.drop("session_number")) == Counter(brute_force.sessions(clicks, rule))
 
 
+@pytest.mark.parametrize("rule", [rule for rule in RULES if not rule.wall_clock], ids=repr)
+def test_days_have_the_totals_of_their_clicks(spark, rule):
+    clicks = random_clicks(seed=5)
+    days = daily_activity(click_frame(spark, clicks), rule)
+    assert bag(days) == brute_force.day_totals(clicks, rule)
+
+
 @pytest.fixture
 def never_idle(spark):
     """Weeks without a pause, whose days reach the chain in several small batches."""
@@ -146,6 +153,7 @@ def test_a_history_without_pauses_is_carried_from_day_to_day(spark, never_idle,
         log, expected = click_frame(spark, never_idle), brute_force.sessions(never_idle, rule)
         sessions = roll_up_sessions(minute_activity(log, rule))
         assert bag(sessions.drop("session_number")) == Counter(expected)
+        assert bag(daily_activity(log, rule)) == brute_force.day_totals(never_idle, rule)
         [swept] = session_limit_sweep(log, [rule.idle], [rule.cap]).collect()
         assert swept.sessions == len(expected)
         assert swept.active_minutes == sum(session[-1] for session in expected)
