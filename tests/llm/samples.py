@@ -64,6 +64,25 @@ def repetitive_corpus(seed: int) -> list[tuple]:
     ]
 
 
+def overlapping_cuts(seed: int, window: int, separator: str = " ") -> list[tuple]:
+    """(id, text) rows cut from a few sequences, so that repeats begin and end at every offset.
+
+    The sequences range from two symbols, in which much recurs by chance, to all-different ones.
+    """
+    chance, texts = random.Random(seed), []
+    for symbols in [2, 3, 26, 2000] * 50:
+        period = chance.choice([2, 7, window - 1, *[4 * window] * 6])
+        alphabet = words(chance, symbols) if separator else "abcdefghijklmnopqrstuvwxyz"[:symbols]
+        sequence = (chance.choices(alphabet, k=period) * 2 * window)[: 4 * window]
+        for _ in range(chance.randint(1, 4)):
+            start = chance.randint(0, window)
+            length = window + chance.choice([-1, 0, 0, 1, 2, chance.randint(0, 2 * window)])
+            before, after = (words(chance, chance.choice([0, 0, 1, 9])) for _ in "ab")
+            texts.append(separator.join(before + sequence[start : start + length] + after))
+    chance.shuffle(texts)
+    return list(enumerate(texts))
+
+
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of id, text and perhaps source, over several partitions and with clashing columns."""
     rows = [(*row, "web")[:3] for row in rows]

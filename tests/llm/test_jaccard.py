@@ -12,7 +12,7 @@ from clickmill.llm.jaccard import (
     with_near_duplicate_groups,
 )
 from tests.llm import brute_force
-from tests.llm.samples import collect_checked, documents, repetitive_corpus
+from tests.llm.samples import collect_checked, documents, overlapping_cuts, repetitive_corpus
 from tests.samples import bag
 
 
@@ -36,6 +36,15 @@ def test_groups_match_brute_force(spark):
     )
 
 
+def test_groups_are_exact_among_shifted_and_periodic_texts(spark):
+    rows = overlapping_cuts(2, 40)
+    ids, sets = [row[0] for row in rows], [brute_force.shingles(row[1], 5) for row in rows]
+    groups = brute_force.smallest_reachable(ids, brute_force.jaccard_links(sets, 0.8))
+    assert len(set(groups)) < len(set(map(frozenset, sets)))
+    result = with_near_duplicate_groups(documents(spark, rows))
+    assert bag(result, "doc_id", "component_id") == Counter(zip(ids, groups))
+
+
 def test_pairs_match_brute_force_when_ranks_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_TILE_GROUPS", 8)
     texts = list(dict.fromkeys(text for _, text in repetitive_corpus(4) if text))

@@ -7,7 +7,7 @@ import pytest
 
 from clickmill.llm.repeated_passages import remove_repeated_passages
 from tests.llm import brute_force
-from tests.llm.samples import collect_checked, documents, repetitive_corpus, words
+from tests.llm.samples import collect_checked, documents, overlapping_cuts, repetitive_corpus, words
 
 
 @pytest.mark.parametrize(("window", "shard_chars"), [(50, 1 << 19), (7, 300)])
@@ -19,6 +19,14 @@ def test_matches_brute_force_however_it_is_sharded(spark, window, shard_chars):
     )
 
 
+def test_repeats_are_exact_wherever_they_begin_and_end(spark):
+    rows = overlapping_cuts(1, 50)
+    result = remove_repeated_passages(documents(spark, rows), shard_chars=5000).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in result) == Counter(
+        brute_force.without_passages(rows, 50)
+    )
+
+
 def test_locates_a_passage_that_most_documents_have(spark):
     passage = " ".join(words(random.Random(1), 60))
     rows = [(n, f"{'w ' * (n % 7)}a{n} {passage} b{n}") for n in range(300)]

@@ -7,7 +7,7 @@ import pytest
 
 from clickmill.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
-from tests.llm.samples import collect_checked, documents, repetitive_corpus
+from tests.llm.samples import collect_checked, documents, overlapping_cuts, repetitive_corpus
 
 
 def around_the_threshold(size: int) -> list[tuple]:
@@ -28,7 +28,7 @@ def around_the_threshold(size: int) -> list[tuple]:
 
 @pytest.mark.parametrize("size", [400, 23])
 def test_matches_brute_force(spark, size):
-    rows = repetitive_corpus(size) + around_the_threshold(size)
+    rows = repetitive_corpus(size) + around_the_threshold(size) + overlapping_cuts(size, size, "")
     result = collect_checked(remove_repeated_bytes(documents(spark, rows), size))
     assert Counter(
         (row.doc_id, row.n_bytes, row.n_removed, len(row.removed), bytes(row.kept_bytes))
