@@ -39,8 +39,9 @@ class Feed:
             self._offset += 1
         self.publish(frame(self.spark, records, RECORD_SCHEMA))
 
-    def messages(self, start: str = "earliest") -> DataFrame:
-        return Subscription(self.source, ["t"], start).read(self.spark, self.run.checkpoint)
+    def messages(self, start: str = "earliest", **options: str) -> DataFrame:
+        subscription = Subscription(self.source, ["t"], start, options)
+        return subscription.read(self.spark, self.run.checkpoint)
 
 
 def drain_with_replay(start: Callable[[], StreamingQuery]) -> None:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill.sources import catalog
 from clickmill.streaming import ingest, restaurants
@@ -15,6 +16,9 @@ from tests import brute_force
 from tests.samples import at, bag, frame
 from tests.streams import Feed, drain_with_replay
 
+BATCHES = 20
+ONE_BY_ONE = {"maxFilesPerTrigger": "1"}
+
 
 @pytest.fixture
 def feed(spark, tmp_path):
@@ -99,3 +103,76 @@ def test_sessions_write_each_minute_once(feed, small_tiers):
     horizon = at(4 * 86_400 - 3600 - 1200)
     final = [session for session in brute_force.sessions(clicks) if session[2] < horizon]
     assert bag(read_batches(feed.spark, output, FINISHED_SCHEMA)) == Counter(final)
+
+
+def writes_per_batch(feed, start) -> tuple[list[int], list[int]]:
+    """Drain the feed; count the rows in new files after each plain and each compacting batch."""
+    foreach_batch, seen, written = DataStreamWriter.foreachBatch, stored_files(feed), []
+
+    def counting_foreach_batch(writer, process):
+        def process_and_count(rows, number):
+            process(rows, number)
+            new = {file: size for file, size in stored_files(feed).items() if file not in seen}
+            seen.update(new)
+            written.append(sum(new.values()))
+
+        return foreach_batch(writer, process_and_count)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", counting_foreach_batch)
+        start().awaitTermination()
+    assert len(written) == BATCHES
+    return [rows for number, rows in enumerate(written, 1) if number % 8], written[7::8]
+
+
+def test_twenty_upserts_cost_the_same_whatever_is_stored(feed, table_name):
+    table = restaurants.live_collection(feed.spark, table_name, feed.folder("table"), divisions=2)
+    for batch in range(BATCHES):
+        feed.send([{"restaurant_id": f"r{batch}-{n}", "name": "New"} for n in range(40)])
+    messages = feed.messages(**ONE_BY_ONE)
+    plain, compacting = writes_per_batch(
+        feed, lambda: restaurants.apply_changes(messages, table, feed.run)
+    )
+    assert set(plain) == {40} and set(compacting) == {8 * 40}
+    assert restaurants.current_restaurants(table).count() == BATCHES * 40
+
+
+def test_twenty_batches_of_messages_write_only_the_new_ones(feed, table_name):
+    table = ingest.distinct_message_table(feed.spark, table_name, feed.folder("table"))
+    for batch in range(BATCHES):
+        feed.send([f"message {number}" for number in range(3 * (batch + 1))])
+    messages = feed.messages(**ONE_BY_ONE)
+    plain, compacting = writes_per_batch(
+        feed, lambda: ingest.dedup_messages(messages, table, feed.run)
+    )
+    assert set(plain) == {3} and set(compacting) == {8 * 3}
+    assert list(bag(table.read(), "msg_value").values()) == [1] * 3 * BATCHES
+
+
+def twenty_days(feed) -> list[tuple]:
+    """Publish a load per day of a user who never pauses, and return the clicks."""
+    days = [range(day * 86_400, (day + 1) * 86_400, 1200) for day in range(BATCHES)]
+    for seconds in days:
+        feed.publish(frame(feed.spark, [(at(s), "u", at(s)) for s in seconds], "click_log"))
+    return [("u", at(second)) for seconds in days for second in seconds]
+
+
+def test_twenty_unbroken_days_restate_no_more_than_the_first(feed, table_name):
+    clicks, stream = twenty_days(feed), read_click_stream(feed.spark, feed.source, **ONE_BY_ONE)
+    report = daily_time_table(feed.spark, table_name, feed.folder("report"), "month")
+    plain, compacting = writes_per_batch(feed, lambda: track_daily_time(stream, report, feed.run))
+    assert set(plain) == {72 + 2} and max(compacting) <= 8 * (72 + 2)
+    days = current_days(report.read()).select("user_id", "click_date", "sessions", "active_minutes")
+    assert bag(days) == brute_force.day_totals(clicks)
+
+
+def test_twenty_unbroken_days_of_sessions_cost_alike(feed):
+    clicks, stream = twenty_days(feed), read_click_stream(feed.spark, feed.source, **ONE_BY_ONE)
+    output, quarantine = feed.folder("sessions"), feed.folder("rejected")
+    plain, compacting = writes_per_batch(
+        feed, lambda: emit_sessions(stream, output, quarantine, feed.run)
+    )
+    assert max(plain) < 1.25 * 72 and max(compacting) < 3.25 * 72
+    horizon = at((BATCHES - 1) * 86_400 - 3600 - 1200)
+    final = [session for session in brute_force.sessions(clicks) if session[2] < horizon]
+    assert bag(read_batches(feed.spark, output, FINISHED_SCHEMA)) == Counter(final)
