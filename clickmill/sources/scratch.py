@@ -12,7 +12,12 @@ from clickmill.sources.filesystem import OwnFolder
 from clickmill.sources.folders import save_parquet
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = (
+    # Nothing can need a stored step's shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    # By default Spark leaves a hot join key in one task if that saves a later grouping its shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
 
 
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
@@ -70,14 +75,19 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    """Save rows, and have Spark release their shuffle files, which nothing can need again."""
+    """Save rows with the ``_WRITE_SETTINGS`` turned on, and leave the session as it was."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, True)
+    before = {name: settings.get(name, None) for name in _WRITE_SETTINGS}
+    for name in before:
+        settings.set(name, True)
     try:
         return save_parquet(rows, f"{folder}/rows")
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)
 
 
 def _shared_folder(spark: SparkSession) -> str:

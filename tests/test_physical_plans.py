@@ -5,10 +5,12 @@ import io
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickmill.jobs import session_tables
 from clickmill.plans import named_queries
 from clickmill.reports.activity import user_time_per_day
+from clickmill.sources.scratch import materialize
 from tests.samples import at, click_frame
 
 # The most shuffles that each query may take when no key is busy.
@@ -102,3 +104,33 @@ def test_the_bucketed_table_needs_no_shuffle_and_prunes_lookups(spark, table_nam
     lookup = plan_of(session_tables.look_up_user(table, "u", date(2024, 1, 31), date(2024, 1, 31)))
     assert "PartitionFilters: []" not in lookup
     assert "EqualTo(user_id,u)" in lookup
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Make a few kilobytes too much to broadcast, and too much for one task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_a_stored_step_splits_a_hot_join_key_that_it_also_groups_by(spark, small_partitions):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("IF(id % 4 = 0, id, -1) AS key", "id")
+    joined = rows.join(spark.range(-1, 40_000).toDF("key"), "key")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task")
+    grouped = tasks.agg(F.count("*").alias("share"), F.max("id"))
+
+    def hot_shares(result) -> list[int]:
+        return [row.share for row in result.collect() if row.key == -1]
+
+    before = spark.conf.getAll
+    shares = hot_shares(materialize(grouped))
+    assert sum(shares) == 30_000 and max(shares) < 10_000
+    assert spark.conf.getAll == before and hot_shares(grouped) == [30_000]
