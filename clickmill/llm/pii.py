@@ -74,6 +74,21 @@ def _is_iban(match: Column) -> Column:
     return F.length(compact).between(15, 34) & (F.aggregate(characters, F.lit(0), append) == 1)
 
 
+# The countries whose account numbers fill their last group of four, by the groups after the first.
+# Only the country tells such a number from one that goes on with the next word.
+_IBAN_FULL_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_GROUP = "(?: ?[A-Z0-9]{4})"
+_IBAN_ENDINGS = [
+    *(f"(?<=(?:{codes})..){_IBAN_GROUP}{{{count}}}" for count, codes in _IBAN_FULL_GROUPS.items()),
+    _IBAN_GROUP + "{2,7}(?: ?[A-Z0-9]{1,3})?",
+]
+
 _PHONE_HINTS = "phone|telephone|tel|call|mobile|cell|fax"
 _NUMBER_DOUBTS = "order|invoice|serial|tracking|isbn|sku"
 
@@ -118,7 +133,7 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        r"\b[A-Z]{2}[0-9]{2}(?:" + "|".join(_IBAN_ENDINGS) + r")\b",
         0.8,
         hints="iban|account|bank|transfer",
         doubts=_NUMBER_DOUBTS,

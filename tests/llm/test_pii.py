@@ -43,6 +43,17 @@ def test_checksums_and_context_decide_the_added_kinds(spark):
     assert found == cases
 
 
+def test_an_account_number_ends_before_the_word_that_follows_it(spark):
+    cases = {
+        "BE68 5390 0754 7034 BIC GKCCBEBB": "[IBAN] BIC GKCCBEBB",
+        "AT611904300234573201 EUR 20": "[IBAN] EUR 20",
+        "ES91 2100 0418 4502 0005 1332 2024": "[IBAN] 2024",
+        "GB82 WEST 1234 5698 7654 32 BANK": "[IBAN] BANK",
+        "BE68539007547034 BE68539007547034": "[IBAN] [IBAN]",
+    }
+    assert {row.text: row.redacted_text for row in search(spark, cases)} == cases
+
+
 def test_overlapping_spans_get_one_placeholder(spark):
     cases = {
         f"é🦩 a@b.example, {CARD}!": "é🦩 [EMAIL], [CARD]!",
