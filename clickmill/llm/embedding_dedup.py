@@ -8,14 +8,16 @@ range of it. A vector therefore *visits* every cell whose border is that close,
 its residents with its residents and visitors, apart from all other cells.
 
 Identical vectors are joined once and counted. A crowded cell is cut into tiles of bounded size,
-and a tile reports only a count and one link per vector, never the pairs.
+and a tile reports only a count and one link per vector, never the pairs. Tiles are large, so that
+a shuffled vector meets many others, and are worked through in small blocks.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.batches import arrow_schema, bounds_of, from_lists
@@ -24,19 +26,19 @@ from clickmill.sources.scratch import Scratch
 
 # More than any rounding error in a distance, so that rounding cannot cost a visit.
 _SLACK = 1e-7
-_PLACED = """space BIGINT, node BIGINT, weight BIGINT, vector ARRAY<DOUBLE>, home INT,
-    visits ARRAY<INT>"""
+_BLOCK_PAIRS = 1 << 20
+_PLACED = "space BIGINT, node BIGINT, weight BIGINT, vector {}, home INT, visits ARRAY<INT>"
 _TALLIES = "node BIGINT, links BIGINT, linked BIGINT"
 
 
 def with_embedding_groups(
-    vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 1024, max_pivots: int = 1000
+    vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 8192, max_pivots: int = 4096
 ) -> DataFrame:
     """Link rows of equal ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
 
     Adds ``n_links`` (other rows linked directly), ``component_id`` (the smallest ``vec_id`` that
-    links lead to) and ``kept`` (whether that is the row's own id). A label gets a pivot for every
-    ``tile_rows`` vectors, up to ``max_pivots``; neither number changes the result.
+    links lead to) and ``kept`` (whether that is the row's own id). A label draws about two pivots
+    for every ``tile_rows`` vectors, up to about ``max_pivots``; neither number changes the result.
 
     A null label, or a vector that is null, empty, zero or has a null or non-finite component, links
     with nothing, and vectors of different lengths never link. Every row is a vector of its own,
@@ -44,8 +46,12 @@ def with_embedding_groups(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("The threshold must be a cosine")
+    if tile_rows < 1 or max_pivots < 1:
+        raise ValueError("Tiles and pivots must be counted in positive numbers")
     carrier = Carrier(vectors, "vec_id", "embedding", "label")
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is widened in the tasks, after the shuffles.
+    single = dict(carrier.rows.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding") if single else F.col("embedding").cast("array<double>")
     usable = (
         F.col("label").isNotNull()
         & F.forall(vector, lambda value: F.abs(value) < math.inf)
@@ -84,16 +90,20 @@ def with_embedding_groups(
     return carrier.restore(rows, "n_links", "component_id", "kept")
 
 
-def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors and their lengths, each scaled by a power of two so that none overflows."""
+def _matrix(table: pa.Table) -> np.ndarray:
+    """The vectors in double precision, each scaled by a power of two so that none overflows."""
     values = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-    return values, np.linalg.norm(values, axis=1, keepdims=True)
+    values = values.astype(np.float64)
+    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _cosines(one: pa.Table, other: pa.Table) -> np.ndarray:
-    (left, left_lengths), (right, right_lengths) = _matrix(one), _matrix(other)
-    return left @ right.T / (left_lengths * right_lengths.T)
+def _cosine_blocks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few rows of ``left`` at a time, and their cosines with all of ``right``."""
+    left_lengths, right_lengths = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
+    step = max(1, _BLOCK_PAIRS // len(right))
+    for first in range(0, len(left), step):
+        block = slice(first, first + step)
+        yield block, left[block] @ right.T / np.outer(left_lengths[block], right_lengths)
 
 
 def _place(
@@ -101,35 +111,44 @@ def _place(
 ) -> DataFrame:
     """Each vector's ``space`` (its label and length), ``home`` cell and the cells it ``visits``."""
     half_range = math.sqrt(2 - 2 * threshold) / 2
-    schema = arrow_schema(_PLACED)
+    placed = _PLACED.format(dict(points.dtypes)["vector"])
+    schema = arrow_schema(placed)
 
     def place(chunk: pa.Table, pivots: pa.Table) -> pa.Table:
         if not len(chunk):
             return schema.empty_table()
-        pivots = pivots.sort_by("pivot")
-        cosines = _cosines(chunk, pivots)
-        homes = cosines.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * _cosines(pivots, pivots), 0))
-        # The distance to a border is the difference in cosine over the distance of the pivots.
-        near = cosines.max(axis=1, keepdims=True) - cosines <= half_range * apart[homes] + _SLACK
-        near[np.arange(len(chunk)), homes] = False
-        visits = pa.ListArray.from_arrays(bounds_of(near.sum(axis=1)), np.nonzero(near)[1])
+        found = _find_cells(_matrix(chunk), _matrix(pivots.sort_by("node")), half_range)
+        homes, counts, visited = map(np.concatenate, zip(*found))
+        visits = pa.ListArray.from_arrays(bounds_of(counts), visited)
         return pa.table([*chunk.select(schema.names[:4]).columns, homes, visits], schema=schema)
 
     points = points.withColumn("length", F.size("vector"))
-    chunks = F.ceil(F.count("*") / tile_rows).alias("chunks")
-    spaces = points.groupBy("label", "length").agg(chunks)
+    spaces = points.groupBy("label", "length").agg(
+        F.expr("count(*) AS vectors"),
+        F.expr("min(key) AS first_pivot"),
+        F.expr(f"least(ceil(2 * count(*) / {tile_rows}), {max_pivots}) AS pivots"),
+        F.expr(f"ceil(count(*) / {tile_rows}) AS chunks"),
+    )
     spaces = scratch.store(spaces.withColumn("space", F.monotonically_increasing_id()))
     points = look_up(points, spaces, ["label", "length"])
-    draw = F.row_number().over(Window.partitionBy("space").orderBy("key"))
-    pivots = scratch.store(
-        points.select("space", "chunks", "vector", draw.alias("pivot"))
-        .where(f"pivot <= {max_pivots} AND pivot <= chunks")
-    )
+    drawn = points.where("key = first_pivot OR pmod(xxhash64(key), vectors) < pivots - 1")
+    pivots = scratch.store(drawn.select("space", "chunks", "node", "vector"))
     pivots = pivots.withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
     points = points.selectExpr(*schema.names[:4], "pmod(xxhash64(key), chunks) AS chunk")
     pairs = points.groupBy("space", "chunk").cogroup(pivots.groupBy("space", "chunk"))
-    return pairs.applyInArrow(place, _PLACED)
+    return pairs.applyInArrow(place, placed)
+
+
+def _find_cells(vectors: np.ndarray, pivots: np.ndarray, half_range: float) -> Iterator[tuple]:
+    """Per block of vectors: their homes, how many cells each visits, and those cells."""
+    pivots = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
+    for _, cosines in _cosine_blocks(vectors, pivots):
+        homes = cosines.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * pivots[homes] @ pivots.T, 0))
+        # The distance to a border is the difference in cosine over the distance of the pivots.
+        near = cosines.max(axis=1, keepdims=True) - cosines <= half_range * apart + _SLACK
+        near[np.arange(len(homes)), homes] = False
+        yield homes, near.sum(axis=1), np.nonzero(near)[1]
 
 
 def _join_cells(placed: DataFrame, threshold: float, tile_rows: int, scratch: Scratch) -> DataFrame:
@@ -139,15 +158,16 @@ def _join_cells(placed: DataFrame, threshold: float, tile_rows: int, scratch: Sc
     def join_tile(residents: pa.Table, probes: pa.Table) -> pa.Table:
         if not len(residents) or not len(probes):
             return schema.empty_table()
-        close = (_cosines(residents, probes) >= threshold) & _counted_here(residents, probes)
-        rows, columns = np.nonzero(close)
         both = pa.concat_tables(side.select(["node", "weight"]) for side in (residents, probes))
         nodes, firsts, numbers = np.unique(both["node"].to_numpy(), True, True)
-        pairs = np.column_stack([numbers[rows], numbers[len(residents) + columns]])
-        weights = both["weight"].to_numpy()[firsts]
-        links = np.bincount(pairs.ravel(), weights[pairs[:, ::-1]].ravel(), len(nodes))
-        tally = pa.table([nodes, links, nodes[_roots(pairs, len(nodes))]], schema=schema)
-        return tally.filter(links > 0)
+        weights = both["weight"].to_numpy()[firsts].astype(np.float64)
+        links, roots = np.zeros(len(nodes)), np.arange(len(nodes))
+        for rows, columns, close in _close_blocks(residents, probes, threshold):
+            ones, others = numbers[rows], numbers[len(residents) + columns]
+            links[ones] += close @ weights[others]
+            links[others] += weights[ones] @ close
+            roots = _connect(roots, ones, others, close)
+        return pa.table([nodes, links, nodes[roots]], schema=schema).filter(links > 0)
 
     members = placed.selectExpr("*", "explode(array_append(visits, home)) AS cell")
     cells = members.groupBy("space", "cell").agg(
@@ -171,26 +191,40 @@ def _join_cells(placed: DataFrame, threshold: float, tile_rows: int, scratch: Sc
     return tiles.applyInArrow(join_tile, _TALLIES)
 
 
-def _counted_here(residents: pa.Table, probes: pa.Table) -> np.ndarray:
-    """Which pairs of a tile to count, so that each pair is counted once over all tiles.
+def _close_blocks(residents: pa.Table, probes: pa.Table, threshold: float) -> Iterator[tuple]:
+    """Some residents, some probes and the matrix of their links, each link once over all tiles.
 
     Two residents meet twice, and so do two vectors that visit each other's cells.
     """
     cell, homes = residents["home"][0].as_py(), probes["home"].to_numpy()
-    rows, visited = from_lists(residents["visits"].combine_chunks())
-    met_earlier = np.zeros((len(residents), cell + 1), bool)
-    met_earlier[rows[visited < cell], visited[visited < cell]] = True
-    in_order = residents["node"].to_numpy()[:, None] < probes["node"].to_numpy()
-    return np.where(homes == cell, in_order, ~met_earlier[:, np.minimum(homes, cell)])
-
-
-def _roots(pairs: np.ndarray, count: int) -> np.ndarray:
-    """For each of a tile's ``count`` vectors, the first one that ``pairs`` connect it with."""
-    roots = np.arange(count)
-    while len(pairs):
-        np.minimum.at(roots, pairs.max(axis=1), pairs.min(axis=1))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        pairs = roots[pairs]
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    own_nodes, probe_nodes = residents["node"].to_numpy(), probes["node"].to_numpy()
+    visits = residents["visits"].combine_chunks()
+    for block, cosines in _cosine_blocks(_matrix(residents), _matrix(probes)):
+        close = cosines >= threshold
+        columns = np.flatnonzero(close.any(axis=0))
+        rows, visited = from_lists(visits[block])
+        met_earlier = np.zeros((len(close), cell + 1), bool)
+        met_earlier[rows[visited < cell], visited[visited < cell]] = True
+        in_order = own_nodes[block, None] < probe_nodes[columns]
+        first_meeting = ~met_earlier[:, np.minimum(homes[columns], cell)]
+        counted = np.where(homes[columns] == cell, in_order, first_meeting)
+        yield block.start + np.arange(len(close)), columns, close[:, columns] & counted
+
+
+def _connect(
+    roots: np.ndarray, ones: np.ndarray, others: np.ndarray, close: np.ndarray
+) -> np.ndarray:
+    """The first vector of each vector's group in a tile, after adding a matrix of links.
+
+    Each pass follows one link per vector to another group, so a crowd's pairs are never listed.
+    """
+    while (close := close & (roots[ones, None] != roots[others])).any():
+        by_row = np.column_stack([ones, others[close.argmax(axis=1)]])[close.any(axis=1)]
+        by_column = np.column_stack([ones[close.argmax(axis=0)], others])[close.any(axis=0)]
+        pairs = roots[np.concatenate([by_row, by_column])]
+        while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
+            np.minimum.at(roots, pairs.max(axis=1), pairs.min(axis=1))
+            while not np.array_equal(roots, roots[roots]):
+                roots = roots[roots]
+            pairs = roots[pairs]
     return roots

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from clickmill.llm import embedding_dedup
 from clickmill.llm.embedding_dedup import with_embedding_groups
 from tests.llm import brute_force
 from tests.llm.samples import collect_checked, with_clashes
@@ -28,9 +29,7 @@ def vectors() -> list[tuple]:
     return rows + [rows[3], (None, *rows[4][1:]), (None, [1.0], 5), (rows[5][0], *rows[6][1:])]
 
 
-@pytest.mark.parametrize(("tile_rows", "max_pivots"), [(1024, 1000), (16, 12)])
-def test_matches_brute_force_with_one_cell_or_many(spark, tile_rows, max_pivots):
-    rows = vectors()
+def assert_matches_brute_force(spark, rows, schema, *sizes):
     ids, links = [row[0] for row in rows], brute_force.cosine_links(rows, 0.93)
     degrees = Counter(place for link in links for place in link)
     groups = brute_force.smallest_reachable(ids, links)
@@ -38,10 +37,23 @@ def test_matches_brute_force_with_one_cell_or_many(spark, tile_rows, max_pivots)
         (vec_id, degrees[place], group, vec_id == group)
         for place, (vec_id, group) in enumerate(zip(ids, groups))
     )
-    table = with_clashes(frame(spark, rows, SCHEMA).repartition(3))
-    result = collect_checked(with_embedding_groups(table, 0.93, tile_rows, max_pivots))
+    table = with_clashes(frame(spark, rows, schema).repartition(3))
+    result = collect_checked(with_embedding_groups(table, 0.93, *sizes))
     assert Counter((r.vec_id, r.n_links, r.component_id, r.kept) for r in result) == expected
 
 
+@pytest.mark.parametrize(("tile_rows", "max_pivots"), [(1024, 1000), (16, 12)])
+def test_matches_brute_force_with_one_cell_or_many(spark, tile_rows, max_pivots):
+    assert_matches_brute_force(spark, vectors(), SCHEMA, tile_rows, max_pivots)
+
+
+def test_single_precision_matches_brute_force_across_the_blocks_of_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_BLOCK_PAIRS", 500)
+    values = np.random.default_rng(3).normal(size=(500, 7)).astype(np.float32)
+    values[:100] *= np.float32(1e30)
+    rows = [(number, vector, 0) for number, vector in enumerate(values.tolist())]
+    assert_matches_brute_force(spark, rows, SCHEMA.replace("DOUBLE", "FLOAT"), 128)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert with_embedding_groups(frame(spark, [], SCHEMA)).collect() == []
