@@ -27,7 +27,8 @@ from clickmill.llm.batches import (
     to_bytes,
     to_lists,
 )
-from clickmill.llm.frames import whole_text
+from clickmill.llm.frames import look_up, whole_text
+from clickmill.sources.scratch import materialize, materialized
 
 _AUDIT = """conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT,
     loss_sha256 STRING, formatted_chars BIGINT"""
@@ -77,9 +78,9 @@ def format_conversations(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into formatted conversations.
 
     Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``: the ``start`` and ``end`` byte of
-    each text of a trained role. A conversation is one row, unless its turn numbers run past
-    ``part_turns`` or its size past ``part_bytes``; it then continues, between turns, in further
-    rows, which sort by ``part``. So no conversation has to fit into one task.
+    each text of a trained role. A conversation is one row, unless its turns or their numbers run
+    past ``part_turns`` or its size past ``part_bytes``; it then continues, between turns, in
+    further rows, which sort by ``part``. So no conversation has to fit into one task.
 
     A null role or text is empty. Turns without a number come last, in a part of their own; ties are
     ordered by role and text; and repeated rows are repeated turns. Rows without an id form one
@@ -98,7 +99,7 @@ def format_conversations(
             "bytes": F.octet_length("role") + F.octet_length("text") + 1,
         }
     )
-    in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
+    in_order = Window.partitionBy("conv_id", "block", "run").orderBy("turn", "role", "text")
     before = F.sum("bytes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     turn = F.struct(
         "before",
@@ -106,11 +107,13 @@ def format_conversations(
         template.escape(F.col("text")).alias("text"),
         F.col("role").isin(*template.trained_roles).alias("trained"),
     )
+    piece = F.expr(f"before DIV {part_bytes} AS piece")
     parts = (
-        rows.withColumn("before", F.zeroifnull(before))
-        .groupBy("conv_id", "unnumbered", "block", F.expr(f"before DIV {part_bytes} AS piece"))
+        _with_runs(rows, part_turns)
+        .withColumn("before", F.zeroifnull(before))
+        .groupBy("conv_id", "unnumbered", "block", "run", piece)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum("bytes").alias("bytes"))
-        .selectExpr("conv_id", "struct(unnumbered, block, piece) AS part", "turns", "bytes")
+        .selectExpr("conv_id", "struct(unnumbered, block, run, piece) AS part", "turns", "bytes")
     )
     return map_slices(
         parts,
@@ -121,6 +124,24 @@ def format_conversations(
     )
 
 
+def _with_runs(rows: DataFrame, size: int) -> DataFrame:
+    """Add ``run``, which cuts a block that tied or missing turn numbers fill beyond ``size`` rows.
+
+    Such blocks are sorted across the cluster, where a serial number spreads identical rows too.
+    """
+    keyed = rows.withColumn("key", F.struct("conv_id", "block"))
+    crowded = materialize(keyed.groupBy("key").count().where(f"count > {size}").select("key"))
+    if crowded.isEmpty():
+        return rows.selectExpr("*", "0L AS run")
+    tied = look_up(keyed, crowded, ["key"]).withColumn("serial", F.monotonically_increasing_id())
+    with materialized(tied) as tied:
+        in_order = tied.orderBy("key", "turn", "role", "text", "serial")
+        run = f"monotonically_increasing_id() DIV {size} AS run"
+        cut = materialize(in_order.selectExpr(*rows.columns, run))
+    others = look_up(keyed, crowded, ["key"], "left_anti")
+    return others.selectExpr(*rows.columns, "0L AS run").union(cut)
+
+
 def _assemble(conversations: pa.Array, template: ChatTemplate) -> list[pa.Array]:
     """The formatted texts, all in one buffer, and their loss spans."""
     counts = pc.list_value_length(conversations).to_numpy()

@@ -64,6 +64,16 @@ def test_hostile_conversations_come_back_intact(spark, template, limits):
     assert bag(audit_conversations(formatted, template).drop("formatted_chars")).keys() == expected
 
 
+def test_tied_and_identical_turns_are_cut_into_parts_too(spark):
+    rows = [(None, 0, "user", f"{number:03}") for number in range(300)]
+    rows += [(None, None, "assistant", "same")] * 300 + [(1, 0, "user", "hi")] * 2
+    formatted = format_conversations(turns(spark, rows), part_turns=20)
+    *parts, other = formatted.orderBy("conv_id", "part").collect()
+    parsed = [ChatTemplate().parse(part.text) for part in [*parts, other]]
+    assert max(map(len, parsed)) <= 20 and len(parsed[-1]) == 2
+    assert [turn for part in parsed for turn in part] == [row[2:] for row in rows]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert audit_conversations(format_conversations(turns(spark, []))).collect() == []
 
