@@ -1,6 +1,10 @@
 """The subcommands, each run the way an operator would chain them."""
 
+import multiprocessing
+from concurrent.futures import ProcessPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from clickmill.cli import main
 from clickmill.operators.sessions import valid_clicks
@@ -81,6 +85,37 @@ def test_each_run_reopens_the_table_from_its_folder(spark, run, tmp_path, table_
     assert bag(months, "user_id", "clicks_expired", "clicks_stored") == {("u", 2, 0): 1}
 
 
+def run_as_applications(lines: list[str], folder: str) -> None:
+    """Give each command line a Spark application of its own, whose catalog starts empty."""
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.warehouse.dir": f"{folder}/warehouse",
+        "spark.checkpoint.dir": f"{folder}/scratch",
+    }
+    for line in lines:
+        with SparkSession.builder.master("local[2]").config(map=settings).getOrCreate() as spark:
+            assert not spark.catalog.tableExists("visits")
+            main([word.format(out=folder) for word in line.split()])
+
+
+def test_separate_applications_share_a_table_without_a_metastore(spark, tmp_path):
+    clicks = [(at(0), user, at(999)) for user in ("u", "bot")]
+    frame(spark, clicks, "click_log").write.parquet(f"{tmp_path}/clicks")
+    frame(spark, [("bot", True, at(0).date())], "robot_labels").write.parquet(f"{tmp_path}/labels")
+    lines = [
+        "append-sessions {out}/clicks visits --divisions 3",
+        "append-sessions {out}/clicks visits",
+        "look-up-user visits bot 2024-01-01 2024-01-31 --result {out}/found",
+        "purge-robots {out}/labels visits",
+    ]
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
+        process.submit(run_as_applications, lines, str(tmp_path)).result()
+    assert bag(spark.read.parquet(f"{tmp_path}/found"), "session_id") == {("bot-1",): 2}
+    assert bag(spark.read.parquet(f"{tmp_path}/warehouse/visits"), "session_id") == {("u-1",): 2}
+
+
 def test_the_loaders_take_folders_of_text_files(spark, run, tmp_path, table_name):
     # Made-up clicks and people, with corrupt lines among them.
     files = {
