@@ -115,9 +115,9 @@ def merge_load(
 
     Only the users in the load are labelled again, from their first affected date on, and only
     the folders that hold those dates are rewritten. The index that finds them is kept as
-    ``<table>_days``. The table may start empty or from :func:`store_sessions`, but not from
-    appended deliveries, and a click on a date that has expired is an error.
-    Returns False if ``load_id`` had been merged before.
+    ``<table>_days``, and is read only in those users' divisions. The table may start empty or from
+    :func:`store_sessions`, but not from appended deliveries, and a click on a date that has expired
+    is an error. Returns False if ``load_id`` had been merged before.
     """
     index = _day_index(table)
     journal = _journal(table, index)
@@ -129,7 +129,8 @@ def merge_load(
     journal.recover()
     if journal.is_applied(load_id):
         return False
-    known_days, new_days = index.read(), day_bounds(load)
+    new_days = day_bounds(load)
+    known_days = index.read_histories(new_days)
     if table.has_companion("expired"):
         expired = expired_totals(table).read()
         last_expired = expired.agg(F.max("click_date")).scalar()

@@ -81,6 +81,10 @@ class Layout:
         """The columns that name the table's folders, outermost first."""
         return [_TIER, self.column] if self.tiered else [self.column]
 
+    def division_of(self, partition: str) -> str:
+        """The part of a partition's name that depends on its keys alone; empty if none does."""
+        return partition.rpartition("_")[2] if self.column.endswith("division") else ""
+
     @classmethod
     def from_json(cls, text: str) -> Layout:
         """The reverse of :meth:`to_json`."""
@@ -204,6 +208,14 @@ class PartitionedTable:
         values = rows.selectExpr(f"{self.layout.expression} AS value").distinct()
         return sorted(str(row.value) for row in values.collect())
 
+    def read_histories(self, rows: DataFrame) -> DataFrame:
+        """The current rows, from every period, of the divisions that hold the keys of ``rows``."""
+        division_of = self.layout.division_of
+        wanted = set(map(division_of, self.partitions_of(rows)))
+        stored = self.partitions()
+        chosen = [partition for partition in stored if division_of(partition) in wanted]
+        return self.read(None if chosen == stored else chosen)
+
     def append(self, rows: DataFrame, tier: int = 0) -> None:
         """Add rows, leaving the stored files as they are."""
         clause = f"PARTITION ({_TIER} = {tier}, {self.layout.column})" if self.layout.tiered else ""

@@ -134,3 +134,19 @@ def test_a_stored_step_splits_a_hot_join_key_that_it_also_groups_by(spark, small
     shares = hot_shares(materialize(grouped))
     assert sum(shares) == 30_000 and max(shares) < 10_000
     assert spark.conf.getAll == before and hot_shares(grouped) == [30_000]
+
+
+def test_a_merge_reads_only_the_divisions_of_its_users(spark, table_name, tmp_path):
+    table = session_tables.table_for_merges(spark, table_name, f"{tmp_path}/table", divisions=4)
+    clicks = [(f"u{n}", at(day * 86_400)) for n in range(12) for day in (0, 5)]
+    session_tables.merge_load(click_frame(spark, clicks), "first", table)
+    own = table.partitions_of(table.read().where("user_id = 'u0'"))
+    files = tmp_path.glob("table*/period_division=*/*.parquet")
+    others = [file for file in files if file.parent.name.partition("=")[2] not in own]
+    assert {file.parts[-3] for file in others} == {"table", "table_days"}
+    for file in others:
+        # Spoilt on purpose: reading any of these would fail.
+        file.write_text("not Parquet")
+    session_tables.merge_load(click_frame(spark, [("u0", at(5 * 86_400 - 7200))]), "late", table)
+    numbers = table.read(own).where("user_id = 'u0'").orderBy("click_timestamp").collect()
+    assert [row.session_number for row in numbers] == [1, 2, 3]
