@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.batches import from_bytes, from_lists, map_slices, rows_of, to_bytes, to_lists
-from clickmill.llm.fingerprints import byte_grams, short_hashes
-from clickmill.llm.frames import Carrier, whole_text
+from clickmill.llm.fingerprints import PhraseHashes, Words, byte_grams, short_hashes
+from clickmill.llm.frames import TEXT_KEY, Carrier, look_up, text_key, whole_text
 from clickmill.sources.scratch import Scratch
 
 _GRAM_SIZES = (4, 5, 6, 7)
@@ -24,6 +24,9 @@ _SPACE = ord(" ")
 # ASCII other than letters and digits becomes a space.
 _FOLD = np.array([b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256)], np.uint8)
 _STOPS = np.isin(np.arange(256), list(b".!?"))
+# Near copies are recognised by this many phrases of each text, of this many words.
+_SKETCH_PHRASES = 32
+_PHRASE_WORDS = 5
 
 # A feature must be this many times as common in toxic documents as in clean ones, with a
 # log-likelihood ratio that few of a million n-grams reach by chance.
@@ -94,22 +97,23 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_bytes: int = 1 << 25,
-    max_features: int = 4096,
+    *,
     penalty: float = 0.3,
 ) -> ToxicityModel:
     """Fit a model to the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    The fit reads a sample of whole documents, drawn by a hash of the id: at most ``max_examples``
-    ids and ``max_bytes`` of text, half for each label, and weighted back to the labels' true
-    shares. Spark picks the ``max_features`` n-grams that go most with toxic documents, and only
-    their occurrences are collected. ``penalty`` on the sum of the weights keeps the model sparse.
+    The fit reads a sample of whole, distinct texts, drawn by their hash: at most ``max_examples``
+    texts and ``max_bytes``, half for each label, and weighted back to the labels' true shares.
+    Exact copies with one label are one example, and near copies share the weight of one. Spark
+    finds every n-gram that goes with toxic texts, and only their occurrences are collected.
+    ``penalty`` on the sum of the weights keeps the model sparse.
 
     Null labels and ids are ignored, and an id with both labels is toxic. Without examples of both
     labels no n-gram gets a weight, and without any, all documents score close to 0.
     """
     with Scratch() as scratch:
         sample = scratch.store(_sample(docs, labels, max_examples, max_bytes, scratch))
-        grams = _telling_grams(sample, max_features)
+        grams = _telling_grams(sample)
 
         def describe(batch: pa.RecordBatch) -> list:
             sentences = _Sentences(batch["text"])
@@ -118,8 +122,8 @@ def train_toxicity(
             return [to_lists(rows, len(batch), place=places, feature=features)]
 
         schema = "hits ARRAY<STRUCT<place: BIGINT, feature: BIGINT>>"
-        bags = map_slices(sample, describe, schema, keep=["doc_id", "toxic", "weight"]).toArrow()
-    return _fit(bags.sort_by("doc_id"), grams, penalty)
+        bags = map_slices(sample, describe, schema, keep=["example", "toxic", "weight"]).toArrow()
+    return _fit(bags.sort_by("example"), grams, penalty)
 
 
 class _Sentences:
@@ -178,53 +182,98 @@ def _chance(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
+def _sketch(batch: pa.RecordBatch) -> list:
+    """Each text's smallest phrase fingerprint per hash bucket. Near copies have most in common."""
+    words = Words(pc.ascii_lower(batch["text"]))
+    rows, starts = words.windows(_PHRASE_WORDS)
+    phrases = PhraseHashes(words.hashes())(starts, starts + _PHRASE_WORDS)
+    unset = np.iinfo(np.int64).max
+    smallest = np.full(len(batch) * _SKETCH_PHRASES, unset)
+    np.minimum.at(smallest, rows * _SKETCH_PHRASES + phrases % _SKETCH_PHRASES, phrases)
+    filled = np.flatnonzero(smallest != unset)
+    return [to_lists(filled // _SKETCH_PHRASES, len(batch), phrase=smallest[filled])]
+
+
+def _labelled_texts(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per ``text_key`` and ``toxic`` label, with a ``doc_id`` that has both.
+
+    ``crowd`` estimates the size of the text's group of near copies: three quarters of its sketch
+    are phrases that so many texts with its label have.
+    """
+    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    texts = docs.select("doc_id", text_key(), whole_text().alias("text"))
+    texts = texts.withColumn("bytes", F.expr("octet_length(text) + 1L"))
+    schema, key = "sketch ARRAY<STRUCT<phrase: BIGINT>>", ["text_key", "toxic"]
+    texts = scratch.store(
+        map_slices(texts, _sketch, schema, keep=["doc_id", "text_key", "bytes"])
+        .join(labels.where("toxic IN (0, 1)"), "doc_id")
+        .groupBy(*key)
+        .agg(*[F.min(name).alias(name) for name in ("doc_id", "bytes", "sketch")])
+    )
+    phrases = texts.select(*key, F.size("sketch").alias("size"), F.inline("sketch"))
+    shared = scratch.store(phrases.groupBy("toxic", "phrase").count().where("count > 1"))
+    crowd = "get(sort_array(collect_list(count), false), int(ceil(size * 0.75)) - 1) AS crowd"
+    crowds = look_up(phrases, shared, ["toxic", "phrase"]).groupBy(*key, "size").agg(F.expr(crowd))
+    return texts.join(crowds, key, "left").drop("sketch", "size").fillna(1, "crowd")
+
+
 def _sample(
     docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """The ``text``, ``toxic`` label and ``weight`` of each sampled document."""
-    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    sizes = docs.groupBy("doc_id").agg(F.expr("sum(nvl(octet_length(text), 0) + 1L) AS bytes"))
-    labelled = scratch.store(sizes.join(labels.where("toxic IN (0, 1)"), "doc_id"))
-    totals = dict(labelled.groupBy("toxic").count().collect())
+    """Each sampled ``example`` with its ``text``, ``toxic`` label, ``share`` and ``weight``.
+
+    A text's turn to be drawn comes later by the factor of its crowd, so near copies cannot push
+    other texts out. The shares of those that are drawn add up to about 1, the share of a lone text.
+    """
+    labelled = scratch.store(_labelled_texts(docs, labels, scratch))
+    totals = labelled.groupBy("toxic").agg(F.expr("sum(1 / crowd)")).collect()
+    turn = F.expr("crowd * (text_key.hash / pow(2, 64) + 0.5)")
     chosen = []
-    for toxic, total in totals.items():
+    for toxic, total in sorted(totals):
         pool = labelled.where(f"toxic = {toxic} AND bytes <= {max_bytes // 2}")
-        drawn = pool.orderBy(F.xxhash64("doc_id")).limit(max_examples // 2).collect()
-        fitting = np.count_nonzero(np.cumsum([row.bytes for row in drawn]) <= max_bytes // 2)
-        chosen += [(row.doc_id, toxic, total / int(fitting)) for row in drawn[:fitting]]
-    schema = "doc_id BIGINT, toxic INT, weight DOUBLE"
+        pool = pool.withColumn("turn", turn).orderBy("turn", "text_key")
+        drawn = pool.limit(max_examples // 2).collect()
+        drawn = drawn[: np.count_nonzero(np.cumsum([row.bytes for row in drawn]) <= max_bytes // 2)]
+        shares = [1 / min(row.crowd, max(drawn[-1].turn, 1)) for row in drawn]
+        whole = sum(shares)
+        for row, share in zip(drawn, shares):
+            weight = total * share / whole
+            chosen.append((len(chosen), row.doc_id, row.text_key, toxic, share, weight))
+    schema = f"example INT, doc_id BIGINT, {TEXT_KEY}, toxic INT, share DOUBLE, weight DOUBLE"
     chosen = F.broadcast(docs.sparkSession.createDataFrame(chosen, schema))
-    return docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
+    texts = docs.select("doc_id", text_key(), whole_text().alias("text"))
+    return texts.join(chosen, ["doc_id", "text_key"]).dropDuplicates(["example"])
 
 
-def _telling_grams(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The n-grams that go most with toxic documents by their likelihood ratio, sorted."""
+def _telling_grams(sample: DataFrame) -> np.ndarray:
+    """All n-grams that go with toxic texts by their lift and likelihood ratio, sorted."""
 
     def count_documents(batch: pa.RecordBatch) -> list:
         sentences = _Sentences(batch["text"])
         rows, grams = map(np.concatenate, zip(*map(sentences.grams, _GRAM_SIZES)))
-        present = pa.table({"gram": grams, "row": rows, "toxic": batch["toxic"].take(rows)})
+        present = pa.table({"gram": grams, "row": rows})
         present = present.group_by(present.column_names, use_threads=False).aggregate([])
+        for name in ("toxic", "clean"):
+            present = present.append_column(name, batch[name].take(present["row"]))
         counts = present.group_by("gram", use_threads=False)
-        counts = counts.aggregate([("toxic", "sum"), ("toxic", "count")])
-        return [counts[name].to_numpy() for name in ("gram", "toxic_sum", "toxic_count")]
+        counts = counts.aggregate([("toxic", "sum"), ("clean", "sum")])
+        return [counts[name].to_numpy() for name in ("gram", "toxic_sum", "clean_sum")]
 
-    toxic, total = sample.agg(F.sum("toxic"), F.count("*")).first()
-    if not toxic or toxic == total:
+    sample = sample.selectExpr("text", "share * toxic AS toxic", "share * (1 - toxic) AS clean")
+    toxic, clean = sample.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not toxic or not clean:
         return np.empty(0, np.uint64)
-    rate = toxic / total
-    ratio = f"""toxic * ln(toxic / all / {rate}D)
-        + (all - toxic) * nvl(ln((all - toxic) / all / {1 - rate}D), 0)"""
+    rate = toxic / (toxic + clean)
+    ratio = f"""toxic * ln(toxic / (toxic + clean) / {rate}D)
+        + clean * nvl(ln(clean / (toxic + clean) / {1 - rate}D), 0)"""
     telling = (
-        map_slices(sample, count_documents, "gram BIGINT, toxic BIGINT, all BIGINT", size=1 << 18)
+        map_slices(sample, count_documents, "gram BIGINT, toxic DOUBLE, clean DOUBLE", size=1 << 18)
         .groupBy("gram")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
-        .where(f"toxic / {toxic} >= {_MIN_LIFT} * (all - toxic) / {total - toxic}")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(f"toxic / {toxic}D >= {_MIN_LIFT} * clean / {clean}D")
         .where(f"{ratio} >= {_MIN_LOG_RATIO}")
-        .orderBy(F.expr(ratio).desc(), "gram")
-        .limit(max_features)
     )
-    return np.sort(np.array([row.gram for row in telling.collect()], np.uint64))
+    return np.sort(telling.select("gram").toArrow()["gram"].to_numpy().astype(np.uint64))
 
 
 def _fit(bags: pa.Table, grams: np.ndarray, penalty: float) -> ToxicityModel:

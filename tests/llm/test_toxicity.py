@@ -1,13 +1,14 @@
 """Toxicity on made-up documents, in which invented words stand for insults."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickmill.llm import queries
 from clickmill.llm.toxicity import score_toxicity, train_toxicity
-from tests.llm.samples import collect_checked, documents, words
+from tests.llm.samples import collect_checked, documents, edited, words
 from tests.samples import frame
 
 INSULTS = ["zorgblat", "QUUXWAD", "fnördish"]
@@ -17,10 +18,22 @@ def sentences(chance: random.Random, count: int) -> list[str]:
     return [" ".join(words(chance, chance.randint(3, 9))) + "." for _ in range(count)]
 
 
+def rare_words(chance: random.Random, count: int) -> list[str]:
+    return ["".join(chance.choices(ascii_lowercase, k=8)) for _ in range(count)]
+
+
 def labels(spark, rows):
     return frame(spark, rows, "doc_id BIGINT, toxic INT")
 
 
+def flagged_by_model(spark, examples: list[tuple], texts: list[str], **limits) -> set[str]:
+    """The texts found toxic after training on (text, label) examples."""
+    known, marks = (list(enumerate(column)) for column in zip(*examples))
+    model = train_toxicity(documents(spark, known), labels(spark, marks), **limits)
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return {row.text for row in scored.where("predicted = 1").collect()}
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(11)
@@ -55,6 +68,28 @@ def test_length_alone_is_not_toxic_but_a_last_word_is(spark, model):
     assert all(0 <= row.score <= 1 for row in result)
 
 
+@pytest.mark.parametrize(("edits", "limits"), [(0, {}), (5, {}), (5, {"max_bytes": 200_000})])
+def test_copies_of_a_long_toxic_text_do_not_hide_other_insults(spark, edits, limits):
+    chance = random.Random(14)
+    clean = [" ".join(sentences(chance, 4)) for _ in range(380)]
+    toxic = [" ".join([*sentences(chance, 4), INSULTS[number % 3]]) for number in range(120)]
+    # A made-up rant fills a third of the rows, as it is or with a few words changed.
+    rant = rare_words(chance, 1000)
+    copies = [" ".join([*edited(chance, rant, edits), INSULTS[0]]) for _ in range(200)]
+    examples = [(text, 0) for text in clean[:320]] + [(text, 1) for text in toxic[:80] + copies]
+    held_out = [*clean[320:], *toxic[80:], " ".join(rant[:200])]
+    assert flagged_by_model(spark, examples, held_out, **limits) == set(toxic[80:])
+
+
+def test_every_insult_of_a_large_vocabulary_is_learnt(spark):
+    chance = random.Random(15)
+    insults = rare_words(chance, 400)
+    examples = [(f"{insult}{'!' * count}", 1) for insult in insults for count in range(16)]
+    examples += [(f"{insult}?", 1) for insult in insults[:300]]
+    examples += [(word, 0) for word in rare_words(chance, 8000)]
+    assert flagged_by_model(spark, examples, insults + words(chance, 50)) == set(insults)
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     docs = documents(spark, [(1, "zorgblat")])
