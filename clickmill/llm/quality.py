@@ -24,14 +24,14 @@ class QualityRules:
 
     A document needs ``min_words`` words, at most ``max_repeat_percent`` of them in three-word runs
     that it has more than once. A line is boilerplate on a host if more than ``max_line_documents``
-    of the host's documents have it, and also more than ``max_line_percent`` of them. A document may
-    lose ``max_removed_percent`` of its characters that way.
+    of the host's documents have it, however large the host; ``max_line_percent`` can ask for a
+    share of them too. A document may lose ``max_removed_percent`` of its characters that way.
     """
 
     min_words: int = 50
     max_repeat_percent: float = 50
     max_line_documents: int = 5
-    max_line_percent: float = 1
+    max_line_percent: float = 0
     max_removed_percent: float = 50
 
 
@@ -46,7 +46,8 @@ def with_quality_verdict(
 
     Lines are compared without regard to case, spacing and the values of digits; blank ones stay.
     Rows with the same text count as one document, so copies do not turn each other into
-    boilerplate. A null text has no words and stays null; a null host is a host of its own.
+    boilerplate, and the lines that make up a group of near copies stay in its longest member.
+    A null text has no words and stays null; a null host is a host of its own.
     """
     carrier = Carrier(docs, "doc_id", "text", host)
     row_key = F.struct("doc_id", text_key(), F.xxhash64(host).alias("host"))
@@ -133,15 +134,40 @@ def _boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
         frequent = look_up(counts, hosts, ["host"]).where(
             100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
         )
-        frequent = scratch.store(frequent.select("host", "line"))
-        text_chars = F.max("text_chars").cast("long")
-        depleted = 100 * F.sum("chars") > rules.max_removed_percent * text_chars
-        return materialize(
-            look_up(lines, frequent, ["host", "line"])
-            .distinct()
-            .groupBy("row_key")
-            .agg(F.collect_list("number").alias("removed"), depleted.alias("depleted"))
+        frequent = scratch.store(frequent.select("host", "line", "documents"))
+        found = scratch.store(look_up(lines, frequent, ["host", "line"]).distinct())
+        return materialize(_losses(_spare_one_copy(found, rules, scratch), rules))
+
+
+def _losses(found: DataFrame, rules: QualityRules) -> DataFrame:
+    text_chars = F.max("text_chars").cast("long")
+    depleted = 100 * F.sum("chars") > rules.max_removed_percent * text_chars
+    return found.groupBy("row_key").agg(
+        F.collect_list("number").alias("removed"), depleted.alias("depleted")
+    )
+
+
+def _spare_one_copy(found: DataFrame, rules: QualityRules, scratch: Scratch) -> DataFrame:
+    """The frequent lines ``found``, without those by which a group of near copies survives.
+
+    A line belongs to a group's body if it is frequent among depleted documents alone, and they are
+    most of those that have it. The longest of them keeps all its body lines.
+    """
+    found = found.withColumn("document", F.col("row_key.text_key.hash"))
+    bodies = scratch.store(
+        found.join(_losses(found, rules).where("depleted"), "row_key", "left_semi")
+        .groupBy("host", "line", "documents")
+        .agg(
+            F.count_distinct("document").alias("copies"),
+            F.max(F.struct("text_chars", "document"))["document"].alias("longest"),
         )
+        .where(f"copies > {rules.max_line_documents} AND 2 * copies > documents")
+    )
+    spared = bodies.selectExpr("host", "longest AS document", "true AS spared").distinct()
+    bodies = bodies.selectExpr("host", "line", "true AS body")
+    found = look_up(found, bodies, ["host", "line"], "left")
+    found = look_up(found, spared, ["host", "document"], "left")
+    return found.where("body IS NULL OR spared IS NULL")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -50,5 +50,15 @@ def test_a_line_must_also_pass_the_share_of_its_host(spark):
     assert {row.doc_id for row in result.where("n_removed_lines = 0").collect()} == set(range(10))
 
 
+def test_a_large_host_loses_a_rare_footer_and_keeps_one_of_its_near_copies(spark):
+    article = prose(2000)
+    rows = [(n, prose(n) + "\nfooter" * (n < 8)) for n in range(1000)]
+    rows += [(1000 + n, f"{article}\n{'x' * n}") for n in range(1, 7)]
+    rows += [(1007, f"{article}\nlongest\nfooter")]
+    result = with_quality_verdict(documents(spark, rows)).where("kept").collect()
+    expected = {n: prose(n) for n in range(1000)} | {1007: f"{article}\nlongest"}
+    assert {row.doc_id: row.clean_text for row in result} == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert with_quality_verdict(documents(spark, [])).collect() == []
