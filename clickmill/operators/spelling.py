@@ -3,34 +3,72 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.operators.sizing import tasks_for
+
 _WHOLE = -1
+# Remainders up to this length are spelled out. For longer ones that would take quadratic time.
+_SHORT = 64
+# A digest is four numbers, so a task takes several in the place of one ordinary row.
+_DIGESTS_PER_ROW = 4
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect texts of one block that differ by a single edit.
 
     ``texts`` has a ``node`` id for each distinct ``block`` and ``text``. An edit inserts, deletes
-    or replaces one code point.
+    or replaces one code point. The letters are counted at once; store costly input first.
 
     Each text is listed whole and with each of its code points dropped. Among texts with the same
     remainder, all are one edit from the whole one, and those that dropped the same position are
     one edit from each other. Linking each to a single hub connects as much as all pairs would.
     The alphabet bounds how many texts share a remainder, however large a block is.
     """
+    spark = texts.sparkSession
+    remainders = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    tasks = max(
+        tasks_for(spark, remainders // _DIGESTS_PER_ROW), spark.sparkContext.defaultParallelism
+    )
+    short = texts.where(F.length("text") <= _SHORT + 1).repartition(tasks, "node")
+    long = texts.where(F.length("text") > _SHORT).repartition(tasks, "node")
+    digests = _short_digests(short).union(_long_digests(long)).repartition(tasks, "high", "low")
+    same_remainder = Window.partitionBy("high", "low").orderBy("dropped")
+    whole = F.expr(f"min(IF(dropped = {_WHOLE}, node, NULL))").over(same_remainder)
+    same_position = F.min("node").over(same_remainder.rangeBetween(0, 0))
+    links = digests.select(F.col("node").alias("a"), F.coalesce(whole, same_position).alias("b"))
+    return links.where("a != b")
+
+
+def _short_digests(texts: DataFrame) -> DataFrame:
+    """128 bits for the block and each short remainder, with no need to sort any letters."""
+    remainder = f"IF(dropped = {_WHOLE}, text, left(text, dropped) || substr(text, dropped + 2))"
+    first = f"IF(length(text) > {_SHORT}, 0, {_WHOLE})"
+    return (
+        texts.selectExpr("*", f"explode(sequence({first}, length(text) - 1)) AS dropped")
+        .selectExpr("node", "dropped", "block", f"{remainder} AS remainder")
+        .selectExpr(
+            "node",
+            "dropped",
+            "xxhash64(0, remainder, block) AS high",
+            "xxhash64(1, remainder, block) AS low",
+        )
+    )
+
+
+def _long_digests(texts: DataFrame) -> DataFrame:
+    """128 bits for the block and each remainder that is not short."""
     # An empty letter ends each text. Dropping that one leaves the text whole.
     letters = "posexplode(array_append(regexp_extract_all(text, '(?s).', 0), ''))"
-    spelled = texts.repartition("node").selectExpr("node", "block", f"{letters} AS (place, letter)")
+    spelled = texts.withColumn("size", F.length("text")).selectExpr(
+        "node", "block", "size", f"{letters} AS (place, letter)"
+    )
     digests = spelled.select(
         "node",
         F.expr(f"IF(letter = '', {_WHOLE}, place) AS dropped"),
         _remainder_digest(seed=0).alias("high"),
         _remainder_digest(seed=1).alias("low"),
+        "size",
     )
-    same_remainder = Window.partitionBy("high", "low").orderBy("dropped")
-    whole = F.expr(f"min(IF(dropped = {_WHOLE}, node, NULL))").over(same_remainder)
-    same_position = F.min("node").over(same_remainder.rangeBetween(0, 0))
-    links = digests.select(F.col("node").alias("a"), F.coalesce(whole, same_position).alias("b"))
-    return links.where("a != b")
+    return digests.where(f"dropped = {_WHOLE} OR size > {_SHORT + 1}").drop("size")
 
 
 def _remainder_digest(seed: int) -> Column:

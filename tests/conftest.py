@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from clickmill.operators.sizing import TASK_ROWS_SETTING
 from clickmill.operators.timeline import MIN_SLICE_ROWS_SETTING
 from clickmill.sources.scratch import scratch_name
 
@@ -58,6 +59,14 @@ def small_slices(spark):
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Make a hundred rows enough for one task."""
+    spark.conf.set(TASK_ROWS_SETTING, 100)
+    yield
+    spark.conf.unset(TASK_ROWS_SETTING)
+
+
 @pytest.fixture
 def table_name() -> str:
     return scratch_name("table")
