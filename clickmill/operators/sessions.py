@@ -74,10 +74,15 @@ def sessionize(
     timeline = Timeline.of(clicks, user, [time, *tiebreak])
     parts = ["_day", *timeline.slice_key[1:]]
     keys, second = [user, *parts], epoch_seconds(clicks, time)
-    steps = timeline.rows.withColumn("_day", F.floor(second / DAY)).repartition(*keys)
+    steps = timeline.rows.withColumn("_day", F.floor(second / DAY))
+    is_large = timeline.tasks > 1
+    # Adaptive execution leaves a stated number of tasks alone.
+    steps = steps.repartition(timeline.tasks, *keys) if is_large else steps.repartition(*keys)
     steps = steps.withColumn("_second", second)
     days = steps.groupBy(*keys).agg(F.sort_array(F.collect_set("_second")).alias("_seconds"))
-    steps = steps.join(_chained(days, rule, [user], parts, resume), keys, "left")
+    states = _chained(days, rule, [user], parts, resume)
+    # A task has no more days than clicks, so they fit a hash table, which spares the clicks a sort.
+    steps = steps.join(states.hint("shuffle_hash") if is_large else states, keys, "left")
     labelled = timeline.with_rows(apply_rule(steps, _CLICK, rule, keys, timeline.order)).finish(
         repeats={"is_session_start": F.lit(False), rule.active_column: F.lit(0)}
     )
