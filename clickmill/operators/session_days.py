@@ -1,13 +1,13 @@
 """Carrying the session rule from day to day, so that all days can be labelled in parallel.
 
-What follows a day's first idle break owes nothing to earlier days, and is folded where the day
-lies. Only the *head*, the gaps before that break, depends on the session that the day inherits.
-So each day shrinks to one summary row, and a key's summaries are read in order, a batch at a time,
-hopping from one strike of the cap to the next. Nothing ever holds more than a day of one key.
+Each day shrinks to one row, with the seconds at which its gaps begin and end. A key's days are read
+in order, a batch at a time. Idle breaks cut a batch into runs that owe nothing to each other, and
+all runs hop at once from one strike of the cap to the next. Only a key's state outlives a batch.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,125 +15,178 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from clickmill.operators.session_rule import STATE, STRIKES
+from clickmill.functions.times import DAY
+from clickmill.operators.session_rule import STATE, STRIKES, SessionRule
 
 # Tasks get these few functions with the plan, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Where a history stands after a day's last click.
+CLOSING_STATE = "_closing_state"
+
 # The state before a first click: idle for longer than any limit.
 _FRESH = {"last_second": -(1 << 62), "session_number": 0, "session_time": 0}
-_TOTALS = ("sessions", "earned")
-_MEASURES = ("idle", "cap", "first", "last", "used", *_TOTALS)
 
-_FOLD_TAIL = """aggregate(
-    slice(_gaps, _heads + 1, size(_gaps)),
-    named_struct('_used', 0L, '_sessions', 0L, '_earned', 0L,
-        '_tail_strikes', CAST(array() AS ARRAY<BIGINT>)),
-    (walk, gap) -> IF(
-        gap.length > _idle OR walk._used + gap.length > _cap,
-        named_struct('_used', 0L, '_sessions', walk._sessions + 1, '_earned', walk._earned,
-            '_tail_strikes', IF(
-                gap.length > _idle, walk._tail_strikes, array_append(walk._tail_strikes, gap.end))),
-        named_struct('_used', walk._used + gap.length, '_sessions', walk._sessions,
-            '_earned', walk._earned + gap.length, '_tail_strikes', walk._tail_strikes)))"""
 
+class _Gaps(NamedTuple):
+    """The gaps of ordered days, laid end to end; ``bounds`` are the days' offsets among them."""
+
+    ends: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
+    begins_history: np.ndarray
+
+
+class _Folded(NamedTuple):
+    """Each day's states and totals, and the places of the gaps at which the cap struck."""
+
+    opening: np.ndarray
+    closing: np.ndarray
+    sessions: np.ndarray
+    earned: np.ndarray
+    strikes: np.ndarray
 
-def chain_days(days: DataFrame, keys: Sequence[str], order: Sequence[str], unit: int) -> DataFrame:
-    """Give each day the ``session_state`` it starts from, and its totals under the rule.
+
+def chain_days(
+    days: DataFrame, keys: Sequence[str], order: Sequence[str], rule: SessionRule
+) -> DataFrame:
+    """Give each day the ``session_state`` it starts from, its closing state and its totals.
 
     A row of ``days`` is a day, or part of one, in the history that ``keys`` name. It has the sorted
-    ``_seconds`` of its clicks, the ``_idle`` limit and ``_cap`` in multiples of ``unit`` seconds,
-    and the state that its history starts from, or null. The totals are ``sessions`` opened and time
-    ``earned``; ``_strikes`` are the seconds at which the cap opened one.
+    ``_seconds`` of its clicks, and the state that its history starts from, or null. The totals are
+    ``sessions`` opened and time ``earned`` from its ``first_second`` on; ``_strikes`` are the
+    seconds at which the cap opened a session.
     """
-    names = [*keys, *order]
-    gaps = f"""transform(_seconds, (second, place) -> named_struct(
-        'end', second, 'length', (second - get(_seconds, place - 1)) DIV {unit}))"""
-    first_break = "array_position(transform(_gaps, gap -> gap.length > _idle), true)"
-    summaries = (
-        days.selectExpr("*", f"filter({gaps}, gap -> gap.length > 0) AS _gaps")
-        .selectExpr("*", f"int(pmod({first_break} - 1, size(_gaps) + 1)) AS _heads")
-        .selectExpr(
-            *[f"`{name}`" for name in names],
-            "_idle",
-            "_cap",
-            "_seconds[0] AS _first",
-            "element_at(_seconds, -1) AS _last",
-            "slice(_gaps, 1, _heads) AS _head",
-            *[f"nvl({STATE}.{field}, {fresh}L) AS _{field}" for field, fresh in _FRESH.items()],
-            f"inline_outer(array({_FOLD_TAIL}))",
-        )
-    )
+    names, limits, unit = [*keys, *order], [(rule.idle, rule.cap)], rule.unit
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key = closing = None
-        for batch in batches:
-            ends = batch.select(keys).take([0, len(batch) - 1]).to_pylist()
-            results, closing = _chain(batch, keys, unit, closing if ends[0] == last_key else None)
-            last_key = ends[1]
+        for batch, gaps, [day] in _fold_batches(batches, keys, limits, unit):
+            offsets = np.searchsorted(day.strikes, gaps.bounds).astype(np.int32)
+            strikes = pa.ListArray.from_arrays(offsets, gaps.ends[day.strikes])
+            first = gaps.ends[gaps.bounds[:-1]]
+            results = [*day.opening, *day.closing, day.sessions, day.earned, first, strikes]
             yield pa.record_batch([*batch.select(names).columns, *results], schema.names)
 
-    results = [f"_first AS _{name}" for name in (*_FRESH, *_TOTALS)]
-    results += ["_tail_strikes AS _head_strikes", "_tail_strikes"]
-    schema = summaries.selectExpr(*[f"`{name}`" for name in names], *results).schema
-    chained = summaries.repartition(*keys).sortWithinPartitions(*names).mapInArrow(chain, schema)
-    return chained.selectExpr(
-        *[f"`{name}`" for name in names],
-        f"struct({', '.join(f'_{field} AS {field}' for field in _FRESH)}) AS {STATE}",
-        *[f"_{total} AS {total}" for total in _TOTALS],
-        f"concat(_head_strikes, _tail_strikes) AS {STRIKES}",
+    def state(end: str) -> str:
+        return f"struct({', '.join(f'_{end}_{field} AS {field}' for field in _FRESH)})"
+
+    ordered, columns = _in_order(days, keys, order, unit), [f"`{name}`" for name in names]
+    totals = ["sessions", "earned", "first_second"]
+    numbers = [f"{end}_{field}" for end in ("opening", "closing") for field in _FRESH] + totals
+    schema = ordered.selectExpr(
+        *columns, *[f"_seconds[0] AS _{name}" for name in numbers], f"_seconds AS {STRIKES}"
+    ).schema
+    return ordered.mapInArrow(chain, schema).selectExpr(
+        *columns,
+        f"{state('opening')} AS {STATE}",
+        f"{state('closing')} AS {CLOSING_STATE}",
+        *[f"_{total} AS {total}" for total in totals],
+        STRIKES,
     )
 
 
-def _chain(
-    batch: pa.RecordBatch, keys: Sequence[str], unit: int, inherited: np.ndarray | None
-) -> tuple[list, np.ndarray]:
-    """The starting states, totals and strikes of ordered summaries, and the state after them."""
-    idle, cap, first, last, used, sessions, earned = (
-        batch[f"_{name}"].to_numpy().copy() for name in _MEASURES
+def total_by_limits(
+    days: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    limits: Sequence[tuple[int, int]],
+    unit: int,
+) -> DataFrame:
+    """Partial sums of ``sessions``, ``cap_splits`` and time ``earned``, for each pair of limits.
+
+    ``days`` are as for :func:`chain_days`, and move once for all pairs. A pair is an ``idle_limit``
+    and a ``length_cap``, in multiples of ``unit`` seconds.
+    """
+    names = ["idle_limit", "length_cap", "sessions", "cap_splits", "earned"]
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, folds in _fold_batches(batches, keys, limits, unit):
+            rows = [
+                (*pair, folded.sessions.sum(), len(folded.strikes), folded.earned.sum())
+                for pair, folded in zip(limits, folds, strict=True)
+            ]
+            yield pa.record_batch(list(np.array(rows, np.int64).T), names)
+
+    schema = ", ".join(f"{name} BIGINT" for name in names)
+    return _in_order(days, keys, order, unit).mapInArrow(total, schema)
+
+
+def _in_order(days: DataFrame, keys: Sequence[str], order: Sequence[str], unit: int) -> DataFrame:
+    """Each history's days in order. Of a busy day, only the outer seconds of each unit move."""
+    before, after = (f"floor(get(_seconds, place {step}) / {unit})" for step in ("- 1", "+ 1"))
+    outer = f"filter(_seconds, (second, place) -> nvl({before} != {after}, true))"
+    summaries = days.selectExpr(
+        *[f"`{name}`" for name in (*keys, *order)],
+        f"IF(size(_seconds) > {2 * DAY // unit}, {outer}, _seconds) AS _seconds",
+        *[f"nvl({STATE}.{field}, {fresh}L) AS _{field}" for field, fresh in _FRESH.items()],
     )
-    starts = np.stack([batch[f"_{field}"].to_numpy() for field in _FRESH])
-    if inherited is not None:
-        starts[:, 0] = inherited
+    return summaries.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def _fold_batches(
+    batches: Iterator[pa.RecordBatch],
+    keys: Sequence[str],
+    limits: Sequence[tuple[int, int]],
+    unit: int,
+) -> Iterator[tuple[pa.RecordBatch, _Gaps, list[_Folded]]]:
+    """Fold ordered days under each idle limit and cap, carrying histories from batch to batch."""
+    last_key, folds = None, []
+    for batch in batches:
+        first_key, next_key = batch.select(keys).take([0, len(batch) - 1]).to_pylist()
+        given = np.stack([batch[f"_{field}"].to_numpy() for field in _FRESH])
+        starts = np.repeat(given[np.newaxis], len(limits), axis=0)
+        if first_key == last_key:
+            starts[:, :, 0] = [folded.closing[:, -1] for folded in folds]
+        gaps = _gaps(batch, keys, starts[0, 0], unit)
+        folds = [_fold(gaps, start, *pair) for start, pair in zip(starts, limits, strict=True)]
+        last_key = next_key
+        yield batch, gaps, folds
+
+
+def _gaps(batch: pa.RecordBatch, keys: Sequence[str], last_seconds: np.ndarray, unit: int) -> _Gaps:
+    """The gap before each second. A history's first reaches back to its day's ``last_seconds``."""
     changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
     begins = np.append(True, np.logical_or.reduce(changes))
-    pauses = (first - np.where(begins, starts[0], np.roll(last, 1))) // unit
-
-    ends, gaps = (batch["_head"].flatten().field(name).to_numpy() for name in ("end", "length"))
-    bounds = np.append(0, np.cumsum(pc.list_value_length(batch["_head"]).to_numpy()))
-    head_time = np.diff(np.append(0, np.cumsum(gaps))[bounds])
-    continues, unbroken = pauses <= idle, sessions == 0
-    used[unbroken] = head_time[unbroken]
-    sessions += ~continues
-    earned += head_time + pauses * continues
-    strikes, splits = [], np.zeros(len(batch) + 1, np.int32)
-    for row in np.flatnonzero(continues | (head_time > cap)):
-        own = slice(bounds[row], bounds[row + 1])
-        head, seconds, before = gaps[own], ends[own], 0
-        if continues[row]:
-            head, seconds = np.append(pauses[row], head), np.append(first[row], seconds)
-            before = starts[2, row] if begins[row] else used[row - 1]
-        struck, left = _strikes(head, before, cap[row])
-        strikes.extend(seconds[struck])
-        splits[row + 1] = len(struck)
-        sessions[row] += len(struck)
-        earned[row] -= head[struck].sum()
-        if unbroken[row]:
-            used[row] = left
-
+    ends = batch["_seconds"].flatten().to_numpy()
+    bounds = np.append(0, np.cumsum(pc.list_value_length(batch["_seconds"]).to_numpy()))
+    previous = np.roll(ends, 1)
+    previous[bounds[:-1][begins]] = last_seconds[begins]
+    return _Gaps(ends, (ends - previous) // unit, bounds, begins)
+
+
+def _fold(gaps: _Gaps, starts: np.ndarray, idle: int, cap: int) -> _Folded:
+    """Apply one pair of limits to days whose histories start from the states in ``starts``."""
+    begins, firsts, lasts = gaps.begins_history, gaps.bounds[:-1], gaps.bounds[1:] - 1
+    opens = gaps.lengths > idle
+    lengths = np.where(opens, 0, gaps.lengths)
+    elapsed = np.cumsum(np.maximum(lengths, 0))
+
+    # Where a session begins or resumes, its origin is the elapsed time from which it counts.
+    heads, origins, is_origin = firsts[begins], elapsed.copy(), opens.copy()
+    origins[heads] -= np.where(opens[heads], 0, lengths[heads] + starts[2, begins])
+    is_origin[heads] = True
+    runs = np.flatnonzero(is_origin)
+    strikes = _strikes(elapsed, runs, origins[runs], cap)
+    opens[strikes] = is_origin[strikes] = True
+    origins[strikes] = elapsed[strikes]
+
+    sessions = np.add.reduceat(opens, firsts, dtype=np.int64)
+    earned = np.add.reduceat(np.where(opens, 0, lengths), firsts)
     opened = np.cumsum(sessions)
     numbers = opened + (starts[1] - opened + sessions)[begins][np.cumsum(begins) - 1]
-    closing = np.stack([last, numbers, used])
-    states = np.where(begins, starts, np.roll(closing, 1, axis=1))
-    head_strikes = pa.ListArray.from_arrays(np.cumsum(splits), pa.array(strikes, pa.int64()))
-    return [*states, sessions, earned, head_strikes, batch["_tail_strikes"]], closing[:, -1]
-
-
-def _strikes(gaps: np.ndarray, used: int, cap: int) -> tuple[list[int], int]:
-    """The places in an unbroken run at which the cap strikes, and the time used at its end."""
-    elapsed, opened, struck = used + np.cumsum(gaps), 0, []
-    while elapsed[-1] > opened + cap:
-        strike = np.searchsorted(elapsed, opened + cap, side="right")
-        opened = elapsed[strike]
-        struck.append(strike)
-    return struck, elapsed[-1] - opened
+    used = elapsed[lasts] - origins[is_origin][np.cumsum(is_origin)[lasts] - 1]
+    closing = np.stack([gaps.ends[lasts], numbers, used])
+    opening = np.where(begins, starts, np.roll(closing, 1, axis=1))
+    return _Folded(opening, closing, sessions, earned, strikes)
+
+
+def _strikes(elapsed: np.ndarray, runs: np.ndarray, origins: np.ndarray, cap: int) -> np.ndarray:
+    """The places, in order, at which the cap strikes in unbroken runs that begin at ``runs``."""
+    places, ends, struck = runs, np.append(runs[1:], len(elapsed)), []
+    while len(places):
+        places = np.maximum(places, np.searchsorted(elapsed, origins + cap, side="right"))
+        inside = places < ends
+        places, ends = places[inside], ends[inside]
+        struck.append(places)
+        places, origins = places + 1, elapsed[places]
+    return np.sort(np.concatenate(struck))

@@ -102,8 +102,7 @@ def _chained(
         days = days.withColumn(STATE, F.lit(None).cast(STATE_TYPE))
     else:
         days = days.join(resume, list(keys), "left")
-    days = days.withColumns({"_idle": F.lit(rule.idle), "_cap": F.lit(rule.cap)})
-    return chain_days(days, keys, order, rule.unit).select(*keys, *order, *results)
+    return chain_days(days, keys, order, rule).select(*keys, *order, *results)
 
 
 def click_minutes(clicks: DataFrame, *more: Column) -> DataFrame:

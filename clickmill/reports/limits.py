@@ -1,14 +1,15 @@
 """How session figures depend on the idle limit and the length cap."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import MINUTE
-from clickmill.operators.session_days import chain_days
-from clickmill.operators.session_rule import STATE, STATE_TYPE, STRIKES
-from clickmill.operators.sessions import USER, click_minutes, minutes_by_date
+from clickmill.functions.times import MINUTE, utc_date
+from clickmill.operators.session_days import total_by_limits
+from clickmill.operators.session_rule import STATE, STATE_TYPE
+from clickmill.operators.sessions import TIME, USER, valid_clicks
 
 
 def session_limit_sweep(
@@ -18,25 +19,27 @@ def session_limit_sweep(
 ) -> DataFrame:
     """Total sessions, cap splits and active minutes for every pair of limits, from one scan.
 
-    No click needs a label, so only one summary per user, date and pair is made.
+    No click needs a label, so only one summary per user and date is made, which all pairs share.
     """
-    idles, caps = (F.explode(F.lit(sorted(set(given)))) for given in (idle_limits, length_caps))
+    idles, caps = sorted(set(idle_limits)), sorted(set(length_caps))
     days = (
-        minutes_by_date(click_minutes(clicks).select(USER, "first_click", "last_click"), [USER])
-        .withColumn("_idle", idles)
-        .withColumn("_cap", caps)
-        .withColumns({"idle_limit": F.col("_idle"), "length_cap": F.col("_cap")})
+        valid_clicks(clicks)
+        .withColumn("click_date", utc_date(TIME))
+        .groupBy(USER, "click_date")
+        .agg(F.sort_array(F.collect_set(F.unix_seconds(TIME))).alias("_seconds"))
         .withColumn(STATE, F.lit(None).cast(STATE_TYPE))
     )
-    limits = ["idle_limit", "length_cap"]
-    pairs = clicks.sparkSession.range(1).select(idles.alias("idle_limit"), caps.alias("length_cap"))
+    pairs = clicks.sparkSession.range(1).select(
+        F.explode(F.lit(idles)).alias("idle_limit"), F.explode(F.lit(caps)).alias("length_cap")
+    )
     return (
-        chain_days(days, [USER, *limits], ["click_date"], MINUTE)
+        total_by_limits(days, [USER], ["click_date"], list(product(idles, caps)), MINUTE)
+        .withColumns({name: F.col(name).cast(kind) for name, kind in pairs.dtypes})
         .unionByName(pairs, allowMissingColumns=True)
-        .groupBy(*limits)
+        .groupBy(*pairs.columns)
         .agg(
             F.expr("nvl(sum(sessions), 0) AS sessions"),
-            F.expr(f"nvl(sum(array_size({STRIKES})), 0) AS cap_splits"),
+            F.expr("nvl(sum(cap_splits), 0) AS cap_splits"),
             F.expr("nvl(sum(earned), 0) AS active_minutes"),
         )
     )

@@ -86,6 +86,11 @@ def test_daily_totals_label_nothing(query_plan, name):
     assert "Join" not in plan and "Window" not in plan
 
 
+def test_a_sweep_moves_each_day_once_for_all_its_limits(query_plan):
+    below_the_fold = query_plan("session_limit_sweep").split("MapInArrow")[1].split("FileScan")[0]
+    assert "Generate" not in below_the_fold and below_the_fold.count("Exchange") == 2
+
+
 @pytest.mark.parametrize("name", ["nth_click", "dedup_events_by_key", "top_users_per_month"])
 def test_surplus_rows_are_dropped_before_the_shuffle(query_plan, name):
     limits = [line for line in query_plan(name).splitlines() if "WindowGroupLimit" in line]

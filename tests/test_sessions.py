@@ -159,6 +159,16 @@ def test_a_history_without_pauses_is_carried_from_day_to_day(spark, never_idle,
         assert swept.active_minutes == sum(session[-1] for session in expected)
 
 
+def test_days_with_clicks_in_most_seconds_keep_every_gap(spark):
+    pauses = random.Random(6).choices([1, 2, 59, 60, 61, 1860], [900, 90, 4, 4, 4, 0.1], k=12_000)
+    clicks, rule = [("u", at(second)) for second in accumulate(pauses)], SessionRule(30, 7)
+    assert_labels_match_brute_force(spark, clicks, rule)
+    [swept] = session_limit_sweep(click_frame(spark, clicks), [rule.idle], [rule.cap]).collect()
+    expected = brute_force.sessions(clicks, rule)
+    assert swept.sessions == len(expected)
+    assert swept.active_minutes == sum(session[-1] for session in expected)
+
+
 def test_tiebreak_decides_which_tied_event_earns(spark, small_slices):
     rows = [(0, 7, at(0), "kept")] + [(number, 7, at(600), "kept") for number in range(99, 0, -1)]
     events = frame(spark, rows, "event_id BIGINT, account BIGINT, ts TIMESTAMP_NTZ, state STRING")
