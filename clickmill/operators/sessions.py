@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import DAY, MINUTE, epoch_seconds, period_number, utc_date
-from clickmill.operators.session_days import chain_days
+from clickmill.operators.session_days import CLOSING_STATE, chain_days
 from clickmill.operators.session_rule import (
     DEFAULT_RULE,
     STATE,
@@ -172,6 +172,27 @@ def total_minutes_by_date(
     return totals.withColumnRenamed("earned", "active_minutes")
 
 
+def summarize_days(minutes: DataFrame, rule: SessionRule, keys: Sequence[str]) -> DataFrame:
+    """Per history and ``click_date``: totals, ``first_second`` and the closing ``session_state``.
+
+    Each of ``minutes`` carries the ``session_state`` that its history starts from, or null. A
+    minute may come in several rows. Nothing is labelled.
+    """
+    _require_whole_minutes(rule)
+    ends = [F.collect_set(F.unix_seconds(end)) for end in ("first_click", "last_click")]
+    days = minutes.groupBy(*keys, "click_date").agg(
+        F.sort_array(F.array_union(*ends)).alias("_seconds"), F.first(STATE).alias(STATE)
+    )
+    return chain_days(days, keys, ["click_date"], rule).select(
+        *keys,
+        "click_date",
+        "sessions",
+        F.col("earned").alias("active_minutes"),
+        "first_second",
+        F.col(CLOSING_STATE).alias(STATE),
+    )
+
+
 def daily_activity(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Each user's ``sessions`` and ``active_minutes`` on each ``click_date`` with a click."""
     return total_minutes_by_date(click_minutes(clicks), rule)

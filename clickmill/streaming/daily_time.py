@@ -6,15 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.times import DAY, MINUTE, utc_date
 from clickmill.operators.dedup import dedup_by_key
-from clickmill.operators.incremental import (
-    USER_DAY,
-    USER_DAYS_SCHEMA,
-    day_bounds,
-    stale_days,
-    user_days,
-)
-from clickmill.operators.session_rule import DEFAULT_RULE, STATE, SessionRule
-from clickmill.operators.sessions import USER, click_minutes, sessionize_minutes
+from clickmill.operators.incremental import USER_DAY, USER_DAYS_SCHEMA, day_bounds, stale_days
+from clickmill.operators.session_rule import DEFAULT_RULE, SessionRule
+from clickmill.operators.sessions import USER, click_minutes, summarize_days
 from clickmill.sources import filesystem
 from clickmill.sources.catalog import Layout, PartitionedTable
 from clickmill.sources.scratch import Scratch
@@ -56,7 +50,8 @@ def track_daily_time(
     def handle(batch: Batch) -> None:
         history.append(click_minutes(batch.rows).withColumn("click_date", utc_date("first_click")))
         with Scratch() as scratch:
-            stale = _days_within_reach(report, day_bounds(batch.rows), rule, scratch)
+            new_days = scratch.store(day_bounds(batch.rows))
+            stale = _days_within_reach(report, new_days, rule, scratch)
             report.append(_restate(report, history, stale, rule))
         history.compact(batch.number + 1)
         report.compact(batch.number + 1, current_days)
@@ -72,7 +67,8 @@ def _days_within_reach(
 
     def partitions_near(days: DataFrame, before: int, after: int) -> set[str]:
         dates = f"explode(transform(sequence(-{before}, {after}), n -> date_add(click_date, n)))"
-        return stored.intersection(report.partitions_of(days.selectExpr(f"{dates} AS click_date")))
+        near = days.select("click_date").distinct().selectExpr(f"{dates} AS click_date")
+        return stored.intersection(report.partitions_of(near))
 
     idle_days = ahead = rule.idle_minutes * MINUTE // DAY + 1
     partitions = partitions_near(new_days, idle_days, idle_days)
@@ -82,21 +78,15 @@ def _days_within_reach(
         if partitions == stored or partitions_near(stale, 0, idle_days) <= partitions:
             return stale
         ahead *= 4
-        partitions |= partitions_near(stale.select("click_date").distinct(), 0, ahead)
+        partitions |= partitions_near(stale, 0, ahead)
         scratch.free(stale)
 
 
 def _restate(
     report: PartitionedTable, history: PartitionedTable, stale: DataFrame, rule: SessionRule
 ) -> DataFrame:
-    partitions, keys = report.partitions_of(stale), [USER, "stretch"]
-    minutes = (
-        history.read(partitions)
-        .join(stale, USER_DAY)
-        .groupBy(*keys, "minute")
-        .agg(F.min("first_click").alias("first_click"), F.max("last_click").alias("last_click"))
-    )
-    activity = sessionize_minutes(minutes, rule, keys, stale.select(*keys, STATE).distinct())
+    partitions = report.partitions_of(stale)
+    minutes = history.read(partitions).join(stale, USER_DAY)
+    restated = summarize_days(minutes, rule, [USER, "stretch"])
     version = report.read(partitions).agg(F.max("version")).first()[0] or 0
-    restated = user_days(activity, "first_click", "last_click")
     return restated.withColumn("version", F.lit(version + 1))

@@ -95,6 +95,24 @@ def test_daily_time_writes_only_the_changed_days(feed, table_name, small_tiers):
     assert bag(days) == brute_force.day_totals(clicks)
 
 
+def test_daily_time_restates_days_without_labelling_minutes(feed, table_name, monkeypatch, capsys):
+    stream = read_click_stream(feed.spark, feed.source)
+    report = daily_time_table(feed.spark, table_name, feed.folder("report"))
+    append = catalog.PartitionedTable.append
+
+    def explain_and_append(table, rows):
+        if table.name == report.name:
+            rows.explain()
+        append(table, rows)
+
+    monkeypatch.setattr(catalog.PartitionedTable, "append", explain_and_append)
+    feed.publish(frame(feed.spark, [(at(s), "u", at(s)) for s in (0, 600)], "click_log"))
+    track_daily_time(stream, report, feed.run).awaitTermination()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1 and "Window" not in plan
+    assert bag(report.read(), "sessions", "active_minutes") == {(1, 10): 1}
+
+
 def test_sessions_write_each_minute_once(feed, small_tiers):
     stream = read_click_stream(feed.spark, feed.source)
     output, quarantine = feed.folder("sessions"), feed.folder("rejected")
