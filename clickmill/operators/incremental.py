@@ -8,8 +8,8 @@ of the history need not be read.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import MINUTE, utc_date
-from clickmill.operators.session_rule import STATE, STATE_TYPE, SessionRule, closing_state
+from clickmill.functions.times import DAY, MINUTE, utc_date
+from clickmill.operators.session_rule import STATE, STATE_TYPE, SessionRule
 from clickmill.operators.sessions import TIME, USER, valid_clicks
 
 USER_DAY = [USER, "click_date"]
@@ -18,18 +18,32 @@ USER_DAYS_SCHEMA = f"""
     user_id STRING, click_date DATE, sessions BIGINT, active_minutes BIGINT,
     first_second BIGINT, {STATE} {STATE_TYPE}"""
 
+# What a long has left beside a second of the day: more than all the seconds that a time can span.
+_COUNT_BITS = 46
+
 
 def user_days(labelled: DataFrame, first_click: str, last_click: str, *more: Column) -> DataFrame:
     """The index rows for labelled clicks or minutes, whose time bounds are the named columns."""
+    second = F.unix_seconds(last_click)
+    counts = [_last_of_day(name, second).alias(name) for name in ("session_number", "session_time")]
     return labelled.groupBy(*USER_DAY).agg(
         F.count_if("is_session_start").alias("sessions"),
         F.sum("active_minutes").alias("active_minutes"),
         F.unix_seconds(F.min(first_click)).alias("first_second"),
-        closing_state(F.unix_seconds(last_click)).alias(STATE),
+        F.struct(F.max(second).alias("last_second"), *counts).alias(STATE),
         *more,
     )
 
 
+def _last_of_day(count: str, second: Column) -> Column:
+    """Aggregate: a count's value at the last second of a day.
+
+    Second and count share one long, because for the maximum of a struct Spark sorts all the rows.
+    """
+    packed = F.shiftleft(F.pmod(second, F.lit(DAY)), _COUNT_BITS) + F.col(count)
+    return F.max(packed).bitwiseAND((1 << _COUNT_BITS) - 1)
+
+
 def day_bounds(clicks: DataFrame) -> DataFrame:
     """The ``first_second`` and ``last_second`` of each user's clicks on each date."""
     return (

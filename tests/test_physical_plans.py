@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.jobs import session_tables
+from clickmill.operators.incremental import user_days
 from clickmill.plans import named_queries
 from clickmill.reports.activity import user_time_per_day
 from clickmill.sources.scratch import materialize
@@ -111,6 +112,14 @@ def test_the_bucketed_table_needs_no_shuffle_and_prunes_lookups(spark, table_nam
     assert "EqualTo(user_id,u)" in lookup
 
 
+def test_stored_clicks_are_totalled_per_day_without_a_sort(spark):
+    clicks = click_frame(spark, [("u", at(second)) for second in (0, 1800, 5000, 5120, 5120)])
+    labelled = materialize(session_tables.session_rows(clicks))
+    days = user_days(labelled, "click_timestamp", "click_timestamp")
+    assert "Sort" not in plan_of(days)
+    assert tuple(days.first().session_state) == (at(5120).timestamp(), 2, 2)
+
+
 @pytest.fixture
 def small_partitions(spark):
     """Make a few kilobytes too much to broadcast, and too much for one task."""
