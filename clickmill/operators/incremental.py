@@ -63,7 +63,8 @@ def stale_days(
 
     ``new_days`` are the :func:`day_bounds` of the new clicks. A change reaches the next day only
     if no idle break lies between, and such connected days are a stretch. Session numbers shift
-    across breaks too, so with ``renumber`` all later days are stale.
+    across breaks too, so with ``renumber`` all later days are stale. A day ``is_known`` if the
+    index has it.
     """
     known_days = index.join(new_days, USER, "left_semi").select(
         *USER_DAY, "first_second", f"{STATE}.last_second", STATE
@@ -77,6 +78,7 @@ def stale_days(
             F.max("last_second").alias("last_second"),
             F.max(STATE).alias(STATE),
             F.max("is_new").alias("is_new"),
+            F.bool_or(F.isnull("is_new")).alias("is_known"),
         )
     )
     history = Window.partitionBy(USER).orderBy("click_date")
@@ -88,5 +90,5 @@ def stale_days(
         .withColumn("stretch", F.count_if("after_break").over(history))
         .withColumn("is_stale", F.max("is_new").over(stretch))
         .where("is_stale")
-        .select(*USER_DAY, "stretch", F.first(STATE).over(stretch).alias(STATE))
+        .select(*USER_DAY, "stretch", "is_known", F.first(STATE).over(stretch).alias(STATE))
     )

@@ -49,7 +49,9 @@ class Journal:
         if self.is_applied(change):
             return False
         rewrite = prepare()
-        rewrite.rows.write.mode("overwrite").parquet(self._aside)
+        # These rows are unsorted and soon gone, so dictionaries would not repay their time.
+        writer = rewrite.rows.write.option("parquet.enable.dictionary", False)
+        writer.mode("overwrite").parquet(self._aside)
         plan = {
             "change": change,
             "schema": rewrite.rows.schema.jsonValue(),

@@ -111,6 +111,22 @@ def test_a_merge_renumbers_later_dates_and_leaves_other_files_alone(spark, table
     assert bag(table.read().where("user_id = 'v'"), "_metadata.file_path") == files
 
 
+def test_a_merge_reads_its_load_only_twice(spark, table_name):
+    clicks, reads = [("u", at(0)), ("u", at(DAY))], spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    table = session_tables.table_for_merges(spark, table_name, period="month")
+    session_tables.store_sessions(click_frame(spark, [("u", at(600))]), table)
+    load = click_frame(spark, clicks)
+    session_tables.merge_load(load.mapInArrow(count_reads, load.schema), "load", table)
+    assert reads.value == 2 * len(clicks)
+    assert_holds_sessions_of(table, [*clicks, ("u", at(600))])
+
+
 def test_merging_continues_from_rows_stored_in_one_go(spark, table_name):
     stored, late = [("u", at(0)), ("u", at(3000))], [("u", at(1500))]
     table = session_tables.table_for_reports(spark, table_name)
