@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from clickmill.functions.times import DAY
 from clickmill.operators.session_rule import STATE, STRIKES, SessionRule
+from clickmill.operators.sizing import share_out
 
 # Tasks get these few functions with the plan, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +27,8 @@ CLOSING_STATE = "_closing_state"
 
 # The state before a first click: idle for longer than any limit.
 _FRESH = {"last_second": -(1 << 62), "session_number": 0, "session_time": 0}
+# So many seconds share one number when a day is packed into bits.
+_WORD = 64
 
 
 class _Gaps(NamedTuple):
@@ -48,14 +51,14 @@ class _Folded(NamedTuple):
 
 
 def chain_days(
-    days: DataFrame, keys: Sequence[str], order: Sequence[str], rule: SessionRule
+    days: DataFrame, keys: Sequence[str], order: Sequence[str], rule: SessionRule, tasks: int = 1
 ) -> DataFrame:
     """Give each day the ``session_state`` it starts from, its closing state and its totals.
 
     A row of ``days`` is a day, or part of one, in the history that ``keys`` name. It has the sorted
     ``_seconds`` of its clicks, and the state that its history starts from, or null. The totals are
     ``sessions`` opened and time ``earned`` from its ``first_second`` on; ``_strikes`` are the
-    seconds at which the cap opened a session.
+    seconds at which the cap opened a session. ``tasks`` is as for :func:`share_out`.
     """
     names, limits, unit = [*keys, *order], [(rule.idle, rule.cap)], rule.unit
 
@@ -70,7 +73,7 @@ def chain_days(
     def state(end: str) -> str:
         return f"struct({', '.join(f'_{end}_{field} AS {field}' for field in _FRESH)})"
 
-    ordered, columns = _in_order(days, keys, order, unit), [f"`{name}`" for name in names]
+    ordered, columns = _in_order(days, keys, order, unit, tasks), [f"`{name}`" for name in names]
     totals = ["sessions", "earned", "first_second"]
     numbers = [f"{end}_{field}" for end in ("opening", "closing") for field in _FRESH] + totals
     schema = ordered.selectExpr(
@@ -111,16 +114,62 @@ def total_by_limits(
     return _in_order(days, keys, order, unit).mapInArrow(total, schema)
 
 
-def _in_order(days: DataFrame, keys: Sequence[str], order: Sequence[str], unit: int) -> DataFrame:
-    """Each history's days in order. Of a busy day, only the outer seconds of each unit move."""
-    before, after = (f"floor(get(_seconds, place {step}) / {unit})" for step in ("- 1", "+ 1"))
-    outer = f"filter(_seconds, (second, place) -> nvl({before} != {after}, true))"
+def _in_order(
+    days: DataFrame, keys: Sequence[str], order: Sequence[str], unit: int, tasks: int = 1
+) -> DataFrame:
+    """Each history's days in order. However busy, a day moves as a few thousand numbers."""
     summaries = days.selectExpr(
         *[f"`{name}`" for name in (*keys, *order)],
-        f"IF(size(_seconds) > {2 * DAY // unit}, {outer}, _seconds) AS _seconds",
+        *(_packed_seconds() if unit == 1 else [_outer_seconds(unit)]),
         *[f"nvl({STATE}.{field}, {fresh}L) AS _{field}" for field, fresh in _FRESH.items()],
     )
-    return summaries.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return share_out(summaries, tasks, keys).sortWithinPartitions(*keys, *order)
+
+
+def _outer_seconds(unit: int) -> str:
+    """SQL that keeps, of a busy day's ``_seconds``, only the first and last of each unit."""
+    before, after = (f"floor(get(_seconds, place {step}) / {unit})" for step in ("- 1", "+ 1"))
+    outer = f"filter(_seconds, (second, place) -> nvl({before} != {after}, true))"
+    return f"IF(size(_seconds) > {2 * DAY // unit}, {outer}, _seconds) AS _seconds"
+
+
+def _packed_seconds() -> list[str]:
+    """SQL that turns a busy day's ``_seconds`` into ``_words``, for when the cap can strike at any.
+
+    These are pairs of a word's number and its bits, one for each of its seconds that has a click.
+    """
+
+    def word(place: str) -> str:
+        return f"floor(get(_seconds, {place}) / {_WORD})"
+
+    is_first = f"nvl({word('place - 1')} != {word('place')}, true)"
+    firsts = f"filter(sequence(0, size(_seconds) - 1), place -> {is_first})"
+    bit = f"shiftleft(1L, int(pmod(get(_seconds, place), {_WORD})))"
+    bits = f"""aggregate(sequence(head, head + {_WORD - 1}), 0L,
+        (bits, place) -> IF({word("place")} = {word("head")}, bits | {bit}, bits))"""
+    words = f"flatten(transform({firsts}, head -> array({word('head')}, {bits})))"
+    is_busy = f"size(_seconds) > {2 * DAY // _WORD}"
+    # The unused list is empty, because long runs of null lists are slow to hand to Arrow.
+    return [
+        f"IF({is_busy}, array(), _seconds) AS _seconds",
+        f"IF({is_busy}, {words}, array()) AS _words",
+    ]
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same days in order, each packed one with its ``_seconds`` in a batch of its own."""
+    for batch in batches:
+        start = 0
+        for place in np.flatnonzero(pc.list_value_length(batch["_words"]).to_numpy()):
+            if start < place:
+                yield batch[start:place]
+            day, start = batch[place : place + 1], place + 1
+            words, bits = day["_words"].flatten().to_numpy().reshape(-1, 2).T
+            rows, offsets = np.nonzero(bits[:, np.newaxis] >> np.arange(_WORD) & 1)
+            seconds = pa.array([words[rows] * _WORD + offsets])
+            yield day.drop_columns("_seconds").append_column("_seconds", seconds)
+        if start < len(batch):
+            yield batch[start:]
 
 
 def _fold_batches(
@@ -131,7 +180,7 @@ def _fold_batches(
 ) -> Iterator[tuple[pa.RecordBatch, _Gaps, list[_Folded]]]:
     """Fold ordered days under each idle limit and cap, carrying histories from batch to batch."""
     last_key, folds = None, []
-    for batch in batches:
+    for batch in _unpacked(batches) if unit == 1 else batches:
         first_key, next_key = batch.select(keys).take([0, len(batch) - 1]).to_pylist()
         given = np.stack([batch[f"_{field}"].to_numpy() for field in _FRESH])
         starts = np.repeat(given[np.newaxis], len(limits), axis=0)

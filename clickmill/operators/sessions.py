@@ -25,6 +25,7 @@ from clickmill.operators.session_rule import (
     Step,
     apply_rule,
 )
+from clickmill.operators.sizing import share_out
 from clickmill.operators.timeline import Timeline
 
 USER = "user_id"
@@ -76,11 +77,9 @@ def sessionize(
     keys, second = [user, *parts], epoch_seconds(clicks, time)
     steps = timeline.rows.withColumn("_day", F.floor(second / DAY))
     is_large = timeline.tasks > 1
-    # Adaptive execution leaves a stated number of tasks alone.
-    steps = steps.repartition(timeline.tasks, *keys) if is_large else steps.repartition(*keys)
-    steps = steps.withColumn("_second", second)
+    steps = share_out(steps, timeline.tasks, keys).withColumn("_second", second)
     days = steps.groupBy(*keys).agg(F.sort_array(F.collect_set("_second")).alias("_seconds"))
-    states = _chained(days, rule, [user], parts, resume)
+    states = _chained(days, rule, [user], parts, resume, tasks=timeline.tasks)
     # A task has no more days than clicks, so they fit a hash table, which spares the clicks a sort.
     steps = steps.join(states.hint("shuffle_hash") if is_large else states, keys, "left")
     labelled = timeline.with_rows(apply_rule(steps, _CLICK, rule, keys, timeline.order)).finish(
@@ -97,12 +96,13 @@ def _chained(
     order: Sequence[str],
     resume: DataFrame | None,
     results: Sequence[str] = (STATE, STRIKES),
+    tasks: int = 1,
 ) -> DataFrame:
     if resume is None:
         days = days.withColumn(STATE, F.lit(None).cast(STATE_TYPE))
     else:
         days = days.join(resume, list(keys), "left")
-    return chain_days(days, keys, order, rule).select(*keys, *order, *results)
+    return chain_days(days, keys, order, rule, tasks).select(*keys, *order, *results)
 
 
 def click_minutes(clicks: DataFrame, *more: Column) -> DataFrame:

@@ -10,6 +10,11 @@ _WHOLE = -1
 _SHORT = 64
 # A digest is four numbers, so a task takes several in the place of one ordinary row.
 _DIGESTS_PER_ROW = 4
+# Whole and shortened, a text has four halves, of which two are the same.
+_HALVES_PER_TEXT = 3
+# A half is common if it has an eighth of a task's rows, so there are at most eight per task.
+_SAMPLES_PER_TASK = 256
+_COMMON_SAMPLES = 32
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -22,34 +27,69 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     remainder, all are one edit from the whole one, and those that dropped the same position are
     one edit from each other. Linking each to a single hub connects as much as all pairs would.
     The alphabet bounds how many texts share a remainder, however large a block is.
+
+    An edit leaves one half of the remainder untouched. So short texts are shuffled by their halves,
+    and their remainders are listed and matched within a task. Only those of long texts, and of
+    halves too common for one task, are shuffled one by one.
     """
     spark = texts.sparkSession
-    remainders = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    tasks = max(
-        tasks_for(spark, remainders // _DIGESTS_PER_ROW), spark.sparkContext.defaultParallelism
-    )
-    short = texts.where(F.length("text") <= _SHORT + 1).repartition(tasks, "node")
+    count, remainders = texts.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
+    rows = (remainders or 0) // _DIGESTS_PER_ROW
+    tasks = max(tasks_for(spark, rows), spark.sparkContext.defaultParallelism)
+    short = _by_halves(texts.where(F.length("text") <= _SHORT + 1))
     long = texts.where(F.length("text") > _SHORT).repartition(tasks, "node")
-    digests = _short_digests(short).union(_long_digests(long)).repartition(tasks, "high", "low")
-    same_remainder = Window.partitionBy("high", "low").orderBy("dropped")
+    is_common = F.col("half").isin(_common_halves(short, count * _HALVES_PER_TEXT, tasks))
+    rare = _short_digests(short.where(~is_common).repartition(tasks, "half"))
+    common = _short_digests(short.where(is_common).repartition(tasks, "node")).drop("half")
+    scattered = common.union(_long_digests(long)).repartition(tasks, "high", "low")
+    return _link_to_hubs(rare, "high", "low", "half").union(_link_to_hubs(scattered, "high", "low"))
+
+
+def _link_to_hubs(digests: DataFrame, *keys: str) -> DataFrame:
+    same_remainder = Window.partitionBy(*keys).orderBy("dropped")
     whole = F.expr(f"min(IF(dropped = {_WHOLE}, node, NULL))").over(same_remainder)
     same_position = F.min("node").over(same_remainder.rangeBetween(0, 0))
     links = digests.select(F.col("node").alias("a"), F.coalesce(whole, same_position).alias("b"))
     return links.where("a != b")
 
 
-def _short_digests(texts: DataFrame) -> DataFrame:
-    """128 bits for the block and each short remainder, with no need to sort any letters."""
+def _reaches(size: str) -> str:
+    """SQL for the lengths of both halves of so many letters; the second is given as a negative."""
+    return f"({size}) DIV 2, ({size}) DIV 2 - ({size})"
+
+
+def _by_halves(texts: DataFrame) -> DataFrame:
+    """Each text once per end that can be half of a remainder: its ``reach`` and hashed ``half``."""
+    reaches = f"array({_reaches('length(text)')}, {_reaches('length(text) - 1')})"
+    letters = "IF(reach < 0, right(text, -reach), left(text, reach))"
+    return texts.selectExpr(
+        "node", "block", "text", f"explode(CAST(array_distinct({reaches}) AS ARRAY<INT>)) AS reach"
+    ).selectExpr("*", f"hash(block, reach, {letters}) AS half")
+
+
+def _common_halves(halves: DataFrame, total: int, tasks: int) -> list[int]:
+    """The halves that would fill much of a task. They decide how work is shared, never a result."""
+    fraction = min(1.0, tasks * _SAMPLES_PER_TASK / max(total, 1))
+    counts = halves.sample(fraction, seed=0).groupBy("half").count()
+    return [row.half for row in counts.where(F.col("count") >= _COMMON_SAMPLES).collect()]
+
+
+def _short_digests(halves: DataFrame) -> DataFrame:
+    """128 bits for the block and each short remainder that leaves the row's half untouched."""
     remainder = f"IF(dropped = {_WHOLE}, text, left(text, dropped) || substr(text, dropped + 2))"
-    first = f"IF(length(text) > {_SHORT}, 0, {_WHOLE})"
+    keeps_half = f"""IF(dropped = {_WHOLE}, size <= {_SHORT} AND reach IN ({_reaches("size")}),
+        reach = IF(dropped >= (size - 1) DIV 2, {_reaches("size - 1")}))"""
     return (
-        texts.selectExpr("*", f"explode(sequence({first}, length(text) - 1)) AS dropped")
-        .selectExpr("node", "dropped", "block", f"{remainder} AS remainder")
+        halves.withColumn("size", F.length("text"))
+        .selectExpr("*", f"explode(sequence({_WHOLE}, size - 1)) AS dropped")
+        .where(keeps_half)
+        .selectExpr("node", "dropped", "half", "block", f"{remainder} AS remainder")
         .selectExpr(
             "node",
             "dropped",
             "xxhash64(0, remainder, block) AS high",
             "xxhash64(1, remainder, block) AS low",
+            "half",
         )
     )
 
