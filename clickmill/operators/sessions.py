@@ -75,9 +75,10 @@ def sessionize(
     timeline = Timeline.of(clicks, user, [time, *tiebreak])
     parts = ["_day", *timeline.slice_key[1:]]
     keys, second = [user, *parts], epoch_seconds(clicks, time)
-    steps = timeline.rows.withColumn("_day", F.floor(second / DAY))
-    is_large = timeline.tasks > 1
-    steps = share_out(steps, timeline.tasks, keys).withColumn("_second", second)
+    day, is_large = F.floor(second / DAY), timeline.tasks > 1
+    # A reading task may hold all its clicks until the shuffle, so they are widened after it.
+    steps = share_out(timeline.rows, timeline.tasks, [user, day, *parts[1:]])
+    steps = steps.withColumns({"_day": day, "_second": second})
     days = steps.groupBy(*keys).agg(F.sort_array(F.collect_set("_second")).alias("_seconds"))
     states = _chained(days, rule, [user], parts, resume, tasks=timeline.tasks)
     # A task has no more days than clicks, so they fit a hash table, which spares the clicks a sort.
