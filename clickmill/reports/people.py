@@ -17,6 +17,7 @@ from clickmill.operators.components import with_groups
 from clickmill.operators.dedup import with_repeats
 from clickmill.operators.spelling import one_edit_links
 from clickmill.sources.scratch import materialize
+from clickmill.sources.settings import with_small_reads
 
 KEY = ["name", "age"]
 
@@ -108,11 +109,12 @@ def golden_records(lines: DataFrame) -> DataFrame:
 
 def _grouped_keys(lines: DataFrame, *summaries: Column) -> DataFrame:
     """Each complete key with its first line as ``node``, the summaries, and its group."""
-    keys = materialize(
-        with_key(drop_header(lines))
-        .where("name != '' AND age != ''")
-        .groupBy(*KEY)
-        .agg(F.min("line_no").alias("node"), *summaries)
-    )
-    links = one_edit_links(keys.selectExpr("node", "age AS block", "lower(name) AS text"))
-    return with_groups(keys, "node", links)
+    with with_small_reads(lines.sparkSession):
+        keys = materialize(
+            with_key(drop_header(lines))
+            .where("name != '' AND age != ''")
+            .groupBy(*KEY)
+            .agg(F.min("line_no").alias("node"), *summaries)
+        )
+        links = one_edit_links(keys.selectExpr("node", "age AS block", "lower(name) AS text"))
+        return with_groups(keys, "node", links)
