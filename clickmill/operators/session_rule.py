@@ -90,9 +90,11 @@ def apply_rule(
     """
     in_order = Window.partitionBy(*keys).orderBy(*order)
     gap = f"({step.first} - coalesce(_previous, {STATE}.last_second)) DIV {rule.unit}"
-    opens = f"_gap > {rule.idle} OR _gap > 0 AND array_contains({STRIKES}, {step.first})"
+    opens = f"_gap > {rule.idle} OR _gap > 0 AND _is_struck"
     opened = (
-        steps.withColumn("_previous", F.expr(f"lag({step.last})").over(in_order))
+        # Looked up before the sort, which would else hold a day's strikes once for each step.
+        steps.selectExpr("*", f"array_contains({STRIKES}, {step.first}) AS _is_struck")
+        .withColumn("_previous", F.expr(f"lag({step.last})").over(in_order))
         .selectExpr("*", f"{gap} AS _gap")
         .selectExpr("*", f"IF({opens}, {step.first}, NULL) AS _opens")
     )
