@@ -21,6 +21,7 @@ from clickmill.sources.click_files import register_orc_table
 from clickmill.sources.documents import Collection
 from clickmill.sources.folders import save_parquet
 from clickmill.sources.scratch import materialize
+from clickmill.sources.settings import with_small_reads
 
 
 def enrich_clicks(
@@ -38,7 +39,8 @@ def enrich_clicks(
     if filesystem.exists(spark, output):
         raise FileExistsError(f"The output {output} already exists")
     clicks = register_orc_table(spark, table, source)
-    return save_parquet(sessionize(clicks, rule).select(USER, TIME, "session_id"), output)
+    with with_small_reads(spark):
+        return save_parquet(sessionize(clicks, rule).select(USER, TIME, "session_id"), output)
 
 
 def export_sessions(
